@@ -13,7 +13,7 @@ _RECORD_END = r"(?:\r?\n|\z)"
 
 def is_csv(text: Column, delimiter: str) -> Column:
     """Whether the whole text consists of well-quoted records that end in LF or CRLF."""
-    return F.is_valid_utf8(text) & text.rlike(rf"\A(?:(?!\z){_record(delimiter)}{_RECORD_END})*+\z")
+    return text.rlike(rf"\A(?:(?!\z){_record(delimiter)}{_RECORD_END})*+\z")
 
 
 def lines(text: Column, delimiter: str) -> Column:
@@ -37,7 +37,7 @@ def _record(delimiter: str) -> str:
 
 
 def _cell(delimiter: str) -> str:
-    return rf'(?>"(?:[^"]++|"")*+"|[^"\r\n{_escaped(delimiter)}]*+)'
+    return rf'(?>"(?>[^"]*)(?:""(?>[^"]*))*+"|[^"\r\n{_escaped(delimiter)}]*)'
 
 
 def _escaped(character: str) -> str:

@@ -2,12 +2,12 @@
 
 ``from_json`` alone is too forgiving for a load that must refuse damaged input, and it loses detail:
 
-* It stops after the first value and ignores the rest. So the text is parsed as the first element of an
-  array whose second element is a seal made from the text's hash; only a whole value reaches the seal.
-* It rewrites numbers through doubles (``1.10`` becomes ``1.1``). So numbers travel as tagged strings and
-  come back exactly as written.
-* It returns the string ``"17"`` and the number ``17`` alike. Where that matters, a copy of the text with all
-  strings emptied is parsed too, in which the first character of a value gives its type.
+* It stops after the first value and ignores the rest. So the text is parsed as the first element of an array
+  whose second element is a *seal* made from the text's hash; only one whole value reaches the seal.
+* It rewrites numbers through doubles (``1.10`` becomes ``1.1``). Where that can matter, numbers travel as *tagged*
+  strings and come back exactly as written.
+* It returns the string ``"17"`` and the number ``17`` alike. Where that can matter, an *outline* of the text with
+  all strings emptied is parsed too, in which the first character of a value gives its type.
 """
 
 from __future__ import annotations
@@ -18,24 +18,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.functions.binding import using
 from stowline.functions.times import TIMESTAMP_FORMAT
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_NEXT_STRING = rf'\G([^"]*+){_STRING}'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_STRING = rf'\G((?>[^"]*)){_STRING}'
+_NEXT_NUMBER = rf'\G((?:(?>[^-"0123456789]+)|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 _NUMBER_TAG = "number:5f0c7d1e9ab24368:"
 _TAGGED_NUMBER = rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}([^"]*)"'
+# How a value starts if from_json may have rewritten a number in it: nested, from -0, a double, or an overflow.
+_REWRITTEN = r'\A(?:[\[{]|0\z|-?\d++\.\d|"-?Infinity)'
 
 _TEXT = T.StringType()
-_TEXTS = T.ArrayType(_TEXT)
-_MEMBERS = T.MapType(_TEXT, _TEXT)
 
 
 def is_json(text: Column) -> Column:
     """Whether the whole text is one valid JSON value."""
-    return _sealed(text, _TEXT, '"%s"', lambda seal: seal).isNotNull()
+    return _sealed(text, _TEXT, '"?"', lambda seal: seal).isNotNull()
 
 
 def opens_object(text: Column) -> Column:
@@ -43,15 +44,23 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{")
 
 
-def records(text: Column, names: Sequence[str]) -> Column:
-    """The named fields, as text, of each object in an array; null unless the text is an array of objects."""
-    schema = T.ArrayType(T.StructType([T.StructField(name, _TEXT) for name in names]))
-    parsed = _sealed(_tag_numbers(text), schema, f'[{{"{names[0]}":"%s"}}]', lambda seal: F.get(seal, 0)[names[0]])
+def record(text: Column, names: Sequence[str]) -> Column:
+    """The named top-level fields of an object, as a struct of texts; null unless the text is an object.
+
+    A string is decoded, a null or absent field is null, and any other value stands for its JSON text. Of a
+    repeated key, the last counts.
+    """
+    exact = using(_record(_tag_numbers(text), names), lambda tagged: _untag_fields(tagged, names))
+    return using(_record(text, names), lambda quick: F.when(_is_rewritten(quick, names), exact).otherwise(quick))
 
-    def untagged(record: Column) -> Column:
-        return F.struct(*(_untag(record[name]).alias(name) for name in names))
 
-    return _using(parsed[0], lambda found: F.when(F.forall(found, F.isnotnull), F.transform(found, untagged)))
+def records(text: Column, names: Sequence[str]) -> Column:
+    """The :func:`record` of each object in an array; null unless the text is an array of objects."""
+    exact = F.transform(_records(_tag_numbers(text), names), lambda tagged: _untag_fields(tagged, names))
+    return using(
+        _records(text, names),
+        lambda quick: F.when(F.exists(quick, lambda one: _is_rewritten(one, names)), exact).otherwise(quick),
+    )
 
 
 def elements(text: Column) -> Column:
@@ -61,26 +70,9 @@ def elements(text: Column) -> Column:
         quoted = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
         return F.when(value.isNull(), "null").when(outline == "", quoted).otherwise(_untag(value))
 
-    return F.zip_with(_array(_tag_numbers(text)), _array(_empty_strings(text)), as_json)
-
-
-def members(text: Column) -> Column:
-    """The top-level ``keys`` and ``values`` of an object, for :func:`member`; null for any other text.
-
-    Both run from last to first, so that a search finds the last occurrence of a repeated key.
-    """
-    return _using(
-        _object(_tag_numbers(text)),
-        lambda found: F.when(
-            found.isNotNull(),
-            F.struct(F.reverse(F.map_keys(found)).alias("keys"), F.reverse(F.map_values(found)).alias("values")),
-        ),
-    )
-
-
-def member(found: Column, name: str) -> Column:
-    """One value of :func:`members`: a string decoded, null if null or absent, anything else as JSON text."""
-    return _untag(F.get(found["values"], (F.array_position(found["keys"], name) - 1).cast("int")))
+    only_objects = _records(text, ["seal"]).isNotNull()
+    outlines = F.when(only_objects, F.array()).otherwise(_array(_outline(text)))
+    return F.zip_with(_array(_tag_numbers(text)), outlines, as_json)
 
 
 def member_types(text: Column) -> Column:
@@ -93,9 +85,10 @@ def member_types(text: Column) -> Column:
 
         return F.transform(F.array_distinct(found["keys"]), typed)
 
-    keys = F.reverse(F.map_keys(_object(text)))
-    outlines = F.reverse(F.map_values(_object(_empty_strings(text))))
-    return _using(F.struct(keys.alias("keys"), outlines.alias("outlines")), pair_up)
+    # Both are reversed, so that a search finds the last occurrence of a repeated key.
+    keys = F.reverse(F.map_keys(_sealed(text, T.MapType(_TEXT, _TEXT), '{"":"?"}', lambda seal: seal[""])[0]))
+    outlines = F.reverse(F.map_values(F.from_json(_outline(text), T.MapType(_TEXT, _TEXT))))
+    return using(F.struct(keys.alias("keys"), outlines.alias("outlines")), pair_up)
 
 
 def encode(names: Sequence[str]) -> Column:
@@ -114,40 +107,56 @@ def _type_of(outline: Column) -> Column:
     )
 
 
+def _record(text: Column, names: Sequence[str]) -> Column:
+    return _sealed(text, _texts(names), f'{{"{names[0]}":"?"}}', lambda seal: seal[names[0]])[0]
+
+
+def _records(text: Column, names: Sequence[str]) -> Column:
+    schema, first = T.ArrayType(_texts(names)), names[0]
+    parsed = _sealed(text, schema, f'[{{"{first}":"?"}}]', lambda seal: F.get(seal, 0)[first])[0]
+    return using(parsed, lambda found: F.when(F.forall(found, F.isnotnull), found))
+
+
 def _array(text: Column) -> Column:
-    return _sealed(text, _TEXTS, '["%s"]', lambda seal: F.get(seal, 0))[0]
+    return _sealed(text, T.ArrayType(_TEXT), '["?"]', lambda seal: F.get(seal, 0))[0]
 
 
-def _object(text: Column) -> Column:
-    return _sealed(text, _MEMBERS, '{"seal":"%s"}', lambda seal: seal["seal"])[0]
+def _texts(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, _TEXT) for name in names])
 
 
 def _sealed(text: Column, schema: T.DataType, seal_json: str, read_seal: Callable[[Column], Column]) -> Column:
-    """The pair of parsed value and seal, or null if the text is not exactly one value of the schema."""
+    """The pair of parsed value and seal, or null if the text is not exactly one value of the schema.
+
+    ``seal_json`` is a value of the schema with a question mark where the seal goes.
+    """
+    before, after = seal_json.split("?")
 
     def parse(whole: Column) -> Column:
         seal = F.xxhash64(whole).cast("string")
-        wrapped = F.concat(F.lit("["), whole, F.format_string(f",{seal_json}]", seal))
-        return _using(
-            F.from_json(wrapped, T.ArrayType(schema), _STRICT),
-            lambda pair: F.when((read_seal(F.get(pair, 1)) == seal) & F.is_valid_utf8(whole), pair),
-        )
+        wrapped = F.concat(F.lit("["), whole, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+        parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT)
+        return using(parsed, lambda pair: F.when(read_seal(F.get(pair, 1)) == seal, pair))
 
-    return _using(text, parse)
+    return using(text, parse)
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+def _outline(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_STRING, '$1""')
 
 
-def _empty_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_STRING, '$1""')
+def _is_rewritten(fields: Column, names: Sequence[str]) -> Column:
+    return F.exists(F.array(*(fields[name] for name in names)), lambda value: value.rlike(_REWRITTEN))
 
 
 def _tag_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
 
 
+def _untag_fields(fields: Column, names: Sequence[str]) -> Column:
+    values = F.transform(F.array(*(fields[name] for name in names)), _untag)
+    return using(values, lambda found: F.struct(*(found[place].alias(name) for place, name in enumerate(names))))
+
+
 def _untag(value: Column) -> Column:
     return F.when(value.contains(_NUMBER_TAG), F.regexp_replace(value, _TAGGED_NUMBER, "$1")).otherwise(value)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,11 +51,19 @@ def fits(text: Column, field: Field) -> Column:
     return text.isNull() | (text.rlike(rf"\A(?:{notation})\z") & in_range)
 
 
-def first_fault(checks: Iterable[tuple[Column, str, str | None]]) -> Column:
-    """``reason`` and ``column_name`` of the first (condition, reason, column) that holds, else null."""
-    no_fault = F.lit(None).cast("struct<reason:string,column_name:string>")
-    faults = (
-        F.when(broken, F.struct(F.lit(reason).alias("reason"), F.lit(name).cast("string").alias("column_name")))
-        for broken, reason, name in checks
-    )
-    return F.coalesce(*faults, no_fault)
+def fits_batch(text: Column, field: Field) -> Column:
+    """Whether a value of a batch file :func:`fits`, where an empty one counts as null."""
+    return fits(text if field.is_text else empty_to_null(text), field)
+
+
+def fault(reason: Column | str, column_name: Column | str | None) -> Column:
+    """Why a row cannot be stored, and which column is to blame."""
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+
+
+def first_misfit(record: Column, fields: Sequence[Field]) -> Column:
+    """The :func:`fault` of the first field whose text in ``record`` does not fit, or null if all do."""
+    if not fields:
+        return F.when(F.lit(False), fault("", None))
+    place = F.array_position(F.array(*(fits(record[field.name], field) for field in fields)), False)
+    return F.get(F.array(*(fault(field.fault, field.name) for field in fields)), (place - 1).cast("int"))

@@ -33,7 +33,7 @@ def organization_features(events: DataFrame) -> DataFrame:
 def segment_organizations(events: DataFrame, segments: int = 5) -> DataFrame:
     """Each organisation's features and its ``segment``, found by k-means on the standardised features."""
     organizations = checkpointed(organization_features(events))
-    if organizations.isEmpty():
+    if len(organizations.select(*FEATURES).distinct().take(2)) < 2:
         return organizations.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(organizations)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)

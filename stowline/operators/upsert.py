@@ -6,7 +6,7 @@ matches nothing, so such rows only ever accumulate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
@@ -22,3 +22,24 @@ def last_wins(rows: DataFrame, key: str, rank: str) -> DataFrame:
     keyed = rows.where(F.col(key).isNotNull())
     kept = join_on(keyed, winners(rows, key, rank), [key, rank], "semi")
     return kept.unionByName(rows.where(F.col(key).isNull()))
+
+
+def upsert_effects(rows: DataFrame, stored: DataFrame, key: str, step: str, rank: str) -> DataFrame:
+    """What upserting ``rows`` into ``stored``, one ``step`` (a day) after another, would do at each step.
+
+    ``source_rows`` counts the step's rows, ``inserted_rows`` those that no greater ``rank`` in the step overrides,
+    and ``deleted_rows`` those that they replace: for each key, whatever the step before left.
+    """
+    keyed = F.col("_key").isNotNull()
+    per_rank = rows.groupBy(F.col(key).alias("_key"), step, rank).agg(F.count("*").alias("size"))
+    per_step = per_rank.groupBy("_key", step).agg(
+        F.sum("size").alias("source"), F.when(keyed, F.max_by("size", rank)).otherwise(F.sum("size")).alias("inserted")
+    )
+    at_start = stored.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("at_start"))
+    left_before = F.lag("inserted").over(Window.partitionBy("_key").orderBy(step))
+    return (
+        join_on(per_step, at_start, ["_key"], "left")
+        .withColumn("deleted", F.when(keyed, F.coalesce(left_before, "at_start", F.lit(0))).otherwise(0))
+        .groupBy(step)
+        .agg(*(F.sum(name).alias(f"{name}_rows") for name in ("source", "deleted", "inserted")))
+    )

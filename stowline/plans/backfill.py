@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowline.functions.times import day_of, parse_day
-from stowline.operators.joins import join_on
-from stowline.operators.upsert import last_wins
+from stowline.operators.upsert import upsert_effects
 from stowline.plans.load import final_table, report_rejections
-from stowline.session import cached
+from stowline.session import cached, concurrently
 from stowline.sources import files, landing
-from stowline.sources.warehouse import Slicing, Warehouse
+from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import SpecError, TableSpec
 
 _COUNTS = ("source_rows", "deleted_rows", "inserted_rows", "master_rows")
@@ -37,43 +35,49 @@ def backfill(
     Days run from midnight up to, but not including, the next. The files are parsed once, into a delta table
     sliced by day, and each day then touches only its own slice. A day is entered in the ledger after its upsert,
     and days in the ledger are skipped. Each range has a ledger of its own; name another to do a range again.
+
+    A day that was interrupted between the two is upserted again. That leaves the same rows, and its entry then
+    counts the rows of the first attempt as the deleted ones.
     """
     first, last = parse_day(first_day), parse_day(last_day)
     if first > last:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     if not (spec.master and spec.filter_key):
         raise SpecError(f"{spec.table}: a backfill needs 'filter_key' and 'delta_params'")
-    default_name = spec.audit_table(f"backfill_{first:%Y%m%d}_{last:%Y%m%d}")
-    ledger = warehouse.table(ledger_name or default_name).create(_LEDGER)
-    finished = {row.load_day for row in ledger.read().collect()}
+    ledger = warehouse.table(ledger_name or spec.audit_table(f"backfill_{first:%Y%m%d}_{last:%Y%m%d}")).create(_LEDGER)
+    finished = {partition.load_id for partition in ledger.partitions()}
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-    pending = [day for day in days if day not in finished][:max_days]
+    pending = [day for day in days if _load_id(day) not in finished][:max_days]
     if not pending:
         return ledger.read()
 
-    delta = warehouse.table(spec.table)
-    with cached(files.check_json(landed.where(landing.is_batch_file()), spec.fields)) as checked:
-        report_rejections(warehouse, spec.table, checked)
-        rows = files.typed_records(checked, spec.fields).where(day_of(spec.filter_key).isin(pending))
-        delta.replace(rows, Slicing(spec.filter_key))
-
-    master = final_table(warehouse, spec)
-    master_rows = master.read().count()
+    delta, master = _stage_days(warehouse, spec, landed, pending), final_table(warehouse, spec)
+    staged = delta.read().withColumn("_day", day_of(spec.filter_key))
+    effects = upsert_effects(staged, master.read_near(staged.select(spec.key)), spec.key, "_day", "file_path")
+    by_day, master_rows = concurrently(warehouse.spark, effects.collect, master.read().count)
+    counts = {day: rest for day, *rest in by_day}
     for day in pending:
-        source = delta.read([day.isoformat()])
-        in_reach = master.read([day.isoformat()] if master.slicing == delta.slicing else None)
-        with cached(last_wins(source, spec.key, "file_path")) as surviving:
-            replaced = join_on(in_reach, source.select(spec.key).distinct(), [spec.key], "semi")
-            source_rows, deleted_rows, inserted_rows = _sizes(source, replaced, surviving)
-            master.upsert(surviving, spec.key, load_id=f"backfill_{day:%Y%m%d}")
+        source_rows, deleted_rows, inserted_rows = counts.get(day, (0, 0, 0))
+        if source_rows:
+            master.upsert(delta.read([day.isoformat()]), spec.key, _load_id(day), rank="file_path")
         master_rows += inserted_rows - deleted_rows
         values = (day.isoformat(), source_rows, deleted_rows, inserted_rows, master_rows)
         entry = (F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip(values, _LEDGER, strict=True))
-        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), f"day_{day:%Y%m%d}")
+        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), _load_id(day), clustered=True)
     return ledger.read()
 
 
-def _sizes(*tables: DataFrame) -> list[int]:
-    """Count several DataFrames in one job."""
-    tagged = reduce(DataFrame.union, (rows.select(F.lit(tag).alias("tag")) for tag, rows in enumerate(tables)))
-    return list(tagged.agg(*(F.count_if(F.col("tag") == tag) for tag in range(len(tables)))).first())
+def _stage_days(warehouse: Warehouse, spec: TableSpec, landed: DataFrame, days: list[date]) -> Table:
+    delta = warehouse.table(spec.table)
+    with cached(files.check_json(landed.where(landing.is_batch_file()), spec.fields)) as checked:
+        rows = files.typed_records(checked, spec.fields).where(day_of(spec.filter_key).isin(days))
+        concurrently(
+            warehouse.spark,
+            lambda: report_rejections(warehouse, spec.table, checked),
+            lambda: delta.replace(rows, Slicing(spec.filter_key)),
+        )
+    return delta
+
+
+def _load_id(day: date) -> str:
+    return f"backfill_{day:%Y%m%d}"

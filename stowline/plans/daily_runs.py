@@ -7,72 +7,81 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
-from stowline.operators.upsert import last_wins
+from stowline.operators.upsert import upsert_effects
 from stowline.plans.load import final_table, report_rejections
-from stowline.session import cached, checkpointed
+from stowline.session import cached, concurrently
 from stowline.sources import files, landing
-from stowline.sources.warehouse import Table, Warehouse
+from stowline.sources.warehouse import Warehouse
 from stowline.spec import SpecError, TableSpec
 
+_LEDGER = (
+    "run_day date, status string, file_count bigint, unsound_files bigint, "
+    "deleted_rows bigint, inserted_rows bigint, master_rows bigint"
+)
+
 
 def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) -> DataFrame:
     """Load the files that no earlier call has seen, as one run per landing day, and return the ledger of runs.
 
-    A run with an unsound file fails, changes neither delta nor master, and is not retried. Called daily, this
-    does one run. When several are due, they take effect in date order but share one pass over the files and one
-    rewrite of the master, so catching up on a month costs no more than its data.
+    A run with an unsound file fails, changes neither delta nor master, and is not retried. Called daily, this does
+    one run. When several are due, they take effect in date order but share one pass over the files and one rewrite
+    of the master, so catching up on a month costs no more than its data.
 
-    Files count as seen only once everything else is stored. All appends of a call carry the number of calls
-    that got that far, so the call after an interrupted one overwrites what that left.
+    A call first claims its files and last writes the ledger. If it is interrupted in between, the next call
+    finishes that claim before making its own.
     """
     if not spec.master:
         raise SpecError(f"{spec.table}: daily runs need 'delta_params'")
-    seen = warehouse.table(spec.audit_table("run_files")).create(landed.select("file_path").schema)
-    ledger = warehouse.table(spec.audit_table("runs"))
-    master = final_table(warehouse, spec)
-    load_id = f"runs_{len(seen.partitions()):08d}"
+    claims = warehouse.table(spec.audit_table("run_files")).create("file_path string")
+    ledger = warehouse.table(spec.audit_table("runs")).create(_LEDGER)
+    candidates = landed.where(landing.is_batch_file())
+
+    def finish(claim: str) -> None:
+        if claims.has_load(claim) and not ledger.has_load(claim):
+            claimed = join_on(candidates, claims.read_load(claim), ["file_path"], "semi")
+            ledger.append(_run(warehouse, spec, claimed, claim), claim, clustered=True)
+
+    earlier_claims = len(claims.partitions())
+    finish(f"claim_{earlier_claims}")
+    unseen = join_on(candidates.select("file_path"), claims.read(), ["file_path"], "anti")
+    claims.append(unseen, f"claim_{earlier_claims + 1}")
+    finish(f"claim_{earlier_claims + 1}")
+    return ledger.read()
+
 
-    new = join_on(landed.where(landing.is_batch_file()), seen.read(), ["file_path"], "anti")
-    with cached(files.check_json(new, spec.fields).withColumn("_day", day_of("landed_at"))) as checked:
-        report_rejections(warehouse, spec.table, checked)
+def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str) -> DataFrame:
+    """Apply the runs of one claim, and return their ledger entries. Safe to repeat."""
+    master = final_table(warehouse, spec)
+    # The entries are stored ahead of the upsert, after which the master no longer shows what was replaced.
+    planned = warehouse.table(spec.audit_table("runs_planned"))
+    with cached(files.check_json(claimed, spec.fields).withColumn("_day", day_of("landed_at"))) as checked:
         runs = checked.groupBy("_day").agg(
             F.count("*").alias("file_count"), F.count_if(~files.is_sound()).alias("unsound_files")
         )
         good_days = [row["_day"] for row in runs.where(F.col("unsound_files") == 0).collect()]
         rows = files.typed_records(checked.where(F.col("_day").isin(good_days)), spec.fields, ["_day", "file_path"])
-        entries = checkpointed(_ledger_entries(runs, _changes(rows, spec.key, master), master.read().count()))
+
+        def plan() -> None:
+            effects = upsert_effects(rows, master.read_near(rows.select(spec.key)), spec.key, "_day", "file_path")
+            planned.append(_ledger_entries(runs, effects, master.read().count()), claim, clustered=True)
+
+        if not planned.has_load(claim):
+            concurrently(warehouse.spark, plan, lambda: report_rejections(warehouse, spec.table, checked))
         if good_days:
             latest = rows.where(F.col("_day") == max(good_days)).drop("_day")
-            warehouse.table(spec.table).replace(latest)
             ranked = rows.withColumn("_rank", F.struct("_day", "file_path"))
-            with cached(last_wins(ranked, spec.key, "_rank").select(*spec.names)) as surviving:
-                master.upsert(surviving, spec.key, load_id)
-        ledger.append(entries, load_id)
-        seen.append(checked, load_id)
-    return ledger.read()
-
-
-def _changes(rows: DataFrame, key: str, master: Table) -> DataFrame:
-    """The rows that each run deletes and inserts. For each key it deletes what the run before it left."""
-    keyed = F.col("_key").isNotNull()
-    per_file = rows.groupBy(F.col(key).alias("_key"), "_day", "file_path").agg(F.count("*").alias("size"))
-    per_run = per_file.groupBy("_key", "_day").agg(
-        F.when(keyed, F.max_by("size", "file_path")).otherwise(F.sum("size")).alias("inserted")
-    )
-    at_start = master.read_near(rows.select(key)).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("stored"))
-    left_before = F.lag("inserted").over(Window.partitionBy("_key").orderBy("_day"))
-    return (
-        join_on(per_run, at_start, ["_key"], "left")
-        .withColumn("deleted", F.when(keyed, F.coalesce(left_before, "stored")))
-        .groupBy("_day")
-        .agg(F.sum("deleted").alias("deleted_rows"), F.sum("inserted").alias("inserted_rows"))
-    )
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.table(spec.table).replace(latest),
+                lambda: master.upsert(ranked, spec.key, claim, rank="_rank"),
+            )
+    return planned.read_load(claim)
 
 
-def _ledger_entries(runs: DataFrame, changes: DataFrame, master_rows: int) -> DataFrame:
+def _ledger_entries(runs: DataFrame, effects: DataFrame, master_rows: int) -> DataFrame:
     growth = F.sum(F.col("inserted_rows") - F.col("deleted_rows")).over(Window.orderBy("_day"))
     return (
-        join_on(runs, changes, ["_day"], "left")
+        join_on(runs, effects, ["_day"], "left")
         .fillna(0)
         .select(
             F.col("_day").alias("run_day"),

@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import parse_day, within_day
-from stowline.operators.upsert import last_wins
-from stowline.session import cached
+from stowline.session import cached, concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import SpecError, TableSpec, read_specs
@@ -36,6 +36,9 @@ class LoadReport:
     sound_files: int
     rejected_files: int
 
+    def __str__(self) -> str:
+        return f"{self.table}: {self.sound_files} sound and {self.rejected_files} rejected files"
+
 
 def import_sources(
     warehouse: Warehouse,
@@ -49,11 +52,16 @@ def import_sources(
 
     With a ``day``, datasets that have a filter key load only the rows from that day's midnight to the next, both
     included. For ``single_delta``, see :func:`merge_delta`. The day and all specs are checked before any write.
+    Datasets load side by side, unless some of them share a table.
     """
     specs = read_specs(spec_folder)
     for spec in specs:
         dataset_folder(spec, raw_folder)
-    return [import_dataset(warehouse, spec, raw_folder, day, single_delta=single_delta) for spec in specs]
+    loads = [partial(import_dataset, warehouse, spec, raw_folder, day, single_delta=single_delta) for spec in specs]
+    tables = [name.lower() for spec in specs for name in {spec.table, spec.final_table}]
+    if len(set(tables)) < len(tables):
+        return [load() for load in loads]
+    return concurrently(warehouse.spark, *loads)
 
 
 def import_dataset(
@@ -112,11 +120,8 @@ def merge_delta(warehouse: Warehouse, spec: TableSpec, *, single_delta: bool = F
     earlier one. With ``single_delta`` the rows of all files do.
     """
     delta = warehouse.table(spec.table).read()
-    master = final_table(warehouse, spec)
-    if single_delta or "file_path" not in delta.columns:
-        return master.upsert(delta, spec.key)
-    with cached(last_wins(delta, spec.key, "file_path").drop("file_path")) as surviving:
-        return master.upsert(surviving, spec.key)
+    rank = "file_path" if "file_path" in delta.columns and not single_delta else None
+    return final_table(warehouse, spec).upsert(delta, spec.key, rank=rank)
 
 
 def final_table(warehouse: Warehouse, spec: TableSpec) -> Table:

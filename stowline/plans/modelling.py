@@ -70,7 +70,7 @@ def merge_and_refresh_facts(warehouse: Warehouse, spec: TableSpec = EVENTS) -> N
 
 def read_models(folder: str | Path) -> list[Model]:
     """The ``.sql`` files of a folder in name order. A leading number sets the order and is not part of the name."""
-    paths = sorted(Path(folder).glob("*.sql"))
+    paths = sorted(path for path in Path(folder).iterdir() if path.suffix == ".sql")
     return [Model(re.sub(r"^\d+_", "", path.stem), path.read_text(encoding="utf-8")) for path in paths]
 
 

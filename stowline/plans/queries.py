@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from stowline.models import sketches
 from stowline.plans import backfill, daily_runs, export, load, modelling, repair
+from stowline.session import concurrently
 from stowline.snapshot import Sandbox, read_table, read_texts
 from stowline.sources import delimited, files
 from stowline.spec import BUNDLED_SPECS, EVENTS, ORGANIZATIONS, TableSpec, read_spec
@@ -27,9 +29,12 @@ def fact_events(spark: SparkSession, snapshot: str) -> DataFrame:
 def fact_events_incremental(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build the facts, upsert the delta and refresh only the days that it touched. Returns the fact table."""
     sandbox = Sandbox(spark, snapshot)
-    sandbox.restore_master()
-    sandbox.restore("raw_events_delta")
-    modelling.rebuild_facts(sandbox.warehouse, sandbox.read("raw_events"))
+    concurrently(
+        spark,
+        sandbox.restore_master,
+        partial(sandbox.restore, "raw_events_delta"),
+        partial(modelling.rebuild_facts, sandbox.warehouse, sandbox.read("raw_events")),
+    )
     modelling.merge_and_refresh_facts(sandbox.warehouse)
     return modelling.read_facts(sandbox.warehouse)
 
@@ -227,7 +232,5 @@ def union_all(spark: SparkSession, snapshot: str) -> DataFrame:
 def _before_load(spark: SparkSession, snapshot: str, *file_tables: str) -> Sandbox:
     """A sandbox with the master in place and the given files waiting in their landing folders."""
     sandbox = Sandbox(spark, snapshot)
-    sandbox.restore_master()
-    for name in file_tables:
-        sandbox.land(name)
+    concurrently(spark, sandbox.restore_master, *(partial(sandbox.land, name) for name in file_tables))
     return sandbox

@@ -6,10 +6,15 @@ import atexit
 import functools
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
@@ -18,9 +23,17 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load or a commit runs dozens of small plans, whose generated code should still be there the next time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_STEPS = 8
+
+Result = TypeVar("Result")
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +48,9 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a chmod process for every file and folder that it makes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Listing a local disk is faster than scheduling a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }
@@ -48,15 +64,65 @@ def runs_locally(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except those that the session has set for itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings inside the block, except those that the session has set for itself.
+
+    Blocks in several threads may overlap; a setting is taken back when the last of them ends.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that a small one does not keep the cluster idle.
+
+    All steps run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for reading very many small files. Bring what it reads back with :func:`moved_to`.
+
+    By default Spark lists each file in a task of its own and reads only 32 files per task. A file source keeps the
+    settings of the session that made it, so the caller's own settings stay as they are.
+    """
+    tuned = {**listing_settings(spark), "spark.sql.files.openCostInBytes": "32k"}
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**tuned, **spark.conf.getAll}.items():
+        if inherited.get(key) != value and (copy.conf.isModifiable(key) or not key.startswith("spark.")):
+            copy.conf.set(key, value)
+    return copy
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders in as many tasks as there are cores, not one task for each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
+def moved_to(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    view = unique_name("moving")
+    rows.createGlobalTempView(view)
+    try:
+        reader = spark.readStream if rows.isStreaming else spark.read
+        return reader.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:

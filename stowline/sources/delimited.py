@@ -34,4 +34,5 @@ def write_csv(rows: DataFrame, folder: str, delimiter: str = ",") -> None:
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType, delimiter: str = ",") -> DataFrame:
     """Read an export back. Empty fields, quoted or not, are null; a damaged record fails the read."""
     reader = spark.read.schema(schema).options(**_DIALECT, sep=delimiter, multiLine=True, mode="FAILFAST")
-    return reader.csv(storage.literal_glob(folder))
+    # Left unset, this option is the NUL character, which the parser then drops from quoted fields.
+    return reader.csv(storage.literal_glob(folder), charToEscapeQuoteEscaping='"')

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions import csv_text, json_text
-from stowline.functions.values import converted, empty_to_null, fits
+from stowline.functions.binding import using
+from stowline.functions.values import converted, empty_to_null, fits_batch
 from stowline.operators.rows import with_computed
 from stowline.sources import landing
 from stowline.spec import Field
@@ -37,13 +38,12 @@ def is_sound() -> Column:
 def check_json(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Judge files that should hold an array of objects. Fields go by name, and undeclared ones are dropped."""
     text = F.col("file_text")
-    parsed = with_computed(files, "records", json_text.records(text, [field.name for field in fields]))
-    return _judged(parsed, fields, well_formed=json_text.is_json(text))
+    return _judged(files, fields, json_text.records(text, [field.name for field in fields]), json_text.is_json(text))
 
 
 def check_json_folder(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
     """Judge the JSON files that lie directly in a folder."""
-    return check_json(landing.read_folder(spark, folder, suffix=landing.JSON_SUFFIX, recursive=False), fields)
+    return check_json(landing.read_batch_files(spark, folder), fields)
 
 
 def check_csv(files: DataFrame, fields: Sequence[Field], delimiter: str) -> DataFrame:
@@ -52,14 +52,14 @@ def check_csv(files: DataFrame, fields: Sequence[Field], delimiter: str) -> Data
     well_formed = csv_text.is_csv(text, delimiter)
     after_header = F.filter(csv_text.lines(text, delimiter), lambda _, place: place > 0)
     cells = F.transform(after_header, lambda line: csv_text.cells(line, delimiter))
-    split = with_computed(files, "cells", F.when(well_formed, cells))
 
     def named(row: Column) -> Column:
         return F.struct(*(F.get(row, place).alias(field.name) for place, field in enumerate(fields)))
 
-    complete = F.forall("cells", lambda row: F.size(row) == len(fields))
-    parsed = with_computed(split, "records", F.when(complete, F.transform("cells", named))).drop("cells")
-    return _judged(parsed, fields, well_formed)
+    def if_complete(rows: Column) -> Column:
+        return F.when(F.forall(rows, lambda row: F.size(row) == len(fields)), F.transform(rows, named))
+
+    return _judged(files, fields, F.when(well_formed, using(cells, if_complete)), well_formed)
 
 
 def raw_records(checked: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -79,16 +79,25 @@ def loadable_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return typed_records(check_json(files.where(landing.is_batch_file()), fields), fields)
 
 
-def _judged(parsed: DataFrame, fields: Sequence[Field], well_formed: Column) -> DataFrame:
+def _judged(files: DataFrame, fields: Sequence[Field], records: Column, well_formed: Column) -> DataFrame:
+    """``records`` is null for a file that does not hold any list of them; only then is ``well_formed`` asked."""
+
     def is_bad(record: Column) -> Column:
-        return ~reduce(operator.and_, (fits(empty_to_null(record[field.name]), field) for field in fields))
+        return ~reduce(operator.and_, (fits_batch(record[field.name], field) for field in fields))
+
+    def findings(found: Column) -> Column:
+        return F.struct(
+            found.alias("records"),
+            F.array_size(found).cast("long").alias("record_count"),
+            F.array_size(F.filter(found, is_bad)).cast("long").alias("bad_record_count"),
+            F.when(found.isNull(), well_formed).alias("well_formed"),
+        )
 
-    counted = with_computed(parsed, "bad_record_count", F.array_size(F.filter("records", is_bad)).cast("long"))
     verdict = (
         F.when(F.col("bad_record_count") == 0, SOUND)
         .when(F.col("bad_record_count") > 0, "bad_values")
-        .when(well_formed, "wrong_shape")
+        .when(F.col("well_formed"), "wrong_shape")
         .otherwise("malformed")
     )
-    judged = with_computed(counted, "verdict", verdict)
-    return judged.withColumn("record_count", F.array_size("records").cast("long")).drop("file_text")
+    examined = with_computed(files, "findings", using(records, findings)).select("*", "findings.*")
+    return examined.withColumn("verdict", verdict).drop("file_text", "findings", "well_formed")

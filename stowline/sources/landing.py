@@ -2,7 +2,8 @@
 
 A *file table* has the columns ``file_path`` (below the folder), ``landed_at`` and ``file_text``. Files are
 taken whole because they are accepted or rejected whole, and a JSON array cannot be split anyway. Loads and
-audits work on file tables, so they do not care whether the files lie loose or were packed into Parquet.
+audits work on file tables, so they do not care whether the files lie loose or were packed into Parquet. The
+text of a file that is not valid UTF-8 is null, which makes it malformed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.session import moved_to, reading_session
 from stowline.sources import storage
 
 log = logging.getLogger(__name__)
@@ -40,17 +42,22 @@ def read_folder(spark: SparkSession, folder: str, *, suffix: str = "", recursive
     if not storage.is_folder(spark, folder):
         return _listed(spark, [])
     root = storage.qualified(spark, folder)
-    files = _file_table(_binary_files(spark.read, root, suffix), root, recursive)
+    files = _file_table(moved_to(_binary_files(reading_session(spark).read, root, suffix), spark), root, recursive)
     skipped = passed_over(spark, root, suffix=suffix, recursive=recursive)
     return files if skipped is None else files.unionByName(skipped)
 
 
+def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file table of the JSON files directly in a folder."""
+    return read_folder(spark, folder, suffix=JSON_SUFFIX, recursive=False)
+
+
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """The file table of one file or a whole folder that is expected to be there."""
     if storage.is_folder(spark, path):
         return read_folder(spark, path)
     if not storage.exists(spark, path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} does not exist")
     file = storage.qualified(spark, path)
     return _file_table(_binary_files(spark.read, file, ""), posixpath.dirname(file), recursive=True)
 
@@ -59,10 +66,10 @@ def stream_folder(spark: SparkSession, folder: str, *, recursive: bool, files_pe
     """The JSON files of a folder as a stream: first those already there, then each new one."""
     storage.make_folder(spark, folder)
     root = storage.qualified(spark, folder)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = reading_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file keeps its time when it is moved into place, and by default Spark ignores those over a week old.
     reader = reader.option("maxFileAge", "36500d")
-    return _file_table(_binary_files(reader, root, JSON_SUFFIX), root, recursive)
+    return _file_table(moved_to(_binary_files(reader, root, JSON_SUFFIX), spark), root, recursive)
 
 
 def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: bool) -> DataFrame | None:
@@ -91,7 +98,7 @@ def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: boo
         with system.open_input_file(f"{root}/{path}") as file:
             return file.read()
 
-    text = F.udf(content, "binary", useArrow=True)("file_path").cast("string")
+    text = _decoded(F.udf(content, "binary", useArrow=True)("file_path"))
     return _listed(spark, empty).unionByName(_listed(spark, hidden).withColumn("file_text", text))
 
 
@@ -150,7 +157,7 @@ def _file_table(binary_files: DataFrame, root: str, recursive: bool) -> DataFram
     files = binary_files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         _in_utc("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
+        _decoded(F.col("content")).alias("file_text"),
     )
     # Spark does read a few hidden names, such as those with "="; they must not come twice.
     files = files.where(~F.col("file_path").rlike(r"(\A|/)[_.]"))
@@ -162,6 +169,10 @@ def _listed(spark: SparkSession, entries: list[dict]) -> DataFrame:
     return listing.select("file_path", _in_utc("modified").alias("landed_at"), F.lit("").alias("file_text"))
 
 
+def _decoded(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
+
+
 def _in_utc(instant: str) -> Column:
     seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
     return F.lit("1970-01-01").cast("timestamp_ntz") + seconds.cast("interval second")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import json_text
-from stowline.functions.values import converted, first_fault, fits
+from stowline.functions.values import converted, fault, first_misfit
 from stowline.operators.rows import with_computed
 from stowline.spec import Field
 
 MALFORMED = "malformed"
-KEYS = "_keys"
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -46,12 +45,15 @@ def messages_of(split: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return bodies.select(F.col("file_path").alias("source_file"), record_no, "body", *carry)
 
 
-def with_raw_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the named fields of each ``body`` as text, and its top-level :data:`KEYS` (null for a non-object)."""
-    found = F.col("_members")
-    parsed = with_computed(messages, "_members", json_text.members(F.col("body")))
-    raw = F.struct(found["keys"].alias(KEYS), *(json_text.member(found, name).alias(name) for name in names))
-    return with_computed(parsed, "_raw", raw).select(*messages.columns, "_raw.*")
+def with_record(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of each ``body`` as a ``record`` of texts, which is null unless the body is an object."""
+    return with_computed(messages, "record", json_text.record(F.col("body"), names))
+
+
+def first_missing_key(names: Sequence[str]) -> Column:
+    """The first of the names that an object ``body`` lacks. Only a ``record`` with a null is parsed for it."""
+    has_null = F.exists(F.array(*(F.col("record")[name] for name in names)), F.isnull)
+    return F.when(has_null, F.get(F.array_except(F.lit(list(names)), F.json_object_keys("body")), 0))
 
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -61,18 +63,18 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``fault.reason`` is the first that applies of ``malformed``, ``not_object``, ``missing_key``, ``too_long``
     and ``bad_<type>``; ``fault.column_name`` is the first column with that fault.
     """
-    keys = F.col(KEYS)
+    record, names = F.col("record"), [field.name for field in fields]
+    missing = first_missing_key(names)
+    unreadable = F.when(json_text.is_json(F.col("body")), "not_object").otherwise(MALFORMED)
     texts_first = sorted(fields, key=lambda field: not field.is_text)
-    fault = first_fault(
-        [
-            (F.when(keys.isNull(), ~json_text.is_json(F.col("body"))), MALFORMED, None),
-            (keys.isNull(), "not_object", None),
-            *((~F.array_contains(keys, field.name), "missing_key", field.name) for field in fields),
-            *((~fits(F.col(field.name), field), field.fault, field.name) for field in texts_first),
-        ]
+    first_fault = (
+        F.when(record.isNull(), fault(unreadable, None))
+        .when(missing.isNotNull(), fault("missing_key", missing))
+        .otherwise(first_misfit(record, texts_first))
     )
-    judged = with_computed(with_raw_fields(messages, [field.name for field in fields]), "fault", fault)
-    return judged.withColumns({field.name: converted(F.col(field.name), field) for field in fields}).drop(KEYS)
+    judged = with_computed(with_record(messages, names), "fault", first_fault)
+    values = (converted(record[field.name], field).alias(field.name) for field in fields)
+    return judged.select(*(name for name in messages.columns if name not in names), *values, "fault")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

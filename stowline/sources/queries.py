@@ -41,15 +41,15 @@ def conform_types(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def project_declared(spark: SparkSession, snapshot: str) -> DataFrame:
     """The declared fields, as text and in declared order, of every message that has them all."""
-    raw = messages.with_raw_fields(read_texts(spark, snapshot, "event_messages"), EVENTS.names)
-    is_complete = F.array_size(F.array_except(F.lit(EVENTS.names), messages.KEYS)) == 0
-    return raw.where(is_complete).select("message_id", *EVENTS.names)
+    raw = messages.with_record(read_texts(spark, snapshot, "event_messages"), EVENTS.names)
+    is_complete = F.col("record").isNotNull() & messages.first_missing_key(EVENTS.names).isNull()
+    return raw.where(is_complete).select("message_id", "record.*")
 
 
 def parse_timestamp(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each message's time as written, and as a timestamp; that is null where the text is no valid time."""
-    field, text = EVENTS.field("received_at"), F.col("received_at")
-    raw = messages.with_raw_fields(read_texts(spark, snapshot, "event_messages"), [field.name])
+    field, text = EVENTS.field("received_at"), F.col("record.received_at")
+    raw = messages.with_record(read_texts(spark, snapshot, "event_messages"), [field.name])
     parsed = F.when(values.fits(text, field), values.converted(text, field))
     return raw.where(text.isNotNull()).select("message_id", text.alias("raw_value"), parsed.alias("received_at"))
 

@@ -39,15 +39,11 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return entries[0].getPath().toString() if len(entries) else None
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it is missing."""
-    system, location = _hadoop(spark, folder)
-    if not system.exists(location):
-        return []
-    # Joined in the JVM, since fetching the entries one by one takes several calls for each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-    return [path.rpartition("/")[2] for path in joined.splitlines()]
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest path in a folder whose name matches a glob pattern, or None."""
+    system, location = _hadoop(spark, f"{literal_glob(folder)}/{pattern}")
+    in_order = system.globStatus(location) or ()
+    return in_order[len(in_order) - 1].getPath().toString() if len(in_order) else None
 
 
 def literal_glob(path: str) -> str:

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
-from stowline.session import default_settings, unique_name
+from stowline.operators.upsert import last_wins
+from stowline.session import default_settings, listing_settings, unique_name
 from stowline.sources import storage
 
 LOAD_ID = "load_id"
@@ -34,6 +35,10 @@ BASE_LOAD = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A table is read or changed before it was created."""
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Divides a table by the day of ``column`` or, given ``buckets``, by its hash."""
@@ -119,10 +124,10 @@ class Table:
         """Whether the table exists. One that an earlier session left on disk is entered in the catalog."""
         return self.spark.catalog.tableExists(self.name) or self._attach()
 
-    def create(self, schema: T.StructType, slicing: Slicing | None = None) -> Table:
+    def create(self, schema: T.StructType | str, slicing: Slicing | None = None) -> Table:
         """Create the table and its namespace if they are absent. An existing table keeps its shape."""
         if not self.exists():
-            self._register(schema, slicing)
+            self._register(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, slicing)
         return self
 
     @property
@@ -182,24 +187,30 @@ class Table:
         outdated = {partition for partition in self.partitions() if partition.slice in slices}
         self._overwrite(self._conformed(rows, F.lit(BASE_LOAD)), outdated, clustered=clustered)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None, *, clustered: bool = False) -> None:
         """Add rows, creating the table if need be. Repeating the call with the same id adds nothing more."""
         self.create(rows.schema)
-        self._overwrite(self._conformed(rows, F.lit(load_id or unique_name("load"))))
+        self._overwrite(self._conformed(rows, F.lit(load_id or unique_name("load"))), clustered=clustered)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row that equals a row of ``keys`` in the columns of ``keys``. Null matches nothing."""
         self.merge(keys, self.read().limit(0))
 
-    def upsert(self, rows: DataFrame, key: str, load_id: str | None = None) -> set[str | None]:
+    def upsert(
+        self, rows: DataFrame, key: str, load_id: str | None = None, *, rank: str | None = None
+    ) -> set[str | None]:
         """Replace all rows whose ``key`` occurs in ``rows`` by ``rows``, and return the slices that changed.
 
-        Rows with a null key replace nothing. They are appended under ``load_id``, so they are added again by
-        every call that does not repeat the id.
+        Given a ``rank`` column, only the rows with a key's greatest rank are stored. Rows with a null key replace
+        nothing. They are appended under ``load_id``, so every call that does not repeat the id adds them again.
         """
-        load_id = load_id or unique_name("load")
-        placed = self._conformed(rows, F.when(F.col(key).isNull(), load_id).otherwise(BASE_LOAD))
-        return self._merge(rows.select(key).where(F.col(key).isNotNull()), placed)
+        placement = F.when(F.col(key).isNull(), load_id or unique_name("load")).otherwise(BASE_LOAD)
+        offered = self._conformed(rows, placement)
+        placed = self._conformed(last_wins(rows, key, rank), placement) if rank else offered
+        # If the key decides the slice, rows that lose would have gone where the winners go.
+        slicing = _slicing_of(placed)
+        alike = offered if slicing is None or slicing.column == key else placed
+        return self._merge(rows.select(key).dropna(), placed, placed_like=alike)
 
     def put(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or update rows of a table with a unique key, in which null is a value like any other."""
@@ -209,13 +220,17 @@ class Table:
         """In one write, :meth:`delete` the ``keys`` and add the ``rows``."""
         self._merge(keys.dropna(), self._conformed(rows, F.lit(BASE_LOAD)))
 
-    def _merge(self, keys: DataFrame, placed: DataFrame) -> set[str | None]:
-        """Rewrite just the partitions that gain a row or hold one of the keys."""
+    def _merge(self, keys: DataFrame, placed: DataFrame, placed_like: DataFrame | None = None) -> set[str | None]:
+        """Rewrite just the partitions that gain a row or hold one of the keys.
+
+        ``placed_like`` fills the same partitions as ``placed``, but is cheaper to scan.
+        """
         stored, existing = self._stored(), self.partitions()
         slicing = _slicing_of(stored)
         prunable = slicing is not None and slicing.column in keys.columns
         # One job finds where the new rows go and, marked by an empty id, which slices can hold the keys.
-        found = _partitions_in(placed, *([_placed(keys, slicing, F.lit(""))] if prunable else []))
+        key_slices = [_placed(keys, slicing, F.lit(""))] if prunable else []
+        found = _partitions_in(placed if placed_like is None else placed_like, *key_slices)
         gaining = {partition for partition in found & existing if partition.load_id == BASE_LOAD}
         suspects = {
             partition for partition in existing - found if not prunable or Partition(partition.slice, "") in found
@@ -241,10 +256,10 @@ class Table:
         slicing = self.slicing if outdated else None
         earlier = {part: storage.any_file(self.spark, self._folder_of(slicing, part)) for part in outdated}
         columns = _partition_columns(_slicing_of(placed))
-        settings = {}
+        settings = listing_settings(self.spark)
         if len(columns) > 1:
             # Opening files dominates small writes, so slices should be written side by side however small.
-            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         if not clustered:
             # Rebalancing gives files of a good size, and splits a slice that is too large for one task.
             placed = placed.hint("rebalance", *columns[:-1])
@@ -271,7 +286,7 @@ class Table:
     def _stored(self) -> DataFrame:
         """The current rows with their partition columns."""
         if not self.exists():
-            raise LookupError(f"the table {self.name} does not exist at {self.folder}")
+            raise MissingTableError(f"the table {self.name} does not exist at {self.folder}")
         return self.spark.table(self.name)
 
     def _conformed(self, rows: DataFrame, load_id: Column) -> DataFrame:

@@ -10,10 +10,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.session import default_settings, unique_name
+from stowline.session import default_settings, moved_to
 
 # No late event is ever dropped, so state has no horizon and belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -51,24 +51,13 @@ def for_each_commit(
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
-        handle(_in_session(rows, spark), Commit(number, f"stream_{stream_id}_{number:010d}"))
+        # The batch belongs to the stream's private session, where adaptive execution may be off.
+        handle(moved_to(rows, spark), Commit(number, f"stream_{stream_id}_{number:010d}"))
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
     if progress.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(progress.every_seconds * 1000)} milliseconds")
-    # Left alone, Spark schedules one task per new file just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STATE_ON_DISK, **listing}):
+    with default_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", progress.checkpoint).start()
-
-
-def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Move a micro-batch out of the stream's private session, where adaptive execution may be off."""
-    view = unique_name("micro_batch")
-    rows.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.functions.times import duration, hour_of
@@ -57,7 +56,7 @@ def maintain_daily_activity(events: DataFrame, table: Table, progress: Progress)
     So every user and every activity is a state row of its own, and adds 1 to its group when first seen.
     """
     group = ["event_day", "organization_name"]
-    table.create(T.StructType.fromDDL(_DAILY_ACTIVITY), Slicing("event_day"))
+    table.create(_DAILY_ACTIVITY, Slicing("event_day"))
     # What each measure counts the distinct values of.
     subjects = {"event_count": [], "activity_count": ["username", "user_type"], "unique_users": ["username"]}
     tallies = (

@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.joins import join_on
@@ -33,7 +32,7 @@ def publish_files(
     """
     if f"{storage.qualified(folder.spark, archive)}/".startswith(f"{storage.qualified(folder.spark, folder.path)}/"):
         raise ValueError("the archive must lie outside the watched folder")
-    receipts.create(T.StructType.fromDDL(_RECEIPT))
+    receipts.create(_RECEIPT)
 
     def publish(files: DataFrame, commit: Commit) -> None:
         if not receipts.has_load(commit.load_id):

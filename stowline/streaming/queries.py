@@ -61,9 +61,9 @@ def stream_resume(spark: SparkSession, snapshot: str, stopped_on: str = "2024-04
 
 def stream_publish(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the producer. Returns the queue, with each body's number of keys and its account id."""
-    queued = messages.with_raw_fields(_published(spark, snapshot).queue.read(), ["id"])
-    key_count = F.array_size(F.array_distinct(messages.KEYS))
-    return queued.select("source_file", "record_no", "body", key_count.alias("key_count"), "id")
+    queued = messages.with_record(_published(spark, snapshot).queue.read(), ["id"])
+    key_count = F.array_size(F.array_distinct(F.json_object_keys("body")))
+    return queued.select("source_file", "record_no", "body", key_count.alias("key_count"), "record.id")
 
 
 def stream_file_counts(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stowline.session import unique_name
 from stowline.sources import storage
 
 MESSAGE_SCHEMA = "message_id bigint, source_file string, record_no int, published_at timestamp_ntz, body string"
+_ID_DIGITS = 19
 
 
 @dataclass(frozen=True)
@@ -31,18 +32,17 @@ class MessageQueue:
         Each also needs a ``position`` from 1 that is unique within the call. Its id is that much above every
         earlier one, so ids never repeat and rise from one segment to the next.
         """
-        names = storage.names_in(self.spark, self.folder)
-        published = sorted(name for name in names if name.startswith("segment="))
-        if any(name.partition("_")[2] == segment for name in published):
+        if storage.last_match(self.spark, self.folder, f"segment={'?' * _ID_DIGITS}_{segment}"):
             return
-        last_id = self._read(published[-1]).agg(F.max("message_id")).first()[0] if published else 0
+        latest = storage.last_match(self.spark, self.folder, "segment=*")
+        last_id = self._read(latest).agg(F.max("message_id")).first()[0] if latest else 0
         rows = messages.select(
             (F.col("position").cast("long") + last_id).alias("message_id"),
             F.col("source_file").cast("string"),
             F.col("record_no").cast("int"),
             F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("published_at"),
             "body",
-            F.lit(f"{last_id:019d}_{segment}").alias("segment"),
+            F.lit(f"{last_id:0{_ID_DIGITS}d}_{segment}").alias("segment"),
         )
         writer = rows.write.partitionBy("segment").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite")
@@ -60,7 +60,7 @@ class MessageQueue:
     def read(self) -> DataFrame:
         """All messages published so far."""
         storage.make_folder(self.spark, self.folder)
-        return self._read("")
+        return self._read(self.folder)
 
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """The messages as a stream, from the first."""
@@ -68,6 +68,5 @@ class MessageQueue:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(storage.literal_glob(self.folder), recursiveFileLookup=True)
 
-    def _read(self, name: str) -> DataFrame:
-        path = storage.literal_glob(f"{self.folder}/{name}")
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(storage.literal_glob(folder), recursiveFileLookup=True)

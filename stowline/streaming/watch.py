@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.joins import join_on
@@ -49,7 +48,7 @@ class WatchedFolder:
 
     def log_arrivals(self, arrivals: Table, progress: Progress) -> StreamingQuery:
         """Only record each file's path, landing time and size, and leave it where it is."""
-        arrivals.create(T.StructType.fromDDL("file_path string, landed_at timestamp_ntz, text_bytes bigint"))
+        arrivals.create("file_path string, landed_at timestamp_ntz, text_bytes bigint")
 
         def record(files: DataFrame, commit: Commit) -> None:
             arrivals.append(files.withColumn("text_bytes", F.octet_length("file_text")), commit.load_id)
