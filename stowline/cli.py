@@ -17,7 +17,7 @@ from stowline.plans import backfill, daily_runs, export, load, modelling, repair
 from stowline.quality import landed
 from stowline.session import build_session, cached
 from stowline.sources import delimited, files, jdbc, landing
-from stowline.sources.warehouse import MissingTableError, Warehouse
+from stowline.sources.warehouse import MissingTableError, Slicing, Warehouse
 from stowline.spec import BUNDLED_SPECS, EVENTS, STREAMED_EVENTS, TableSpec, read_spec
 from stowline.streaming import ingest
 from stowline.streaming.commits import Progress
@@ -107,6 +107,12 @@ def _deduplicate(spark: SparkSession, arguments: Arguments) -> None:
     repair.deduplicate(Warehouse(spark, arguments.warehouse).table(arguments.table))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small partitions that streams and appends have left in a table. Stop its streams first."""
+    slicing = Slicing(arguments.by_day) if arguments.by_day else None
+    repair.compact(Warehouse(spark, arguments.warehouse), arguments.table, slicing)
+
+
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
     """Convert a dataset's JSON files to CSV, in full or for one day."""
     warehouse, source = Warehouse(spark, arguments.warehouse), load.dataset_folder(arguments.spec, arguments.raw)
@@ -222,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_deduplicate)
     option("table", help="namespace.table")
 
+    option = command(_compact)
+    option("table", help="namespace.table")
+    option("--by-day", metavar="COLUMN", help="slice the table by the day of this column from now on")
+
     option = command(_extract, raw=True, spec=EVENTS)
     option("output", help="a new folder")
     option("--day", **day)

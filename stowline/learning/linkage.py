@@ -4,8 +4,9 @@ An account goes by *aliases*: its usernames and mailbox names, reduced to their
 alphabetical order and each is compared with the one before it (the sorted-neighbourhood method). That chains all
 accounts with one alias, and brings near spellings together, in as many comparisons as there are aliases.
 
-Nobody labels the pairs. Those that share a personal address are taken as the examples of one person, and a model
-learns to recognise them without that address, from names, organisation and timing.
+Nobody labels the pairs, and a shared address alone proves little, since addresses are handed on or belong to a
+team. The examples of one person are the accounts that share an address which carries the name of both. A model
+learns to recognise such pairs from names, organisation and timing, without seeing whether the address is shared.
 """
 
 from __future__ import annotations
@@ -19,30 +20,31 @@ from stowline.models.activity import dated
 from stowline.models.identity import account_addresses, address, address_links, with_component
 from stowline.operators.joins import join_on, with_group_size
 from stowline.operators.sequences import Sequences
-from stowline.session import written
+from stowline.session import concurrently, written
 
-# An address or alias with more accounts than this belongs to a team or is a common name; it proves nothing.
-MAX_PERSONAL_ACCOUNTS = 5
-_FEATURES = ("spelling", "words", "crowd", "evidence", "same_organization", "time_apart")
+_FEATURES = ("spelling", "words", "crowd", "as_names", "as_mailboxes", "same_organization", "time_apart")
+# From this many accounts on, an alias is simply a common one.
+_COMMON_ALIAS = 6
 
 
 def link_accounts(events: DataFrame, min_probability: float = 0.6) -> DataFrame:
     """One row per account: its ``person_id`` (the person's least id) and the number of ``person_accounts``.
 
-    ``link_probability`` is that of the account's strongest link: 1 for a shared personal address, null without
-    a link.
+    ``link_probability`` is that of the account's strongest link: 1 for a training example, null without a link.
     """
-    shared = address_links(written(account_addresses(events))).where(F.col("sharers") <= MAX_PERSONAL_ACCOUNTS)
-    certain = written(shared.select("src", "dst").distinct())
-    pairs = written(
-        join_on(candidate_pairs(events), certain.withColumn("shares", F.lit(True)), ["src", "dst"], "left")
-    ).fillna(False, ["shares"])
-    scored = pairs.withColumn("probability", fit_probability(pairs, _FEATURES, "shares"))
-    likely = scored.where(F.col("probability") >= min_probability)
-    links = written(likely.select("src", "dst", "probability").union(certain.withColumn("probability", F.lit(1.0))))
+    events = events.where(F.col("id") != "")
+    aliases = written(_aliases(events)).where(F.col("alias") != "")
+    certain, candidates = concurrently(
+        events.sparkSession,
+        lambda: written(_same_own_address(events, aliases)),
+        lambda: written(_neighbouring_pairs(aliases)),
+    )
+    pairs = join_on(candidates, certain.withColumn("known", F.lit(True)), ["src", "dst"], "left").fillna(False, ["known"])
+    scored = candidates.select("src", "dst", fit_probability(pairs, _FEATURES, "known").alias("probability"))
+    links = scored.where(F.col("probability") >= min_probability).union(certain.withColumn("probability", F.lit(1.0)))
 
     ends = links.select(F.explode(F.array("src", "dst")).alias("id"), "probability")
-    everyone = events.where(F.col("id") != "").select("id").unionByName(ends, allowMissingColumns=True)
+    everyone = events.select("id").unionByName(ends, allowMissingColumns=True)
     strongest = everyone.groupBy("id").agg(F.max("probability").alias("link_probability"))
     accounts = written(with_component(strongest, links))
     people = accounts.groupBy("component").agg(F.min("id").alias("person_id"), F.count("*").alias("person_accounts"))
@@ -63,41 +65,56 @@ def daily_unique_people(events: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(events: DataFrame) -> DataFrame:
-    """Neighbouring aliases of different accounts (``src`` is the greater id), with the features of the pair."""
-    uses = with_group_size(_alias_uses(events), ["alias"], "accounts")
-    ordered = Sequences.of(uses, [], ["alias", "first_day", "id"]).with_previous("other", F.struct(*uses.columns))
-    distance = F.levenshtein("alias", "other.alias", 2)
-    crowd = F.greatest("accounts", "other.accounts")
+def _aliases(events: DataFrame) -> DataFrame:
+    """Each account's aliases, with where and when it used them."""
+    spellings = F.create_map(F.lit(True), "username", F.lit(False), _mailbox(address()))
+    day = day_of("received_at")
+    return (
+        events.select("*", F.explode(spellings).alias("is_name", "spelling"))
+        .groupBy("id", _words(F.col("spelling")).alias("alias"))
+        .agg(
+            F.bool_or("is_name").alias("as_name"),
+            F.bool_or(~F.col("is_name")).alias("as_mailbox"),
+            F.min(F.xxhash64("organization_name")).alias("organization"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+    )
+
+
+def _same_own_address(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    uses = account_addresses(events).withColumn("alias", _words(_mailbox(F.col("address"))))
+    return address_links(join_on(uses, aliases.where("as_name"), ["id", "alias"], "semi")).distinct()
+
+
+def _neighbouring_pairs(aliases: DataFrame) -> DataFrame:
+    """Adjacent aliases of different accounts (``src`` is the greater id), with the features of the pair."""
+
+    def sides_with(flag: str) -> Column:
+        return F.col(flag).cast("int") + F.col(f"other.{flag}").cast("int")
+
+    uses = with_group_size(aliases, ["alias"], "accounts")
+    # Accounts that merely hold the mailbox sort apart, so they do not come between two that bear the name.
+    order = ["alias", "as_name", "first_day", "id"]
+    neighbours = Sequences.of(uses, [], order).with_previous("other", F.struct(*uses.columns)).rows
     days_apart = F.datediff(F.greatest("first_day", "other.first_day"), F.least("last_day", "other.last_day"))
-    return ordered.rows.where(F.col("id") != F.col("other.id")).select(
+    return neighbours.where(F.col("id") != F.col("other.id")).select(
         F.greatest("id", "other.id").alias("src"),
         F.least("id", "other.id").alias("dst"),
-        distance.alias("spelling"),
+        F.levenshtein("alias", "other.alias", 2).alias("spelling"),
         F.least(F.size(F.split("alias", " ")), F.lit(2)).alias("words"),
-        F.least(crowd, F.lit(MAX_PERSONAL_ACCOUNTS + 1)).alias("crowd"),
-        (F.col("in_mailbox").cast("int") + F.col("other.in_mailbox").cast("int")).alias("evidence"),
-        F.col("organization").eqNullSafe(F.col("other.organization")).alias("same_organization"),
+        F.least(F.greatest("accounts", "other.accounts"), F.lit(_COMMON_ALIAS)).alias("crowd"),
+        sides_with("as_name").alias("as_names"),
+        sides_with("as_mailbox").alias("as_mailboxes"),
+        (F.col("organization") == F.col("other.organization")).alias("same_organization"),
         F.floor(F.log(4.0, F.greatest(days_apart, F.lit(0)) + 1)).alias("time_apart"),
     )
 
 
-def _alias_uses(events: DataFrame) -> DataFrame:
-    spellings = F.create_map(F.lit(False), "username", F.lit(True), F.substring_index(address(), "@", 1))
-    day = day_of("received_at")
-    return written(
-        events.where(F.col("id") != "")
-        .select("*", F.explode(spellings).alias("in_mailbox", "spelling"))
-        .groupBy("id", _words("spelling").alias("alias"))
-        .agg(
-            F.bool_or("in_mailbox").alias("in_mailbox"),
-            F.min(F.xxhash64("organization_name")).alias("organization"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
-    ).where(F.col("alias") != "")
+def _mailbox(email: Column) -> Column:
+    return F.substring_index(email, "@", 1)
 
 
-def _words(name: str) -> Column:
+def _words(text: Column) -> Column:
     """The runs of letters in lower case and alphabetical order: ``Lee, Ann`` and ``ann.lee7`` give ``ann lee``."""
-    return F.array_join(F.sort_array(F.regexp_extract_all(F.lower(name), F.lit(r"([\p{L}\p{M}]+)"))), " ")
+    return F.array_join(F.sort_array(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}]+)"))), " ")

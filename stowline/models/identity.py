@@ -21,13 +21,13 @@ def account_addresses(events: DataFrame) -> DataFrame:
 
 
 def address_links(uses: DataFrame) -> DataFrame:
-    """Edges from each user of an address to its least user, with the number of ``sharers``.
+    """Edges from each user of an address to its least user.
 
     Such a star connects the same accounts as all their pairs would, in linear size.
     """
     hubs = uses.groupBy("address").agg(F.min("id").alias("dst"), F.count("*").alias("sharers"))
     links = join_on(uses, hubs.where(F.col("sharers") > 1), ["address"]).where(F.col("id") != F.col("dst"))
-    return links.select(F.col("id").alias("src"), "dst", "sharers")
+    return links.select(F.col("id").alias("src"), "dst")
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corrections to a stored master."""
+"""Corrections and upkeep for a stored master."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.models.accounts import is_removal
 from stowline.session import checkpointed
-from stowline.sources.warehouse import Table
+from stowline.sources.warehouse import BASE_LOAD, Slicing, Table, Warehouse
 
 # What loaders that turn every value into text have stored in place of null.
 NULL_STAND_INS = ("", "None")
@@ -30,3 +30,23 @@ def deduplicate(master: Table) -> DataFrame:
 def erase_removed_accounts(master: Table, events: DataFrame) -> None:
     """Delete the whole history of every account that ``events`` reports as removed."""
     master.delete(events.where(is_removal()).select("id"))
+
+
+def compact(warehouse: Warehouse, name: str, slicing: Slicing | None = None) -> None:
+    """Fold the many small partitions that appends leave into one per slice, optionally under a new ``slicing``.
+
+    Only slices with appended rows are rewritten. They are set aside in a second table first, so that a compaction
+    which was interrupted is completed by the next. Drain and stop the table's streams until it has succeeded.
+    """
+    table, aside = warehouse.table(name), warehouse.table(f"{name}_compacting")
+    slicing = slicing or table.slicing
+    in_place = slicing is not None and slicing == table.slicing
+    if not aside.has_load(BASE_LOAD):
+        scattered = {partition.slice for partition in table.partitions() if partition.load_id != BASE_LOAD}
+        aside.replace(table.read(scattered if in_place else None), clustered=True)
+    rows = aside.read()
+    if in_place:
+        table.replace_slices(rows, slicing.slices_of(rows))
+    else:
+        table.replace(rows, slicing)
+    aside.replace(rows.limit(0))

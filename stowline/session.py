@@ -62,6 +62,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether every task runs in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, except those that the session has set for itself.

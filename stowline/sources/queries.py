@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.functions import times, values
 from stowline.plans.load import report_rejections
 from stowline.quality.reconcile import without_empty_texts
-from stowline.session import checkpointed, runs_locally, unique_name
+from stowline.session import checkpointed, runs_in_one_process, unique_name
 from stowline.snapshot import Sandbox, read_table, read_texts
 from stowline.sources import delimited, files, jdbc, landing, messages
 from stowline.spec import EVENTS, ORGANIZATIONS
@@ -96,7 +96,7 @@ def jdbc_load(
     """
     database = database or jdbc.Database.from_environment()
     if database is None:
-        if not runs_locally(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError("set STOWLINE_JDBC_URL to a database that all executors can reach")
         database = jdbc.Database(f"jdbc:derby:memory:{unique_name('delivery')};create=true", connections=4)
     sandbox = Sandbox(spark, snapshot)

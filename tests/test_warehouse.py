@@ -3,7 +3,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.sources.warehouse import MissingTableError, Slicing
+from stowline.plans.repair import compact
+from stowline.sources.warehouse import MissingTableError, Slicing, Table
 from tests.support import at, bag, files_below, frame, values
 
 SCHEMA = "k int, v string, t timestamp_ntz"
@@ -113,6 +114,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, filled, slicing):
         assert bag(table.read()) == bag(ROWS)
 
 
+@pytest.mark.parametrize("slicing", [None, Slicing("t")], ids=["whole", "days"])
+def test_an_interrupted_compaction_is_completed_by_the_next(spark, warehouse, filled, monkeypatch, slicing):
+    def stop(*_):
+        raise InterruptedError
+
+    table = filled(slicing)
+    for _ in range(2):
+        table.append(frame(spark, ROWS[2:], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_empty", stop)
+        compact(warehouse, "shop.items", Slicing("t"))
+    compact(warehouse, "shop.items", Slicing("t"))
+    assert bag(from_disk(warehouse).read()) == bag(ROWS + ROWS[2:] * 2)
+    assert len(table.partitions()) == len(ROWS)
+
+
 def test_reading_slices_prunes_the_others(filled):
     assert values(filled(Slicing("t")).read(["2024-03-05", None]), "v") == ["b", "d"]
 
