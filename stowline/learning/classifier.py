@@ -26,7 +26,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     texts = [F.col(name).cast("string").alias(name) for name in features]
     cells = checkpointed(examples.groupBy(*texts, F.col(label).cast("double").alias("label")).count())
     total, positive = (value or 0 for value in cells.agg(F.sum("count"), F.sum(cells["count"] * cells.label)).first())
-    indicators = [F.col(name).cast("string").eqNullSafe(value).cast("double") for name, value in _terms(cells, features)]
+    terms = _terms(cells, features)
+    indicators = [F.col(name).cast("string").eqNullSafe(value).cast("double") for name, value in terms]
     if positive in (0, total) or not indicators:
         return F.lit((positive + 1) / (total + 2))
 

@@ -19,7 +19,7 @@ from stowline.learning.classifier import fit_probability
 from stowline.models.activity import dated
 from stowline.models.identity import account_addresses, address, address_links, with_component
 from stowline.operators.joins import join_on, with_group_size
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import ChunkedSequences
 from stowline.session import concurrently, written
 
 _FEATURES = ("spelling", "words", "crowd", "as_names", "as_mailboxes", "same_organization", "time_apart")
@@ -39,7 +39,8 @@ def link_accounts(events: DataFrame, min_probability: float = 0.6) -> DataFrame:
         lambda: written(_same_own_address(events, aliases)),
         lambda: written(_neighbouring_pairs(aliases)),
     )
-    pairs = join_on(candidates, certain.withColumn("known", F.lit(True)), ["src", "dst"], "left").fillna(False, ["known"])
+    pairs = join_on(candidates, certain.withColumn("known", F.lit(True)), ["src", "dst"], "left")
+    pairs = pairs.fillna(False, ["known"])
     scored = candidates.select("src", "dst", fit_probability(pairs, _FEATURES, "known").alias("probability"))
     links = scored.where(F.col("probability") >= min_probability).union(certain.withColumn("probability", F.lit(1.0)))
 
@@ -96,7 +97,7 @@ def _neighbouring_pairs(aliases: DataFrame) -> DataFrame:
     uses = with_group_size(aliases, ["alias"], "accounts")
     # Accounts that merely hold the mailbox sort apart, so they do not come between two that bear the name.
     order = ["alias", "as_name", "first_day", "id"]
-    neighbours = Sequences.of(uses, [], order).with_previous("other", F.struct(*uses.columns)).rows
+    neighbours = ChunkedSequences.of(uses, [], order).with_previous("other", F.struct(*uses.columns)).rows
     days_apart = F.datediff(F.greatest("first_day", "other.first_day"), F.least("last_day", "other.last_day"))
     return neighbours.where(F.col("id") != F.col("other.id")).select(
         F.greatest("id", "other.id").alias("src"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import day_of, week_of
 from stowline.operators.joins import join_on
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import Sequences, in_sequence
 
 # The event types, in the order in which they can happen to an account.
 ADDED, CHANGED, REMOVED = LIFECYCLE = ("user_added", "user_changed", "user_removed")
@@ -54,28 +54,25 @@ def user_history(events: DataFrame) -> DataFrame:
 
     Of an account's events at one instant only the last counts.
     """
-    instants = (
-        account_events(events)
-        .groupBy("id", F.col("received_at").alias("valid_from"))
-        .agg(F.max(F.struct("event_type", *ATTRIBUTES)).alias("last"))
-    )
     state = F.struct(*(f"last.{name}" for name in ATTRIBUTES), is_removal("last.event_type").alias("is_removed"))
-    versions = (
-        Sequences.of(instants.select("id", "valid_from", state.alias("state")), ["id"], ["valid_from"])
-        .with_previous("earlier", F.col("state"))
-        .where(~F.col("state").eqNullSafe(F.col("earlier")))
-        .pinned(without="earlier")
-        .with_position("version_no")
-        .with_next("valid_to", F.col("valid_from"))
-    )
-    return versions.rows.select("id", F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
+
+    def state_per_instant(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("id", "received_at").agg(F.max(F.struct("event_type", *ATTRIBUTES)).alias("last"))
+        return last.select("id", F.col("received_at").alias("valid_from"), state.alias("state"))
+
+    def number_changes(states: Sequences) -> Sequences:
+        changes = states.with_previous("earlier", F.col("state")).where(~F.col("state").eqNullSafe(F.col("earlier")))
+        return changes.with_position("version_no").with_next("valid_to", F.col("valid_from"))
+
+    versions = in_sequence(account_events(events), "id", ["valid_from"], number_changes, condense=state_per_instant)
+    return versions.select("id", F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
 
 
 def role_plan_transitions(events: DataFrame) -> DataFrame:
     """Per week, how often and in how many accounts the user type or plan went from one value to another."""
     tracked = ("user_type", "plan_name")
-    ordered = Sequences.of(account_events(events).select("id", *EVENT_ORDER).distinct(), ["id"], EVENT_ORDER)
-    steps = ordered.with_previous("earlier", F.struct(*tracked)).rows.where(F.col("earlier").isNotNull())
+    rows = account_events(events).select("id", *EVENT_ORDER)
+    steps = in_sequence(rows, "id", EVENT_ORDER, lambda history: history.with_previous("earlier", F.struct(*tracked)))
     changes = (
         F.struct(
             F.lit(name).alias("attribute_name"),
@@ -85,7 +82,8 @@ def role_plan_transitions(events: DataFrame) -> DataFrame:
         for name in tracked
     )
     return (
-        steps.select("id", week_of("received_at").alias("week_start"), F.inline(F.array(*changes)))
+        steps.where(F.col("earlier").isNotNull())
+        .select("id", week_of("received_at").alias("week_start"), F.inline(F.array(*changes)))
         .where(~F.col("from_value").eqNullSafe(F.col("to_value")))
         .groupBy("week_start", "attribute_name", "from_value", "to_value")
         .agg(F.count("*").alias("transition_count"), F.count_distinct("id").alias("account_count"))

@@ -11,7 +11,7 @@ from stowline.functions.times import day_of
 from stowline.functions.values import labelled
 from stowline.models.facts import count_by_day, distinct_activity
 from stowline.operators.joins import join_on
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import ChunkedSequences
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def activity_report(events: DataFrame) -> DataFrame:
     dimensions = ("organization_name", "user_type")
     activity = distinct_activity(events).withColumns({name: labelled(name) for name in dimensions})
     counts = count_by_day(activity, "activity_count", *dimensions).withColumn("undated", F.isnull("event_day"))
-    numbered = Sequences.of(counts, [], ["undated", "event_day", *dimensions]).with_position("row_no")
+    numbered = ChunkedSequences.of(counts, [], ["undated", "event_day", *dimensions]).with_position("row_no")
     return numbered.rows.select("row_no", "event_day", *dimensions, "activity_count")
 
 

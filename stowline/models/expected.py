@@ -63,7 +63,8 @@ DAY_BOUNDS = f"""
     FROM ({TIMESTAMP_TO_DAY}) WHERE event_day IS NOT NULL GROUP BY event_day"""
 
 LABELLED_EVENTS = """
-    SELECT * REPLACE (coalesce(user_type, 'none') AS user_type, coalesce(organization_name, 'none') AS organization_name)
+    SELECT * REPLACE (
+        coalesce(user_type, 'none') AS user_type, coalesce(organization_name, 'none') AS organization_name)
     FROM raw_events"""
 
 DAILY_EVENT_ROLLUP = f"""

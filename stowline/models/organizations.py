@@ -9,7 +9,7 @@ from stowline.functions.times import day_of
 from stowline.models.accounts import account_events
 from stowline.operators.graphs import page_rank
 from stowline.operators.joins import join_on
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import in_sequence
 from stowline.operators.spelling import closest_spellings
 from stowline.session import written
 
@@ -83,8 +83,8 @@ def match_orphans(events: DataFrame, organizations: DataFrame, max_distance: int
 def moves(events: DataFrame, organizations: DataFrame) -> DataFrame:
     """How often (``weight``) an account went from one registered organisation (``src``) to another (``dst``)."""
     stops = account_events(events).select("id", "received_at", NAME)
-    known = join_on(stops, organizations.select(NAME).distinct(), [NAME], "semi").distinct()
-    steps = Sequences.of(known, ["id"], ["received_at", NAME]).with_previous("src", F.col(NAME)).rows
+    known = join_on(stops, organizations.select(NAME).distinct(), [NAME], "semi")
+    steps = in_sequence(known, "id", ["received_at", NAME], lambda path: path.with_previous("src", F.col(NAME)))
     changed = steps.where(F.col("src") != F.col(NAME))
     return changed.groupBy("src", F.col(NAME).alias("dst")).agg(F.count("*").alias("weight"))
 

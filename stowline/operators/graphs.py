@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
 from stowline.session import checkpointed, written
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` with an edge to another a ``component``: one arbitrary node, the same for all members.
@@ -46,32 +48,36 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
     )
-    dead_end = F.col("weight_out") == 0
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(dead_end)).first()
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
-    for _ in range(iterations):
-        senders = scores.select(F.col("node").alias("src"), "score", "weight_out")
-        sent = join_on(edges, senders, ["src"]).select(
-            F.col("dst").alias("node"), (F.col("score") * weight / F.col("weight_out")).alias("share")
-        )
-        floor = (1 - damping + damping * stranded) / size
-        scores = (
-            nodes.withColumn("share", F.lit(0.0))
-            .unionByName(sent, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("weight_in").alias("weight_in"),
-                F.max("weight_out").alias("weight_out"),
-                (floor + damping * F.sum("share")).alias("score"),
-            )
-        )
-        totals = Observation()
-        scores = checkpointed(scores.observe(totals, F.sum(F.when(dead_end, F.col("score"))).alias("stranded")))
-        stranded = totals.get["stranded"] or 0.0
-    return scores
+    flows = written(_flows(edges, nodes, size, damping))
+    is_pool = F.col("node").isNull()
+    first_pool = 1 - damping + damping * dead_ends / size
+    scores = flows.select(F.col("dst").alias("node")).distinct()
+    scores = scores.withColumn("score", F.when(is_pool, first_pool).otherwise(1 / size))
+    for iteration in range(1, iterations + 1):
+        sent = join_on(flows, scores.withColumnRenamed("node", "src"), ["src"], nulls_match=True)
+        scores = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        scores = scores.withColumn("score", F.col("score") + F.when(is_pool, 1 - damping).otherwise(0))
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+    return join_on(nodes, scores, ["node"])
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that ``src`` passes to ``dst`` in one iteration.
+
+    The null node is a pool that holds what is spread over all nodes: the undamped part, and the damped score of
+    the dead ends. It is fed alongside the dead ends, so an iteration is one join and needs no global sum first.
+    """
+    senders = join_on(edges, nodes.withColumnRenamed("node", "src"), ["src"])
+    along_edges = senders.select("src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    direct = along_edges.union(nodes.select(F.lit(None), "node", F.lit(1 / size)))
+    stranded = F.when(F.col("weight_out") == 0, damping * F.col("share")).otherwise(0)
+    pooled = join_on(direct, nodes.withColumnRenamed("node", "dst"), ["dst"]).groupBy("src").agg(F.sum(stranded))
+    return direct.unionByName(pooled.toDF("src", "share"), allowMissingColumns=True)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

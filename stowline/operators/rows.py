@@ -1,4 +1,4 @@
-"""Row-level operators."""
+"""Operators that steer how Spark evaluates a plan, without changing its result."""
 
 from __future__ import annotations
 
@@ -15,12 +15,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def split_counts(rows: DataFrame, count: str, most: int) -> DataFrame:
-    """Break each row into pieces whose ``count`` is at most ``most`` and adds up to the row's own."""
-    pieces = rows.withColumn(count, F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-most))))
-    return pieces.withColumn(count, F.least(count, F.lit(most)))
-
-
-def repeat(rows: DataFrame, count: str) -> DataFrame:
-    """Replace each row by ``count`` copies of it. Bound the counts with :func:`split_counts` first."""
-    return rows.withColumn(count, F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))).drop(count)
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring together the few rows that each task has left, so that writing them does not make a file per task."""
+    return rows.hint("rebalance")

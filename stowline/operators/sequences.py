@@ -1,9 +1,9 @@
 """Ordered window functions for keys of any size.
 
-``lag(...) OVER (PARTITION BY key ...)`` sorts all rows of a key in one task. Here the rows are cut by range
-into chunks of equal size, through the middle of a key if need be. Windows run inside a chunk, and what must
-cross a cut travels in a table with one row per chunk. That table is as long as the number of shuffle
-partitions, whatever the data, which is why it may be ordered in one task and broadcast.
+``lag(...) OVER (PARTITION BY key ...)`` sorts all rows of a key in one task. That suits ordinary keys, and they
+get just that. The rows of large keys are instead cut by range into chunks of equal size. Windows then run inside
+a chunk, and what must cross a cut travels in a table with one row per chunk. That table is as long as the number
+of shuffle partitions, whatever the data, which is why it may be ordered in one task and broadcast.
 """
 
 from __future__ import annotations
@@ -14,54 +14,112 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stowline.session import checkpointed
+from stowline.session import checkpointed, shuffle_partitions
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# Large keys are found in a sample that holds at least this many rows of each. A miss costs time, never rows.
+_SAMPLED_PER_LARGE_KEY = 50
 _CHUNK = "_chunk"
 
 
+def in_sequence(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    steps: Callable[[Sequences], Sequences],
+    *,
+    condense: Transform = lambda rows: rows.distinct(),
+    large_key_rows: int = 20_000,
+) -> DataFrame:
+    """Apply window ``steps`` to the rows of each key. Order is ascending with nulls first.
+
+    ``condense`` runs first. It must group by the key at least, and leave no ties in the order. A key is large if
+    it would fill half a shuffle partition by itself and has at least ``large_key_rows`` rows.
+    """
+
+    def whole(part: DataFrame) -> DataFrame:
+        return steps(Sequences(condense(part.repartition(key)), [key], order)).rows
+
+    large = _large_keys(rows, key, large_key_rows)
+    if not large:
+        return whole(rows)
+    is_large = F.coalesce(F.col(key).isin(sorted(large - {None})), F.lit(False))
+    if None in large:
+        is_large |= F.col(key).isNull()
+    chunks = ChunkedSequences.of(condense(rows.where(is_large)), [key], order)
+    return whole(rows.where(~is_large)).unionByName(steps(chunks).rows)
+
+
+def _large_keys(rows: DataFrame, key: str, least_rows: int) -> set:
+    """By their definition, there are at most twice as many as shuffle partitions."""
+    fraction = min(1.0, _SAMPLED_PER_LARGE_KEY / least_rows)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    half_partition = sizes.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+    large = sizes.where(F.col("count") >= F.greatest(half_partition, F.lit(least_rows * fraction)))
+    return {row[key] for row in large.collect()}
+
+
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order within each key. Order is ascending with nulls first, and should have no ties."""
+    """Rows in order within each key, one task per key."""
 
-    chunks: DataFrame
+    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.frame
+
+    def where(self, condition: Column) -> Sequences:
+        """Keep the rows that meet a condition; later steps see only those."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def with_previous(self, name: str, value: Column) -> Sequences:
+        """Add ``value`` as of the row before, null for a key's first row."""
+        return self._with(name, F.lag(value).over(self._window))
+
+    def with_next(self, name: str, value: Column) -> Sequences:
+        """Add ``value`` as of the row after, null for a key's last row."""
+        return self._with(name, F.lead(value).over(self._window))
+
+    def with_position(self, name: str) -> Sequences:
+        """Add each row's place within its key, from 1."""
+        return self._with(name, F.row_number().over(self._window).cast("long"))
+
+    def _with(self, name: str, value: Column) -> Sequences:
+        return replace(self, frame=self.frame.withColumn(name, value))
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+
+class ChunkedSequences(Sequences):
+    """Rows in order within each key, where a key can span many tasks."""
+
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        pin: Callable[[DataFrame], DataFrame] = checkpointed,
-    ) -> Sequences:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], pin: Transform = checkpointed) -> Sequences:
         """Cut the rows into chunks; no keys make one sequence. ``pin`` fixes the cuts, which are sampled."""
-        chunks = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
-        return cls(pin(chunks), keys, order)
+        return cls(pin(rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.chunks.drop(_CHUNK)
+        return self.frame.drop(_CHUNK)
 
     def where(self, condition: Column) -> Sequences:
-        """Keep the rows that meet a condition; later steps see only those."""
-        return replace(self, chunks=self.chunks.where(condition))
-
-    def pinned(self, without: str) -> Sequences:
-        """Drop a column and store the rest. Each step reads its input twice, so long chains need this."""
-        return replace(self, chunks=checkpointed(self.chunks.drop(without)))
+        # Every step reads its input twice, so the steps after a filter should not repeat those before it.
+        return replace(self, frame=checkpointed(self.frame.where(condition)))
 
     def with_previous(self, name: str, value: Column) -> Sequences:
-        """Add ``value`` as of the row before, null for a key's first row."""
         return self._with_neighbour(name, value, F.lag, F.max)
 
     def with_next(self, name: str, value: Column) -> Sequences:
-        """Add ``value`` as of the row after, null for a key's last row."""
         return self._with_neighbour(name, value, F.lead, F.min)
 
     def with_position(self, name: str) -> Sequences:
-        """Add each row's place within its key, from 1."""
-        sizes = self.chunks.groupBy(_CHUNK, self._key.alias("key")).agg(F.count("*").alias("size"))
+        sizes = self.frame.groupBy(_CHUNK, self._key.alias("key")).agg(F.count("*").alias("size"))
         tails = sizes.groupBy(_CHUNK).agg(F.max(F.struct("key", "size")).alias("tail")).select(_CHUNK, "tail.*")
         tails = tails.withColumn("value", F.sum("size").over(Window.partitionBy("key").orderBy(_CHUNK)))
         handed = F.lag(F.struct("key", "value")).over(Window.orderBy(_CHUNK))
@@ -70,7 +128,7 @@ class Sequences:
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, outermost: Callable) -> Sequences:
         edge = F.struct(self._key.alias("key"), F.struct(*self.order).alias("order"), value.alias("value"))
-        edges = self.chunks.groupBy(_CHUNK).agg(outermost(edge).alias("edge"))
+        edges = self.frame.groupBy(_CHUNK).agg(outermost(edge).alias("edge"))
         handed = shift("edge").over(Window.orderBy(_CHUNK))
         inside = shift(F.struct(value.alias("value"))).over(self._window)
         neighbour = F.coalesce(inside, F.struct(self._handed_value.alias("value")))["value"]
@@ -78,8 +136,10 @@ class Sequences:
 
     def _with_handover(self, per_chunk: DataFrame, handed: Column, name: str, value: Column) -> Sequences:
         handovers = F.broadcast(per_chunk.select(_CHUNK, handed.alias("_handed")))
-        joined = self.chunks.join(handovers, _CHUNK, "left")
-        return replace(self, chunks=joined.withColumn(name, value).drop("_handed"))
+        # Hashing would let several chunks meet in one task.
+        tasks = shuffle_partitions(self.frame.sparkSession)
+        joined = self.frame.repartitionById(tasks, _CHUNK).join(handovers, _CHUNK, "left")
+        return replace(self, frame=joined.withColumn(name, value).drop("_handed"))
 
     @property
     def _handed_value(self) -> Column:

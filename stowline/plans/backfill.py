@@ -63,7 +63,7 @@ def backfill(
         master_rows += inserted_rows - deleted_rows
         values = (day.isoformat(), source_rows, deleted_rows, inserted_rows, master_rows)
         entry = (F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip(values, _LEDGER, strict=True))
-        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), _load_id(day), clustered=True)
+        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), _load_id(day))
     return ledger.read()
 
 

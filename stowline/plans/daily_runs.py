@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
+from stowline.operators.rows import gathered
 from stowline.operators.upsert import upsert_effects
 from stowline.plans.load import final_table, report_rejections
 from stowline.session import cached, concurrently
@@ -39,12 +40,12 @@ def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) ->
     def finish(claim: str) -> None:
         if claims.has_load(claim) and not ledger.has_load(claim):
             claimed = join_on(candidates, claims.read_load(claim), ["file_path"], "semi")
-            ledger.append(_run(warehouse, spec, claimed, claim), claim, clustered=True)
+            ledger.append(_run(warehouse, spec, claimed, claim), claim)
 
     earlier_claims = len(claims.partitions())
     finish(f"claim_{earlier_claims}")
     unseen = join_on(candidates.select("file_path"), claims.read(), ["file_path"], "anti")
-    claims.append(unseen, f"claim_{earlier_claims + 1}")
+    claims.append(gathered(unseen), f"claim_{earlier_claims + 1}")
     finish(f"claim_{earlier_claims + 1}")
     return ledger.read()
 
@@ -63,7 +64,7 @@ def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str)
 
         def plan() -> None:
             effects = upsert_effects(rows, master.read_near(rows.select(spec.key)), spec.key, "_day", "file_path")
-            planned.append(_ledger_entries(runs, effects, master.read().count()), claim, clustered=True)
+            planned.append(_ledger_entries(runs, effects, master.read().count()), claim)
 
         if not planned.has_load(claim):
             concurrently(warehouse.spark, plan, lambda: report_rejections(warehouse, spec.table, checked))
@@ -72,7 +73,7 @@ def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str)
             ranked = rows.withColumn("_rank", F.struct("_day", "file_path"))
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.table(spec.table).replace(latest),
+                lambda: warehouse.table(spec.table).replace(gathered(latest)),
                 lambda: master.upsert(ranked, spec.key, claim, rank="_rank"),
             )
     return planned.read_load(claim)

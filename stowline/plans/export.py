@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.functions.times import parse_day, within_day
 from stowline.models.activity import activity_report
 from stowline.plans.load import LoadReport, report_rejections
-from stowline.session import cached
+from stowline.session import cached, checkpointed
 from stowline.sources import files
 from stowline.sources.delimited import write_csv
 from stowline.sources.warehouse import Warehouse
@@ -38,6 +38,6 @@ def extract_to_csv(
 
 def export_activity_report(events: DataFrame, folder: str) -> DataFrame:
     """Write the activity report as files whose names and rows follow its order, and return it."""
-    report = activity_report(events).orderBy("row_no")
-    write_csv(report, folder)
+    report = checkpointed(activity_report(events))
+    write_csv(report.orderBy("row_no"), folder)
     return report

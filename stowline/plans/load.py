@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import parse_day, within_day
+from stowline.operators.rows import gathered
 from stowline.session import cached, concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Slicing, Table, Warehouse
@@ -109,7 +110,7 @@ def stage_files(warehouse: Warehouse, spec: TableSpec, checked: DataFrame, day:
             rows = files.typed_records(checked, spec.fields, carry=["file_path"] if spec.master else [])
             if day and spec.filter_key:
                 rows = rows.where(within_day(F.col(spec.filter_key), day))
-            warehouse.table(spec.table).replace(rows, clustered=True)
+            warehouse.table(spec.table).replace(rows)
     return report
 
 
@@ -150,7 +151,7 @@ def report_rejections(warehouse: Warehouse, target: str, checked: DataFrame) ->
         entries = checked.where(~files.is_sound()).select(
             F.lit(target).alias("target"), *files.VERDICT_COLUMNS, F.current_timestamp().alias("rejected_at")
         )
-        warehouse.table(REJECTED_FILES).append(entries)
+        warehouse.table(REJECTED_FILES).append(gathered(entries))
         log.warning("%s: rejected %d of %d files; see %s", target, rejected, sound + rejected, REJECTED_FILES)
     return LoadReport(target, sound, rejected)
 

@@ -212,7 +212,7 @@ def table_full_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stage the event files over the stored delta, none of whose earlier rows survive. Returns the delta."""
     sandbox = Sandbox(spark, snapshot)
     delta = sandbox.restore("raw_events_delta")
-    delta.replace(files.loadable_records(read_texts(spark, snapshot, "event_files"), EVENTS.fields), clustered=True)
+    delta.replace(files.loadable_records(read_texts(spark, snapshot, "event_files"), EVENTS.fields))
     return delta.read()
 
 

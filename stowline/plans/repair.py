@@ -43,7 +43,7 @@ def compact(warehouse: Warehouse, name: str, slicing: Slicing | None = None) ->
     in_place = slicing is not None and slicing == table.slicing
     if not aside.has_load(BASE_LOAD):
         scattered = {partition.slice for partition in table.partitions() if partition.load_id != BASE_LOAD}
-        aside.replace(table.read(scattered if in_place else None), clustered=True)
+        aside.replace(table.read(scattered if in_place else None))
     rows = aside.read()
     if in_place:
         table.replace_slices(rows, slicing.slices_of(rows))

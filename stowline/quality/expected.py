@@ -82,7 +82,8 @@ ORG_SNAPSHOT_DIFF = f"""
         CASE WHEN o.key IS NULL THEN 'added' WHEN n.key IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
         o.name AS old_name, n.name AS new_name, o.created_at AS old_created_at, n.created_at AS new_created_at
     FROM ({_first_per_key("raw_orgs")}) o FULL JOIN ({_first_per_key(f"({LOADED_ORGS})")}) n ON o.key = n.key
-    WHERE o.key IS DISTINCT FROM n.key OR o.name IS DISTINCT FROM n.name OR o.created_at IS DISTINCT FROM n.created_at"""
+    WHERE o.key IS DISTINCT FROM n.key OR o.name IS DISTINCT FROM n.name
+        OR o.created_at IS DISTINCT FROM n.created_at"""
 
 UPSERT_CHANGE_FEED = f"""
     SELECT {EVENT_COLUMNS}, count(*) FILTER (NOT is_new) AS copies_before, count(*) FILTER (is_new) AS copies_after
@@ -124,7 +125,8 @@ LOAD_GAP_DETECTION = """
     WITH hourly AS (SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS n FROM raw_events GROUP BY 1),
     dense AS (
         SELECT hour_start, coalesce(n, 0) AS n
-        FROM (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM hourly)
+        FROM (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+              FROM hourly)
         LEFT JOIN hourly USING (hour_start))
     SELECT *, usual_count >= 5 AND event_count * 4 < usual_count AS is_gap FROM (
         SELECT hour_start, n AS event_count, list_median([

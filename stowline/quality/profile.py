@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import duration, hour_of
 from stowline.models.accounts import ADDED, LIFECYCLE, REMOVED, account_events
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import in_sequence
 
 # An hour is a gap if it usually has this many events or more, and holds less than this share of them.
 GAP_MIN_USUAL = 5
@@ -95,12 +95,13 @@ def load_gaps(events: DataFrame) -> DataFrame:
 def lifecycle_violations(events: DataFrame) -> DataFrame:
     """Events that cannot follow their account's previous one, which points to lost or replayed records."""
     current, previous = F.col("event_type"), F.col("previous_type")
-    steps = account_events(events).where(current.isin(*LIFECYCLE)).select("id", "received_at", current).distinct()
+    steps = account_events(events).where(current.isin(*LIFECYCLE)).select("id", "received_at", current)
     steps = steps.withColumn("phase", F.array_position(F.lit(list(LIFECYCLE)), current))
     violation = (
         F.when(previous.isNull() & (current != ADDED), "no_start")
         .when((previous != REMOVED) & (current == ADDED), "added_while_live")
         .when((previous == REMOVED) & (current != ADDED), "after_removal")
     )
-    ordered = Sequences.of(steps, ["id"], ["received_at", "phase"]).with_previous("previous_type", current)
-    return ordered.rows.drop("phase").withColumn("violation", violation).where(F.col("violation").isNotNull())
+    order = ["received_at", "phase"]
+    steps = in_sequence(steps, "id", order, lambda life: life.with_previous("previous_type", current))
+    return steps.drop("phase").withColumn("violation", violation).where(F.col("violation").isNotNull())

@@ -29,6 +29,7 @@ _DEFAULTS = {
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k", "spark.sql.files.maxPartitionBytes": "32m"}
 _CONCURRENT_STEPS = 8
 
 Result = TypeVar("Result")
@@ -67,6 +68,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, except those that the session has set for itself.
@@ -102,10 +108,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 def reading_session(spark: SparkSession) -> SparkSession:
     """A copy of the session for reading very many small files. Bring what it reads back with :func:`moved_to`.
 
-    By default Spark lists each file in a task of its own and reads only 32 files per task. A file source keeps the
-    settings of the session that made it, so the caller's own settings stay as they are.
+    By default Spark lists each file in a task of its own and reads only 32 files per task, whatever their size.
+    A file source keeps the settings of the session that made it, so the caller's own settings stay as they are.
     """
-    tuned = {**listing_settings(spark), "spark.sql.files.openCostInBytes": "32k"}
+    tuned = {**listing_settings(spark), **_SMALL_FILES}
     copy = spark.newSession()
     inherited = copy.conf.getAll
     for key, value in {**tuned, **spark.conf.getAll}.items():

@@ -70,7 +70,7 @@ class Sandbox:
     def restore(self, name: str) -> Table:
         """Store one of the snapshot's tables in the staging namespace."""
         table = self.warehouse.table(f"staging.{name}")
-        table.replace(self.read(name), clustered=True)
+        table.replace(self.read(name))
         return table
 
     def restore_master(self, spec: TableSpec = EVENTS) -> Table:

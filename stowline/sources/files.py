@@ -1,4 +1,4 @@
-"""Judging landed JSON and CSV files against declared columns, and taking the records of the sound ones.
+"""Checking landed JSON and CSV files against declared columns, and taking the records of the sound ones.
 
 A file is parsed and judged within its own row, so none of this shuffles. The result of a check is the file
 table without its text, and with these columns:
@@ -36,18 +36,18 @@ def is_sound() -> Column:
 
 
 def check_json(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Judge files that should hold an array of objects. Fields go by name, and undeclared ones are dropped."""
+    """Check files that should hold an array of objects. Fields go by name, and undeclared ones are dropped."""
     text = F.col("file_text")
     return _judged(files, fields, json_text.records(text, [field.name for field in fields]), json_text.is_json(text))
 
 
 def check_json_folder(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
-    """Judge the JSON files that lie directly in a folder."""
+    """Check the JSON files that lie directly in a folder."""
     return check_json(landing.read_batch_files(spark, folder), fields)
 
 
 def check_csv(files: DataFrame, fields: Sequence[Field], delimiter: str) -> DataFrame:
-    """Judge delimited files with a header. Fields go by position, whatever the header says."""
+    """Check delimited files with a header. Fields go by position, whatever the header says."""
     text = F.col("file_text")
     well_formed = csv_text.is_csv(text, delimiter)
     after_header = F.filter(csv_text.lines(text, delimiter), lambda _, place: place > 0)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stowline.session import moved_to, reading_session
 from stowline.sources import storage
@@ -23,6 +25,8 @@ from stowline.sources import storage
 log = logging.getLogger(__name__)
 
 JSON_SUFFIX = ".json"
+# Paths with a part that Hadoop takes to be hidden, or with a colon, which it takes for the end of a scheme.
+_ODD_NAME = r"(?:\A|/)[_.]|:"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = pa.schema([("file_path", pa.string()), ("modified", pa.timestamp("us", "UTC"))])
 
@@ -42,7 +46,7 @@ def read_folder(spark: SparkSession, folder: str, *, suffix: str = "", recursive
     if not storage.is_folder(spark, folder):
         return _listed(spark, [])
     root = storage.qualified(spark, folder)
-    files = _file_table(moved_to(_binary_files(reading_session(spark).read, root, suffix), spark), root, recursive)
+    files = moved_to(_file_table(reading_session(spark).read, root, root, suffix, recursive), spark)
     skipped = passed_over(spark, root, suffix=suffix, recursive=recursive)
     return files if skipped is None else files.unionByName(skipped)
 
@@ -59,7 +63,9 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
     file = storage.qualified(spark, path)
-    return _file_table(_binary_files(spark.read, file, ""), posixpath.dirname(file), recursive=True)
+    if re.search(_ODD_NAME, posixpath.basename(file)):
+        raise ValueError(f"Spark cannot open {path} by its name; rename it or pass its folder")
+    return _file_table(spark.read, file, posixpath.dirname(file), "", recursive=False)
 
 
 def stream_folder(spark: SparkSession, folder: str, *, recursive: bool, files_per_batch: int) -> DataFrame:
@@ -69,11 +75,11 @@ def stream_folder(spark: SparkSession, folder: str, *, recursive: bool, files_pe
     reader = reading_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file keeps its time when it is moved into place, and by default Spark ignores those over a week old.
     reader = reader.option("maxFileAge", "36500d")
-    return _file_table(moved_to(_binary_files(reader, root, JSON_SUFFIX), spark), root, recursive)
+    return moved_to(_file_table(reader, root, root, JSON_SUFFIX, recursive), spark)
 
 
 def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: bool) -> DataFrame | None:
-    """The files that Spark's readers skip in silence: empty ones, and names that start with ``_`` or ``.``.
+    """The files that Spark's readers skip in silence or cannot open: empty ones, and those with odd names.
 
     Only names are listed here; any content is read in tasks. None means that there are no such files.
     """
@@ -89,7 +95,7 @@ def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: boo
             continue
         if entry.size == 0:
             empty.append({"file_path": path, "modified": entry.mtime})
-        elif any(part.startswith(("_", ".")) for part in path.split("/")):
+        elif re.search(_ODD_NAME, path):
             hidden.append({"file_path": path, "modified": entry.mtime})
     if not hidden:
         return _listed(spark, empty) if empty else None
@@ -148,20 +154,20 @@ def _is_bookkeeping(name: str) -> bool:
     return name == "_SUCCESS" or name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".crc"))
 
 
-def _binary_files(reader, path: str, suffix: str) -> DataFrame:
+def _file_table(
+    reader: DataFrameReader | DataStreamReader, path: str, root: str, suffix: str, recursive: bool
+) -> DataFrame:
+    """The files at ``path`` that :func:`passed_over` does not take, named by their paths below ``root``."""
     options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
-    return reader.format("binaryFile").schema(_BINARY_FILES).options(**options).load(storage.literal_glob(path))
-
-
-def _file_table(binary_files: DataFrame, root: str, recursive: bool) -> DataFrame:
-    files = binary_files.select(
+    files = reader.format("binaryFile").schema(_BINARY_FILES).options(**options).load(storage.literal_glob(path))
+    # A condition on the metadata keeps a file from being opened at all.
+    below_root = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/){{{root.count('/') + 1}}}", "")
+    unwanted = _ODD_NAME if recursive else f"{_ODD_NAME}|/"
+    return files.where(~below_root.rlike(unwanted)).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         _in_utc("modificationTime").alias("landed_at"),
         _decoded(F.col("content")).alias("file_text"),
     )
-    # Spark does read a few hidden names, such as those with "="; they must not come twice.
-    files = files.where(~F.col("file_path").rlike(r"(\A|/)[_.]"))
-    return files if recursive else files.where(~F.col("file_path").contains("/"))
 
 
 def _listed(spark: SparkSession, entries: list[dict]) -> DataFrame:

@@ -168,29 +168,26 @@ class Table:
             found.add(Partition(sliced[0] if sliced and sliced[0] != _NULL_PARTITION else None, load_id))
         return found
 
-    def replace(self, rows: DataFrame, slicing: Slicing | None = None, *, clustered: bool = False) -> None:
-        """Make ``rows`` the table's whole content, and their columns its shape.
-
-        ``clustered`` says that the rows already lie together by slice, which saves a shuffle.
-        """
+    def replace(self, rows: DataFrame, slicing: Slicing | None = None) -> None:
+        """Make ``rows`` the table's whole content, and their columns its shape."""
         stored = self.create(rows.schema, slicing)._stored()
         placed = _placed(rows, slicing, F.lit(BASE_LOAD))
         reshaped = placed.dtypes != stored.dtypes
-        self._overwrite(placed, self.partitions(), clustered=clustered, by_path=reshaped)
+        self._overwrite(placed, self.partitions(), by_path=reshaped)
         if reshaped:
             self.spark.sql(f"DROP TABLE {self.name}")
             self._register(rows.schema, slicing)
             self.spark.catalog.recoverPartitions(self.name)
 
-    def replace_slices(self, rows: DataFrame, slices: Collection[str | None], *, clustered: bool = False) -> None:
+    def replace_slices(self, rows: DataFrame, slices: Collection[str | None]) -> None:
         """Make ``rows``, which must all belong to the given slices, the whole content of those slices."""
         outdated = {partition for partition in self.partitions() if partition.slice in slices}
-        self._overwrite(self._conformed(rows, F.lit(BASE_LOAD)), outdated, clustered=clustered)
+        self._overwrite(self._conformed(rows, F.lit(BASE_LOAD)), outdated)
 
-    def append(self, rows: DataFrame, load_id: str | None = None, *, clustered: bool = False) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, creating the table if need be. Repeating the call with the same id adds nothing more."""
         self.create(rows.schema)
-        self._overwrite(self._conformed(rows, F.lit(load_id or unique_name("load"))), clustered=clustered)
+        self._overwrite(self._conformed(rows, F.lit(load_id or unique_name("load"))))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row that equals a row of ``keys`` in the columns of ``keys``. Null matches nothing."""
@@ -245,9 +242,7 @@ class Table:
             self._overwrite(matched(gaining | losing, "anti").unionByName(placed), losing)
         return {partition.slice for partition in found | losing}
 
-    def _overwrite(
-        self, placed: DataFrame, outdated: Collection[Partition] = (), *, clustered=False, by_path=False
-    ) -> None:
+    def _overwrite(self, placed: DataFrame, outdated: Collection[Partition] = (), *, by_path: bool = False) -> None:
         """Replace the partitions that receive rows, and empty the other ``outdated`` ones.
 
         Spark leaves a partition alone when there are no rows for it. File names are unique to a write, so such
@@ -260,7 +255,6 @@ class Table:
         if len(columns) > 1:
             # Opening files dominates small writes, so slices should be written side by side however small.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
-        if not clustered:
             # Rebalancing gives files of a good size, and splits a slice that is too large for one task.
             placed = placed.hint("rebalance", *columns[:-1])
         with default_settings(placed.sparkSession, settings):
@@ -347,18 +341,23 @@ def _partitions_in(*placed: DataFrame) -> set[Partition]:
 
 
 def _in_slices(slicing: Slicing, slices: Collection[str | None]) -> Column:
-    values = ", ".join(f"CAST({_sql_text(value)} AS {slicing.type})" for value in sorted(set(slices) - {None}))
-    listed = F.expr(f"`{slicing.name}` IN ({values})") if values else F.lit(False)
+    listed = _is_among(f"`{slicing.name}`", set(slices) - {None}, slicing.type)
     return listed | F.col(slicing.name).isNull() if None in slices else listed
 
 
 def _in_partitions(slicing: Slicing | None, partitions: Collection[Partition]) -> Column:
-    if slicing is None:
-        return F.col(LOAD_ID).isin([partition.load_id for partition in partitions])
     labels = ["/".join(filter(None, partition)) for partition in partitions]
+    if slicing is None:
+        return _is_among(LOAD_ID, labels)
     # The first condition is implied by the second, but is one that a metastore can evaluate.
     in_slices = _in_slices(slicing, {partition.slice for partition in partitions})
-    return in_slices & F.concat_ws("/", slicing.name, LOAD_ID).isin(labels)
+    return in_slices & _is_among(f"concat_ws('/', `{slicing.name}`, {LOAD_ID})", labels)
+
+
+def _is_among(expression: str, texts: Collection[str], kind: str = "string") -> Column:
+    """Like ``isin``, which would take several calls into the JVM for each of thousands of partitions."""
+    values = ", ".join(f"{kind}({_sql_text(text)})" for text in sorted(texts))
+    return F.expr(f"{expression} IN ({values})" if values else "false")
 
 
 def _sql_text(value: str | None) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.sequences import Sequences
+from stowline.operators.rows import gathered
+from stowline.operators.sequences import ChunkedSequences
 from stowline.session import cached
 from stowline.sources import messages
 from stowline.sources.warehouse import Table
@@ -40,7 +41,7 @@ class Consumer:
         def store(decoded: DataFrame, commit: Commit) -> None:
             with cached(decoded):
                 self.target.append(messages.accepted(decoded), commit.load_id)
-                self.dead_letters.append(messages.dead_letters(decoded), commit.load_id)
+                self.dead_letters.append(gathered(messages.dead_letters(decoded)), commit.load_id)
 
         return for_each_commit(self._prepared(stream), store, progress)
 
@@ -61,13 +62,13 @@ class Consumer:
                 def pin(rows: DataFrame) -> DataFrame:
                     return held.enter_context(cached(rows))
 
-                ordered = Sequences.of(messages.accepted(pin(decoded)), [], ["message_id"], pin)
+                ordered = ChunkedSequences.of(messages.accepted(pin(decoded)), [], ["message_id"], pin)
                 numbered = pin(ordered.with_position("_place").rows)
                 for group, before in enumerate(range(0, numbered.count(), group_size)):
                     rows = numbered.where(F.col("_place").between(before + 1, before + group_size))
                     commit_no = F.lit(commit.number * _GROUPS_PER_BATCH + group).cast("long")
                     self.target.append(rows.withColumn("commit_no", commit_no), f"{commit.load_id}_{group}")
-                self.dead_letters.append(messages.dead_letters(decoded), commit.load_id)
+                self.dead_letters.append(gathered(messages.dead_letters(decoded)), commit.load_id)
 
         return for_each_commit(self._prepared(stream.withColumn("commit_no", F.lit(0).cast("long"))), store, progress)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.joins import join_on
+from stowline.operators.rows import gathered
 from stowline.session import cached
 from stowline.sources import landing, messages, storage
 from stowline.sources.warehouse import Table
@@ -38,7 +38,7 @@ def publish_files(
         if not receipts.has_load(commit.load_id):
             with cached(messages.split_files(files)) as split:
                 queue.publish(_numbered_messages(split), commit.load_id)
-                receipts.append(split, commit.load_id)
+                receipts.append(gathered(split.drop("bodies")), commit.load_id)
         handled = receipts.read_load(commit.load_id)
         is_malformed = F.col("file_kind") == messages.MALFORMED
         landing.archive(handled.where(~is_malformed), folder.path, f"{archive}/{commit.load_id}")
@@ -49,9 +49,12 @@ def publish_files(
 
 
 def _numbered_messages(split: DataFrame) -> DataFrame:
-    """Number a commit's messages by file and record. The window sees one row per file of this commit."""
+    """Number a commit's messages by file and record.
+
+    The offsets have one row per file of this commit, so ``files_per_batch`` bounds the window and the broadcast.
+    """
     size = F.col("message_count")
     before = F.sum(size).over(Window.orderBy("landed_at", "file_path")) - size
     offsets = split.where(size > 0).select(F.col("file_path").alias("source_file"), before.alias("offset"))
-    placed = join_on(messages.messages_of(split), offsets, ["source_file"], "left")
+    placed = messages.messages_of(split).join(F.broadcast(offsets), "source_file", "left")
     return placed.withColumn("position", F.col("offset") + F.col("record_no"))

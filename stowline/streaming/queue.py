@@ -12,6 +12,8 @@ from stowline.session import unique_name
 from stowline.sources import storage
 
 MESSAGE_SCHEMA = "message_id bigint, source_file string, record_no int, published_at timestamp_ntz, body string"
+# Readers take whole files, so this bounds their micro-batches and lets them share the work evenly.
+MESSAGES_PER_FILE = 50_000
 _ID_DIGITS = 19
 
 
@@ -45,7 +47,7 @@ class MessageQueue:
             F.lit(f"{last_id:0{_ID_DIGITS}d}_{segment}").alias("segment"),
         )
         writer = rows.write.partitionBy("segment").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite")
+        writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.folder, mode="overwrite")
 
     def replay(self, rows: DataFrame, source: str) -> None:
         """Publish each row of a table as a JSON object, so that consumers can take it in again."""
@@ -62,7 +64,7 @@ class MessageQueue:
         storage.make_folder(self.spark, self.folder)
         return self._read(self.folder)
 
-    def stream(self, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The messages as a stream, from the first."""
         storage.make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.joins import join_on
+from stowline.operators.rows import gathered
 from stowline.operators.upsert import winners
 from stowline.plans.load import final_table, master_slicing
 from stowline.session import cached
@@ -48,6 +49,6 @@ def upsert_files(
             with cached(won.union(rows.where(F.col(key).isNull()))) as surviving:
                 master.upsert(surviving, key, commit.load_id)
                 holders.put(winners(surviving, key, "_rank"), [key])
-            verdicts.append(ranked.select(*files.VERDICT_COLUMNS), commit.load_id)
+            verdicts.append(gathered(ranked.select(*files.VERDICT_COLUMNS)), commit.load_id)
 
     return WatchedFolder(warehouse.spark, folder, recursive=False).for_each_commit(upsert, verdicts, progress)

@@ -120,7 +120,7 @@ def _json_files(rng, make_row, text_column, time_column):
 
     paths = [f"page{number}.json" for number in range(14)]
     paths += ["a b+c%20.json", "g[1]{2}.json", "_early.json", ".dot.json", "_k=v.json", "UPPER.JSON", "notes.txt"]
-    paths += ["sub/deep/x.json", "day=1/x.json", "_sub/x.json", "folder.json/x.json"]
+    paths += ["sub/deep/x.json", "day=1/x.json", "_sub/x.json", "folder.json/x.json", "at 10:30.json"]
     texts = {path: array() for path in paths}
     texts |= {f"bad{number}.json": text for number, text in enumerate([*_DAMAGED, ""])}
     faults = [{text_column: "x" * 101}, {time_column: "2024-02-30 00:00:00"}, {time_column: "2024-03-27"}]

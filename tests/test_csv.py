@@ -87,7 +87,8 @@ def test_extract_writes_a_header_and_six_digits(warehouse, tmp_path):
     source = land(tmp_path / "json", {"a.json": records, "b.json": [event(received_at="soon")]})
     report = export.extract_to_csv(warehouse, EVENTS, source, str(tmp_path / "csv"), "2024-03-01")
     lines = {line for path in (tmp_path / "csv").glob("*.csv") for line in path.read_text().splitlines()}
-    assert lines == {",".join(EVENTS.names), 'in,user_changed,"say ""hi"", ok",,member,Acme,,2024-03-01 08:00:00.500000'}
+    record = 'in,user_changed,"say ""hi"", ok",,member,Acme,,2024-03-01 08:00:00.500000'
+    assert lines == {",".join(EVENTS.names), record}
     assert (report.sound_files, report.rejected_files) == (1, 1)
 
 

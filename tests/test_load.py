@@ -54,7 +54,7 @@ def test_no_files_change_nothing_and_a_quiet_day_empties_only_the_delta(warehous
 
 def test_a_bad_day_or_spec_is_refused_before_any_write(warehouse, tmp_path):
     raw = land(tmp_path / "raw", {"events/a.json": [event()], "orgs/a.json": [{}]})
-    specs = {"a.yaml": (SPECS / "events.yaml").read_text(), "b.yaml": (BUNDLED_SPECS / "stream/events.yaml").read_text()}
+    specs = {f"{route}.yaml": (BUNDLED_SPECS / route / "events.yaml").read_text() for route in ("batch", "stream")}
     with pytest.raises(ValueError, match="day"):
         modelling.load_and_model(warehouse, SPECS, raw, "2024-02-30")
     with pytest.raises(SpecError, match="load_prefix"):

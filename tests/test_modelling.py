@@ -24,8 +24,8 @@ ACTIVITY = [
 
 @pytest.fixture
 def events(spark):
-    rows = [event("a1", time, username=user, user_type=role, organization_name=org) for user, role, org, time in ACTIVITY]
-    return event_frame(spark, rows)
+    names = ("username", "user_type", "organization_name", "received_at")
+    return event_frame(spark, [event(**dict(zip(names, row, strict=True))) for row in ACTIVITY])
 
 
 def test_facts_count_activities_and_keep_null_apart_from_none(events):
@@ -64,6 +64,8 @@ def test_a_failing_model_stops_the_run_and_keeps_its_table(warehouse):
         return [Model("one", f"SELECT {number} AS n"), Model("two", second), Model("three", "FROM {modelled.one}")]
 
     modelling.run_models(warehouse, models(1, "SELECT n + 1 AS n FROM {modelled.one}"))
+    failing = "SELECT if(n > 0, raise_error('broken'), n) AS n FROM {modelled.one}"
     with pytest.raises(Exception, match="broken"):
-        modelling.run_models(warehouse, models(5, "SELECT if(n > 0, raise_error('broken'), n) AS n FROM {modelled.one}"))
-    assert [values(warehouse.table(f"modelled.{name}").read(), "n") for name in ("one", "two", "three")] == [[5], [2], [1]]
+        modelling.run_models(warehouse, models(5, failing))
+    stored = [values(warehouse.table(f"modelled.{name}").read(), "n") for name in ("one", "two", "three")]
+    assert stored == [[5], [2], [1]]

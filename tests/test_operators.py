@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stowline.models import queries
+from stowline.models import expected, queries
 from stowline.operators.graphs import connected_components
-from stowline.operators.sequences import Sequences
+from stowline.operators.sequences import ChunkedSequences, in_sequence
 from stowline.operators.spelling import closest_spellings
-from tests.support import bag, frame, stored_rows
+from stowline.quality.expected import LIFECYCLE_VIOLATIONS
+from stowline.quality.queries import lifecycle_violations
+from tests.support import bag, duck, frame, stored_rows
 
 
 def edit_distance(left, right):
@@ -31,21 +33,61 @@ def closest(text, entries):
     return (label, distance) if distance <= 2 else (None, None)
 
 
-@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "global"])
-def test_sequences_equal_plain_windows_across_many_cuts(spark, settings, keys):
+@pytest.fixture
+def skewed(spark, settings):
     settings({"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(3)
-    names = ["hot"] * 9 + [None, None, *"abcdefg"]
-    data = [(rng.choice(names), place or None, rng.choice([None, 1, 2, 3])) for place in range(300)]
-    rows, value = frame(spark, data, "key string, place int, value int"), F.col("value")
-    kept = ~F.col("place").between(100, 200) | F.col("place").isNull()
+    names = ["hot"] * 9 + [None] * 3 + list("abcdefg")
+    rows = [(rng.choice(names), place or None, rng.choice([None, 1, 2, 3])) for place in range(300)]
+    return frame(spark, rows, "key string, place int, value int")
 
-    ordered = Sequences.of(rows, keys, ["place"])
-    actual = ordered.where(kept).with_previous("before", value).with_next("after", value).with_position("number")
+
+def is_kept():
+    return ~F.col("place").between(100, 200) | F.col("place").isNull()
+
+
+def all_steps(sequences):
+    value = F.col("value")
+    return sequences.where(is_kept()).with_previous("before", value).with_next("after", value).with_position("number")
+
+
+def by_plain_windows(rows, keys):
     window = Window.partitionBy(*keys).orderBy("place")
-    plain = (function.over(window) for function in (F.lag(value), F.lead(value), F.row_number()))
-    assert bag(actual.rows) == bag(rows.where(kept).select("*", *plain))
-    assert ordered.chunks.groupBy("_chunk").count().agg(F.max("count")).first()[0] < 30
+    functions = (F.lag("value"), F.lead("value"), F.row_number())
+    return rows.where(is_kept()).select("*", *(function.over(window) for function in functions))
+
+
+@pytest.mark.parametrize("large_key_rows", [1, 30, 1000], ids=["many large keys", "two", "none"])
+def test_sequences_equal_plain_windows(skewed, large_key_rows):
+    with_repeats = skewed.union(skewed.where("key = 'hot'"))
+    actual = in_sequence(with_repeats, "key", ["place"], all_steps, large_key_rows=large_key_rows)
+    assert bag(actual) == bag(by_plain_windows(skewed, ["key"]))
+
+
+def test_one_sequence_over_all_rows_equals_a_plain_window(skewed):
+    assert bag(all_steps(ChunkedSequences.of(skewed, [], ["place"])).rows) == bag(by_plain_windows(skewed, []))
+
+
+def test_a_large_key_is_spread_over_the_tasks(skewed):
+    numbered = in_sequence(skewed, "key", ["place"], lambda rows: rows.with_position("number"), large_key_rows=90)
+    placed = numbered.select("key", F.spark_partition_id(), "number").collect()
+    tasks = Counter(task for key, task, _ in placed if key == "hot")
+    assert len(tasks) > 15 and max(tasks.values()) < 15
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.user_history, expected.USER_HISTORY),
+        (queries.role_plan_transitions, expected.ROLE_PLAN_TRANSITIONS),
+        (lifecycle_violations, LIFECYCLE_VIOLATIONS),
+    ],
+    ids=["history", "transitions", "lifecycle"],
+)
+def test_histories_survive_being_cut_into_chunks(spark, settings, monkeypatch, odd_snapshot, query, statement):
+    settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setitem(in_sequence.__kwdefaults__, "large_key_rows", 12)
+    assert bag(query(spark, odd_snapshot)) == bag(duck(odd_snapshot, statement))
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -67,8 +109,8 @@ def test_closest_spellings_miss_nothing_among_near_twins(spark):
     texts, entries = words(400), [(word, f"{rng.random():.6f}") for word in sorted(words(150)) * 2]
     dictionary = frame(spark, entries, "text string, label string")
     actual = closest_spellings(frame(spark, [(text,) for text in texts], "text string"), dictionary)
-    expected = [(text, *closest(text, entries)) for text in texts]
-    assert bag(actual) == bag([row for row in expected if row[1] is not None])
+    wanted = [(text, *closest(text, entries)) for text in texts]
+    assert bag(actual) == bag([row for row in wanted if row[1] is not None])
 
 
 def test_orphans_get_the_closest_registered_name(spark, snapshot):
@@ -76,8 +118,8 @@ def test_orphans_get_the_closest_registered_name(spark, snapshot):
     used = Counter(row["organization_name"] for row in stored_rows(snapshot, "raw_events"))
     entries = [(name.lower().strip(" "), name) for name in registered]
     orphans = [name for name in used if name and name not in registered]
-    expected = [(name, used[name], *closest(name.lower().strip(" "), entries)) for name in orphans]
-    assert bag(queries.orphan_org_matching(spark, snapshot)) == bag(expected)
+    wanted = [(name, used[name], *closest(name.lower().strip(" "), entries)) for name in orphans]
+    assert bag(queries.orphan_org_matching(spark, snapshot)) == bag(wanted)
 
 
 def test_move_rank_equals_twenty_plain_iterations(spark, snapshot):

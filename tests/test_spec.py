@@ -27,7 +27,8 @@ def test_a_spec_gives_table_columns_and_policy():
 
 
 def test_events_are_upserted_by_their_time():
-    assert (EVENTS.table, EVENTS.master, EVENTS.key) == ("staging.raw_events_delta", "staging.raw_events", "received_at")
+    assert (EVENTS.table, EVENTS.master) == ("staging.raw_events_delta", "staging.raw_events")
+    assert EVENTS.key == EVENTS.filter_key == "received_at"
 
 
 @pytest.mark.parametrize(

@@ -103,9 +103,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, filled, slicing):
     rows = frame(spark, ROWS, SCHEMA).repartition(4)
     poisoned = rows.withColumn("v", F.when(F.col("v") == "c", F.raise_error("poisoned")).otherwise("new"))
     writes = [
-        lambda: table.replace(poisoned, slicing, clustered=True),
-        lambda: table.replace(poisoned.drop("k"), clustered=True),
-        lambda: table.append(poisoned, clustered=True),
+        lambda: table.replace(poisoned, slicing),
+        lambda: table.replace(poisoned.drop("k")),
+        lambda: table.append(poisoned),
         lambda: table.upsert(poisoned, "t"),
     ]
     for write in writes:
