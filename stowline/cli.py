@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stowline.functions.times import parse_day
 from stowline.plans import backfill, daily_runs, export, load, modelling, repair
 from stowline.quality import landed
-from stowline.session import build_session, cached
+from stowline.scratch import cached
+from stowline.session import build_session
 from stowline.sources import delimited, files, jdbc, landing
 from stowline.sources.warehouse import MissingTableError, Slicing, Warehouse
 from stowline.spec import BUNDLED_SPECS, EVENTS, STREAMED_EVENTS, TableSpec, read_spec

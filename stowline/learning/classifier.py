@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.session import checkpointed
+from stowline.scratch import checkpointed
 
 # The commonest values of a feature get a coefficient each. Rarer, null and unseen ones count as average.
 _VALUES_PER_FEATURE = 24

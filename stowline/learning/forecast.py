@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stowline.models.activity import dated
 from stowline.operators.joins import join_on
-from stowline.session import checkpointed
+from stowline.scratch import checkpointed
 
 _HISTORY_WEEKS = 6
 _SHARE_HALF_LIFE_DAYS = 28

@@ -20,7 +20,8 @@ from stowline.models.activity import dated
 from stowline.models.identity import account_addresses, address, address_links, with_component
 from stowline.operators.joins import join_on, with_group_size
 from stowline.operators.sequences import ChunkedSequences
-from stowline.session import concurrently, written
+from stowline.scratch import written
+from stowline.session import concurrently
 
 _FEATURES = ("spelling", "words", "crowd", "as_names", "as_mailboxes", "same_organization", "time_apart")
 # From this many accounts on, an alias is simply a common one.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.models.accounts import ADDED, REMOVED
-from stowline.session import checkpointed
+from stowline.scratch import checkpointed
 
 FEATURES = ("log_events", "log_accounts", "added_share", "removed_share")
 # k-means finds a local optimum, so it is started several times and the tightest result is kept.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.graphs import connected_components
 from stowline.operators.joins import join_on
-from stowline.session import written
+from stowline.scratch import written
 
 
 def address() -> Column:

@@ -11,7 +11,7 @@ from stowline.operators.graphs import page_rank
 from stowline.operators.joins import join_on
 from stowline.operators.sequences import in_sequence
 from stowline.operators.spelling import closest_spellings
-from stowline.session import written
+from stowline.scratch import written
 
 NAME = "organization_name"
 

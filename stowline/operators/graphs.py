@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
-from stowline.session import checkpointed, written
+from stowline.scratch import checkpointed, written
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

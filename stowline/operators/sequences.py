@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stowline.session import checkpointed, shuffle_partitions
+from stowline.scratch import checkpointed
+from stowline.session import shuffle_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
-from stowline.session import shuffle_partitions
 
 
 def closest_spellings(texts: DataFrame, dictionary: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -43,7 +42,7 @@ def _of_near_length(rows: DataFrame, other: DataFrame, max_distance: int) -> Dat
 def _remainders(rows: DataFrame, deletions: int) -> DataFrame:
     """Every ``remainder`` of ``text``, with the places ``deleted`` from right to left; 0 stands for none."""
     # Each row is about to become hundreds, which Spark cannot foresee when it sizes the tasks.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession))
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     rows = rows.withColumns(
         {"remainder": F.col("text"), "deleted": F.array().cast("array<int>"), "place": F.length("text") + 1}
     )

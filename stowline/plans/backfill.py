@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from stowline.functions.times import day_of, parse_day
 from stowline.operators.upsert import upsert_effects
 from stowline.plans.load import final_table, report_rejections
-from stowline.session import cached, concurrently
+from stowline.scratch import cached
+from stowline.session import concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import SpecError, TableSpec

@@ -10,7 +10,8 @@ from stowline.operators.joins import join_on
 from stowline.operators.rows import gathered
 from stowline.operators.upsert import upsert_effects
 from stowline.plans.load import final_table, report_rejections
-from stowline.session import cached, concurrently
+from stowline.scratch import cached
+from stowline.session import concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Warehouse
 from stowline.spec import SpecError, TableSpec

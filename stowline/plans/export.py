@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.functions.times import parse_day, within_day
 from stowline.models.activity import activity_report
 from stowline.plans.load import LoadReport, report_rejections
-from stowline.session import cached, checkpointed
+from stowline.scratch import cached, checkpointed
 from stowline.sources import files
 from stowline.sources.delimited import write_csv
 from stowline.sources.warehouse import Warehouse

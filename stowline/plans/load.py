@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import parse_day, within_day
 from stowline.operators.rows import gathered
-from stowline.session import cached, concurrently
+from stowline.scratch import cached
+from stowline.session import concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import SpecError, TableSpec, read_specs

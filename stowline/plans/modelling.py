@@ -14,7 +14,7 @@ from stowline import models
 from stowline.models import accounts, facts, sketches
 from stowline.operators.joins import join_on
 from stowline.plans.load import KEY_BUCKETS, LoadReport, final_table, import_sources, merge_delta
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import EVENTS, TableSpec
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.models.accounts import is_removal
-from stowline.session import checkpointed
+from stowline.scratch import checkpointed
 from stowline.sources.warehouse import BASE_LOAD, Slicing, Table, Warehouse
 
 # What loaders that turn every value into text have stored in place of null.

@@ -1,11 +1,7 @@
-"""Spark sessions, and the places where jobs keep intermediate results."""
+"""Starting Spark sessions, and tuning them for a step without changing them for the caller."""
 
 from __future__ import annotations
 
-import atexit
-import functools
-import shutil
-import tempfile
 import threading
 import uuid
 from collections import Counter
@@ -30,11 +26,13 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k", "spark.sql.files.maxPartitionBytes": "32m"}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CONCURRENT_STEPS = 8
 
 Result = TypeVar("Result")
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = threading.Lock()
+_capping_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,7 +45,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
+        _SHUFFLE_PARTITIONS: str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Without its native library, Hadoop starts a chmod process for every file and folder that it makes.
         "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
@@ -70,7 +68,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, before adaptive execution merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def capped_shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Lower the number of shuffle partitions for a moment, such as the start of a stream."""
+    with _capping_lock:
+        chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        if most is not None:
+            spark.conf.set(_SHUFFLE_PARTITIONS, min(most, shuffle_partitions(spark)))
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, chosen)
 
 
 @contextmanager
@@ -136,57 +150,6 @@ def moved_to(rows: DataFrame, spark: SparkSession) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset; it then gets a temporary folder for the life of the process.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not runs_locally(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _temporary_folder()
-
-
-@functools.cache
-def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="stowline-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def unique_name(label: str) -> str:
     """A name that no other run uses, valid as a folder name and as an SQL identifier."""
     return f"{label}_{uuid.uuid4().hex[:16]}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def written(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, so that the planner sees the true size of the result.
-
-    A checkpoint inherits the size estimate of its plan, which loops over self-joins square at every step.
-    """
-    folder = f"{shared_folder(rows.sparkSession)}/{unique_name('step')}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of a block. Lost parts are recomputed from their lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

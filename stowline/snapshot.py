@@ -9,18 +9,19 @@ A snapshot is a folder of Parquet tables, each called ``<name>.parquet``:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stowline.plans.load import master_slicing
-from stowline.session import shared_folder, unique_name
+from stowline.scratch import shared_folder
+from stowline.session import unique_name
 from stowline.sources import landing, storage
 from stowline.sources.warehouse import Table, Warehouse
 from stowline.spec import EVENTS, ORGANIZATIONS, TableSpec
+from stowline.streaming.queue import FILES_PER_BATCH
 
 # The landing folder that each file table stands for.
 _LANDING_FOLDERS = {"event_files": EVENTS.folder, "org_files": ORGANIZATIONS.folder, "event_csv_files": "extracts"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
@@ -30,22 +31,23 @@ def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """A table of files or messages that are about to be parsed."""
-    rows = read_table(spark, snapshot, name)
-    return rows.transform(_spread_like(rows))
+    return _spread_if_small(read_table(spark, snapshot, name), snapshot, name)
 
 
 def stream_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The snapshot's queue as a stream."""
-    stored = read_table(spark, snapshot, "event_messages")
+    name = "event_messages"
+    reader = spark.readStream.schema(read_table(spark, snapshot, name).schema)
     # A stream takes a single file only if it is named by a pattern.
-    pattern = f"{storage.literal_glob(snapshot)}/{{event_messages}}.parquet"
-    return spark.readStream.schema(stored.schema).parquet(pattern).transform(_spread_like(stored))
+    pattern = f"{storage.literal_glob(snapshot)}/{{{name}}}.parquet"
+    return _spread_if_small(reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern), snapshot, name)
 
 
-def _spread_like(stored: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Parsing costs far more than reading, so a table with fewer splits than there are cores is spread out."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return lambda rows: rows.repartition(cores) if stored.rdd.getNumPartitions() < cores else rows
+def _spread_if_small(rows: DataFrame, snapshot: str, name: str) -> DataFrame:
+    """Parsing costs far more than reading, so a table that may have fewer row groups than cores is spread out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = storage.size(rows.sparkSession, f"{snapshot}/{name}.parquet") < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 class Sandbox:

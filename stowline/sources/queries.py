@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stowline.functions import times, values
 from stowline.plans.load import report_rejections
 from stowline.quality.reconcile import without_empty_texts
-from stowline.session import checkpointed, runs_in_one_process, unique_name
+from stowline.scratch import checkpointed
+from stowline.session import runs_in_one_process, unique_name
 from stowline.snapshot import Sandbox, read_table, read_texts
 from stowline.sources import delimited, files, jdbc, messages
 from stowline.spec import EVENTS, ORGANIZATIONS

@@ -14,6 +14,7 @@ Several jobs may append to a table at once, but any other change needs the table
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -33,6 +34,7 @@ from stowline.sources import storage
 LOAD_ID = "load_id"
 BASE_LOAD = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_creating = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -126,8 +128,9 @@ class Table:
 
     def create(self, schema: T.StructType | str, slicing: Slicing | None = None) -> Table:
         """Create the table and its namespace if they are absent. An existing table keeps its shape."""
-        if not self.exists():
-            self._register(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, slicing)
+        with _creating:
+            if not self.exists():
+                self._register(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, slicing)
         return self
 
     @property
@@ -136,8 +139,7 @@ class Table:
 
     def read(self, slices: Collection[str | None] | None = None, *, except_load: str | None = None) -> DataFrame:
         """The table's rows, or only those of some slices, or without those appended by one load."""
-        if self.exists():
-            self.spark.catalog.refreshTable(self.name)
+        self._refresh()
         rows = self._stored()
         slicing = _slicing_of(rows)
         if slices is not None:
@@ -161,7 +163,8 @@ class Table:
         return self.exists() and any(partition.load_id == load_id for partition in self.partitions())
 
     def partitions(self) -> set[Partition]:
-        """The partitions that the catalog knows."""
+        """The table's current partitions."""
+        self._refresh()
         found = set()
         for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             *sliced, load_id = (part.partition("=")[2] for part in path.split("/"))
@@ -222,7 +225,7 @@ class Table:
 
         ``placed_like`` fills the same partitions as ``placed``, but is cheaper to scan.
         """
-        stored, existing = self._stored(), self.partitions()
+        existing, stored = self.partitions(), self._stored()
         slicing = _slicing_of(stored)
         prunable = slicing is not None and slicing.column in keys.columns
         # One job finds where the new rows go and, marked by an empty id, which slices can hold the keys.
@@ -273,15 +276,27 @@ class Table:
         if slicing:
             values.insert(0, f"`{slicing.name}` = {_sql_text(partition.slice)}")
         clause = f"PARTITION ({', '.join(values)})"
-        nulls = ", ".join("NULL" for _ in self.read().columns)
+        nulls = ", ".join("NULL" for _ in self._stored().columns[: -len(values)])
         self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
 
     def _stored(self) -> DataFrame:
-        """The current rows with their partition columns."""
+        """The rows with their partition columns."""
+        self._require()
+        return self.spark.table(self.name)
+
+    def _refresh(self) -> None:
+        """Catch up with other applications. Without a metastore, their partitions show only on disk."""
+        self._require()
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(self.name)
+        else:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _require(self) -> None:
         if not self.exists():
             raise MissingTableError(f"the table {self.name} does not exist at {self.folder}")
-        return self.spark.table(self.name)
 
     def _conformed(self, rows: DataFrame, load_id: Column) -> DataFrame:
         stored = self._stored()

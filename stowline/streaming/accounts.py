@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.functions.times import day_of, duration, midnight, seconds_between
 from stowline.models.accounts import ADDED, ATTRIBUTES, REMOVED, account_events, is_removal
 from stowline.operators.joins import join_on
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table
 from stowline.streaming.commits import Commit, Progress, for_each_commit
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.session import default_settings, moved_to
+from stowline.session import capped_shuffle_partitions, default_settings, moved_to
 
 # No late event is ever dropped, so state has no horizon and belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -44,9 +44,16 @@ class Commit(NamedTuple):
 
 
 def for_each_commit(
-    stream: DataFrame, handle: Callable[[DataFrame, Commit], None], progress: Progress, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Commit], None],
+    progress: Progress,
+    output_mode: str = "append",
+    state_stores: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that passes each micro-batch to ``handle``. Input counts as consumed once that returns."""
+    """Start a stream that passes each micro-batch to ``handle``. Input counts as consumed once that returns.
+
+    Spark commits one state store per shuffle partition every time; ``state_stores`` caps that for a small state.
+    """
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
@@ -59,5 +66,5 @@ def for_each_commit(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(progress.every_seconds * 1000)} milliseconds")
-    with default_settings(spark, _STATE_ON_DISK):
+    with default_settings(spark, _STATE_ON_DISK), capped_shuffle_partitions(spark, state_stores):
         return writer.option("checkpointLocation", progress.checkpoint).start()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.rows import gathered
 from stowline.operators.sequences import ChunkedSequences
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources import messages
 from stowline.sources.warehouse import Table
 from stowline.spec import TableSpec

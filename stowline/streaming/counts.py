@@ -16,12 +16,13 @@ from stowline.functions.times import duration, hour_of
 from stowline.models.activity import dated
 from stowline.models.sketches import user_sketch
 from stowline.operators.joins import join_on
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table
 from stowline.streaming.commits import Commit, Progress, for_each_commit
 from stowline.streaming.events import sightings
 
 LATE_AFTER_HOURS = 1
+_STORES_FOR_TOTALS = 8
 _DAILY_ACTIVITY = (
     "event_day date, organization_name string, event_count bigint, activity_count bigint, unique_users bigint"
 )
@@ -88,11 +89,11 @@ def maintain_daily_activity(events: DataFrame, table: Table, progress: Progress)
 
 
 def _maintain(totals: DataFrame, keys: Sequence[str], table: Table, progress: Progress) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table that is sliced by the day of its first key."""
+    """Mirror a streaming aggregate with few groups per day in a table that is sliced by the day of its first key."""
     table.create(totals.schema, Slicing(keys[0]))
 
     def store(changed: DataFrame, _: Commit) -> None:
         with cached(changed):
             table.put(changed, keys)
 
-    return for_each_commit(totals, store, progress, "update")
+    return for_each_commit(totals, store, progress, "update", _STORES_FOR_TOTALS)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.functions.times import day_of
 from stowline.models.organizations import with_registration
+from stowline.operators.rows import gathered
 from stowline.sources.warehouse import Table
 from stowline.streaming.commits import Commit, Progress, for_each_commit
 
@@ -33,7 +34,7 @@ def store_once(events: DataFrame, table: Table, progress: Progress) -> Streaming
     table.create(events.schema)
 
     def store(seen: DataFrame, commit: Commit) -> None:
-        table.append(seen.where("is_new"), commit.load_id)
+        table.append(gathered(seen.where("is_new")), commit.load_id)
 
     return for_each_commit(sightings(events), store, progress, "update")
 

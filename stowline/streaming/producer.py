@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.rows import gathered
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources import landing, messages, storage
 from stowline.sources.warehouse import Table
 from stowline.streaming.commits import Commit, Progress

@@ -12,8 +12,9 @@ from stowline.session import unique_name
 from stowline.sources import storage
 
 MESSAGE_SCHEMA = "message_id bigint, source_file string, record_no int, published_at timestamp_ntz, body string"
-# Readers take whole files, so this bounds their micro-batches and lets them share the work evenly.
+# Readers take whole files, so these two bound their micro-batches and let them share the work evenly.
 MESSAGES_PER_FILE = 50_000
+FILES_PER_BATCH = 10_000
 _ID_DIGITS = 19
 
 
@@ -64,7 +65,7 @@ class MessageQueue:
         storage.make_folder(self.spark, self.folder)
         return self._read(self.folder)
 
-    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The messages as a stream, from the first."""
         storage.make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)

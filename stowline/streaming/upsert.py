@@ -10,7 +10,7 @@ from stowline.operators.joins import join_on
 from stowline.operators.rows import gathered
 from stowline.operators.upsert import winners
 from stowline.plans.load import final_table, master_slicing
-from stowline.session import cached
+from stowline.scratch import cached
 from stowline.sources import files
 from stowline.sources.warehouse import Warehouse
 from stowline.spec import SpecError, TableSpec

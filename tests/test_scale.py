@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stowline import session
 from stowline.models import activity, facts
 from stowline.operators.joins import join_on
+from stowline.scratch import written
 from stowline.snapshot import read_table
 from stowline.sources import queries
 from tests.support import final_plan
@@ -60,5 +60,5 @@ def test_parsing_stays_in_the_jvm_and_out_of_filters(spark, sample_snapshot, que
 
 def test_intermediate_results_go_to_the_configured_folder(spark, events):
     folder = spark.conf.get("spark.checkpoint.dir")
-    assert all(folder in path for path in session.written(events).inputFiles())
+    assert all(folder in path for path in written(events).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()

@@ -130,6 +130,13 @@ def test_an_interrupted_compaction_is_completed_by_the_next(spark, warehouse, fi
     assert len(table.partitions()) == len(ROWS)
 
 
+def test_a_long_running_session_sees_the_partitions_of_another(spark, warehouse, filled):
+    table = filled(Slicing("t"))
+    from_disk(warehouse).upsert(frame(spark, [(5, "theirs", at("2024-03-08 09:00"))], SCHEMA), "t")
+    table.upsert(frame(spark, [(6, "ours", at("2024-03-08 10:00"))], SCHEMA), "t")
+    assert values(table.read(), "v") == ["a", "b", "c", "d", "ours", "theirs"]
+
+
 def test_reading_slices_prunes_the_others(filled):
     assert values(filled(Slicing("t")).read(["2024-03-05", None]), "v") == ["b", "d"]
 
