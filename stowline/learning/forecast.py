@@ -7,7 +7,6 @@ top down: it projects the total of all organisations, and divides that by each o
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,10 +16,11 @@ from stowline.models.activity import dated
 from stowline.operators.joins import join_on
 from stowline.scratch import checkpointed
 
-_HISTORY_WEEKS = 6
-_SHARE_HALF_LIFE_DAYS = 28
+_HISTORY_WEEKS = 8
+_OUTLIER_FACTOR = 3
+_HALF_LIFE_DAYS = 28
 # The part of the past weekly growth that is expected to continue.
-_TREND_DAMPING = 0.7
+_TREND_DAMPING = 0.5
 
 
 def forecast_daily_volume(events: DataFrame, first_day: date, days: int = 14) -> DataFrame:
@@ -38,14 +38,14 @@ def forecast_daily_volume(events: DataFrame, first_day: date, days: int = 14) ->
     )
     past = daily.where(offset < 0)
     totals = dict(past.groupBy(offset).agg(F.sum("events")).collect())
-    projected = project_totals(totals, days)
+    established = _established_share(past, days)
+    projected = [total * established for total in project_totals(totals, days)]
 
-    decay = 0.5 ** (1 / _SHARE_HALF_LIFE_DAYS)
+    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     all_weight = sum(count * decay**-day for day, count in sorted(totals.items()))
     share = F.sum(F.col("events") * F.pow(F.lit(decay), -offset)) / (all_weight or 1.0)
-    grid = past.groupBy(name).agg(share.alias("share")).select(
-        "*", F.posexplode(F.lit(projected)).alias("offset", "total")
-    )
+    shares = past.groupBy(name).agg(share.alias("share"))
+    grid = shares.select("*", F.posexplode(F.lit(projected)).alias("offset", "total"))
     return join_on(grid, daily.where(offset >= 0), [name, "offset"], "left").select(
         name,
         F.date_add(F.lit(first_day.isoformat()), offset).alias("forecast_day"),
@@ -54,22 +54,35 @@ def forecast_daily_volume(events: DataFrame, first_day: date, days: int = 14) ->
     )
 
 
+def _established_share(past: DataFrame, days: int) -> float:
+    """The share of the last ``days``' events that came from organisations already seen before them.
+
+    The projected totals include newcomers, for which nothing is forecast; their part must not go to the others.
+    """
+    recent = F.sum(F.when(F.col("offset") >= -days, F.col("events"))).alias("recent")
+    organizations = past.groupBy("organization_name").agg(recent, (F.min("offset") < -days).alias("is_established"))
+    share = F.sum(F.when(F.col("is_established"), F.col("recent"))) / F.sum("recent")
+    return organizations.agg(share).first()[0] or 1.0
+
+
 def project_totals(totals: dict[int, int], days: int) -> list[float]:
     """Continue daily totals, keyed by their negative offset from the first day to forecast.
 
-    Each weekday has a level of its own, and all share one damped growth rate. Levels and growth are medians (the
-    latter of the slopes between all pairs of weeks), so an outage or a burst in the history does not carry over.
+    Weekly volume follows a line fitted with more weight on recent weeks, whose slope is damped from the last week
+    on; each weekday takes its usual share of that. Days far from their weekday's median are replaced by it first,
+    so that an outage or a burst in the history does not carry over.
     """
     weeks = min(_HISTORY_WEEKS, max(1, -min(totals, default=0) // 7))
     history = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float).reshape(weeks, 7)
-    levels = np.median(history, axis=0)
-    if not levels.any():
-        return [float(history.mean())] * days
-    sizes = np.median(history[:, levels > 0] / levels[levels > 0], axis=1)
-    slopes = [(sizes[later] - sizes[earlier]) / (later - earlier) for earlier, later in combinations(range(weeks), 2)]
-    growth = np.median(slopes) if slopes else 0.0
-    last_size = np.median(sizes + growth * np.arange(weeks)[::-1])
+    usual = np.median(history, axis=0)
+    is_outlier = (usual > 0) & ((history > usual * _OUTLIER_FACTOR) | (history < usual / _OUTLIER_FACTOR))
+    history = np.where(is_outlier, usual, history)
+    if not history.any():
+        return [0.0] * days
+
+    volumes, shares, age = history.sum(axis=1), history.sum(axis=0) / history.sum(), np.arange(weeks)[::-1]
+    weights = 0.5 ** (7 * age / _HALF_LIFE_DAYS)
+    growth, level = np.polyfit(-age, volumes, 1, w=np.sqrt(weights)) if weeks > 2 else (0.0, volumes.mean())
     return [
-        float(max(0.0, levels[day % 7] * (last_size + _TREND_DAMPING * growth * (day // 7 + 1))))
-        for day in range(days)
+        float(max(0.0, shares[day % 7] * (level + _TREND_DAMPING * growth * (day // 7 + 1)))) for day in range(days)
     ]

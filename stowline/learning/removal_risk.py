@@ -30,16 +30,17 @@ def _live_accounts(events: DataFrame, day: date, horizon_days: int) -> DataFrame
     time, start, horizon = F.col("received_at"), midnight(F.lit(day.isoformat())), duration(days=horizon_days)
     known = time < start
 
-    def latest(name: str) -> Column:
-        return F.coalesce(F.max(F.when(known, F.struct(time, name)))[name], F.lit("")).alias(name)
+    def latest(name: str, counts: Column) -> Column:
+        return F.coalesce(F.max(F.when(counts, F.struct(time, name)))[name], F.lit("")).alias(name)
 
     return (
         account_events(events)
         .where(time < start + horizon)
         .groupBy("id")
         .agg(
-            latest("user_type"),
-            latest("plan_name"),
+            # An event without a user type just fails to state it, whereas one without a plan means a free account.
+            latest("user_type", known & (F.col("user_type") != "")),
+            latest("plan_name", known),
             F.floor(F.log(4.0, F.count_if(known & (time >= start - horizon)) + 1)).alias("recent_activity"),
             (F.bool_or(known) & ~F.bool_or(known & is_removal())).alias("is_live"),
             F.bool_or(~known & is_removal()).alias("removed_later"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stowline.models.accounts import ADDED, REMOVED
 from stowline.scratch import checkpointed
+from stowline.session import concurrently
 
 FEATURES = ("log_events", "log_accounts", "added_share", "removed_share")
 # k-means finds a local optimum, so it is started several times and the tightest result is kept.
@@ -39,7 +42,10 @@ def segment_organizations(events: DataFrame, segments: int = 5) -> DataFrame:
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
     # Small organisations mostly have equal features, so the iterations run on distinct, weighted points.
     points = checkpointed(scaler.transform(vectors.groupBy("raw").count()))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01)
-    models = (learner.setSeed(seed).fit(points) for seed in range(_STARTS))
+    learners = (
+        KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=seed)
+        for seed in range(_STARTS)
+    )
+    models = concurrently(events.sparkSession, *(partial(learner.fit, points) for learner in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaler.transform(vectors)).select(*organizations.columns, "segment")

@@ -6,7 +6,7 @@ count activities, not events, so loading an event twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import day_of
@@ -60,6 +60,6 @@ def fact_events(events: DataFrame) -> DataFrame:
     )
 
 
-def in_day_order(facts: DataFrame) -> DataFrame:
-    """Fact rows by day, the null day last. The arbitrary tie-breaker lets a large day span many tasks."""
-    return facts.orderBy(F.col("received_at").asc_nulls_last(), F.monotonically_increasing_id())
+def in_day_order(facts: DataFrame, *then_by: Column | str) -> DataFrame:
+    """Fact rows by day, the null day last. Rows that tie share a task, so ``then_by`` should divide a large day."""
+    return facts.orderBy(F.col("received_at").asc_nulls_last(), *then_by)

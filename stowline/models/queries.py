@@ -65,7 +65,7 @@ def activity_with_dimension_totals(spark: SparkSession, snapshot: str) -> DataFr
 
 def facts_in_day_order(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact rows by day, the null day last, without storing them."""
-    return facts.in_day_order(facts.fact_events(_events(spark, snapshot)))
+    return facts.in_day_order(facts.fact_events(_events(spark, snapshot)), "organization_name", "user_type")
 
 
 def timestamp_to_day(spark: SparkSession, snapshot: str) -> DataFrame:

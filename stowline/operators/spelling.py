@@ -20,11 +20,14 @@ def closest_spellings(texts: DataFrame, dictionary: DataFrame, max_distance: int
     texts = _of_near_length(texts.select("text").distinct(), dictionary, max_distance)
     entries = _of_near_length(dictionary.select("text", "label"), texts, max_distance)
     probes = _remainders(texts, max_distance).select("text", "remainder")
+    # Few remainders are shared, and hashes find those at a fraction of the cost of grouping them all. The hints
+    # stop the planner from broadcasting a side, which it takes to be as small as the texts that it came from.
+    wanted = probes.select(F.xxhash64("remainder").alias("hash")).distinct().hint("merge")
+    offered = _remainders(entries, max_distance).withColumn("hash", F.xxhash64("remainder"))
     candidates = (
-        _remainders(entries, max_distance)
+        join_on(offered, wanted, ["hash"], "semi")
         .groupBy("remainder", "deleted")
         .agg(F.min(F.struct("label", "text")).alias("entry"))
-        # The planner takes either side to be as small as the texts that it came from, and would broadcast it.
         .hint("merge")
     )
     distance = F.levenshtein("text", "entry.text", max_distance)

@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowline import models
 from stowline.models import accounts, facts, sketches
@@ -55,7 +56,8 @@ def rebuild_facts(warehouse: Warehouse, events: DataFrame | None = None) -> None
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The stored fact table by day, the null day last."""
-    return facts.in_day_order(warehouse.table(FACTS).read())
+    # A scan gives its rows in the same order every time, so a task that is run again gives them the same ids.
+    return facts.in_day_order(warehouse.table(FACTS).read(), F.monotonically_increasing_id())
 
 
 def merge_and_refresh_facts(warehouse: Warehouse, spec: TableSpec = EVENTS) -> None:

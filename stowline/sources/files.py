@@ -1,12 +1,12 @@
 """Checking landed JSON and CSV files against declared columns, and taking the records of the sound ones.
 
-A file is parsed and judged within its own row, so none of this shuffles. The result of a check is the file
-table without its text, and with these columns:
+A file is parsed and checked within its own row, so none of this shuffles. The result of a check is the file table
+without its text, and with these columns:
 
 ``verdict``
     ``malformed`` (not valid JSON or CSV), ``wrong_shape`` (not an array of objects, or a record with the wrong
     number of fields), ``bad_values`` (a value does not fit its column) or ``sound``.
-``record_count``, ``bad_record_count``, ``records``
+``records``, ``record_count``, ``bad_record_count``
     The file's records as raw text, and their numbers. Null for the first two verdicts.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,7 @@ def is_sound() -> Column:
 
 def check_json(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Check files that should hold an array of objects. Fields go by name, and undeclared ones are dropped."""
-    text = F.col("file_text")
-    return _judged(files, fields, json_text.records(text, [field.name for field in fields]), json_text.is_json(text))
+    return _with_verdict(files, _json_findings(tuple(fields)))
 
 
 def check_json_folder(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
@@ -48,18 +47,7 @@ def check_json_folder(spark: SparkSession, folder: str, fields: Sequence[Field])
 
 def check_csv(files: DataFrame, fields: Sequence[Field], delimiter: str) -> DataFrame:
     """Check delimited files with a header. Fields go by position, whatever the header says."""
-    text = F.col("file_text")
-    well_formed = csv_text.is_csv(text, delimiter)
-    after_header = F.filter(csv_text.lines(text, delimiter), lambda _, place: place > 0)
-    cells = F.transform(after_header, lambda line: csv_text.cells(line, delimiter))
-
-    def named(row: Column) -> Column:
-        return F.struct(*(F.get(row, place).alias(field.name) for place, field in enumerate(fields)))
-
-    def if_complete(rows: Column) -> Column:
-        return F.when(F.forall(rows, lambda row: F.size(row) == len(fields)), F.transform(rows, named))
-
-    return _judged(files, fields, F.when(well_formed, using(cells, if_complete)), well_formed)
+    return _with_verdict(files, _csv_findings(tuple(fields), delimiter))
 
 
 def raw_records(checked: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -79,13 +67,35 @@ def loadable_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return typed_records(check_json(files.where(landing.is_batch_file()), fields), fields)
 
 
-def _judged(files: DataFrame, fields: Sequence[Field], records: Column, well_formed: Column) -> DataFrame:
-    """``records`` is null for a file that does not hold any list of them; only then is ``well_formed`` asked."""
+# These expressions take thousands of calls into the JVM to build, which a stream should not repeat at every commit.
+@cache
+def _json_findings(fields: tuple[Field, ...]) -> Column:
+    text = F.col("file_text")
+    return _findings(fields, json_text.records(text, [field.name for field in fields]), json_text.is_json(text))
+
+
+@cache
+def _csv_findings(fields: tuple[Field, ...], delimiter: str) -> Column:
+    def named(row: Column) -> Column:
+        return F.struct(*(row[place].alias(field.name) for place, field in enumerate(fields)))
+
+    def if_complete(rows: Column) -> Column:
+        return F.when(F.forall(rows, lambda row: F.size(row) == len(fields)), F.transform(rows, named))
+
+    text = F.col("file_text")
+    well_formed = csv_text.is_csv(text, delimiter)
+    after_header = F.filter(csv_text.lines(text, delimiter), lambda _, place: place > 0)
+    cells = F.transform(after_header, lambda line: csv_text.cells(line, delimiter))
+    return _findings(fields, F.when(well_formed, using(cells, if_complete)), well_formed)
+
+
+def _findings(fields: Sequence[Field], records: Column, well_formed: Column) -> Column:
+    """``records`` is null for a file that does not hold a list of them; only then is ``well_formed`` asked."""
 
     def is_bad(record: Column) -> Column:
         return ~reduce(operator.and_, (fits_batch(record[field.name], field) for field in fields))
 
-    def findings(found: Column) -> Column:
+    def examine(found: Column) -> Column:
         return F.struct(
             found.alias("records"),
             F.array_size(found).cast("long").alias("record_count"),
@@ -93,11 +103,15 @@ def _judged(files: DataFrame, fields: Sequence[Field], records: Column, well_for
             F.when(found.isNull(), well_formed).alias("well_formed"),
         )
 
+    return using(records, examine)
+
+
+def _with_verdict(files: DataFrame, findings: Column) -> DataFrame:
     verdict = (
         F.when(F.col("bad_record_count") == 0, SOUND)
         .when(F.col("bad_record_count") > 0, "bad_values")
         .when(F.col("well_formed"), "wrong_shape")
         .otherwise("malformed")
     )
-    examined = with_computed(files, "findings", using(records, findings)).select("*", "findings.*")
+    examined = with_computed(files, "findings", findings).select("*", "findings.*")
     return examined.withColumn("verdict", verdict).drop("file_text", "findings", "well_formed")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import json_text
+from stowline.functions.binding import using
 from stowline.functions.values import converted, fault, first_misfit
 from stowline.operators.rows import with_computed
 from stowline.spec import Field
@@ -21,21 +23,8 @@ def split_files(files: DataFrame) -> DataFrame:
     An ``array`` gives one message per element, whatever the element holds, and an ``object`` gives one. A
     ``scalar`` and a ``malformed`` file give none.
     """
-    text = F.col("file_text")
-    parsed = with_computed(files, "elements", json_text.elements(text))
-    kind = (
-        F.when(F.col("elements").isNotNull(), "array")
-        .when(~json_text.is_json(text), MALFORMED)
-        .when(json_text.opens_object(text), "object")
-        .otherwise("scalar")
-    )
-    lone_object = F.when(F.col("file_kind") == "object", F.array(text))
-    return (
-        with_computed(parsed, "file_kind", kind)
-        .withColumn("bodies", F.coalesce("elements", lone_object, F.array().cast("array<string>")))
-        .withColumn("message_count", F.size("bodies").cast("long"))
-        .drop("file_text", "elements")
-    )
+    split = with_computed(files, "content", _content()).select("*", "content.*").drop("file_text", "content")
+    return split.withColumn("message_count", F.size("bodies").cast("long"))
 
 
 def messages_of(split: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +36,7 @@ def messages_of(split: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def with_record(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named fields of each ``body`` as a ``record`` of texts, which is null unless the body is an object."""
-    return with_computed(messages, "record", json_text.record(F.col("body"), names))
+    return with_computed(messages, "record", _record(tuple(names)))
 
 
 def first_missing_key(names: Sequence[str]) -> Column:
@@ -63,18 +52,10 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``fault.reason`` is the first that applies of ``malformed``, ``not_object``, ``missing_key``, ``too_long``
     and ``bad_<type>``; ``fault.column_name`` is the first column with that fault.
     """
-    record, names = F.col("record"), [field.name for field in fields]
-    missing = first_missing_key(names)
-    unreadable = F.when(json_text.is_json(F.col("body")), "not_object").otherwise(MALFORMED)
-    texts_first = sorted(fields, key=lambda field: not field.is_text)
-    first_fault = (
-        F.when(record.isNull(), fault(unreadable, None))
-        .when(missing.isNotNull(), fault("missing_key", missing))
-        .otherwise(first_misfit(record, texts_first))
-    )
-    judged = with_computed(with_record(messages, names), "fault", first_fault)
-    values = (converted(record[field.name], field).alias(field.name) for field in fields)
-    return judged.select(*(name for name in messages.columns if name not in names), *values, "fault")
+    names = [field.name for field in fields]
+    checked = with_computed(with_record(messages, names), "fault", _first_fault(tuple(fields)))
+    values = (converted(F.col("record")[field.name], field).alias(field.name) for field in fields)
+    return checked.select(*(name for name in messages.columns if name not in names), *values, "fault")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -90,3 +71,39 @@ def sound_events(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that cannot be stored, unchanged, with the reason."""
     return decoded.where(F.col("fault").isNotNull()).select("message_id", "source_file", "body", "fault.*")
+
+
+# These expressions take thousands of calls into the JVM to build, which a stream should not repeat at every commit.
+@cache
+def _content() -> Column:
+    text, nothing = F.col("file_text"), F.array().cast("array<string>")
+
+    def content(kind: str, bodies: Column) -> Column:
+        return F.struct(F.lit(kind).alias("file_kind"), bodies.alias("bodies"))
+
+    def classify(elements: Column) -> Column:
+        return (
+            F.when(elements.isNotNull(), content("array", elements))
+            .when(~json_text.is_json(text), content(MALFORMED, nothing))
+            .when(json_text.opens_object(text), content("object", F.array(text)))
+            .otherwise(content("scalar", nothing))
+        )
+
+    return using(json_text.elements(text), classify)
+
+
+@cache
+def _record(names: tuple[str, ...]) -> Column:
+    return json_text.record(F.col("body"), names)
+
+
+@cache
+def _first_fault(fields: tuple[Field, ...]) -> Column:
+    record, missing = F.col("record"), first_missing_key([field.name for field in fields])
+    unreadable = F.when(json_text.is_json(F.col("body")), "not_object").otherwise(MALFORMED)
+    texts_first = sorted(fields, key=lambda field: not field.is_text)
+    return (
+        F.when(record.isNull(), fault(unreadable, None))
+        .when(missing.isNotNull(), fault("missing_key", missing))
+        .otherwise(first_misfit(record, texts_first))
+    )

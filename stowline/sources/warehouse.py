@@ -121,10 +121,14 @@ class Table:
         self.folder = f"{namespace_folder}/{table}"
         self._namespace = namespace
         self._namespace_folder = namespace_folder
+        self._found = False
 
     def exists(self) -> bool:
         """Whether the table exists. One that an earlier session left on disk is entered in the catalog."""
-        return self.spark.catalog.tableExists(self.name) or self._attach()
+        if not self._found and self.spark.catalog.tableExists(self.name):
+            self._refuse_if_foreign()
+            self._found = True
+        return self._found or self._attach()
 
     def create(self, schema: T.StructType | str, slicing: Slicing | None = None) -> Table:
         """Create the table and its namespace if they are absent. An existing table keeps its shape."""
@@ -190,7 +194,7 @@ class Table:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, creating the table if need be. Repeating the call with the same id adds nothing more."""
         self.create(rows.schema)
-        self._overwrite(self._conformed(rows, F.lit(load_id or unique_name("load"))))
+        self._overwrite(self._conformed(rows, F.lit(_own_load_id(load_id))))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row that equals a row of ``keys`` in the columns of ``keys``. Null matches nothing."""
@@ -204,7 +208,7 @@ class Table:
         Given a ``rank`` column, only the rows with a key's greatest rank are stored. Rows with a null key replace
         nothing. They are appended under ``load_id``, so every call that does not repeat the id adds them again.
         """
-        placement = F.when(F.col(key).isNull(), load_id or unique_name("load")).otherwise(BASE_LOAD)
+        placement = F.when(F.col(key).isNull(), _own_load_id(load_id)).otherwise(BASE_LOAD)
         offered = self._conformed(rows, placement)
         placed = self._conformed(last_wins(rows, key, rank), placement) if rank else offered
         # If the key decides the slice, rows that lose would have gone where the winners go.
@@ -318,6 +322,14 @@ class Table:
             f"OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({sliced}{LOAD_ID} string) LOCATION {_sql_text(self.folder)}"
         )
+        self._found = True
+
+    def _refuse_if_foreign(self) -> None:
+        """In a table that is set up in any other way, an overwrite could replace all rows."""
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        is_dynamic = "partitionoverwritemode=dynamic" in details.get("Storage Properties", "").lower()
+        if not is_dynamic or details.get("Location") != self.folder:
+            raise ValueError(f"the catalog's table {self.name} is not the warehouse table at {self.folder}")
 
     def _attach(self) -> bool:
         if not storage.exists(self.spark, self.folder):
@@ -334,6 +346,12 @@ class Table:
         return True
 
 
+def _own_load_id(given: str | None) -> str:
+    if given is not None and (given == BASE_LOAD or not re.fullmatch(r"\w+", given, re.ASCII)):
+        raise ValueError(f"the load id {given!r} is reserved, or more than letters, digits and underscores")
+    return given or unique_name("load")
+
+
 def _partition_columns(slicing: Slicing | None) -> list[str]:
     return [slicing.name, LOAD_ID] if slicing else [LOAD_ID]
 

@@ -83,7 +83,8 @@ def maintain_daily_activity(events: DataFrame, table: Table, progress: Progress)
             totals = join_on(gains, table.read_near(gains), group, "left", nulls_match=True).select(
                 *group, F.col("event_total").alias("event_count"), raised("activity_count"), raised("unique_users")
             )
-            table.put(totals, group)
+            with cached(totals):
+                table.put(totals, group)
 
     return for_each_commit(sightings(marks), add_gains, progress, "update")
 

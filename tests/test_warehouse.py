@@ -146,6 +146,14 @@ def test_sql_names_tables_in_braces_and_leaves_other_braces_alone(warehouse, fil
     assert bag(warehouse.sql("SELECT *, '{x}' FROM {shop.items} WHERE v RLIKE '^a{1}$'")) == bag([(*ROWS[0], "{x}")])
 
 
+def test_a_catalog_table_of_another_origin_is_never_written(spark, warehouse, filled, tmp_path):
+    filled(None)
+    spark.sql(f"CREATE TABLE {warehouse.prefix}shop.theirs USING parquet AS SELECT 1 AS k")
+    for table in (warehouse.table("shop.theirs"), replace(warehouse, root=str(tmp_path)).table("shop.items")):
+        with pytest.raises(ValueError, match="not the warehouse table"):
+            table.append(frame(spark, ROWS, SCHEMA))
+
+
 def test_a_missing_table_is_an_error(warehouse):
     with pytest.raises(MissingTableError):
         warehouse.table("shop.absent").read()
