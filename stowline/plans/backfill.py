@@ -46,9 +46,9 @@ def backfill(
     if not (spec.master and spec.filter_key):
         raise SpecError(f"{spec.table}: a backfill needs 'filter_key' and 'delta_params'")
     ledger = warehouse.table(ledger_name or spec.audit_table(f"backfill_{first:%Y%m%d}_{last:%Y%m%d}")).create(_LEDGER)
-    finished = {partition.load_id for partition in ledger.partitions()}
+    finished = {entry.load_day for entry in ledger.read().collect()}
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-    pending = [day for day in days if _load_id(day) not in finished][:max_days]
+    pending = [day for day in days if day not in finished][:max_days]
     if not pending:
         return ledger.read()
 
@@ -58,13 +58,14 @@ def backfill(
     by_day, master_rows = concurrently(warehouse.spark, effects.collect, master.read().count)
     counts = {day: rest for day, *rest in by_day}
     for day in pending:
+        load_id = f"backfill_{day:%Y%m%d}"
         source_rows, deleted_rows, inserted_rows = counts.get(day, (0, 0, 0))
         if source_rows:
-            master.upsert(delta.read([day.isoformat()]), spec.key, _load_id(day), rank="file_path")
+            master.upsert(delta.read([day.isoformat()]), spec.key, load_id, rank="file_path")
         master_rows += inserted_rows - deleted_rows
         values = (day.isoformat(), source_rows, deleted_rows, inserted_rows, master_rows)
         entry = (F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip(values, _LEDGER, strict=True))
-        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), _load_id(day))
+        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), load_id)
     return ledger.read()
 
 
@@ -78,7 +79,3 @@ def _stage_days(warehouse: Warehouse, spec: TableSpec, landed: DataFrame, days:
             lambda: delta.replace(rows, Slicing(spec.filter_key)),
         )
     return delta
-
-
-def _load_id(day: date) -> str:
-    return f"backfill_{day:%Y%m%d}"

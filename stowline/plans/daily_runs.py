@@ -18,7 +18,7 @@ from stowline.spec import SpecError, TableSpec
 
 _LEDGER = (
     "run_day date, status string, file_count bigint, unsound_files bigint, "
-    "deleted_rows bigint, inserted_rows bigint, master_rows bigint"
+    "deleted_rows bigint, inserted_rows bigint, master_rows bigint, claim_no int"
 )
 
 
@@ -38,17 +38,21 @@ def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) ->
     ledger = warehouse.table(spec.audit_table("runs")).create(_LEDGER)
     candidates = landed.where(landing.is_batch_file())
 
-    def finish(claim: str) -> None:
-        if claims.has_load(claim) and not ledger.has_load(claim):
-            claimed = join_on(candidates, claims.read_load(claim), ["file_path"], "semi")
-            ledger.append(_run(warehouse, spec, claimed, claim), claim)
-
-    earlier_claims = len(claims.partitions())
-    finish(f"claim_{earlier_claims}")
+    def finish(claim_no: int) -> bool:
+        claim = f"claim_{claim_no}"
+        if not claims.has_load(claim):
+            return False
+        claimed = join_on(candidates, claims.read_load(claim), ["file_path"], "semi")
+        ledger.append(_run(warehouse, spec, claimed, claim).withColumn("claim_no", F.lit(claim_no)), claim)
+        return True
+
+    claim_no = (ledger.read().agg(F.max("claim_no")).first()[0] or 0) + 1
+    while finish(claim_no):
+        claim_no += 1
     unseen = join_on(candidates.select("file_path"), claims.read(), ["file_path"], "anti")
-    claims.append(gathered(unseen), f"claim_{earlier_claims + 1}")
-    finish(f"claim_{earlier_claims + 1}")
-    return ledger.read()
+    claims.append(gathered(unseen), f"claim_{claim_no}")
+    finish(claim_no)
+    return ledger.read().drop("claim_no")
 
 
 def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str) -> DataFrame:

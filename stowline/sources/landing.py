@@ -109,7 +109,10 @@ def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: boo
 
 
 def unpack(files: DataFrame, folder: str) -> None:
-    """Write each row of a file table as a file below ``folder``, renaming it into place when complete."""
+    """Write each row of a file table as a file below ``folder``, unless one is there already.
+
+    A file is renamed into place when complete, so a stream that watches the folder never reads half of it.
+    """
     system, root = storage.for_tasks(files.sparkSession, folder)
     system.create_dir(root)
 
@@ -117,6 +120,8 @@ def unpack(files: DataFrame, folder: str) -> None:
         if {"", ".", ".."} & set(file_path.split("/")):
             raise ValueError(f"{file_path!r} is no path below the folder")
         target = f"{root}/{file_path}"
+        if system.get_file_info(target).is_file:
+            return
         system.create_dir(posixpath.dirname(target))
         with system.open_output_stream(f"{target}._COPYING_", compression=None) as file:
             file.write(content)
