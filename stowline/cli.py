@@ -114,6 +114,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     repair.compact(Warehouse(spark, arguments.warehouse), arguments.table, slicing)
 
 
+def _retry(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the dead letters that fit a corrected spec. Stop the consumer first."""
+    repair.retry_dead_letters(Warehouse(spark, arguments.warehouse), arguments.spec)
+
+
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
     """Convert a dataset's JSON files to CSV, in full or for one day."""
     warehouse, source = Warehouse(spark, arguments.warehouse), load.dataset_folder(arguments.spec, arguments.raw)
@@ -233,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     option("table", help="namespace.table")
     option("--by-day", metavar="COLUMN", help="slice the table by the day of this column from now on")
 
+    command(_retry, spec=STREAMED_EVENTS)
+
     option = command(_extract, raw=True, spec=EVENTS)
     option("output", help="a new folder")
     option("--day", **day)

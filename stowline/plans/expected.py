@@ -147,3 +147,5 @@ TABLE_FULL_REFRESH = CONFORM_TYPES
 UNION_ALL = "SELECT * FROM raw_events UNION ALL SELECT * FROM raw_events_delta"
 
 TABLE_APPEND = UNION_ALL
+
+COMPACT_MASTER = UNION_ALL

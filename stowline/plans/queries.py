@@ -177,6 +177,15 @@ def dedupe_master(spark: SparkSession, snapshot: str) -> DataFrame:
     return repair.deduplicate(Sandbox(spark, snapshot).restore("raw_events"))
 
 
+def compact_master(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Append the delta to the master, then fold it into the master's day partitions. Returns the master."""
+    sandbox = Sandbox(spark, snapshot)
+    master = sandbox.restore_master()
+    master.append(sandbox.read("raw_events_delta"))
+    repair.compact(sandbox.warehouse, EVENTS.master)
+    return master.read()
+
+
 def model_materialize(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the bundled SQL models in order. Returns the last: activity by day and dimension."""
     sandbox = Sandbox(spark, snapshot)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from stowline.models.accounts import is_removal
 from stowline.scratch import checkpointed
+from stowline.session import unique_name
+from stowline.sources import messages
 from stowline.sources.warehouse import BASE_LOAD, Slicing, Table, Warehouse
+from stowline.spec import TableSpec
 
 # What loaders that turn every value into text have stored in place of null.
 NULL_STAND_INS = ("", "None")
@@ -50,3 +53,20 @@ def compact(warehouse: Warehouse, name: str, slicing: Slicing | None = None) ->
     else:
         table.replace(rows, slicing)
     aside.replace(rows.limit(0))
+
+
+def retry_dead_letters(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Move the dead letters that fit ``spec``, usually a widened one, into its table. Stop the consumer first.
+
+    They are set aside together with the id of their append, so that a retry which was interrupted is completed by
+    the next without storing any of them twice.
+    """
+    dead, aside = (warehouse.table(spec.audit_table(name)) for name in ("dead_letters", "retrying"))
+    if not aside.has_load(BASE_LOAD):
+        fitting = messages.sound_events(dead.read().select("message_id", "body"), spec.fields)
+        aside.replace(fitting.withColumn("_retry_id", F.lit(unique_name("retry"))))
+    rows = aside.read()
+    for (retry_id,) in rows.select("_retry_id").take(1):
+        warehouse.table(spec.final_table).create(spec.schema).append(rows, retry_id)
+        dead.delete(rows.select("message_id"))
+        aside.replace(rows.limit(0))

@@ -127,9 +127,8 @@ def reading_session(spark: SparkSession) -> SparkSession:
     """
     tuned = {**listing_settings(spark), **_SMALL_FILES}
     copy = spark.newSession()
-    inherited = copy.conf.getAll
     for key, value in {**tuned, **spark.conf.getAll}.items():
-        if inherited.get(key) != value and (copy.conf.isModifiable(key) or not key.startswith("spark.")):
+        if not key.startswith("spark.") or (key.startswith("spark.sql.") and copy.conf.isModifiable(key)):
             copy.conf.set(key, value)
     return copy
 

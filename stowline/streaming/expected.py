@@ -9,6 +9,7 @@ from stowline.sources.expected import (
     QUEUED_EVENTS,
     array_elements,
     documents,
+    is_time,
     sound_messages,
 )
 
@@ -51,6 +52,11 @@ STREAM_CONSUME = f"SELECT {EVENT_COLUMNS} FROM ({QUEUED_EVENTS})"
 STREAM_DEAD_LETTERS = f"""
     SELECT message_id, source_file, body, reason, column_name FROM ({JUDGED_MESSAGES}) WHERE reason IS NOT NULL"""
 
+DEAD_LETTER_RETRY = f"""
+    SELECT * REPLACE (try_cast(received_at AS TIMESTAMP) AS received_at) FROM (
+        SELECT {EVENT_COLUMNS} FROM ({JUDGED_MESSAGES})
+        WHERE coalesce(reason, 'too_long') = 'too_long' AND (received_at IS NULL OR {is_time("received_at")}))"""
+
 STREAM_DEDUPE = f"SELECT DISTINCT {EVENT_COLUMNS} FROM ({QUEUED_EVENTS})"
 
 STREAM_ENRICH_ORGS = f"""

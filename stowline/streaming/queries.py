@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.functions import json_text
 from stowline.functions.times import midnight, parse_day
-from stowline.plans import modelling
+from stowline.plans import modelling, repair
 from stowline.snapshot import Sandbox, stream_messages
 from stowline.sources import landing, messages
 from stowline.sources.warehouse import Table
@@ -119,12 +120,21 @@ def stream_upsert_master(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_consume(spark: SparkSession, snapshot: str) -> DataFrame:
     """Consume the queue into a new table, and return it."""
-    return _consumed(spark, snapshot).target.read()
+    return _consumed(Sandbox(spark, snapshot)).target.read()
 
 
 def stream_dead_letters(spark: SparkSession, snapshot: str) -> DataFrame:
     """Consume the queue. Returns the messages that could not be stored, with the reason."""
-    return _consumed(spark, snapshot).dead_letters.read()
+    return _consumed(Sandbox(spark, snapshot)).dead_letters.read()
+
+
+def dead_letter_retry(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Consume the queue, then retry the dead letters under a spec without length limits. Returns the table."""
+    sandbox = Sandbox(spark, snapshot)
+    consumer = _consumed(sandbox)
+    widened = replace(STREAMED_EVENTS, fields=tuple(replace(field, limit=None) for field in STREAMED_EVENTS.fields))
+    repair.retry_dead_letters(sandbox.warehouse, widened)
+    return consumer.target.read()
 
 
 def stream_consume_batched(spark: SparkSession, snapshot: str, group_size: int | None = None) -> DataFrame:
@@ -207,10 +217,9 @@ def _consumer(sandbox: Sandbox, carry: Sequence[str] = ()) -> Consumer:
     return Consumer(spec, table(spec.final_table), table(spec.audit_table("dead_letters")), carry)
 
 
-def _consumed(spark: SparkSession, snapshot: str) -> Consumer:
-    sandbox = Sandbox(spark, snapshot)
+def _consumed(sandbox: Sandbox) -> Consumer:
     consumer = _consumer(sandbox)
-    consumer.consume(stream_messages(spark, snapshot), _progress(sandbox)).awaitTermination()
+    consumer.consume(stream_messages(sandbox.spark, sandbox.snapshot), _progress(sandbox)).awaitTermination()
     return consumer
 
 

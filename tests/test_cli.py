@@ -49,6 +49,7 @@ def test_stream_commands(run, warehouse, raw, tmp_path):
     assert run("stream-upsert", "--raw", raw, "--checkpoint", tmp_path / "checkpoint") == 0
     for role in ("producer", "consumer"):
         assert run("stream", role, "--landing", f"{raw}/events", "--work", tmp_path / "work") == 0
+    assert run("retry") == 0
     assert run("compact", EVENTS.master) == 0
     assert master_ids(warehouse) == ["a", "a", "b", "b"]
     assert not files_below(raw)

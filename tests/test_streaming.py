@@ -5,6 +5,7 @@ import os
 import random
 import time
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stowline.plans.load import final_table
+from stowline.plans.repair import retry_dead_letters
 from stowline.sources import messages
 from stowline.sources import queries as source_queries
 from stowline.sources.expected import JSON_DECODE
@@ -158,6 +160,23 @@ def test_every_message_ends_in_exactly_one_table(warehouse, odd_snapshot, feed):
     assert bag(consumer.dead_letters.read()) == bag(duck(odd_snapshot, expected.STREAM_DEAD_LETTERS))
 
 
+def test_an_interrupted_retry_stores_each_dead_letter_once(warehouse, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    records = [event("fine"), event("long", username="x" * 101), event("untimed", "soon")]
+    route = Ingest(warehouse, STREAMED_EVENTS, land(tmp_path / "in", {"a.json": records}), str(tmp_path / "work"))
+    route.drain()
+    widened = replace(STREAMED_EVENTS, fields=tuple(replace(field, limit=None) for field in STREAMED_EVENTS.fields))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "delete", stop)
+        retry_dead_letters(warehouse, widened)
+    for _ in range(2):
+        retry_dead_letters(warehouse, widened)
+    assert values(route.target.read(), "id") == ["fine", "long"]
+    assert values(route.dead_letters.read(), "reason") == ["bad_timestamp"]
+
+
 def test_groups_of_five(warehouse, feed):
     carry = ("message_id", "commit_no")
     consumer = Consumer(STREAMED_EVENTS, warehouse.table("live.events"), warehouse.table("live.dead"), carry)
