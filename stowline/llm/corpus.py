@@ -19,6 +19,8 @@ ROW_KEY = ["doc_id", "text_key"]
 _SAMPLE_LEVELS_PER_DOUBLING = 32
 _SAMPLE_ROW_BYTES = 64
 
+TextFunction = Callable[[pa.Array], pa.Array]
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
@@ -45,8 +47,17 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def map_texts(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """Compute a value from each whole text. ``start`` runs once per task and returns the function for its slices."""
+def map_texts(text: Column | str, compute: TextFunction, result_type: str) -> Column:
+    """Compute a value from each whole text, a slice of texts at a time."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+
+    return F.arrow_udf(run, result_type)(whole_text(text))
+
+
+def map_texts_with_setup(text: Column | str, start: Callable[[], TextFunction], result_type: str) -> Column:
+    """Like :func:`map_texts`, with a function that ``start`` builds once per task."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()

@@ -111,7 +111,7 @@ def _fingerprinted(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
         for chunks, numbers in parts:
             yield pa.array(map(polynomial.values, as_bytes(chunks), numbers.to_pylist()), pa.list_(pa.int64()))
 
-    summaries = texts.select(*ROW_KEY, map_texts("text", lambda: summarise, _SUMMARY).alias("summary"))
+    summaries = texts.select(*ROW_KEY, map_texts("text", summarise, _SUMMARY).alias("summary"))
     summaries = written(summaries.select(*ROW_KEY, "summary.*"))
     described = [*ROW_KEY, "n_chars", "n_bytes", "text_sha256"]
     later = summaries.select(*described, F.posexplode("later_chunks").alias("place", "chunk")).distinct()
@@ -152,7 +152,7 @@ def _unlike_their_leader(texts: DataFrame, members: DataFrame, polynomial: Polyn
         return pa.array(map(polynomial.chunks, as_bytes(part)), pa.list_(pa.binary()))
 
     roles = members.select(*ROW_KEY, "leader", _is_leader().alias("leads"))
-    chunks = F.posexplode_outer(map_texts("text", lambda: cut, "array<binary>")).alias("place", "chunk")
+    chunks = F.posexplode_outer(map_texts("text", cut, "array<binary>")).alias("place", "chunk")
     chunks = written(join_on(texts, roles, ROW_KEY, nulls_match=True).select(*roles.columns, chunks))
     originals = chunks.where("leads").select("leader", "place", F.col("chunk").alias("original")).distinct()
     pairs = join_on(chunks.where(~F.col("leads")), originals, ["leader", "place"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from stowline.llm import batches, ngram_counts
-from stowline.llm.corpus import map_texts, whole_text
+from stowline.llm.corpus import map_texts_with_setup, whole_text
 from stowline.llm.hash_arrays import HashArrays
 from stowline.llm.ngram_counts import CONTEXT_WIDTH, END, START, WORD_WIDTH, Tally
 from stowline.scratch import shared_folder
@@ -46,7 +46,7 @@ class LanguageModel:
         under add-one unigrams, for comparison. A null or empty text is the end token alone. Unseen words share the
         probability of one unknown word, so scores are finite; after training on nothing, they are 0.
         """
-        return map_texts(text, lambda: partial(self._score, defaultdict(dict)), _SCORES)
+        return map_texts_with_setup(text, lambda: partial(self._score, defaultdict(dict)), _SCORES)
 
     def _score(self, mapped: dict[int, dict], texts: pa.Array) -> pa.Array:
         sentences = ngram_counts.as_sentences(texts, len(self.tables), self.vocabulary, mapped[0])

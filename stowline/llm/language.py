@@ -45,7 +45,7 @@ class LanguageIdentifier:
         A null text or one without letters is ``und`` with score 0, as is every text if nothing was learned. Ties
         go to the language that sorts first; in a script never seen, all languages tie.
         """
-        return map_texts(text, lambda: self._identify, "language string, score double")
+        return map_texts(text, self._identify, "language string, score double")
 
     def accepts(self, text: Column | str, min_score: float = 0.4) -> Column:
         """Whether a text is clearly in a learned language. If none was learned, having a letter is enough."""

@@ -26,7 +26,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle,
     and a null text or one without words gives zero.
     """
-    return map_texts(text, lambda: partial(_fingerprints, shingle_words), "long")
+    return map_texts(text, partial(_fingerprints, shingle_words), "long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

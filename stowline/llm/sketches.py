@@ -30,7 +30,7 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
     Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle,
     and a null text or one without words has the empty sketch.
     """
-    return map_texts(text, lambda: partial(_sketches, k, shingle_words), "array<long>")
+    return map_texts(text, partial(_sketches, k, shingle_words), "array<long>")
 
 
 def merged(sketches: Column, k: int = SKETCH_SIZE) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm import batches
-from stowline.llm.corpus import map_texts
+from stowline.llm.corpus import TextFunction, map_texts_with_setup
 from stowline.llm.json_tokenizers import JsonTokenizer, json_tokenizer
 from stowline.llm.sentence_pieces import SentencePieces
 
@@ -47,7 +47,7 @@ class Vocabulary:
         single precision cannot tell apart, the truly better one is taken.
         """
 
-        def start() -> Callable[[pa.Array], pa.Array]:
+        def start() -> TextFunction:
             encoder = self.encoder()
 
             def id_lists(texts: pa.Array) -> pa.Array:
@@ -56,7 +56,7 @@ class Vocabulary:
 
             return id_lists
 
-        return map_texts(text, start, "array<int>")
+        return map_texts_with_setup(text, start, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each array of SentencePiece ids; that of a null array is empty.
