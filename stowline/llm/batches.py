@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import filterfalse, islice, repeat
 from typing import NamedTuple
@@ -154,6 +155,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return runs_of_bytes(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """The runs of letters and marks of any script, in lower case."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    in_word = character_kinds(data, lambda character: unicodedata.category(character)[0] in "LM")
+    return runs_of_bytes(data, offsets, in_word.view(bool))
+
+
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))

@@ -6,7 +6,6 @@ frequency of its longest character n-grams that did occur. Words are runs of let
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm import batches
-from stowline.llm.batches import Words
 from stowline.llm.corpus import bounded_sample, map_texts, sliced, whole_text
 
 UNDETERMINED = "und"
@@ -57,7 +55,7 @@ class LanguageIdentifier:
     def _identify(self, texts: pa.Array) -> pa.Array:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if self.languages:
-            words = _words(texts)
+            words = batches.letter_words(texts)
             owners = words.owners
             sums = [np.bincount(owners, gains[words.codes], len(texts)) for gains in self._word_gains(words.distinct)]
             # The words of a text are far from independent, so their evidence counts by the root of their number.
@@ -100,7 +98,7 @@ def fit_language_identifier(
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(parts):
             for label in part["label"].unique():
-                words = _words(part["text"].filter(pc.equal(part["label"], label)))
+                words = batches.letter_words(part["text"].filter(pc.equal(part["label"], label)))
                 frequencies = np.bincount(words.codes)
                 for size in range(longest_ngram + 1):
                     hashes, owners = _features(words.distinct, size)
@@ -127,12 +125,6 @@ def _table(counts: pa.Table, names: list[str]) -> tuple[np.ndarray, np.ndarray,
     return counts["hash"].to_numpy(), languages, gains.astype(np.float32)
 
 
-def _words(texts: pa.Array) -> Words:
-    data, offsets = batches.flat_bytes(pc.utf8_lower(texts))
-    in_word = batches.character_kinds(data, lambda character: unicodedata.category(character)[0] in "LM")
-    return batches.runs_of_bytes(data, offsets, in_word.view(bool))
-
-
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of words, or of their n-grams with a space on either side, and the word that each comes from."""
     if size == _WHOLE_WORD:

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 _LARGEST_COMPLEMENT = 3
+_TOLERANCES = (0, 0.03, 0.1, 0.3)
 
 
 class Layout(NamedTuple):
@@ -27,12 +28,26 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
 
     The gap beside a piece is filled exactly where that is possible: first by single pieces throughout, which is
     never a mistake, and then by pairs and triples. What remains is placed by best fit, longest first.
+
+    Short pieces can be too scarce to spend on a gap that one piece nearly fills. The plan is therefore made for
+    several meanings of "nearly", and the one with the fewest sequences is taken.
     """
-    if any(not 0 < length <= capacity for length in counts):
+    if not set(counts) <= set(range(1, capacity + 1)):
         raise ValueError(f"pieces must be 1 to {capacity} tokens long")
-    stock = _Stock(counts)
-    layouts = [*_exact_fills(stock, capacity, range(2)), *_exact_fills(stock, capacity, range(2, _LARGEST_COMPLEMENT + 1))]
-    return layouts + _best_fit(+stock.left, capacity)
+    plans = (_plan(counts, capacity, tolerance) for tolerance in _TOLERANCES)
+    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, tolerance: float) -> list[Layout]:
+    stock, layouts = _Stock(counts), []
+    for length in reversed(stock.lengths):
+        layouts += _exact_fills(stock, (length,), capacity, range(2))
+    spared = _near_fills(stock, capacity, tolerance)
+    for length in reversed(stock.lengths):
+        # A short piece opens its sequence several times over, until a triple can close the gap.
+        opening = (length,) * max(1, -(-capacity // length) - _LARGEST_COMPLEMENT)
+        layouts += _exact_fills(stock, opening, capacity, range(2, _LARGEST_COMPLEMENT + 1))
+    return layouts + _best_fit(stock.left + spared, capacity)
 
 
 class _Stock:
@@ -73,15 +88,22 @@ class _Stock:
         return Layout(0, tuple(needed.items()), sequences)
 
 
-def _exact_fills(stock: _Stock, capacity: int, sizes: range) -> Iterator[Layout]:
-    for length in reversed(stock.lengths):
-        # A short piece opens its sequence several times over, until a triple can close the gap.
-        opening = (length,) * max(1, -(-capacity // length) - _LARGEST_COMPLEMENT)
-        for complement in (found for size in sizes for found in stock.combinations(size, capacity - sum(opening))):
-            if stock.left[length] < len(opening):
-                break
-            if (layout := stock.take(opening + complement)).sequences:
-                yield layout
+def _exact_fills(stock: _Stock, opening: tuple[int, ...], capacity: int, sizes: range) -> Iterator[Layout]:
+    complements = (found for size in sizes for found in stock.combinations(size, capacity - sum(opening)))
+    while stock.left[opening[0]] >= len(opening) and (complement := next(complements, None)) is not None:
+        if (layout := stock.take(opening + complement)).sequences:
+            yield layout
+
+
+def _near_fills(stock: _Stock, capacity: int, tolerance: float) -> Counter[int]:
+    """Take out the long pieces whose gap one piece fills but for a share of ``tolerance``, with those pieces."""
+    spared = Counter()
+    for length in reversed(stock.lengths[bisect_right(stock.lengths, capacity / 2) :]):
+        gap = capacity - length
+        for partner in range(gap - 1, int(gap * (1 - tolerance)), -1):
+            if stock.left[length] and stock.left[partner]:
+                spared.update(dict.fromkeys((length, partner), stock.take((length, partner)).sequences))
+    return spared
 
 
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:

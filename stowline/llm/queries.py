@@ -13,6 +13,7 @@ from stowline.llm.packing import cut_into_pieces, pack
 from stowline.llm.simhash import near_duplicates
 from stowline.llm.token_counts import count_tokens
 from stowline.llm.tokens import Vocabulary, tokenizer_file
+from stowline.llm.toxicity import ToxicityModel, fit_toxicity_model
 from stowline.snapshot import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -20,6 +21,20 @@ SENTENCE_PIECES = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.5
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has seen no label of the held-out fifth."""
+    docs = read_table(spark, corpus, "documents")
+    score = toxicity_model(docs, read_table(spark, corpus, "labels")).score("text")
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of all labels but the fifth that is held out to measure it."""
+    return fit_toxicity_model(docs, labels.where(fold(5) != 0))
 
 
 def token_counts(spark: SparkSession, corpus: str) -> DataFrame:
