@@ -2,47 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.scratch import checkpointed
 
-# The commonest values of a feature get a coefficient each. Rarer, null and unseen ones count as average.
-_VALUES_PER_FEATURE = 24
 # The strength of the pull towards 0 on each coefficient, in examples; it keeps rare values from overfitting.
 _PRIOR_WEIGHT = 2.0
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Learn a boolean ``label``, and return its probability as a plain expression over the feature columns.
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, coefficients: int = 2**14
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn a boolean ``label``. Returns a function that adds its ``probability`` to rows with the same features.
 
-    Examples with equal features are combined into one weighted row, so the iterations cost nothing per example.
-    With only one outcome to learn from, or none, the probability is the smoothed overall rate.
+    Every value of every feature is hashed to one of the ``coefficients``; null values count as average. Examples
+    with equal features are combined into one weighted row, so the iterations cost nothing per example. With only
+    one outcome to learn from, or none, the probability is the smoothed overall rate.
     """
-    texts = [F.col(name).cast("string").alias(name) for name in features]
-    cells = checkpointed(examples.groupBy(*texts, F.col(label).cast("double").alias("label")).count())
+    texts = {f"_{name}": F.col(name).cast("string") for name in features}
+    outcome = F.col(label).cast("double").alias("label")
+    cells = checkpointed(examples.withColumns(texts).groupBy(*texts, outcome).count())
     total, positive = (value or 0 for value in cells.agg(F.sum("count"), F.sum(cells["count"] * cells.label)).first())
-    terms = _terms(cells, features)
-    indicators = [F.col(name).cast("string").eqNullSafe(value).cast("double") for name, value in terms]
-    if positive in (0, total) or not indicators:
-        return F.lit((positive + 1) / (total + 2))
+    if positive in (0, total):
+        return lambda rows: rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 
+    hasher = FeatureHasher(numFeatures=coefficients, inputCols=list(texts), outputCol="features")
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_WEIGHT / total, standardization=False, maxIter=30)
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*indicators))))
-    log_odds = sum(
-        (float(weight) * indicator for weight, indicator in zip(model.coefficients, indicators, strict=True)),
-        start=F.lit(model.intercept),
-    )
-    return F.round(1 / (1 + F.exp(-log_odds)), 6)
-
-
-def _terms(cells: DataFrame, features: Sequence[str]) -> list[tuple[str, str]]:
-    values = cells.unpivot("count", list(features), "feature", "value").dropna()
-    sizes = values.groupBy("feature", "value").agg(F.sum("count").alias("size"))
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("size"), "value"))
-    common = sizes.withColumn("rank", rank).where(F.col("rank") <= _VALUES_PER_FEATURE)
-    return sorted(common.select("feature", "value").collect())
+    model = learner.fit(hasher.transform(cells))
+
+    def with_probability(rows: DataFrame) -> DataFrame:
+        scored = model.transform(hasher.transform(rows.withColumns(texts)))
+        return scored.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability"))
+
+    return with_probability

@@ -16,7 +16,6 @@ from stowline.models.activity import dated
 from stowline.operators.joins import join_on
 from stowline.scratch import checkpointed
 
-_HISTORY_WEEKS = 8
 _OUTLIER_FACTOR = 3
 _HALF_LIFE_DAYS = 28
 # The part of the past weekly growth that is expected to continue.
@@ -68,20 +67,22 @@ def _established_share(past: DataFrame, days: int) -> float:
 def project_totals(totals: dict[int, int], days: int) -> list[float]:
     """Continue daily totals, keyed by their negative offset from the first day to forecast.
 
-    Weekly volume follows a line fitted with more weight on recent weeks, whose slope is damped from the last week
-    on; each weekday takes its usual share of that. Days far from their weekday's median are replaced by it first,
-    so that an outage or a burst in the history does not carry over.
+    All whole weeks count, the recent ones most. Weekly volume follows a line, whose slope is damped from the last
+    week on; each weekday takes its usual share of that. Days far from their weekday's median are replaced by it
+    first, so that an outage or a burst in the history does not carry over.
     """
-    weeks = min(_HISTORY_WEEKS, max(1, -min(totals, default=0) // 7))
+    weeks = max(1, -min(totals, default=0) // 7)
     history = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float).reshape(weeks, 7)
-    usual = np.median(history, axis=0)
+    age = np.arange(weeks)[::-1]
+    weights = 0.5 ** (7 * age / _HALF_LIFE_DAYS)
+    usual = np.quantile(history, 0.5, axis=0, weights=weights, method="inverted_cdf")
     is_outlier = (usual > 0) & ((history > usual * _OUTLIER_FACTOR) | (history < usual / _OUTLIER_FACTOR))
     history = np.where(is_outlier, usual, history)
-    if not history.any():
+    by_weekday = weights @ history
+    if not by_weekday.any():
         return [0.0] * days
 
-    volumes, shares, age = history.sum(axis=1), history.sum(axis=0) / history.sum(), np.arange(weeks)[::-1]
-    weights = 0.5 ** (7 * age / _HALF_LIFE_DAYS)
+    volumes, shares = history.sum(axis=1), by_weekday / by_weekday.sum()
     growth, level = np.polyfit(-age, volumes, 1, w=np.sqrt(weights)) if weeks > 2 else (0.0, volumes.mean())
     return [
         float(max(0.0, shares[day % 7] * (level + _TREND_DAMPING * growth * (day // 7 + 1)))) for day in range(days)

@@ -1,12 +1,14 @@
 """Which accounts belong to one person, even if they never shared an e-mail address.
 
-An account goes by *aliases*: its usernames and mailbox names, reduced to their words. All aliases are put in
-alphabetical order and each is compared with the one before it (the sorted-neighbourhood method). That chains all
-accounts with one alias, and brings near spellings together, in as many comparisons as there are aliases.
+An account goes by *aliases*: its usernames and mailbox names, reduced to their words. Equal aliases form a block, and
+so do those that leave the same remainder when at most one letter is deleted, which covers every slip of one letter
+however many other names there are. Within a block, each use is compared with its neighbour in time, overall and in
+its organisation. That chains a block of any size together in as many comparisons as it has members.
 
 Nobody labels the pairs, and a shared address alone proves little, since addresses are handed on or belong to a
 team. The examples of one person are the accounts that share an address which carries the name of both. A model
 learns to recognise such pairs from names, organisation and timing, without seeing whether the address is shared.
+Those examples are all spelt alike, so a near spelling is judged as if it were equal, and then discounted.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from stowline.models.activity import dated
 from stowline.models.identity import account_addresses, address, address_links, with_component
 from stowline.operators.joins import join_on, with_group_size
 from stowline.operators.sequences import ChunkedSequences
+from stowline.operators.spelling import remainders
 from stowline.scratch import written
 from stowline.session import concurrently
 
-_FEATURES = ("spelling", "words", "crowd", "as_names", "as_mailboxes", "same_organization", "time_apart")
+_FEATURES = ("words", "crowd", "as_names", "as_mailboxes", "same_organization", "time_apart")
 # From this many accounts on, an alias is simply a common one.
 _COMMON_ALIAS = 6
+# How likely two aliases that differ by one letter are meant to be the same. Shorter ones are just different names.
+_NEAR_SPELLING = 0.9
+_SHORTEST_MISSPELT = 8
 
 
 def link_accounts(events: DataFrame, min_probability: float = 0.6) -> DataFrame:
@@ -40,9 +46,10 @@ def link_accounts(events: DataFrame, min_probability: float = 0.6) -> DataFrame:
         lambda: written(_same_own_address(events, aliases)),
         lambda: written(_neighbouring_pairs(aliases)),
     )
-    pairs = join_on(candidates, certain.withColumn("known", F.lit(True)), ["src", "dst"], "left")
-    pairs = pairs.fillna(False, ["known"])
-    scored = candidates.select("src", "dst", fit_probability(pairs, _FEATURES, "known").alias("probability"))
+    pairs = join_on(candidates.where("spelt_alike"), certain.withColumn("known", F.lit(True)), ["src", "dst"], "left")
+    scored = fit_probability(pairs.fillna(False, ["known"]), _FEATURES, "known")(candidates)
+    discount = F.when(F.col("spelt_alike"), 1).otherwise(_NEAR_SPELLING)
+    scored = scored.select("src", "dst", (F.col("probability") * discount).alias("probability"))
     links = scored.where(F.col("probability") >= min_probability).union(certain.withColumn("probability", F.lit(1.0)))
 
     ends = links.select(F.explode(F.array("src", "dst")).alias("id"), "probability")
@@ -89,23 +96,36 @@ def _same_own_address(events: DataFrame, aliases: DataFrame) -> DataFrame:
     return address_links(join_on(uses, aliases.where("as_name"), ["id", "alias"], "semi")).distinct()
 
 
+def _blocks(aliases: DataFrame) -> DataFrame:
+    """Each distinct ``alias`` in its own ``block``, and in that of every remainder that it shares with another."""
+    distinct = aliases.select(F.col("alias").alias("text")).distinct()
+    shortened = remainders(distinct.where(F.length("text") >= _SHORTEST_MISSPELT), 1).select("text", "remainder")
+    shared = with_group_size(shortened.distinct(), ["remainder"], "spellings").where(F.col("spellings") > 1)
+    own = distinct.select(F.col("text").alias("alias"), F.concat(F.lit("="), "text").alias("block"))
+    return own.union(shared.select("text", "remainder"))
+
+
 def _neighbouring_pairs(aliases: DataFrame) -> DataFrame:
-    """Adjacent aliases of different accounts (``src`` is the greater id), with the features of the pair."""
+    """Neighbours in a block that are different accounts (``src`` is the greater id), with their features."""
 
     def sides_with(flag: str) -> Column:
         return F.col(flag).cast("int") + F.col(f"other.{flag}").cast("int")
 
-    uses = with_group_size(aliases, ["alias"], "accounts")
+    def in_order(*order: str) -> DataFrame:
+        return ChunkedSequences.of(uses, ["block"], order).with_previous("other", F.struct(*uses.columns)).rows
+
+    members = written(join_on(aliases, _blocks(aliases), ["alias"]))
+    uses = written(with_group_size(members, ["block"], "accounts").where(F.col("accounts") > 1))
     # Accounts that merely hold the mailbox sort apart, so they do not come between two that bear the name.
-    order = ["alias", "as_name", "first_day", "id"]
-    neighbours = ChunkedSequences.of(uses, [], order).with_previous("other", F.struct(*uses.columns)).rows
+    by_time = ("as_name", "first_day", "id", "alias")
+    neighbours = in_order(*by_time).union(in_order("organization", *by_time)).distinct()
     days_apart = F.datediff(F.greatest("first_day", "other.first_day"), F.least("last_day", "other.last_day"))
     return neighbours.where(F.col("id") != F.col("other.id")).select(
         F.greatest("id", "other.id").alias("src"),
         F.least("id", "other.id").alias("dst"),
-        F.levenshtein("alias", "other.alias", 2).alias("spelling"),
+        (F.col("alias") == F.col("other.alias")).alias("spelt_alike"),
         F.least(F.size(F.split("alias", " ")), F.lit(2)).alias("words"),
-        F.least(F.greatest("accounts", "other.accounts"), F.lit(_COMMON_ALIAS)).alias("crowd"),
+        F.least("accounts", F.lit(_COMMON_ALIAS)).alias("crowd"),
         sides_with("as_name").alias("as_names"),
         sides_with("as_mailbox").alias("as_mailboxes"),
         (F.col("organization") == F.col("other.organization")).alias("same_organization"),

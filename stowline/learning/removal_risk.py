@@ -21,8 +21,9 @@ def removal_risk(events: DataFrame, cutoff: date, horizon_days: int = 28) -> Dat
     cut-off. Events from the cut-off on serve only to fill ``removed_later``.
     """
     history = _live_accounts(events, cutoff - timedelta(horizon_days), horizon_days)
-    risk = fit_probability(history, _FEATURES, "removed_later")
-    return _live_accounts(events, cutoff, horizon_days).select("id", risk.alias("risk"), "removed_later")
+    with_probability = fit_probability(history, _FEATURES, "removed_later")
+    scored = with_probability(_live_accounts(events, cutoff, horizon_days))
+    return scored.select("id", F.col("probability").alias("risk"), "removed_later")
 
 
 def _live_accounts(events: DataFrame, day: date, horizon_days: int) -> DataFrame:

@@ -19,11 +19,11 @@ def closest_spellings(texts: DataFrame, dictionary: DataFrame, max_distance: int
     """
     texts = _of_near_length(texts.select("text").distinct(), dictionary, max_distance)
     entries = _of_near_length(dictionary.select("text", "label"), texts, max_distance)
-    probes = _remainders(texts, max_distance).select("text", "remainder")
+    probes = remainders(texts, max_distance).select("text", "remainder")
     # Few remainders are shared, and hashes find those at a fraction of the cost of grouping them all. The hints
     # stop the planner from broadcasting a side, which it takes to be as small as the texts that it came from.
     wanted = probes.select(F.xxhash64("remainder").alias("hash")).distinct().hint("merge")
-    offered = _remainders(entries, max_distance).withColumn("hash", F.xxhash64("remainder"))
+    offered = remainders(entries, max_distance).withColumn("hash", F.xxhash64("remainder"))
     candidates = (
         join_on(offered, wanted, ["hash"], "semi")
         .groupBy("remainder", "deleted")
@@ -42,7 +42,7 @@ def _of_near_length(rows: DataFrame, other: DataFrame, max_distance: int) -> Dat
     return join_on(rows.withColumn("length", length), reach.distinct(), ["length"], "semi").drop("length")
 
 
-def _remainders(rows: DataFrame, deletions: int) -> DataFrame:
+def remainders(rows: DataFrame, deletions: int) -> DataFrame:
     """Every ``remainder`` of ``text``, with the places ``deleted`` from right to left; 0 stands for none."""
     # Each row is about to become hundreds, which Spark cannot foresee when it sizes the tasks.
     rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.learning import forecast, linkage, queries, removal_risk, segments
+from stowline.learning.classifier import fit_probability
 from stowline.plans.queries import unique_user_rollup
 from stowline.quality.queries import arrival_lag_quantiles
 from stowline.snapshot import read_table
@@ -101,6 +102,18 @@ def test_a_burst_and_an_outage_do_not_carry_into_the_forecast():
     assert forecast.project_totals(totals, 14) == pytest.approx(week * 2)
 
 
+def test_old_weeks_still_bear_on_the_forecast():
+    totals = dict.fromkeys(range(-140, 0), 100)
+    assert forecast.project_totals(totals | {-139: 200}, 7) != pytest.approx(forecast.project_totals(totals, 7))
+
+
+def test_the_classifier_learns_from_rare_values_too(spark):
+    value = F.when(F.col("id") < 30, "rare").otherwise((F.col("id") % 50).cast("string")).alias("value")
+    examples = spark.range(3000).select(value, (F.col("id") < 30).alias("outcome"))
+    scored = fit_probability(examples, ["value"], "outcome")(examples)
+    assert scored.where(F.col("outcome") != (F.col("probability") > 0.5)).isEmpty()
+
+
 def test_segments_explain_over_half_of_the_variance(spark, sample_snapshot):
     rows = queries.org_segments(spark, sample_snapshot)
     statement = """
@@ -140,11 +153,17 @@ def test_linkage_finds_people_whose_accounts_share_no_address(spark):
             hidden.append(person)
     for person in range(600, 640):
         add(f"{person}-a", "Sam", "desk@work.test")
+    misspelt = {640: ("Catherine Zola", "Katherine Zola"), 641: ("Anna Berg", "Anna Bergh")}
+    add("642-a", "Anna Bergamo", "anna.bergamo@work.test")
+    for person, names in misspelt.items():
+        for account, name in zip("ab", names, strict=True):
+            add(f"{person}-{account}", name, f"{name.replace(' ', '.')}@{account}.test")
 
     rows = event_frame(spark, events)
     people = linkage.link_accounts(rows)
     person_of = dict(people.select("id", "person_id").collect())
     assert np.mean([person_of[f"{person}-b"] == f"{person}-a" for person in hidden]) >= 0.9
+    assert [person_of[f"{person}-b"] for person in misspelt] == ["640-a", "641-a"]
     assert np.mean([account.split("-")[0] != person.split("-")[0] for account, person in person_of.items()]) <= 0.01
 
 
