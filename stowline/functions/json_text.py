@@ -5,9 +5,11 @@
 * It stops after the first value and ignores the rest. So the text is parsed as the first element of an array
   whose second element is a *seal* made from the text's hash; only one whole value reaches the seal.
 * It rewrites numbers through doubles (``1.10`` becomes ``1.1``). Where that can matter, numbers travel as *tagged*
-  strings and come back exactly as written.
+  strings and come back exactly as written. The tag is made from the text's hash too, so no string can pose as one.
 * It returns the string ``"17"`` and the number ``17`` alike. Where that can matter, an *outline* of the text with
   all strings emptied is parsed too, in which the first character of a value gives its type.
+
+An ordinary text needs neither, and is parsed once.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _NEXT_STRING = rf'\G((?>[^"]*)){_STRING}'
 _NEXT_NUMBER = rf'\G((?:(?>[^-"0123456789]+)|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_NUMBER_TAG = "number:5f0c7d1e9ab24368:"
-_TAGGED_NUMBER = rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}([^"]*)"'
+# What any fraction, exponent or -0 in an array looks like, with what precedes it. A false match only costs time.
+_MAY_BE_REWRITTEN = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?+\d++[.eE])'
 # How a value starts if from_json may have rewritten a number in it: nested, from -0, a double, or an overflow.
 _REWRITTEN = r'\A(?:[\[{]|0\z|-?\d++\.\d|"-?Infinity)'
 
@@ -50,13 +52,14 @@ def record(text: Column, names: Sequence[str]) -> Column:
     A string is decoded, a null or absent field is null, and any other value stands for its JSON text. Of a
     repeated key, the last counts.
     """
-    exact = using(_record(_tag_numbers(text), names), lambda tagged: _untag_fields(tagged, names))
+    exact = using(_record(_tag_numbers(text), names), lambda tagged: _untag_fields(tagged, names, _tag(text)))
     return using(_record(text, names), lambda quick: F.when(_is_rewritten(quick, names), exact).otherwise(quick))
 
 
 def records(text: Column, names: Sequence[str]) -> Column:
     """The :func:`record` of each object in an array; null unless the text is an array of objects."""
-    exact = F.transform(_records(_tag_numbers(text), names), lambda tagged: _untag_fields(tagged, names))
+    tagged = _records(_tag_numbers(text), names)
+    exact = using(_tag(text), lambda tag: F.transform(tagged, lambda fields: _untag_fields(fields, names, tag)))
     return using(
         _records(text, names),
         lambda quick: F.when(F.exists(quick, lambda one: _is_rewritten(one, names)), exact).otherwise(quick),
@@ -66,13 +69,17 @@ def records(text: Column, names: Sequence[str]) -> Column:
 def elements(text: Column) -> Column:
     """The JSON text of each element of an array; null unless the text is an array."""
 
-    def as_json(value: Column, outline: Column) -> Column:
+    def as_json(tag: Column, value: Column, outline: Column) -> Column:
         quoted = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
-        return F.when(value.isNull(), "null").when(outline == "", quoted).otherwise(_untag(value))
+        return F.when(value.isNull(), "null").when(outline == "", quoted).otherwise(_untag(value, tag))
+
+    def restored(values: Column) -> Column:
+        # A value that starts with a brace is an object, unless some string starts with one, plain or escaped.
+        ambiguous = text.contains('"{') | text.contains('"\\u007') | F.exists(values, lambda one: ~one.startswith("{"))
+        outlines = F.when(ambiguous, _array(_outline(text))).otherwise(F.array())
+        return using(_tag(text), lambda tag: F.zip_with(values, outlines, lambda one, shown: as_json(tag, one, shown)))
 
-    only_objects = _records(text, ["seal"]).isNotNull()
-    outlines = F.when(only_objects, F.array()).otherwise(_array(_outline(text)))
-    return F.zip_with(_array(_tag_numbers(text)), outlines, as_json)
+    return using(_array(F.when(text.rlike(_MAY_BE_REWRITTEN), _tag_numbers(text)).otherwise(text)), restored)
 
 
 def member_types(text: Column) -> Column:
@@ -149,14 +156,19 @@ def _is_rewritten(fields: Column, names: Sequence[str]) -> Column:
     return F.exists(F.array(*(fields[name] for name in names)), lambda value: value.rlike(_REWRITTEN))
 
 
+def _tag(text: Column) -> Column:
+    return F.concat(F.lit("number:"), F.xxhash64(text).cast("string"), F.lit(":"))
+
+
 def _tag_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), _tag(text), F.lit('$2"')))
 
 
-def _untag_fields(fields: Column, names: Sequence[str]) -> Column:
-    values = F.transform(F.array(*(fields[name] for name in names)), _untag)
+def _untag_fields(fields: Column, names: Sequence[str], tag: Column) -> Column:
+    values = F.transform(F.array(*(fields[name] for name in names)), lambda value: _untag(value, tag))
     return using(values, lambda found: F.struct(*(found[place].alias(name) for place, name in enumerate(names))))
 
 
-def _untag(value: Column) -> Column:
-    return F.when(value.contains(_NUMBER_TAG), F.regexp_replace(value, _TAGGED_NUMBER, "$1")).otherwise(value)
+def _untag(value: Column, tag: Column) -> Column:
+    tagged_number = F.concat(F.lit(r"\A"), tag, F.lit('|"'), tag, F.lit('([^"]*)"'))
+    return F.when(value.contains(tag), F.regexp_replace(value, tagged_number, "$1")).otherwise(value)

@@ -17,6 +17,8 @@ TEXTS = [
     '{"\\u0061": "\\"q\\" \\\\ \\n \\ud83c\\udf31 é 12.50, 3}", "b": {"x": [1.50, "2"]}}',
     '[null, "17", 17, "{}", {}, "", [], false, "a\\"b", 0.1000000000000000000001]',
     ' \r\n\t{"a": "1.50", "b": "", "": 2E+2} \n',
+    '{"a": "0", "b": "number:5f0c7d1e9ab24368:7"}',
+    *['[{}, "{}"]', '[{}, "\\u007b}"]', '[{"a" : -0}]', '[{"a": [ 1.10]}]', '[{"a": [1,\n2e0]}]'],
     *["", " ", "null", "17", "-", '"x"', "[]", "{}", "[[]]", "[{},]", "[{}] x", "[{}][{}]", "{},{}", "[{}],[{}]"],
     *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": "\\q"}', '{"a": "\n"}', "{1.5: 2}", "\ufeff[]"],
     *['{"a": 1} // note', '{"a": "x"}, {"a": "0"}] ', "[{}, null]", '[{"c": "\t"}]', '{"a": "x"}\x00'],
