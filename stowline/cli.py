@@ -8,12 +8,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.times import parse_day
-from stowline.plans import backfill, daily_runs, export, load, modelling, repair
+from stowline.plans import backfill, daily_runs, export, load, migration, modelling, repair, scripts
 from stowline.quality import landed
 from stowline.scratch import cached
 from stowline.session import build_session
@@ -111,7 +112,7 @@ def _deduplicate(spark: SparkSession, arguments: Arguments) -> None:
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small partitions that streams and appends have left in a table. Stop its streams first."""
     slicing = Slicing(arguments.by_day) if arguments.by_day else None
-    repair.compact(Warehouse(spark, arguments.warehouse), arguments.table, slicing)
+    repair.compact(Warehouse(spark, arguments.warehouse).table(arguments.table), slicing)
 
 
 def _retry(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,9 +155,16 @@ def _stream_upsert(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run SQL statements in order. Write warehouse tables in braces: {staging.raw_events}."""
-    for statement in arguments.statements:
-        _show(Warehouse(spark, arguments.warehouse).sql(statement))
+    """Run SQL statements in order. Their changes take effect together, or not at all if one fails."""
+    texts = [path.read_text(encoding="utf-8") for path in arguments.file] + arguments.statements
+    for result in scripts.run_script(Warehouse(spark, arguments.warehouse), texts):
+        _show(result)
+
+
+def _migrate(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring a dataset's stored table in line with its changed spec, unless that would lose a value."""
+    changed = migration.migrate(Warehouse(spark, arguments.warehouse), arguments.spec)
+    print(f"{arguments.spec.final_table}: {'migrated' if changed else 'already as declared'}")
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -264,7 +272,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", **every)
 
     option = command(_sql)
-    option("statements", nargs="+")
+    option("statements", nargs="*")
+    option("--file", type=Path, action="append", default=[], help="a script to run first; may be given several times")
+
+    command(_migrate, spec=EVENTS)
 
     option = command(_query, warehouse=False)
     option("name", choices=sorted(snapshot_queries()), metavar="name", help="one of: %(choices)s")

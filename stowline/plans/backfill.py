@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stowline.functions.times import day_of, parse_day
 from stowline.operators.upsert import upsert_effects
-from stowline.plans.load import final_table, report_rejections
+from stowline.plans.load import loadable_table, report_rejections
 from stowline.scratch import cached
 from stowline.session import concurrently
 from stowline.sources import files, landing
@@ -34,11 +34,9 @@ def backfill(
     """Upsert each day of a range from a file table, stopping after ``max_days``, and return the ledger.
 
     Days run from midnight up to, but not including, the next. The files are parsed once, into a delta table
-    sliced by day, and each day then touches only its own slice. A day is entered in the ledger after its upsert,
-    and days in the ledger are skipped. Each range has a ledger of its own; name another to do a range again.
-
-    A day that was interrupted between the two is upserted again. That leaves the same rows, and its entry then
-    counts the rows of the first attempt as the deleted ones.
+    sliced by day, and each day then touches only its own slice. A day's upsert and its entry in the ledger take
+    effect together, and days in the ledger are skipped. Each range has a ledger of its own; name another to do a
+    range again.
     """
     first, last = parse_day(first_day), parse_day(last_day)
     if first > last:
@@ -52,20 +50,22 @@ def backfill(
     if not pending:
         return ledger.read()
 
-    delta, master = _stage_days(warehouse, spec, landed, pending), final_table(warehouse, spec)
+    delta, master = _stage_days(warehouse, spec, landed, pending), loadable_table(warehouse, spec)
     staged = delta.read().withColumn("_day", day_of(spec.filter_key))
     effects = upsert_effects(staged, master.read_near(staged.select(spec.key)), spec.key, "_day", "file_path")
     by_day, master_rows = concurrently(warehouse.spark, effects.collect, master.read().count)
     counts = {day: rest for day, *rest in by_day}
+    keyed_by_day = spec.key == spec.filter_key and master.slicing == Slicing(spec.key)
     for day in pending:
-        load_id = f"backfill_{day:%Y%m%d}"
         source_rows, deleted_rows, inserted_rows = counts.get(day, (0, 0, 0))
-        if source_rows:
-            master.upsert(delta.read([day.isoformat()]), spec.key, load_id, rank="file_path")
         master_rows += inserted_rows - deleted_rows
         values = (day.isoformat(), source_rows, deleted_rows, inserted_rows, master_rows)
         entry = (F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip(values, _LEDGER, strict=True))
-        ledger.append(warehouse.spark.range(1, numPartitions=1).select(*entry), load_id)
+        with warehouse.transaction() as together:
+            if source_rows:
+                rows, slices = delta.read([day.isoformat()]), [day.isoformat()] if keyed_by_day else None
+                together.table(master.name).upsert(rows, spec.key, rank="file_path", slices=slices)
+            together.table(ledger.name).append(warehouse.spark.range(1, numPartitions=1).select(*entry))
     return ledger.read()
 
 

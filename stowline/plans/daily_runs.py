@@ -9,11 +9,11 @@ from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
 from stowline.operators.rows import gathered
 from stowline.operators.upsert import upsert_effects
-from stowline.plans.load import final_table, report_rejections
+from stowline.plans.load import loadable_table, report_rejections
 from stowline.scratch import cached
 from stowline.session import concurrently
 from stowline.sources import files, landing
-from stowline.sources.warehouse import Warehouse
+from stowline.sources.warehouse import Table, Warehouse
 from stowline.spec import SpecError, TableSpec
 
 _LEDGER = (
@@ -29,8 +29,8 @@ def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) ->
     one run. When several are due, they take effect in date order but share one pass over the files and one rewrite
     of the master, so catching up on a month costs no more than its data.
 
-    A call first claims its files and last writes the ledger. If it is interrupted in between, the next call
-    finishes that claim before making its own.
+    A call first claims its files, and then changes delta, master and ledger together. If it is interrupted in
+    between, the next call finishes that claim before making its own.
     """
     if not spec.master:
         raise SpecError(f"{spec.table}: daily runs need 'delta_params'")
@@ -43,7 +43,8 @@ def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) ->
         if not claims.has_load(claim):
             return False
         claimed = join_on(candidates, claims.read_load(claim), ["file_path"], "semi")
-        ledger.append(_run(warehouse, spec, claimed, claim).withColumn("claim_no", F.lit(claim_no)), claim)
+        with warehouse.transaction() as together:
+            _run(together, spec, claimed, together.table(ledger.name), claim_no)
         return True
 
     claim_no = (ledger.read().agg(F.max("claim_no")).first()[0] or 0) + 1
@@ -55,11 +56,9 @@ def load_new_files(warehouse: Warehouse, spec: TableSpec, landed: DataFrame) ->
     return ledger.read().drop("claim_no")
 
 
-def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str) -> DataFrame:
-    """Apply the runs of one claim, and return their ledger entries. Safe to repeat."""
-    master = final_table(warehouse, spec)
-    # The entries are stored ahead of the upsert, after which the master no longer shows what was replaced.
-    planned = warehouse.table(spec.audit_table("runs_planned"))
+def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, ledger: Table, claim_no: int) -> None:
+    """Apply the runs of one claim, and enter them in the ledger."""
+    master = loadable_table(warehouse, spec)
     with cached(files.check_json(claimed, spec.fields).withColumn("_day", day_of("landed_at"))) as checked:
         runs = checked.groupBy("_day").agg(
             F.count("*").alias("file_count"), F.count_if(~files.is_sound()).alias("unsound_files")
@@ -67,21 +66,20 @@ def _run(warehouse: Warehouse, spec: TableSpec, claimed: DataFrame, claim: str)
         good_days = [row["_day"] for row in runs.where(F.col("unsound_files") == 0).collect()]
         rows = files.typed_records(checked.where(F.col("_day").isin(good_days)), spec.fields, ["_day", "file_path"])
 
-        def plan() -> None:
+        def enter() -> None:
             effects = upsert_effects(rows, master.read_near(rows.select(spec.key)), spec.key, "_day", "file_path")
-            planned.append(_ledger_entries(runs, effects, master.read().count()), claim)
+            ledger.append(_ledger_entries(runs, effects, master.read().count()).withColumn("claim_no", F.lit(claim_no)))
 
-        if not planned.has_load(claim):
-            concurrently(warehouse.spark, plan, lambda: report_rejections(warehouse, spec.table, checked))
+        # The entries come ahead of the upsert, after which the master no longer shows what was replaced.
+        concurrently(warehouse.spark, enter, lambda: report_rejections(warehouse, spec.table, checked))
         if good_days:
             latest = rows.where(F.col("_day") == max(good_days)).drop("_day")
             ranked = rows.withColumn("_rank", F.struct("_day", "file_path"))
             concurrently(
                 warehouse.spark,
                 lambda: warehouse.table(spec.table).replace(gathered(latest)),
-                lambda: master.upsert(ranked, spec.key, claim, rank="_rank"),
+                lambda: master.upsert(ranked, spec.key, rank="_rank"),
             )
-    return planned.read_load(claim)
 
 
 def _ledger_entries(runs: DataFrame, effects: DataFrame, master_rows: int) -> DataFrame:

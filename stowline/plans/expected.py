@@ -72,6 +72,36 @@ IMPORT_CUSTOM_SPEC = rf"""
         OR r.seat_price <> '' AND (r.seat_price !~ '[-+]?[\d.]+' OR try_cast(r.seat_price AS DECIMAL(8, 2)) IS NULL)
     ) OVER (PARTITION BY file_path) IS NOT TRUE"""
 
+_BILLING = ("login_count", "sso", "seat_price")
+
+SPEC_MIGRATION = rf"""
+    WITH loaded AS (
+        SELECT {", ".join(f"nullif(r.{name}, '') AS {name}" for name in EVENT_TEXTS)},
+            try_cast(r.received_at AS TIMESTAMP) AS received_at, try_cast(r.login_count AS INT) AS login_count,
+            try_cast(r.sso AS BOOLEAN) AS sso, try_cast(r.seat_price AS DECIMAL(8, 2)) AS seat_price, file_path
+        FROM ({array_elements("event_files", *EVENT_TEXTS, "received_at", *_BILLING)}) r
+        WHERE file_path IN (SELECT file_path FROM ({EVENT_FILE_VERDICTS}) WHERE verdict = 'sound')
+        QUALIFY bool_or(
+            r.sso NOT IN ('', 'true', 'false')
+            OR r.login_count <> '' AND (r.login_count !~ '[-+]?\d+' OR try_cast(r.login_count AS INT) IS NULL)
+            OR r.seat_price <> '' AND (r.seat_price !~ '[-+]?[\d.]+' OR try_cast(r.seat_price AS DECIMAL(8, 2)) IS NULL)
+        ) OVER (PARTITION BY file_path) IS NOT TRUE)
+    SELECT {EVENT_COLUMNS}, NULL AS login_count, NULL AS sso, NULL AS seat_price
+    FROM raw_events ANTI JOIN loaded USING (received_at)
+    UNION ALL SELECT * EXCLUDE (file_path) FROM loaded
+    QUALIFY received_at IS NULL OR rank() OVER (PARTITION BY received_at ORDER BY file_path DESC) = 1"""
+
+ATOMIC_TABLE_CHANGE = f"""
+    SELECT 'after_failure' AS stage, {EVENT_COLUMNS} FROM raw_events
+    UNION ALL SELECT 'after_recovery', {EVENT_COLUMNS} FROM raw_events ANTI JOIN raw_events_delta USING (received_at)
+        WHERE (received_at < TIMESTAMP '2024-01-08') IS NOT TRUE
+    UNION ALL SELECT 'after_recovery', {EVENT_COLUMNS} FROM raw_events_delta"""
+
+WAREHOUSE_SQL_SCRIPT = f"""
+    SELECT if(received_at < TIMESTAMP '2024-03-01', 'events_archive', 'raw_events') AS table_name,
+        * REPLACE (nullif(plan_name, 'None') AS plan_name)
+    FROM ({UPSERT_BY_KEY})"""
+
 IMPORT_SCHEDULED_STRICT = f"""
     WITH runs AS (
         SELECT landed_at::DATE AS run_day, count(*) AS file_count, count(*) FILTER (verdict <> 'sound') AS unsound_files

@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stowline.functions.times import parse_day, within_day
+from stowline.functions.times import parse_day
 from stowline.models.activity import activity_report
 from stowline.plans.load import LoadReport, report_rejections
 from stowline.scratch import cached, checkpointed
@@ -27,12 +26,10 @@ def extract_to_csv(
     """
     day = None if day is None else parse_day(day)
     fields = [field if field.name == spec.filter_key else field.unchecked for field in spec.fields]
-    with cached(files.check_json_folder(warehouse.spark, json_folder, fields)) as checked:
-        report = report_rejections(warehouse, csv_folder, checked)
-        rows = files.typed_records(checked, fields, carry=[])
-        if day and spec.filter_key:
-            rows = rows.where(within_day(F.col(spec.filter_key), day))
-        write_csv(rows, csv_folder, spec.delimiter)
+    checked = files.check_json_folder(warehouse.spark, json_folder, fields)
+    with cached(files.only_day(checked, spec, day)) as wanted:
+        report = report_rejections(warehouse, csv_folder, wanted)
+        write_csv(files.typed_records(wanted, fields, carry=[]), csv_folder, spec.delimiter)
     return report
 
 

@@ -16,18 +16,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.times import parse_day, within_day
+from stowline.functions.times import parse_day
 from stowline.operators.rows import gathered
 from stowline.scratch import cached
 from stowline.session import concurrently
 from stowline.sources import files, landing
 from stowline.sources.warehouse import Slicing, Table, Warehouse
-from stowline.spec import SpecError, TableSpec, read_specs
+from stowline.spec import SpecError, TableSpec, read_specs, text_limits
 
 log = logging.getLogger(__name__)
 
 REJECTED_FILES = "audit.rejected_files"
-KEY_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,7 @@ def append_csv(warehouse: Warehouse, spec: TableSpec, path: str) -> LoadReport:
     """Append a CSV file, or a folder of them, to the dataset's final table, replacing nothing."""
     with cached(_check_csv(warehouse, spec, path)) as checked:
         report = report_rejections(warehouse, spec.final_table, checked)
-        final_table(warehouse, spec).append(files.typed_records(checked, spec.fields))
+        loadable_table(warehouse, spec).append(files.typed_records(checked, spec.fields))
     return report
 
 
@@ -105,13 +104,11 @@ def load_files(
 
 def stage_files(warehouse: Warehouse, spec: TableSpec, checked: DataFrame, day: date | None = None) -> LoadReport:
     """Replace the spec's table by the records of the sound files. A delta keeps each row's ``file_path``."""
-    with cached(checked):
+    with cached(files.only_day(checked, spec, day)) as checked:
         report = report_rejections(warehouse, spec.table, checked)
         if report.sound_files:
             rows = files.typed_records(checked, spec.fields, carry=["file_path"] if spec.master else [])
-            if day and spec.filter_key:
-                rows = rows.where(within_day(F.col(spec.filter_key), day))
-            warehouse.table(spec.table).replace(rows)
+            warehouse.table(spec.table).replace(rows, None if spec.master else slicing_of(spec))
     return report
 
 
@@ -123,19 +120,28 @@ def merge_delta(warehouse: Warehouse, spec: TableSpec, *, single_delta: bool = F
     """
     delta = warehouse.table(spec.table).read()
     rank = "file_path" if "file_path" in delta.columns and not single_delta else None
-    return final_table(warehouse, spec).upsert(delta, spec.key, rank=rank)
+    return loadable_table(warehouse, spec).upsert(delta, spec.key, rank=rank)
 
 
 def final_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     """The table in which a dataset ends up, which is its master if it has one. It is created if absent."""
-    return warehouse.table(spec.final_table).create(spec.schema, master_slicing(spec))
+    return warehouse.table(spec.final_table).create(spec.schema, slicing_of(spec), limits=text_limits(spec.fields))
 
 
-def master_slicing(spec: TableSpec) -> Slicing | None:
+def loadable_table(warehouse: Warehouse, spec: TableSpec) -> Table:
+    """The :func:`final_table`, which must have exactly the declared columns, as a load would drop other ones."""
+    table = final_table(warehouse, spec)
+    if {column.name: column.dataType for column in table.shape.schema} != {f.name: f.type for f in spec.fields}:
+        raise SpecError(f"the columns of {table.name} differ from those of its spec; migrate it first")
+    return table
+
+
+def slicing_of(spec: TableSpec) -> Slicing | None:
     """A master is sliced by its key, so that an upsert knows where to look: by day for a time, else by hash."""
-    if not spec.master:
+    column = spec.slice_by or spec.key
+    if column is None:
         return None
-    return Slicing(spec.key) if spec.field(spec.key).is_time else Slicing(spec.key, KEY_BUCKETS)
+    return Slicing(column) if spec.field(column).is_time else Slicing(column, spec.buckets)
 
 
 def dataset_folder(spec: TableSpec, raw_folder: str) -> str:

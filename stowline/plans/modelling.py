@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from stowline import models
 from stowline.models import accounts, facts, sketches
 from stowline.operators.joins import join_on
-from stowline.plans.load import KEY_BUCKETS, LoadReport, final_table, import_sources, merge_delta
+from stowline.plans.load import LoadReport, final_table, import_sources, merge_delta
 from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table, Warehouse
-from stowline.spec import EVENTS, TableSpec
+from stowline.spec import DEFAULT_BUCKETS, EVENTS, TableSpec
 
 FACTS = "modelled.fact_events"
 ACCOUNT_STATES = "modelled.account_states"
@@ -42,32 +42,53 @@ def load_and_model(
     *,
     single_delta: bool = False,
 ) -> list[LoadReport]:
-    """The main batch run: load every dataset, in full or for one day, then rebuild the fact table."""
+    """The main batch run: load every dataset, in full or for one day, then bring the fact table up to date."""
     reports = import_sources(warehouse, spec_folder, raw_folder, day, single_delta=single_delta)
-    rebuild_facts(warehouse)
+    refresh_facts(warehouse)
     return reports
 
 
 def rebuild_facts(warehouse: Warehouse, events: DataFrame | None = None) -> None:
     """Replace the fact table by that of ``events``, by default the master. Each day is one folder, in order."""
-    events = final_table(warehouse, EVENTS).read() if events is None else events
-    warehouse.table(FACTS).replace(facts.fact_events(events), _BY_DAY)
-
-
-def read_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored fact table by day, the null day last."""
+    notes = {}
+    if events is None:
+        master = final_table(warehouse, EVENTS)
+        notes["sources"], events = list(master.versions().items()), master.read()
+    with warehouse.table(FACTS).transaction() as stored:
+        stored.replace(facts.fact_events(events), _BY_DAY)
+        if notes:
+            stored.annotate(**notes, results=list(stored.versions().items()))
+
+
+def refresh_facts(warehouse: Warehouse) -> None:
+    """Give the result of :func:`rebuild_facts`, but recompute only the days that have changed. No measure crosses a day.
+
+    The fact table notes the version of each day of the master and of itself, so it does not matter what changed them.
+    """
+    master, stored = final_table(warehouse, EVENTS), warehouse.table(FACTS)
+    notes = stored.shape.notes if stored.exists() else {}
+    if master.slicing != _BY_DAY or "sources" not in notes:
+        rebuild_facts(warehouse)
+        return
+    sources = master.versions()
+    noted_and_found = ((notes["sources"], sources), (notes["results"], stored.versions()))
+    if days := {day for noted, found in noted_and_found for day, _ in dict(noted).items() ^ found.items()}:
+        with stored.transaction() as draft:
+            draft.replace_slices(facts.fact_events(master.read(days)), days)
+            draft.annotate(sources=list(sources.items()), results=list(draft.versions().items()))
+
+
+def read_facts(warehouse: Warehouse, *, in_order: bool = False) -> DataFrame:
+    """The stored fact table. It is stored by day; ``in_order`` also sorts the result so, the null day last."""
+    rows = warehouse.table(FACTS).read()
     # A scan gives its rows in the same order every time, so a task that is run again gives them the same ids.
-    return facts.in_day_order(warehouse.table(FACTS).read(), F.monotonically_increasing_id())
+    return facts.in_day_order(rows, F.monotonically_increasing_id()) if in_order else rows
 
 
-def merge_and_refresh_facts(warehouse: Warehouse, spec: TableSpec = EVENTS) -> None:
-    """Upsert the stored delta, then recompute only the days that it changed. No measure crosses a day."""
-    days = merge_delta(warehouse, spec)
-    master, stored = final_table(warehouse, spec), warehouse.table(FACTS)
-    if master.slicing == _BY_DAY and stored.exists():
-        stored.replace_slices(facts.fact_events(master.read(days)), days)
-    else:
-        rebuild_facts(warehouse, master.read())
+def merge_and_refresh_facts(warehouse: Warehouse) -> None:
+    """Upsert the stored delta of events, then recompute only the days that it changed."""
+    merge_delta(warehouse, EVENTS)
+    refresh_facts(warehouse)
 
 
 def read_models(folder: str | Path) -> list[Model]:
@@ -82,12 +103,12 @@ def run_models(warehouse: Warehouse, ordered_models: Iterable[Model]) -> None:
         warehouse.table(f"modelled.{model.name}").replace(warehouse.sql(model.sql))
 
 
-def merge_account_states(warehouse: Warehouse, events: DataFrame) -> Table:
+def merge_account_states(warehouse: Warehouse, events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Table:
     """Fold events into the stored state of each account, without reading earlier events. Safe to repeat."""
     table = warehouse.table(ACCOUNT_STATES)
     incoming = accounts.account_states(events)
     if not table.exists():
-        table.replace(incoming, Slicing("id", KEY_BUCKETS))
+        table.replace(incoming, Slicing("id", buckets))
         return table
     with cached(incoming):
         ids = incoming.select("id")

@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.functions.times import midnight, parse_day
 from stowline.models import sketches
-from stowline.plans import backfill, daily_runs, export, load, modelling, repair
+from stowline.plans import backfill, daily_runs, export, load, migration, modelling, repair, scripts
+from stowline.scratch import written
 from stowline.session import concurrently
 from stowline.snapshot import Sandbox, read_table, read_texts
 from stowline.sources import delimited, files
+from stowline.sources.changes import Change
+from stowline.sources.warehouse import Warehouse
 from stowline.spec import BUNDLED_SPECS, EVENTS, ORGANIZATIONS, TableSpec, read_spec
 
+log = logging.getLogger(__name__)
+
 _SPECS = BUNDLED_SPECS / "batch"
+_ARCHIVE_SCRIPT = Path(__file__).parent / "sql" / "archive_events.sql"
+_DRILL = "this insert fails as a drill"
 
 
 def fact_events(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -29,12 +42,8 @@ def fact_events(spark: SparkSession, snapshot: str) -> DataFrame:
 def fact_events_incremental(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build the facts, upsert the delta and refresh only the days that it touched. Returns the fact table."""
     sandbox = Sandbox(spark, snapshot)
-    concurrently(
-        spark,
-        sandbox.restore_master,
-        partial(sandbox.restore, "raw_events_delta"),
-        partial(modelling.rebuild_facts, sandbox.warehouse, sandbox.read("raw_events")),
-    )
+    concurrently(spark, sandbox.restore_master, partial(sandbox.restore, "raw_events_delta"))
+    modelling.rebuild_facts(sandbox.warehouse)
     modelling.merge_and_refresh_facts(sandbox.warehouse)
     return modelling.read_facts(sandbox.warehouse)
 
@@ -172,6 +181,54 @@ def delete_by_key(spark: SparkSession, snapshot: str) -> DataFrame:
     return master.read()
 
 
+def atomic_table_change(spark: SparkSession, snapshot: str, keep_from: str = "2024-01-08") -> DataFrame:
+    """A drill for one change that expires old events and upserts the delta: it fails, is cut off, and is recovered.
+
+    Returns the master as read at the ``stage`` after the failure, and at that after the recovery.
+    """
+    sandbox = Sandbox(spark, snapshot)
+    master, delta = sandbox.restore_master(), sandbox.read("raw_events_delta")
+    expired = F.col(EVENTS.key) < midnight(F.lit(parse_day(keep_from).isoformat()))
+    change = partial(repair.expire_and_upsert, key=EVENTS.key, expired=expired, load_id="drill")
+
+    # The deletes read only this row's key, so it is the insert that fails.
+    poison = spark.range(1).select(F.when(F.col("id") == 0, F.raise_error(_DRILL)).cast("string").alias("username"))
+    with _failing(_DRILL):
+        change(master, delta.unionByName(poison, allowMissingColumns=True))
+    after_failure = written(master.read())
+
+    doomed = Change(sandbox.warehouse.journal)
+    change(replace(sandbox.warehouse, change=doomed).table(master.name), delta)
+    moves = doomed.moves()
+    list(islice(doomed.journal.steps(doomed.name, moves), len(moves) // 2))
+
+    restarted = Warehouse(spark, sandbox.warehouse.root).table(master.name)
+    if not restarted.has_load("drill"):
+        change(restarted, delta)
+    return _labelled("stage", {"after_failure": after_failure, "after_recovery": restarted.read()})
+
+
+def warehouse_sql_script(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Run the bundled script that archives old events, then one that fails halfway. Returns master and archive."""
+    sandbox = Sandbox(spark, snapshot)
+    concurrently(spark, sandbox.restore_master, partial(sandbox.restore, "raw_events_delta"))
+    scripts.run_script(sandbox.warehouse, _ARCHIVE_SCRIPT.read_text(encoding="utf-8"))
+    refill = "INSERT INTO staging.events_archive SELECT * FROM staging.raw_events_delta"
+    with _failing(refill):
+        scripts.run_script(sandbox.warehouse, ["DELETE FROM staging.events_archive", refill])
+    names = ("raw_events", "events_archive")
+    return _labelled("table_name", {name: sandbox.warehouse.table(f"staging.{name}").read() for name in names})
+
+
+def spec_migration(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Migrate the master to a spec that has gained columns, and load the event files under it. Returns the master."""
+    sandbox = _before_load(spark, snapshot, "event_files")
+    grown = read_spec(BUNDLED_SPECS / "examples" / "events_with_billing.yaml")
+    migration.migrate(sandbox.warehouse, grown)
+    load.import_dataset(sandbox.warehouse, grown, sandbox.raw_folder)
+    return sandbox.warehouse.table(grown.master).read()
+
+
 def dedupe_master(spark: SparkSession, snapshot: str) -> DataFrame:
     """Repair the stored master. Returns its remaining rows with the number of copies that each had."""
     return repair.deduplicate(Sandbox(spark, snapshot).restore("raw_events"))
@@ -182,7 +239,7 @@ def compact_master(spark: SparkSession, snapshot: str) -> DataFrame:
     sandbox = Sandbox(spark, snapshot)
     master = sandbox.restore_master()
     master.append(sandbox.read("raw_events_delta"))
-    repair.compact(sandbox.warehouse, EVENTS.master)
+    repair.compact(master)
     return master.read()
 
 
@@ -238,6 +295,23 @@ def union_all(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_table(spark, snapshot, "raw_events").unionByName(read_table(spark, snapshot, "raw_events_delta"))
 
 
+@contextmanager
+def _failing(reason: str) -> Iterator[None]:
+    """A step that is meant to fail, for this reason and no other."""
+    try:
+        yield
+    except Exception as error:
+        if reason not in str(error):
+            raise
+        log.warning("as planned: %s", str(error).partition("\n")[0])
+    else:
+        raise RuntimeError(f"the step should have failed: {reason}")
+
+
+def _labelled(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items()))
+
+
 def _before_load(spark: SparkSession, snapshot: str, *file_tables: str) -> Sandbox:
     """A sandbox with the master in place and the given files waiting in their landing folders."""
     sandbox = Sandbox(spark, snapshot)

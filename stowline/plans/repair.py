@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.models.accounts import is_removal
-from stowline.scratch import checkpointed
-from stowline.session import unique_name
+from stowline.operators.rows import gathered
+from stowline.plans.load import final_table
+from stowline.scratch import cached, checkpointed
 from stowline.sources import messages
-from stowline.sources.warehouse import BASE_LOAD, Slicing, Table, Warehouse
+from stowline.sources.warehouse import Slicing, Table, Warehouse
 from stowline.spec import TableSpec
 
 # What loaders that turn every value into text have stored in place of null.
@@ -26,7 +27,7 @@ def deduplicate(master: Table) -> DataFrame:
     restored = rows.withColumns({name: F.when(~F.col(name).isin(*NULL_STAND_INS), F.col(name)) for name in texts})
     # The counts cannot be recomputed once the master is rewritten.
     counted = checkpointed(restored.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    master.replace(counted.drop("copies"), master.slicing)
+    master.replace(counted.drop("copies"), master.slicing, **master.shape.notes)
     return counted
 
 
@@ -35,38 +36,30 @@ def erase_removed_accounts(master: Table, events: DataFrame) -> None:
     master.delete(events.where(is_removal()).select("id"))
 
 
-def compact(warehouse: Warehouse, name: str, slicing: Slicing | None = None) -> None:
-    """Fold the many small partitions that appends leave into one per slice, optionally under a new ``slicing``.
+def compact(table: Table, slicing: Slicing | None = None) -> None:
+    """Fold the small files that appends and upserts leave into large ones, optionally under a new ``slicing``.
 
-    Only slices with appended rows are rewritten. They are set aside in a second table first, so that a compaction
-    which was interrupted is completed by the next. Drain and stop the table's streams until it has succeeded.
+    Only the slices that several writes have added to are rewritten. Drain and stop the table's streams first.
     """
-    table, aside = warehouse.table(name), warehouse.table(f"{name}_compacting")
-    slicing = slicing or table.slicing
-    in_place = slicing is not None and slicing == table.slicing
-    if not aside.has_load(BASE_LOAD):
-        scattered = {partition.slice for partition in table.partitions() if partition.load_id != BASE_LOAD}
-        aside.replace(table.read(scattered if in_place else None))
-    rows = aside.read()
-    if in_place:
-        table.replace_slices(rows, slicing.slices_of(rows))
-    else:
-        table.replace(rows, slicing)
-    aside.replace(rows.limit(0))
+    shape = table.shape
+    if shape.slicing is None or slicing not in (None, shape.slicing):
+        table.replace(table.read() if slicing else gathered(table.read()), slicing, **shape.notes)
+    elif scattered := table.scattered_slices():
+        table.replace_slices(table.read(scattered), scattered)
 
 
-def retry_dead_letters(warehouse: Warehouse, spec: TableSpec) -> None:
-    """Move the dead letters that fit ``spec``, usually a widened one, into its table. Stop the consumer first.
+def expire_and_upsert(master: Table, delta: DataFrame, key: str, expired: Column, load_id: str) -> None:
+    """Delete the rows that are ``expired`` or have a ``key`` of the delta, and insert the delta, as one change."""
+    with master.transaction() as draft:
+        draft.edit(lambda rows: rows.where(expired), lambda rows: rows.where(~expired.eqNullSafe(True)))
+        draft.delete(delta.select(key))
+        draft.append(delta, load_id)
 
-    They are set aside together with the id of their append, so that a retry which was interrupted is completed by
-    the next without storing any of them twice.
-    """
-    dead, aside = (warehouse.table(spec.audit_table(name)) for name in ("dead_letters", "retrying"))
-    if not aside.has_load(BASE_LOAD):
-        fitting = messages.sound_events(dead.read().select("message_id", "body"), spec.fields)
-        aside.replace(fitting.withColumn("_retry_id", F.lit(unique_name("retry"))))
-    rows = aside.read()
-    for (retry_id,) in rows.select("_retry_id").take(1):
-        warehouse.table(spec.final_table).create(spec.schema).append(rows, retry_id)
-        dead.delete(rows.select("message_id"))
-        aside.replace(rows.limit(0))
+
+def retry_dead_letters(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Move the dead letters that fit ``spec``, usually a widened one, into its table. Stop the consumer first."""
+    with warehouse.transaction() as together:
+        dead = together.table(spec.audit_table("dead_letters"))
+        with cached(messages.sound_events(dead.read().select("message_id", "body"), spec.fields)) as fitting:
+            final_table(together, spec).append(fitting)
+            dead.delete(fitting.select("message_id"))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stowline.plans.load import master_slicing
+from stowline.plans.load import slicing_of
 from stowline.scratch import shared_folder
 from stowline.session import unique_name
 from stowline.sources import landing, storage
 from stowline.sources.warehouse import Table, Warehouse
-from stowline.spec import EVENTS, ORGANIZATIONS, TableSpec
+from stowline.spec import EVENTS, ORGANIZATIONS, TableSpec, text_limits
 from stowline.streaming.queue import FILES_PER_BATCH
 
 # The landing folder that each file table stands for.
@@ -54,11 +54,10 @@ class Sandbox:
     """An empty warehouse and landing area in a new subfolder of the shared folder, to fill from a snapshot."""
 
     def __init__(self, spark: SparkSession, snapshot: str) -> None:
-        name = unique_name("sandbox")
         self.spark = spark
         self.snapshot = snapshot
-        self.root = f"{shared_folder(spark)}/{name}"
-        self.warehouse = Warehouse(spark, self.path("warehouse"), prefix=f"{name}_")
+        self.root = f"{shared_folder(spark)}/{unique_name('sandbox')}"
+        self.warehouse = Warehouse(spark, self.path("warehouse"))
         self.raw_folder = self.path("raw")
 
     def path(self, name: str) -> str:
@@ -78,7 +77,7 @@ class Sandbox:
     def restore_master(self, spec: TableSpec = EVENTS) -> Table:
         """Store the snapshot's events as the master, laid out for the spec's key."""
         table = self.warehouse.table(spec.master)
-        table.replace(self.read("raw_events"), master_slicing(spec))
+        table.replace(self.read("raw_events"), slicing_of(spec), limits=text_limits(spec.fields))
         return table
 
     def land(self, name: str, only: Column | None = None) -> str:

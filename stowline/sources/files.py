@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from datetime import date
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from stowline.functions import csv_text, json_text
 from stowline.functions.binding import using
+from stowline.functions.times import within_day
 from stowline.functions.values import converted, empty_to_null, fits_batch
 from stowline.operators.rows import with_computed
 from stowline.sources import landing
-from stowline.spec import Field
+from stowline.spec import Field, TableSpec
 
 SOUND = "sound"
 VERDICT_COLUMNS = ("file_path", "verdict", "record_count", "bad_record_count")
@@ -50,6 +52,14 @@ def check_csv(files: DataFrame, fields: Sequence[Field], delimiter: str) -> Data
     return _with_verdict(files, _csv_findings(tuple(fields), delimiter))
 
 
+def only_day(checked: DataFrame, spec: TableSpec, day: date | None) -> DataFrame:
+    """Keep only the records that a load of ``day`` takes. The verdicts remain those on the whole files."""
+    if day is None or not spec.filter_key:
+        return checked
+    key = spec.field(spec.filter_key)
+    return checked.withColumn("records", F.filter("records", lambda one: within_day(converted(one[key.name], key), day)))
+
+
 def raw_records(checked: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
     """One row per record of the sound files: the ``carry`` columns, ``record_no`` from 1, and the raw fields."""
     records = checked.where(is_sound()).select(*carry, F.posexplode("records").alias("place", "record"))

@@ -4,16 +4,22 @@ A *file table* has the columns ``file_path`` (below the folder), ``landed_at`` a
 taken whole because they are accepted or rejected whole, and a JSON array cannot be split anyway. Loads and
 audits work on file tables, so they do not care whether the files lie loose or were packed into Parquet. The
 text of a file that is not valid UTF-8 is null, which makes it malformed.
+
+Spark's reader takes the ordinary files. It skips the empty ones and those with hidden names in silence, so tasks
+list the folder for those through PyArrow. A folder that PyArrow cannot reach is therefore refused.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 import posixpath
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +28,16 @@ from pyspark.sql.streaming import DataStreamReader
 from stowline.session import moved_to, reading_session
 from stowline.sources import storage
 
-log = logging.getLogger(__name__)
-
 JSON_SUFFIX = ".json"
+LISTING = "file_path string, landed_at timestamp_ntz"
 # Paths with a part that Hadoop takes to be hidden, or with a colon, which it takes for the end of a scheme.
 _ODD_NAME = r"(?:\A|/)[_.]|:"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_LISTING = pa.schema([("file_path", pa.string()), ("modified", pa.timestamp("us", "UTC"))])
+# Markers and checksums that Hadoop's writers leave beside their output.
+_BOOKKEEPING = r"(?:(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)|\._COPYING_)\Z"
+# The first task lists this many folders itself, and leaves the others to further tasks.
+_FOLDERS_AT_FIRST = 8
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def is_watched_file() -> Column:
@@ -44,11 +53,10 @@ def is_batch_file() -> Column:
 def read_folder(spark: SparkSession, folder: str, *, suffix: str = "", recursive: bool = True) -> DataFrame:
     """The file table of a folder. A missing folder has no files."""
     if not storage.is_folder(spark, folder):
-        return _listed(spark, [])
+        return spark.createDataFrame([], f"{LISTING}, file_text string")
     root = storage.qualified(spark, folder)
     files = moved_to(_file_table(reading_session(spark).read, root, root, suffix, recursive), spark)
-    skipped = passed_over(spark, root, suffix=suffix, recursive=recursive)
-    return files if skipped is None else files.unionByName(skipped)
+    return files.unionByName(with_texts(passed_over(spark, root, suffix=suffix, recursive=recursive), root))
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,34 +86,57 @@ def stream_folder(spark: SparkSession, folder: str, *, recursive: bool, files_pe
     return moved_to(_file_table(reader, root, root, JSON_SUFFIX, recursive), spark)
 
 
-def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: bool) -> DataFrame | None:
-    """The files that Spark's readers skip in silence or cannot open: empty ones, and those with odd names.
+def passed_over(spark: SparkSession, folder: str, *, suffix: str, recursive: bool) -> DataFrame:
+    """The :data:`LISTING` of the files that Spark's readers skip or cannot open: empty ones, and those with odd names.
 
-    Only names are listed here; any content is read in tasks. None means that there are no such files.
+    Tasks list one folder at a time. Without ``recursive``, they enter no subfolder.
     """
-    try:
-        system, root = storage.for_tasks(spark, folder)
-    except (pa.ArrowException, OSError) as error:
-        log.warning("cannot look for empty or hidden files in %s: %s", folder, error)
-        return None
-    empty, hidden = [], []
-    for entry in system.get_file_info(pyarrow.fs.FileSelector(root, allow_not_found=True, recursive=recursive)):
-        path = entry.path[len(root) + 1 :]
-        if not entry.is_file or not path.endswith(suffix) or _is_bookkeeping(entry.base_name):
-            continue
-        if entry.size == 0:
-            empty.append({"file_path": path, "modified": entry.mtime})
-        elif re.search(_ODD_NAME, path):
-            hidden.append({"file_path": path, "modified": entry.mtime})
-    if not hidden:
-        return _listed(spark, empty) if empty else None
-
-    def content(path: str) -> bytes:
-        with system.open_input_file(f"{root}/{path}") as file:
-            return file.read()
-
-    text = _decoded(F.udf(content, "binary", useArrow=True)("file_path"))
-    return _listed(spark, empty).unionByName(_listed(spark, hidden).withColumn("file_text", text))
+    system, root = storage.for_tasks(spark, folder)
+    tasks = spark.sparkContext.defaultParallelism
+
+    def is_passed_over(entry: pyarrow.fs.FileInfo, path: str) -> bool:
+        is_odd = entry.size == 0 or re.search(_ODD_NAME, path)
+        return bool(entry.is_file and is_odd and path.endswith(suffix) and not re.search(_BOOKKEEPING, path))
+
+    def explore(most_folders: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass files on, and replace so many folders by what they hold. The path of a folder ends with its slash."""
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            waiting = deque(batch["file_path"].filter(batch["is_folder"]).to_pylist())
+            while waiting and most_folders > 0:
+                parent, found, most_folders = waiting.popleft(), [], most_folders - 1
+                for entry in system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{parent}", allow_not_found=True)):
+                    path = parent + entry.base_name
+                    if recursive and entry.type == pyarrow.fs.FileType.Directory:
+                        waiting.append(f"{path}/")
+                    elif is_passed_over(entry, path):
+                        found.append({"file_path": path, "landed_at": entry.mtime, "is_folder": False})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "is_folder": True} for path in waiting], batch.schema)
+
+    schema = f"{LISTING}, is_folder boolean"
+    entries = spark.sql("SELECT '' AS file_path, CAST(NULL AS timestamp_ntz) AS landed_at, true AS is_folder")
+    for most_folders in (_FOLDERS_AT_FIRST, math.inf) if recursive else (1,):
+        entries = entries.mapInArrow(partial(explore, most_folders), schema).repartition(tasks, "file_path")
+    return entries.drop("is_folder")
+
+
+def with_texts(listing: DataFrame, folder: str) -> DataFrame:
+    """Make a file table of a :data:`LISTING`, by reading its files in tasks."""
+    system, root = storage.for_tasks(listing.sparkSession, folder)
+
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            held, size = [], 0
+            for number, path in enumerate(paths.to_pylist(), 1):
+                with system.open_input_file(f"{root}/{path}") as file:
+                    held.append(file.read())
+                size += len(held[-1])
+                if size >= _BYTES_PER_BATCH or number == len(paths):
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+
+    return listing.withColumn("file_text", _decoded(F.arrow_udf(contents, "binary")("file_path")))
 
 
 def unpack(files: DataFrame, folder: str) -> None:
@@ -154,11 +185,6 @@ def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
-def _is_bookkeeping(name: str) -> bool:
-    """Markers and checksums that Hadoop's writers leave beside their output."""
-    return name == "_SUCCESS" or name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".crc"))
-
-
 def _file_table(
     reader: DataFrameReader | DataStreamReader, path: str, root: str, suffix: str, recursive: bool
 ) -> DataFrame:
@@ -175,11 +201,6 @@ def _file_table(
     )
 
 
-def _listed(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    listing = spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING))
-    return listing.select("file_path", _in_utc("modified").alias("landed_at"), F.lit("").alias("file_text"))
-
-
 def _decoded(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+from functools import cache
 
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
@@ -38,18 +41,49 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of a folder, or None if it is empty or missing."""
-    system, location = _hadoop(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else ()
-    return entries[0].getPath().toString() if len(entries) else None
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. This is only for those that the caller has just made itself."""
+    system, location = _hadoop(spark, path)
+    system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless it is gone or the target is there already. So a move is safe to repeat."""
+    system, old = _hadoop(spark, source)
+    new = _java(spark, "org.apache.hadoop.fs.Path")(target)
+    if system.exists(old) and not system.exists(new):
+        system.mkdirs(new.getParent())
+        if not system.rename(old, new) and not system.exists(new):
+            raise OSError(f"cannot move {source} to {target}")
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest path in a folder whose name matches a glob pattern, or None."""
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a glob pattern with no slash inside its braces."""
     system, location = _hadoop(spark, f"{literal_glob(folder)}/{pattern}")
-    in_order = system.globStatus(location) or ()
-    return in_order[len(in_order) - 1].getPath().toString() if len(in_order) else None
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # One joined text leaves the JVM in one call, whereas an array takes two for each element.
+    joined = "" if found is None else _java(spark, "scala.runtime.ScalaRunTime").genericWrapArray(found).mkString("\0")
+    return sorted(posixpath.join(*path.split("/")[-pattern.count("/") - 1 :]) for path in joined.split("\0") if path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _hadoop(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and its folders."""
+    system, location = _hadoop(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def literal_glob(path: str) -> str:
@@ -58,14 +92,39 @@ def literal_glob(path: str) -> str:
 
 
 def for_tasks(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A file system and path that can be sent to Python tasks, which have no access to Hadoop's."""
-    scheme, authority, rest = re.fullmatch(r"([^:]+):(//[^/]*)?(.*)", qualified(spark, path), re.DOTALL).groups()
+    """A file system and path that can be sent to Python tasks, which have no access to Hadoop's.
+
+    Mount tables are resolved first. A file system that PyArrow does not know is an error.
+    """
+    scheme, authority, rest = re.fullmatch(r"([^:]+):(//[^/]*)?(.*)", _unmounted(spark, path), re.DOTALL).groups()
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), rest
-    system, top = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
+    try:
+        system, top = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tasks cannot reach {path}: {error}") from error
     return system, top.rstrip("/") + rest
 
 
+def _unmounted(spark: SparkSession, path: str) -> str:
+    path = qualified(spark, path)
+    if not path.startswith("viewfs:"):
+        return path
+    system, location = _hadoop(spark, path)
+    if system.exists(location):
+        return system.resolvePath(location).toString().rstrip("/")
+    return f"{_unmounted(spark, posixpath.dirname(path))}/{posixpath.basename(path)}"
+
+
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str):
+    return _java_class(spark._jvm, name)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

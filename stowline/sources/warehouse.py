@@ -1,40 +1,47 @@
-"""Warehouse tables: partitioned Parquet tables in Spark's catalog, changed only by dynamic partition overwrite.
+"""Warehouse tables: folders of partitioned Parquet files, each change to which happens whole or not at all.
 
-Spark stages such a write and swaps the partitions in after its last task has succeeded. So a job that fails,
-on bad data or on lost executors, leaves the table as it was, and partitions that a change does not concern
-are neither read nor rewritten.
+A table is partitioned by an optional *slice* (a day or a hash bucket) and then by ``load_id``. Appended rows get
+partitions of their own under the id of their load, so repeating an append replaces it instead of doubling it. All
+other rows lie under the id ``base``. A small file beside them names the columns and the slicing.
 
-A table is partitioned by an optional *slice* (a day or a hash bucket) and then by ``load_id``. Appended rows
-get partitions of their own under the id of their load, so repeating an append overwrites it instead of
-doubling it. All other rows lie under the id ``base``.
-
-Several jobs may append to a table at once, but any other change needs the table to itself.
+A change lists only the slices that it concerns and rewrites only the files that hold a row it removes. See
+:mod:`stowline.sources.changes` for how it takes effect. Several jobs may append to a table at once, but any other
+change needs the table to itself.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import posixpath
 import re
-import threading
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Any, NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.functions import sql_text
 from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
 from stowline.operators.upsert import last_wins
 from stowline.session import default_settings, listing_settings, unique_name
 from stowline.sources import storage
+from stowline.sources.changes import VISIBLE, Change, Journal
 
 LOAD_ID = "load_id"
 BASE_LOAD = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_creating = threading.Lock()
+_SHAPE_FILE = "_table.json"
+_FILE = "_file"
+
+Slices = Collection[str | None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class MissingTableError(LookupError):
@@ -50,7 +57,7 @@ class Slicing:
 
     @classmethod
     def named(cls, name: str) -> Slicing | None:
-        """The slicing that a column stands for, if any. A table's folders describe it in this way."""
+        """The slicing that a partition column stands for, if any."""
         match = re.fullmatch(r"(.+)__(?:day|bucket_of_(\d+))", name)
         return cls(match[1], int(match[2]) if match[2] else None) if match else None
 
@@ -58,10 +65,6 @@ class Slicing:
     def name(self) -> str:
         return f"{self.column}__bucket_of_{self.buckets}" if self.buckets else f"{self.column}__day"
 
-    @property
-    def type(self) -> str:
-        return "int" if self.buckets else "date"
-
     @property
     def value(self) -> Column:
         return F.pmod(F.xxhash64(self.column), self.buckets).cast("int") if self.buckets else day_of(self.column)
@@ -71,279 +74,347 @@ class Slicing:
         return {row[0] for row in rows.select(self.value.cast("string")).distinct().collect()}
 
 
+class Shape(NamedTuple):
+    """A table's columns and slicing, and the ``notes`` that jobs keep with its rows."""
+
+    schema: T.StructType
+    slicing: Slicing | None
+    notes: dict[str, Any]
+
+
 class Partition(NamedTuple):
     """One folder of a table. ``slice`` is None for the null day, and in tables without slices."""
 
     slice: str | None
     load_id: str
 
+    @classmethod
+    def of(cls, file: str) -> Partition:
+        """The partition that a file lies in."""
+        sliced, load_id = (part.partition("=")[2] for part in file.split("/")[-3:-1])
+        return cls(None if sliced in ("", _NULL_PARTITION) else sliced, load_id)
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Namespaces and tables below one folder.
-
-    ``prefix`` goes before every namespace in the catalog, so that several warehouses can share a session.
-    """
+    """Namespaces and tables below one folder."""
 
     spark: SparkSession
     root: str
-    prefix: str = ""
+    change: Change | None = None
+
+    @cached_property
+    def journal(self) -> Journal:
+        return self.change.journal if self.change else Journal(self.spark, storage.qualified(self.spark, self.root))
 
     def table(self, name: str) -> Table:
         """The table called ``namespace.table``, which need not exist yet."""
-        if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
+        if not re.fullmatch(r"[A-Za-z]\w*\.\w+", name, re.ASCII):
             raise ValueError(f"{name!r} is not of the form namespace.table")
-        namespace, table = name.lower().split(".")
-        folder = f"{storage.qualified(self.spark, self.root)}/{namespace}"
-        return Table(self.spark, self.prefix + namespace, table, folder)
-
-    def sql(self, text: str) -> DataFrame:
-        """Run SQL in which warehouse tables are written in braces, as in ``FROM {staging.raw_events}``."""
-        tables: dict[str, DataFrame] = {}
-
-        def placeholder(match: re.Match) -> str:
-            if not match[1]:
-                return match[0] * 2
-            key = f"table_{len(tables)}"
-            tables[key] = self.table(match[1]).read()
-            return f"{{{key}}}"
-
-        template = re.sub(r"\{([A-Za-z]\w*\.\w+)\}|[{}]", placeholder, text)
+        return Table(self, name.lower())
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """A view of the warehouse whose changes show only to itself, until all take effect at the end of the block.
+
+        If the block raises an error, none does. A transaction within a transaction is part of the outer one.
+        """
+        if self.change and self.change.is_open:
+            yield self
+            return
+        change = Change(self.journal)
+        try:
+            yield replace(self, change=change)
+            change.commit()
+        finally:
+            change.close()
+
+    def sql(self, text: str, **frames: DataFrame) -> DataFrame:
+        """Run a query that names tables as ``staging.raw_events``, and any given frames as ``{name}``.
+
+        To change tables with SQL, see :func:`stowline.plans.scripts.run_script`.
+        """
+
+        def resolve(name: str, is_certain: bool) -> DataFrame | None:
+            if "." not in name:
+                return frames.get(name)
+            return self.table(name).read() if is_certain or self.table(name).exists() else None
+
+        template, tables = sql_text.bind_tables(text, resolve)
         return self.spark.sql(template, **tables) if tables else self.spark.sql(text)
 
 
 class Table:
-    """One table of a :class:`Warehouse`."""
+    """One table of a :class:`Warehouse`. Rows that were read from it must be used before it changes again."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.name = name
+        self.folder = f"{warehouse.journal.root}/{name.replace('.', '/')}"
 
-    def __init__(self, spark: SparkSession, namespace: str, table: str, namespace_folder: str) -> None:
-        self.spark = spark
-        self.name = f"`{namespace}`.`{table}`"
-        self.folder = f"{namespace_folder}/{table}"
-        self._namespace = namespace
-        self._namespace_folder = namespace_folder
-        self._found = False
+    @contextmanager
+    def transaction(self) -> Iterator[Table]:
+        """This table within a :meth:`Warehouse.transaction`."""
+        with self.warehouse.transaction() as pending:
+            yield pending.table(self.name)
 
     def exists(self) -> bool:
-        """Whether the table exists. One that an earlier session left on disk is entered in the catalog."""
-        if not self._found and self.spark.catalog.tableExists(self.name):
-            self._refuse_if_foreign()
-            self._found = True
-        return self._found or self._attach()
+        """Whether the table was created."""
+        return bool(self._change.find(self.folder, _SHAPE_FILE))
 
-    def create(self, schema: T.StructType | str, slicing: Slicing | None = None) -> Table:
+    def create(self, schema: T.StructType | str, slicing: Slicing | None = None, **notes: Any) -> Table:
         """Create the table and its namespace if they are absent. An existing table keeps its shape."""
-        with _creating:
+        with self.warehouse.journal.lock:
             if not self.exists():
-                self._register(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, slicing)
+                self._refuse_foreign_files(slicing)
+                with self.transaction() as draft:
+                    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+                    draft._describe(Shape(columns, slicing, notes))
         return self
 
+    def drop(self) -> None:
+        """Remove the table."""
+        self._require()
+        with self.transaction() as draft:
+            draft._change.clear(self.folder)
+
+    @property
+    def shape(self) -> Shape:
+        with self.warehouse.journal.lock:
+            stored = json.loads(storage.read_text(self.spark, self._require()))
+        return Shape(T.StructType.fromJson(stored["schema"]), Slicing.named(stored["slicing"]), stored["notes"])
+
     @property
     def slicing(self) -> Slicing | None:
-        return _slicing_of(self._stored())
+        return self.shape.slicing
+
+    def annotate(self, **notes: Any) -> None:
+        """Keep some small JSON values with the table, until it is replaced."""
+        shape = self.shape
+        with self.transaction() as draft:
+            draft._describe(shape._replace(notes=shape.notes | notes))
+
+    def add_columns(self, columns: Sequence[T.StructField]) -> None:
+        """Add columns that are null in all rows so far. No file is rewritten."""
+        shape = self.shape
+        with self.transaction() as draft:
+            draft._describe(shape._replace(schema=T.StructType([*shape.schema, *columns])))
 
-    def read(self, slices: Collection[str | None] | None = None, *, except_load: str | None = None) -> DataFrame:
+    def read(self, slices: Slices | None = None, *, except_load: str | None = None) -> DataFrame:
         """The table's rows, or only those of some slices, or without those appended by one load."""
-        self._refresh()
-        rows = self._stored()
-        slicing = _slicing_of(rows)
-        if slices is not None:
-            rows = rows.where(_in_slices(slicing, slices))
-        if except_load is not None:
-            rows = rows.where(F.col(LOAD_ID) != except_load)
-        return rows.drop(*_partition_columns(slicing))
+        with self.warehouse.journal.lock:
+            shape = self.shape
+            if slices is None and except_load is None and not self._change.touches(self.folder):
+                return self._scan(shape, [self.folder])
+            excepted = self._files(shape, load_id=except_load) if except_load else ()
+            return self._scan(shape, set(self._files(shape, slices)).difference(excepted))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The slices in which rows equal to ``keys`` can lie; all of them if ``keys`` does not tell."""
-        slicing = self.slicing
-        return self.read(slicing.slices_of(keys) if slicing and slicing.column in keys.columns else None)
+        return self.read(_slices_near(self.slicing, keys))
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that were appended under one id."""
-        rows = self._stored()
-        return rows.where(F.col(LOAD_ID) == load_id).drop(*_partition_columns(_slicing_of(rows)))
+        shape = self.shape
+        return self._scan(shape, self._files(shape, load_id=load_id))
 
     def has_load(self, load_id: str) -> bool:
         """Whether any rows were appended under this id."""
-        return self.exists() and any(partition.load_id == load_id for partition in self.partitions())
+        return self.exists() and bool(self._files(self.shape, load_id=load_id))
 
     def partitions(self) -> set[Partition]:
         """The table's current partitions."""
-        self._refresh()
-        found = set()
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            *sliced, load_id = (part.partition("=")[2] for part in path.split("/"))
-            found.add(Partition(sliced[0] if sliced and sliced[0] != _NULL_PARTITION else None, load_id))
-        return found
-
-    def replace(self, rows: DataFrame, slicing: Slicing | None = None) -> None:
+        return set(map(Partition.of, self._files(self.shape)))
+
+    def versions(self) -> dict[str | None, str]:
+        """A digest of each slice that changes whenever its rows do, as no file name is ever used twice."""
+        names = self._file_names().items()
+        return {key: hashlib.sha256(" ".join(sorted(files)).encode()).hexdigest()[:16] for key, files in names}
+
+    def scattered_slices(self) -> set[str | None]:
+        """The slices whose files come from several writes. Spark puts the id of a write after the task's number."""
+        return {key for key, files in self._file_names().items() if len({name.split("-")[2] for name in files}) > 1}
+
+    def replace(self, rows: DataFrame, slicing: Slicing | None = None, **notes: Any) -> None:
         """Make ``rows`` the table's whole content, and their columns its shape."""
-        stored = self.create(rows.schema, slicing)._stored()
-        placed = _placed(rows, slicing, F.lit(BASE_LOAD))
-        reshaped = placed.dtypes != stored.dtypes
-        self._overwrite(placed, self.partitions(), by_path=reshaped)
-        if reshaped:
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._register(rows.schema, slicing)
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def replace_slices(self, rows: DataFrame, slices: Collection[str | None]) -> None:
+        if not self.exists():
+            self._refuse_foreign_files(slicing)
+        shape = Shape(rows.schema, slicing, notes)
+        with self.transaction() as draft:
+            staged = draft._stage(shape, _conformed(shape, rows))
+            draft._change.clear(self.folder)
+            draft._describe(shape, staged)
+
+    def replace_slices(self, rows: DataFrame, slices: Slices) -> None:
         """Make ``rows``, which must all belong to the given slices, the whole content of those slices."""
-        outdated = {partition for partition in self.partitions() if partition.slice in slices}
-        self._overwrite(self._conformed(rows, F.lit(BASE_LOAD)), outdated)
+        shape = self.shape
+        self._exchange(shape, self._files(shape, slices), _conformed(shape, rows))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows, creating the table if need be. Repeating the call with the same id adds nothing more."""
-        self.create(rows.schema)
-        self._overwrite(self._conformed(rows, F.lit(_own_load_id(load_id))))
+        """Add rows, creating the table if need be. They replace all that was appended under the same id before."""
+        shape, load_id = self.create(rows.schema).shape, _own_load_id(load_id)
+        self._exchange(shape, self._files(shape, load_id=load_id), _conformed(shape, rows, F.lit(load_id)))
+
+    def append_in_groups(self, rows: DataFrame, load_id: str, group: Column) -> None:
+        """Like :meth:`append`, but the rows of each ``group`` number appear by themselves, in order.
+
+        One job writes all groups. This cannot be part of a transaction.
+        """
+        if self.warehouse.change and self.warehouse.change.is_open:
+            raise ValueError("groups take effect one by one, which they cannot within a transaction")
+        shape, journal = self.shape, self.warehouse.journal
+        with self.transaction() as draft:
+            staged = draft._stage(shape, _conformed(shape, rows, F.concat(F.lit(f"{_own_load_id(load_id)}-"), group)))
+            moves = defaultdict(list)
+            for path in storage.matches(self.spark, staged, _partition_pattern(shape.slicing)):
+                moves[int(path.rpartition("-")[2])].append((f"{staged}/{path}", f"{self.folder}/{path}"))
+            self._exchange(shape, self._files(shape, load_id=load_id), None)
+            for number in sorted(moves):
+                journal.apply(f"{draft._change.name}_{number}", moves[number])
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row that equals a row of ``keys`` in the columns of ``keys``. Null matches nothing."""
-        self.merge(keys, self.read().limit(0))
+        self._merge(self.shape, keys.dropna(), None)
 
     def upsert(
-        self, rows: DataFrame, key: str, load_id: str | None = None, *, rank: str | None = None
+        self,
+        rows: DataFrame,
+        key: str,
+        load_id: str | None = None,
+        *,
+        rank: str | None = None,
+        slices: Slices | None = None,
     ) -> set[str | None]:
         """Replace all rows whose ``key`` occurs in ``rows`` by ``rows``, and return the slices that changed.
 
         Given a ``rank`` column, only the rows with a key's greatest rank are stored. Rows with a null key replace
-        nothing. They are appended under ``load_id``, so every call that does not repeat the id adds them again.
+        nothing, so every call that does not repeat a ``load_id`` adds them again. A caller that knows the ``slices``
+        in which the keys can lie saves the search for them.
         """
-        placement = F.when(F.col(key).isNull(), _own_load_id(load_id)).otherwise(BASE_LOAD)
-        offered = self._conformed(rows, placement)
-        placed = self._conformed(last_wins(rows, key, rank), placement) if rank else offered
-        # If the key decides the slice, rows that lose would have gone where the winners go.
-        slicing = _slicing_of(placed)
-        alike = offered if slicing is None or slicing.column == key else placed
-        return self._merge(rows.select(key).dropna(), placed, placed_like=alike)
+        shape = self.shape
+        placement = F.when(F.col(key).isNull(), _own_load_id(load_id) if load_id else BASE_LOAD).otherwise(BASE_LOAD)
+        added = _conformed(shape, last_wins(rows, key, rank) if rank else rows, placement)
+        earlier = self._files(shape, load_id=load_id) if load_id else ()
+        return self._merge(shape, rows.select(key).dropna(), added, slices, earlier)
 
     def put(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or update rows of a table with a unique key, in which null is a value like any other."""
-        self._merge(rows.select(*keys), self._conformed(rows, F.lit(BASE_LOAD)))
+        shape = self.shape
+        self._merge(shape, rows.select(*keys), _conformed(shape, rows))
 
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """In one write, :meth:`delete` the ``keys`` and add the ``rows``."""
-        self._merge(keys.dropna(), self._conformed(rows, F.lit(BASE_LOAD)))
+        shape = self.shape
+        self._merge(shape, keys.dropna(), _conformed(shape, rows))
 
-    def _merge(self, keys: DataFrame, placed: DataFrame, placed_like: DataFrame | None = None) -> set[str | None]:
-        """Rewrite just the partitions that gain a row or hold one of the keys.
+    def edit(self, concerned: Transform, edited: Transform) -> None:
+        """Replace the files that hold a ``concerned`` row by their ``edited`` rows.
 
-        ``placed_like`` fills the same partitions as ``placed``, but is cheaper to scan.
+        Both functions must decide row by row, and pass on the columns that they do not know.
         """
-        existing, stored = self.partitions(), self._stored()
-        slicing = _slicing_of(stored)
-        prunable = slicing is not None and slicing.column in keys.columns
-        # One job finds where the new rows go and, marked by an empty id, which slices can hold the keys.
-        key_slices = [_placed(keys, slicing, F.lit(""))] if prunable else []
-        found = _partitions_in(placed if placed_like is None else placed_like, *key_slices)
-        gaining = {partition for partition in found & existing if partition.load_id == BASE_LOAD}
-        suspects = {
-            partition for partition in existing - found if not prunable or Partition(partition.slice, "") in found
-        }
-
-        def matched(partitions: Collection[Partition], how: str) -> DataFrame:
-            rows = stored.where(_in_partitions(slicing, partitions))
+        shape = self.shape
+        files = self._files_holding(shape, self._files(shape), concerned)
+        if files:
+            self._exchange(shape, files, _conformed(shape, edited(self._located(shape, files)), F.col(LOAD_ID)))
+
+    def _merge(
+        self,
+        shape: Shape,
+        keys: DataFrame,
+        added: DataFrame | None,
+        slices: Slices | None = None,
+        outdated: Collection[str] = (),
+    ) -> set[str | None]:
+        def matched(rows: DataFrame, how: str = "semi") -> DataFrame:
             return join_on(rows, keys.distinct(), keys.columns, how, nulls_match=True)
 
-        losing = _partitions_in(matched(suspects, "semi")) if suspects else set()
-        if found or losing:
-            self._overwrite(matched(gaining | losing, "anti").unionByName(placed), losing)
-        return {partition.slice for partition in found | losing}
-
-    def _overwrite(self, placed: DataFrame, outdated: Collection[Partition] = (), *, by_path: bool = False) -> None:
-        """Replace the partitions that receive rows, and empty the other ``outdated`` ones.
-
-        Spark leaves a partition alone when there are no rows for it. File names are unique to a write, so such
-        a partition is known by still holding one of its earlier files.
-        """
-        slicing = self.slicing if outdated else None
-        earlier = {part: storage.any_file(self.spark, self._folder_of(slicing, part)) for part in outdated}
-        columns = _partition_columns(_slicing_of(placed))
-        settings = listing_settings(self.spark)
-        if len(columns) > 1:
+        nearby = self._files(shape, _slices_near(shape.slicing, keys) if slices is None else slices)
+        files = self._files_holding(shape, set(nearby).difference(outdated), matched)
+        if files:
+            kept = matched(self._located(shape, files), "anti").drop(_FILE)
+            added = kept if added is None else kept.unionByName(added)
+        return self._exchange(shape, [*files, *outdated], added)
+
+    def _exchange(self, shape: Shape, files: Collection[str], rows: DataFrame | None) -> set[str | None]:
+        """Put conformed rows in the place of some files, and return the slices that changed."""
+        with self.transaction() as draft:
+            changed = list(files)
+            if rows is not None:
+                staged = draft._stage(shape, rows)
+                draft._change.add(self.folder, staged)
+                filled = storage.matches(self.spark, staged, _partition_pattern(shape.slicing))
+                changed += [f"{staged}/{partition}/" for partition in filled]
+            draft._change.retire(files)
+        return {Partition.of(path).slice for path in changed}
+
+    def _stage(self, shape: Shape, rows: DataFrame) -> str:
+        staged, columns, settings = self._change.new_folder(), [LOAD_ID], {}
+        if shape.slicing:
+            columns.insert(0, shape.slicing.name)
             # Opening files dominates small writes, so slices should be written side by side however small.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
             # Rebalancing gives files of a good size, and splits a slice that is too large for one task.
-            placed = placed.hint("rebalance", *columns[:-1])
-        with default_settings(placed.sparkSession, settings):
-            if by_path:
-                writer = placed.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
-                writer.parquet(self.folder, mode="overwrite")
-            else:
-                placed.write.insertInto(self.name, overwrite=True)
-        for partition, file in earlier.items():
-            if file and storage.exists(self.spark, file):
-                self._empty(partition)
-
-    def _empty(self, partition: Partition) -> None:
-        slicing = self.slicing
-        values = [f"{LOAD_ID} = {_sql_text(partition.load_id)}"]
-        if slicing:
-            values.insert(0, f"`{slicing.name}` = {_sql_text(partition.slice)}")
-        clause = f"PARTITION ({', '.join(values)})"
-        nulls = ", ".join("NULL" for _ in self._stored().columns[: -len(values)])
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
-
-    def _stored(self) -> DataFrame:
-        """The rows with their partition columns."""
-        self._require()
-        return self.spark.table(self.name)
-
-    def _refresh(self) -> None:
-        """Catch up with other applications. Without a metastore, their partitions show only on disk."""
-        self._require()
-        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self.spark.catalog.refreshTable(self.name)
+            rows = rows.withColumn(shape.slicing.name, shape.slicing.value).hint("rebalance", shape.slicing.name)
+        with default_settings(rows.sparkSession, settings):
+            rows.write.partitionBy(*columns).parquet(staged)
+        return staged
+
+    def _describe(self, shape: Shape, staged: str | None = None) -> None:
+        change, slicing = self._change, shape.slicing.name if shape.slicing else ""
+        staged = staged or change.new_folder()
+        stored = {"schema": shape.schema.toNullable().jsonValue(), "slicing": slicing, "notes": shape.notes}
+        storage.write_text(self.spark, f"{staged}/{_SHAPE_FILE}", json.dumps(stored))
+        change.retire(change.find(self.folder, _SHAPE_FILE))
+        change.add(self.folder, staged)
 
-    def _require(self) -> None:
-        if not self.exists():
-            raise MissingTableError(f"the table {self.name} does not exist at {self.folder}")
-
-    def _conformed(self, rows: DataFrame, load_id: Column) -> DataFrame:
-        stored = self._stored()
-        return _placed(rows, _slicing_of(stored), load_id).select(*stored.columns)
-
-    def _folder_of(self, slicing: Slicing | None, partition: Partition) -> str:
-        sliced = f"/{slicing.name}={partition.slice or _NULL_PARTITION}" if slicing else ""
-        return f"{self.folder}{sliced}/{LOAD_ID}={partition.load_id}"
-
-    def _register(self, schema: T.StructType, slicing: Slicing | None) -> None:
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        sliced = f"`{slicing.name}` {slicing.type}, " if slicing else ""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self._namespace}` LOCATION {_sql_text(self._namespace_folder)}"
-        )
-        storage.make_folder(self.spark, self.folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({sliced}{LOAD_ID} string) LOCATION {_sql_text(self.folder)}"
-        )
-        self._found = True
-
-    def _refuse_if_foreign(self) -> None:
-        """In a table that is set up in any other way, an overwrite could replace all rows."""
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        is_dynamic = "partitionoverwritemode=dynamic" in details.get("Storage Properties", "").lower()
-        if not is_dynamic or details.get("Location") != self.folder:
-            raise ValueError(f"the catalog's table {self.name} is not the warehouse table at {self.folder}")
-
-    def _attach(self) -> bool:
-        if not storage.exists(self.spark, self.folder):
-            return False
-        try:
-            found = self.spark.read.parquet(storage.literal_glob(self.folder))
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        slicing = _slicing_of(found)
-        self._register(found.drop(*_partition_columns(slicing)).schema, slicing)
-        self.spark.catalog.recoverPartitions(self.name)
-        return True
+    @property
+    def _change(self) -> Change:
+        """The open transaction's change, or else an empty one, through which the table shows as it is stored."""
+        change = self.warehouse.change
+        return change if change and change.is_open else Change(self.warehouse.journal)
+
+    def _require(self) -> str:
+        for path in self._change.find(self.folder, _SHAPE_FILE):
+            return path
+        raise MissingTableError(f"the table {self.name} does not exist at {self.folder}")
+
+    def _refuse_foreign_files(self, slicing: Slicing | None) -> None:
+        """A new table may take over partitions that are laid out like its own, but nothing else."""
+        own = f"{self.folder}/{slicing.name if slicing else LOAD_ID}="
+        if not all(path.startswith(own) for path in self._change.find(self.folder, VISIBLE)):
+            raise ValueError(f"{self.folder} holds files that are not the warehouse table {self.name}")
+
+    def _files(self, shape: Shape, slices: Slices | None = None, load_id: str | None = None) -> list[str]:
+        if slices is not None and not slices:
+            return []
+        return self._change.find(self.folder, f"{_partition_pattern(shape.slicing, slices, load_id)}/{VISIBLE}")
+
+    def _file_names(self) -> dict[str | None, list[str]]:
+        names = defaultdict(list)
+        for file in self._files(self.shape):
+            names[Partition.of(file).slice].append(posixpath.basename(file))
+        return names
+
+    def _files_holding(self, shape: Shape, files: Collection[str], concerned: Transform) -> list[str]:
+        if not files:
+            return []
+        found = {row[0] for row in concerned(self._located(shape, files)).select(_FILE).distinct().collect()}
+        return [file for file in files if "/".join(file.split("/")[-3:]) in found]
+
+    def _located(self, shape: Shape, files: Iterable[str]) -> DataFrame:
+        """The rows of some files, each with the end of its file's path and with its load id."""
+        file = F.substring_index("_metadata.file_path", "/", -3)
+        load_id = F.substring_index(F.substring_index(file, "=", -1), "/", 1)
+        return self._scan(shape, files).withColumns({_FILE: file, LOAD_ID: load_id})
+
+    def _scan(self, shape: Shape, paths: Iterable[str]) -> DataFrame:
+        patterns = sorted(map(storage.literal_glob, paths))
+        if not patterns:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in shape.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(shape.schema).parquet(*patterns, recursiveFileLookup=True)
 
 
 def _own_load_id(given: str | None) -> str:
@@ -352,46 +423,20 @@ def _own_load_id(given: str | None) -> str:
     return given or unique_name("load")
 
 
-def _partition_columns(slicing: Slicing | None) -> list[str]:
-    return [slicing.name, LOAD_ID] if slicing else [LOAD_ID]
-
-
-def _placed(rows: DataFrame, slicing: Slicing | None, load_id: Column) -> DataFrame:
-    """The rows with their partition columns, which come last."""
-    sliced = [slicing.value.alias(slicing.name)] if slicing else []
-    return rows.select("*", *sliced, load_id.alias(LOAD_ID))
-
-
-def _slicing_of(placed: DataFrame) -> Slicing | None:
-    return Slicing.named(placed.columns[-2])
-
-
-def _partitions_in(*placed: DataFrame) -> set[Partition]:
-    slicing = _slicing_of(placed[0])
-    sliced = (F.col(slicing.name) if slicing else F.lit(None)).cast("string")
-    labels = reduce(DataFrame.union, (rows.select(sliced, LOAD_ID) for rows in placed))
-    return {Partition(*row) for row in labels.distinct().collect()}
-
-
-def _in_slices(slicing: Slicing, slices: Collection[str | None]) -> Column:
-    listed = _is_among(f"`{slicing.name}`", set(slices) - {None}, slicing.type)
-    return listed | F.col(slicing.name).isNull() if None in slices else listed
-
-
-def _in_partitions(slicing: Slicing | None, partitions: Collection[Partition]) -> Column:
-    labels = ["/".join(filter(None, partition)) for partition in partitions]
+def _partition_pattern(slicing: Slicing | None, slices: Slices | None = None, load_id: str | None = None) -> str:
+    """A glob for partition folders. A load includes the groups that it was appended in."""
+    loads = f"{LOAD_ID}=*" if load_id is None else f"{LOAD_ID}={{{load_id},{load_id}-*}}"
     if slicing is None:
-        return _is_among(LOAD_ID, labels)
-    # The first condition is implied by the second, but is one that a metastore can evaluate.
-    in_slices = _in_slices(slicing, {partition.slice for partition in partitions})
-    return in_slices & _is_among(f"concat_ws('/', `{slicing.name}`, {LOAD_ID})", labels)
+        return loads
+    listed = "*" if slices is None else "{" + ",".join(value or _NULL_PARTITION for value in slices) + "}"
+    return f"{slicing.name}={listed}/{loads}"
 
 
-def _is_among(expression: str, texts: Collection[str], kind: str = "string") -> Column:
-    """Like ``isin``, which would take several calls into the JVM for each of thousands of partitions."""
-    values = ", ".join(f"{kind}({_sql_text(text)})" for text in sorted(texts))
-    return F.expr(f"{expression} IN ({values})" if values else "false")
+def _slices_near(slicing: Slicing | None, keys: DataFrame) -> Slices | None:
+    return slicing.slices_of(keys) if slicing and slicing.column in keys.columns else None
 
 
-def _sql_text(value: str | None) -> str:
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _conformed(shape: Shape, rows: DataFrame, load_id: Column | None = None) -> DataFrame:
+    """The table's columns of some rows, by name and in its types, and the load that each row goes under."""
+    values = (F.col(f"`{column.name}`").cast(column.dataType).alias(column.name) for column in shape.schema)
+    return rows.select(*values, (F.lit(BASE_LOAD) if load_id is None else load_id).alias(LOAD_ID))

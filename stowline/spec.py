@@ -12,21 +12,25 @@ import yaml
 from pyspark.sql import types as T
 
 BUNDLED_SPECS = Path(__file__).parent / "specs"
+DEFAULT_BUCKETS = 32
 
 # The SQL type names that a spec may use, apart from numeric and decimal, which take arguments.
 _TYPES: dict[str, T.DataType] = {
     "varchar": T.StringType(),
     "character varying": T.StringType(),
     "text": T.StringType(),
+    "string": T.StringType(),
     "smallint": T.ShortType(),
     "int": T.IntegerType(),
     "integer": T.IntegerType(),
     "bigint": T.LongType(),
     "real": T.FloatType(),
+    "double": T.DoubleType(),
     "double precision": T.DoubleType(),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp": T.TimestampNTZType(),
+    "timestamp_ntz": T.TimestampNTZType(),
 }
 # The columns that loads and streams keep beside the declared ones. Names with "__" are reserved too.
 _RESERVED = {"body", "commit_no", "fault", "file_path", "load_id", "message_id", "record_no", "source_file"}
@@ -75,6 +79,8 @@ class TableSpec:
     A load replaces ``table`` with the files in ``folder``. If ``master`` is set, ``table`` is only the
     latest delta, and is then upserted into ``master`` by ``key``. ``filter_key`` is the column that a
     one-day load filters on; a dataset without one always loads in full.
+
+    The final table is sliced by ``slice_by``, by default the key: into days for a time, else into ``buckets``.
     """
 
     table: str
@@ -84,6 +90,8 @@ class TableSpec:
     filter_key: str | None = None
     master: str | None = None
     key: str | None = None
+    slice_by: str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     def __post_init__(self) -> None:
         folded = {name.lower() for name in self.names}
@@ -95,6 +103,10 @@ class TableSpec:
             raise SpecError(f"filter_key {self.filter_key!r} is no declared timestamp or date column")
         if self.master and self.key not in self.names:
             raise SpecError(f"delta_key {self.key!r} is no declared column")
+        if self.slice_by and self.slice_by not in self.names:
+            raise SpecError(f"slice_by {self.slice_by!r} is no declared column")
+        if not isinstance(self.buckets, int) or self.buckets < 1:
+            raise SpecError("buckets must be a whole number of at least 1")
         if self.master == self.table:
             raise SpecError("master_table must differ from table_name")
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
@@ -144,16 +156,24 @@ def parse_spec(entries: Mapping[str, Any]) -> TableSpec:
     upsert = entries.get("delta_params")
     return TableSpec(
         table=f"{namespace}.{_identifier(entries, 'table_name')}",
-        fields=tuple(_field(column) for column in columns),
+        fields=tuple(parse_field(column) for column in columns),
         folder=entries.get("load_prefix"),
         delimiter=str(entries.get("delimiter", ",")),
         filter_key=entries.get("filter_key"),
         master=f"{namespace}.{_identifier(upsert, 'master_table')}" if upsert else None,
         key=_identifier(upsert, "delta_key") if upsert else None,
+        slice_by=entries.get("slice_by"),
+        buckets=entries.get("buckets", DEFAULT_BUCKETS),
     )
 
 
-def _field(entries: Mapping[str, Any]) -> Field:
+def text_limits(fields: Sequence[Field]) -> dict[str, int]:
+    """The limit of each text column that has one."""
+    return {field.name: field.limit for field in fields if field.limit is not None}
+
+
+def parse_field(entries: Mapping[str, Any]) -> Field:
+    """Build a column from its ``name``, its SQL ``type`` and an optional ``length``."""
     name = _identifier(entries, "name")
     declared = str(_required(entries, "type")).strip().lower()
     if entries.get("length"):

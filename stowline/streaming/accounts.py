@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,14 +11,19 @@ from stowline.models.accounts import ADDED, ATTRIBUTES, REMOVED, account_events,
 from stowline.operators.joins import join_on
 from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table
+from stowline.spec import DEFAULT_BUCKETS
 from stowline.streaming.commits import Commit, Progress, for_each_commit
 
+# The microseconds of a day fit this many bits.
+_CLOCK_BITS = 37
 
-def maintain_states(events: DataFrame, table: Table, progress: Progress, fold_every: int = 50) -> StreamingQuery:
-    """Keep each account's latest event, by time and then message id. Read the table with :func:`latest_states`.
 
-    Accounts are spread evenly, so updating rows in place would rewrite the whole table at every commit. Instead
-    a commit appends the states that it has seen, and every ``fold_every`` commits the outdated ones are dropped.
+def maintain_states(
+    events: DataFrame, table: Table, progress: Progress, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
+    """Keep one row per account: its latest event, by time and then message id.
+
+    A commit rewrites only the files that hold a state which it supersedes, so repeating it changes nothing.
     """
     states = account_events(events).select(
         "id",
@@ -27,48 +32,49 @@ def maintain_states(events: DataFrame, table: Table, progress: Progress, fold_ev
         F.col("received_at").alias("last_event_at"),
         F.col("message_id").alias("last_message_id"),
     )
-    table.create(states.schema)
+    table.create(states.schema, Slicing("id", buckets))
+    state = F.struct("last_event_at", "last_message_id", "is_removed", *ATTRIBUTES)
 
-    def store(rows: DataFrame, commit: Commit) -> None:
-        table.append(latest_states(rows), commit.load_id)
-        if (commit.number + 1) % fold_every == 0:
-            table.replace(latest_states(table.read()))
+    def store(rows: DataFrame, _: Commit) -> None:
+        with cached(rows.groupBy("id").agg(F.max(state).alias("seen"))) as incoming:
+            compared = join_on(incoming, table.read_near(incoming).select("id", state.alias("known")), ["id"], "left")
+            newer = compared.where(F.col("known").isNull() | (F.col("seen") > F.col("known")))
+            with cached(newer.select("id", "seen.*")) as changed:
+                table.put(changed, ["id"])
 
     return for_each_commit(states, store, progress)
 
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """The one current state of each account."""
-    latest = F.max(F.struct("last_event_at", "last_message_id", "is_removed", *ATTRIBUTES))
-    return states.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*").select(*states.columns)
-
-
-def maintain_sessions(
-    events: DataFrame, table: Table, progress: Progress, *, changes: Table, gap_minutes: int = 30
-) -> StreamingQuery:
+def maintain_sessions(events: DataFrame, table: Table, progress: Progress, *, gap_minutes: int = 30) -> StreamingQuery:
     """Keep each account's bursts of events with pauses of at most ``gap_minutes``. A late event can join two.
 
-    Sessions are sliced by their last day, so a commit reads none that ended before its own earliest event. What
-    it retires and adds is first logged in ``changes``; an attempt after a failure applies the logged changes
-    again instead of counting the events into sessions that already hold them.
+    Sessions are sliced by their last day, and the table notes the first day that each slice reaches back to. So a
+    commit reads only the slices that can touch one of its own days, however late an event is. The table also notes
+    the last commit, together with its rows, so an attempt after a failure counts no event twice.
     """
     instants = account_events(events).select("id", "received_at")
     table.create(_bursts(instants, gap_minutes).schema, Slicing("session_end"))
+    start, end, gap = F.col("session_start"), F.col("session_end"), duration(minutes=gap_minutes)
 
-    def changes_by(bursts: DataFrame) -> DataFrame:
-        horizon = bursts.agg(day_of(F.min("session_start") - duration(minutes=gap_minutes)).cast("string")).first()[0]
-        days = {part.slice for part in table.partitions() if horizon and part.slice >= horizon}
+    def changes_by(bursts: DataFrame, reach: dict[str, str]) -> DataFrame:
+        spans = _day_spans(bursts, start - gap, end + gap)
+        days = {last for last, first in reach.items() if any(first <= high and low <= last for low, high in spans)}
         before = join_on(table.read(days), bursts.select("id").distinct(), ["id"], "semi")
         after = _joined(before.unionByName(bursts), gap_minutes)
         signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
         return signed.groupBy(*before.columns).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
     def store(rows: DataFrame, commit: Commit) -> None:
-        if not changes.has_load(commit.load_id):
-            with cached(_bursts(rows, gap_minutes)) as bursts:
-                changes.append(changes_by(bursts), commit.load_id)
-        logged = changes.read_load(commit.load_id)
-        table.merge(logged.select("id", "session_end"), logged.where(F.col("change") > 0))
+        notes = table.shape.notes
+        if notes.get("last_commit") == commit.load_id:
+            return
+        reach = notes.get("reach", {})
+        with cached(_bursts(rows, gap_minutes)) as bursts, cached(changes_by(bursts, reach)) as changes:
+            for first, last in _day_spans(changes, start, end):
+                reach[last] = min(first, reach.get(last, first))
+            with table.transaction() as draft:
+                draft.merge(changes.select("id", "session_end"), changes.where(F.col("change") > 0))
+                draft.annotate(reach=reach, last_commit=commit.load_id)
 
     return for_each_commit(instants, store, progress)
 
@@ -97,6 +103,11 @@ def alert_short_lives(events: DataFrame, alerts: Table, progress: Progress, *, m
     return for_each_commit(relevant, store, progress)
 
 
+def _day_spans(rows: DataFrame, start: Column, end: Column) -> list[tuple[str, str]]:
+    """The distinct pairs of a first and a last day."""
+    return rows.select(day_of(start).cast("string"), day_of(end).cast("string")).distinct().collect()
+
+
 def _bursts(instants: DataFrame, gap_minutes: int) -> DataFrame:
     """Events combined per clock slot of one gap's length, within which no session can end."""
     time = F.col("received_at")
@@ -126,13 +137,28 @@ def _joined(spans: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _short_lives(additions_from: DataFrame, removals_from: DataFrame) -> DataFrame:
-    """A range join by day: a removal can only belong to an addition of the same day or the one before."""
+    """Pair additions with the removals of the next 24 hours, by an equi-join in which every match is such a pair.
+
+    A removal belongs to an addition if it comes later in the same day, or earlier in the next. Either way, the two
+    times of day agree down to some bit and differ in that one. So a removal offers every prefix of its time, and an
+    addition asks for every prefix of its own with the last bit flipped. A busy account thus has many keys.
+    """
     kind, time, day = F.col("event_type"), F.col("received_at"), day_of("received_at")
+    clock = (seconds_between(midnight(day), time) * 1_000_000).cast("long").alias("clock")
     additions = additions_from.where(kind == ADDED).select(
-        "id", time.alias("added_at"), F.explode(F.array(day, day + 1)).alias("day")
+        "id", time.alias("added_at"), clock, F.posexplode(F.array(day, day + 1)).alias("days_on", "day")
     )
-    removals = removals_from.where(kind == REMOVED).select("id", time.alias("removed_at"), day.alias("day"))
-    added, removed = F.col("added_at"), F.col("removed_at")
-    pairs = join_on(additions, removals, ["id", "day"]).where(removed.between(added, added + duration(days=1)))
-    lifetime = F.floor(seconds_between(added, removed)).cast("long")
-    return pairs.select("id", added, removed, lifetime.alias("lifetime_seconds"))
+    removals = removals_from.where(kind == REMOVED).select("id", time.alias("removed_at"), clock, day.alias("day"))
+
+    def by_prefix(marks: DataFrame, others: DataFrame) -> DataFrame:
+        """Level -1 stands for equal times. The few marks with any partner on their day are all that is expanded."""
+        promising = join_on(marks, others.select("id", "day").distinct(), ["id", "day"], "semi")
+        levels = promising.withColumn("level", F.explode(F.sequence(F.lit(-1), F.lit(_CLOCK_BITS - 1))))
+        return levels.withColumn("prefix", F.expr("shiftright(clock, greatest(level, 0))")).drop("clock")
+
+    prefix, is_exact = F.col("prefix"), F.col("level") < 0
+    asked = by_prefix(additions, removals).where(is_exact | (prefix % 2 == F.col("days_on")))
+    asked = asked.withColumn("prefix", F.when(is_exact, prefix).otherwise(prefix.bitwiseXOR(1)))
+    pairs = join_on(asked, by_prefix(removals, additions).hint("merge"), ["id", "day", "level", "prefix"])
+    lifetime = F.floor(seconds_between(F.col("added_at"), F.col("removed_at"))).cast("long")
+    return pairs.select("id", "added_at", "removed_at", lifetime.alias("lifetime_seconds"))

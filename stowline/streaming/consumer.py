@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.rows import gathered
 from stowline.operators.sequences import ChunkedSequences
+from stowline.plans.load import slicing_of
 from stowline.scratch import cached
 from stowline.sources import messages
 from stowline.sources.warehouse import Table
@@ -46,10 +47,11 @@ class Consumer:
         return for_each_commit(self._prepared(stream), store, progress)
 
     def consume_in_groups(self, stream: DataFrame, progress: Progress, group_size: int) -> StreamingQuery:
-        """Store messages in writes of at most ``group_size``, numbered in a ``commit_no`` that can be carried.
+        """Store messages in commits of at most ``group_size``, numbered in a ``commit_no`` that can be carried.
 
-        Groups are cut by message id, so an attempt after a failure forms the same ones. A partial group is
-        written with the others, which is at most :data:`MAX_IDLE_SECONDS` after its last message arrived.
+        One job writes all groups of a micro-batch, which then appear one by one. An attempt after a failure replaces
+        all that the failed one stored, whatever its role or group size was. A partial group is stored with the
+        others, which is at most :data:`MAX_IDLE_SECONDS` after its last message arrived.
         """
         if group_size < 1:
             raise ValueError("a group must hold at least one message")
@@ -63,11 +65,10 @@ class Consumer:
                     return held.enter_context(cached(rows))
 
                 ordered = ChunkedSequences.of(messages.accepted(pin(decoded)), [], ["message_id"], pin)
-                numbered = pin(ordered.with_position("_place").rows)
-                for group, before in enumerate(range(0, numbered.count(), group_size)):
-                    rows = numbered.where(F.col("_place").between(before + 1, before + group_size))
-                    commit_no = F.lit(commit.number * _GROUPS_PER_BATCH + group).cast("long")
-                    self.target.append(rows.withColumn("commit_no", commit_no), f"{commit.load_id}_{group}")
+                group = F.expr(f"(_place - 1) div {group_size}")
+                numbered = ordered.with_position("_place").rows
+                rows = numbered.withColumn("commit_no", group + commit.number * _GROUPS_PER_BATCH)
+                self.target.append_in_groups(rows, commit.load_id, group)
                 self.dead_letters.append(gathered(messages.dead_letters(decoded)), commit.load_id)
 
         return for_each_commit(self._prepared(stream.withColumn("commit_no", F.lit(0).cast("long"))), store, progress)
@@ -75,6 +76,6 @@ class Consumer:
     def _prepared(self, stream: DataFrame) -> DataFrame:
         """Create both tables and decode the stream, keeping only the bodies that dead letters need."""
         decoded = messages.decode(stream, self.spec.fields)
-        self.target.create(decoded.select(*self.carry, *self.spec.names).schema)
+        self.target.create(decoded.select(*self.carry, *self.spec.names).schema, slicing_of(self.spec))
         self.dead_letters.create(messages.dead_letters(decoded).schema)
         return decoded.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))

@@ -30,8 +30,9 @@ def publish_files(
     are. Files move only after their receipts are stored; a commit that runs again and finds its receipts just
     finishes the moves, without reading files that may be gone.
     """
-    if f"{storage.qualified(folder.spark, archive)}/".startswith(f"{storage.qualified(folder.spark, folder.path)}/"):
-        raise ValueError("the archive must lie outside the watched folder")
+    (system, watched), (archive_system, archived) = (storage.for_tasks(folder.spark, p) for p in (folder.path, archive))
+    if archive_system != system or f"{archived}/".startswith(f"{watched}/"):
+        raise ValueError("the archive must lie outside the watched folder, on the same file system")
     receipts.create(_RECEIPT)
 
     def publish(files: DataFrame, commit: Commit) -> None:
@@ -45,7 +46,7 @@ def publish_files(
         if malformed := handled.where(is_malformed).count():
             log.warning("%d malformed files stay in %s; see %s", malformed, folder.path, receipts.name)
 
-    return folder.for_each_commit(publish, receipts, progress)
+    return folder.for_each_commit(publish, progress)
 
 
 def _numbered_messages(split: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from stowline.spec import EVENTS, STREAMED_EVENTS
 from stowline.streaming import accounts, counts, events
 from stowline.streaming.commits import Progress
 from stowline.streaming.consumer import Consumer
-from stowline.streaming.ingest import PRODUCER, Ingest
+from stowline.streaming.ingest import DEFAULT_GROUP_SIZE, PRODUCER, Ingest
 from stowline.streaming.upsert import upsert_files
 from stowline.streaming.watch import WatchedFolder
 
@@ -38,7 +38,7 @@ def stream_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_ingest_and_model(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stream the event files onto the existing master, then rebuild the facts. Returns the fact table."""
     sandbox = Sandbox(spark, snapshot)
-    sandbox.restore("raw_events")
+    sandbox.restore_master()
     _route(sandbox, sandbox.land("event_files")).drain()
     modelling.rebuild_facts(sandbox.warehouse)
     return modelling.read_facts(sandbox.warehouse)
@@ -138,9 +138,14 @@ def dead_letter_retry(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def stream_consume_batched(spark: SparkSession, snapshot: str, group_size: int | None = None) -> DataFrame:
-    """Consume the queue in groups, by default of a third of it. Returns the rows with their message and commit."""
+    """Consume the queue in groups. Returns the rows with their message and commit.
+
+    By default a group has the batch consumer's usual size, or a third of a queue that would not fill three of those.
+    """
     sandbox = Sandbox(spark, snapshot)
-    group_size = group_size or max(_SMALLEST_GROUP, math.ceil(sandbox.read("event_messages").count() / 3))
+    if group_size is None:
+        third = math.ceil(sandbox.read("event_messages").count() / 3)
+        group_size = min(DEFAULT_GROUP_SIZE, max(_SMALLEST_GROUP, third))
     consumer = _consumer(sandbox, carry=("message_id", "commit_no"))
     consumer.consume_in_groups(stream_messages(spark, snapshot), _progress(sandbox), group_size).awaitTermination()
     return consumer.target.read().select("message_id", *STREAMED_EVENTS.names, "commit_no")
@@ -180,14 +185,13 @@ def stream_approx_unique_users(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_user_state(spark: SparkSession, snapshot: str) -> DataFrame:
     """The live state of each account."""
     sandbox = Sandbox(spark, snapshot)
-    return accounts.latest_states(_drained(sandbox, accounts.maintain_states, _queued_events(sandbox)))
+    return _drained(sandbox, accounts.maintain_states, _queued_events(sandbox))
 
 
 def stream_user_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """The live table of each account's sessions, which end after a pause of over 30 minutes."""
     sandbox = Sandbox(spark, snapshot)
-    changes = sandbox.warehouse.table("live.session_changes")
-    return _drained(sandbox, accounts.maintain_sessions, _queued_events(sandbox), changes=changes)
+    return _drained(sandbox, accounts.maintain_sessions, _queued_events(sandbox))
 
 
 def stream_short_lived_accounts(spark: SparkSession, snapshot: str) -> DataFrame:

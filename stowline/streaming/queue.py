@@ -35,10 +35,10 @@ class MessageQueue:
         Each also needs a ``position`` from 1 that is unique within the call. Its id is that much above every
         earlier one, so ids never repeat and rise from one segment to the next.
         """
-        if storage.last_match(self.spark, self.folder, f"segment={'?' * _ID_DIGITS}_{segment}"):
+        segments = storage.matches(self.spark, self.folder, "segment=*")
+        if any(name.partition("_")[2] == segment for name in segments):
             return
-        latest = storage.last_match(self.spark, self.folder, "segment=*")
-        last_id = self._read(latest).agg(F.max("message_id")).first()[0] if latest else 0
+        last_id = self._read(f"{self.folder}/{segments[-1]}").agg(F.max("message_id")).first()[0] if segments else 0
         rows = messages.select(
             (F.col("position").cast("long") + last_id).alias("message_id"),
             F.col("source_file").cast("string"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.operators.joins import join_on
 from stowline.operators.rows import gathered
 from stowline.operators.upsert import winners
-from stowline.plans.load import final_table, master_slicing
+from stowline.plans.load import loadable_table, slicing_of
 from stowline.scratch import cached
 from stowline.sources import files
 from stowline.sources.warehouse import Warehouse
@@ -30,7 +32,7 @@ def upsert_files(
     if not spec.master:
         raise SpecError(f"{spec.table}: an upsert needs 'delta_params'")
     key = spec.key
-    master = final_table(warehouse, spec)
+    master = loadable_table(warehouse, spec)
     verdicts = warehouse.table(spec.audit_table("file_verdicts"))
     holders = warehouse.table(spec.audit_table("key_holders"))
 
@@ -43,7 +45,7 @@ def upsert_files(
         with cached(checked.withColumn("_rank", F.struct("landed_at", "file_path"))) as ranked:
             rows = files.typed_records(ranked, spec.fields, carry=["_rank"])
             claims = rows.select(key, "_rank")
-            earlier = holders.create(claims.schema, master_slicing(spec)).read_near(claims)
+            earlier = holders.create(claims.schema, slicing_of(replace(spec, slice_by=None))).read_near(claims)
             won = join_on(rows, winners(claims.union(earlier), key, "_rank"), [key, "_rank"], "semi")
             # A repeated commit ties with its own earlier claims, so it wins again and writes the same rows.
             with cached(won.union(rows.where(F.col(key).isNull()))) as surviving:
@@ -51,4 +53,4 @@ def upsert_files(
                 holders.put(winners(surviving, key, "_rank"), [key])
             verdicts.append(gathered(ranked.select(*files.VERDICT_COLUMNS)), commit.load_id)
 
-    return WatchedFolder(warehouse.spark, folder, recursive=False).for_each_commit(upsert, verdicts, progress)
+    return WatchedFolder(warehouse.spark, folder, recursive=False).for_each_commit(upsert, progress)

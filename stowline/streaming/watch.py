@@ -1,7 +1,14 @@
-"""Watching a landing folder."""
+"""Watching a landing folder.
+
+Spark's file source notices the ordinary files. Those that it passes over are found by a *sweep*, a job that lists the
+folder in tasks and adds the new names to a list beside the checkpoint. The stream reads that list as a second
+source, so such files start commits and are tracked by the checkpoint just like the others.
+"""
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,42 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.joins import join_on
-from stowline.sources import landing
+from stowline.sources import landing, storage
 from stowline.sources.warehouse import Table
 from stowline.streaming.commits import Commit, Progress, for_each_commit
 
+_NAMES_PER_LIST_FILE = 1000
+
 
 @dataclass(frozen=True)
 class WatchedFolder:
-    """A folder in which JSON files arrive. Writers must rename finished files into place, under new names."""
+    """A folder in which JSON files arrive. Writers must rename finished files into place, under new names.
+
+    A commit takes at most ``files_per_batch`` ordinary files and as many swept ones. A sweep runs before the stream
+    starts, and then every ``sweep_seconds`` for as long as it keeps running.
+    """
 
     spark: SparkSession
     path: str
     recursive: bool = True
     files_per_batch: int = 100_000
+    sweep_seconds: float = 30
 
-    def for_each_commit(
-        self, handle: Callable[[DataFrame, Commit], None], receipts: Table, progress: Progress
-    ) -> StreamingQuery:
-        """Pass every file to ``handle`` once, as a file table: those present at the start, then later ones.
-
-        ``handle`` must append each ``file_path`` to ``receipts`` under the commit's id. Spark's checkpoint keeps
-        track of ordinary files; the receipts do so for the empty and hidden ones that Spark passes over, which
-        join the next commit.
-        """
-
-        def with_passed_over(files: DataFrame, commit: Commit) -> None:
-            extra = landing.passed_over(self.spark, self.path, suffix=landing.JSON_SUFFIX, recursive=self.recursive)
-            if extra is not None and receipts.exists():
-                handled = receipts.read(except_load=commit.load_id).select("file_path")
-                extra = join_on(extra, join_on(handled, extra, ["file_path"], "semi"), ["file_path"], "anti")
-            handle(files if extra is None else files.unionByName(extra), commit)
-
-        arriving = landing.stream_folder(
+    def for_each_commit(self, handle: Callable[[DataFrame, Commit], None], progress: Progress) -> StreamingQuery:
+        """Pass every file to ``handle`` once, as a file table: those present at the start, then later ones."""
+        swept = f"{progress.checkpoint}/swept"
+        storage.make_folder(self.spark, swept)
+        ordinary = landing.stream_folder(
             self.spark, self.path, recursive=self.recursive, files_per_batch=self.files_per_batch
         )
-        return for_each_commit(arriving, with_passed_over, progress)
+        self._sweep(swept)
+        reader = self.spark.readStream.schema(landing.LISTING)
+        reader = reader.option("maxFilesPerTrigger", max(1, self.files_per_batch // _NAMES_PER_LIST_FILE))
+        names = reader.parquet(storage.literal_glob(swept), recursiveFileLookup=True)
+        query = for_each_commit(ordinary.unionByName(landing.with_texts(names, self.path)), handle, progress)
+        if progress.every_seconds is None:
+            return query
+        return _SweptQuery(query, lambda: self._sweep(swept), self.sweep_seconds)
 
     def log_arrivals(self, arrivals: Table, progress: Progress) -> StreamingQuery:
         """Only record each file's path, landing time and size, and leave it where it is."""
@@ -53,4 +60,55 @@ class WatchedFolder:
         def record(files: DataFrame, commit: Commit) -> None:
             arrivals.append(files.withColumn("text_bytes", F.octet_length("file_text")), commit.load_id)
 
-        return self.for_each_commit(record, arrivals, progress)
+        return self.for_each_commit(record, progress)
+
+    def _sweep(self, swept: str) -> None:
+        found = landing.passed_over(self.spark, self.path, suffix=landing.JSON_SUFFIX, recursive=self.recursive)
+        if storage.matches(self.spark, swept, "day=*"):
+            known = self.spark.read.schema(landing.LISTING).parquet(storage.literal_glob(swept))
+            found = found.join(known, "file_path", "left_anti")
+        # Unlike a plain write, a partitioned one makes no file if there are no rows, and so starts no commit.
+        writer = found.withColumn("day", F.current_date()).write.partitionBy("day")
+        writer.option("maxRecordsPerFile", min(_NAMES_PER_LIST_FILE, self.files_per_batch)).parquet(swept, "append")
+
+
+class _SweptQuery(StreamingQuery):
+    """A running stream with a sweep beside it. If a sweep fails, the stream stops and reports that error."""
+
+    def __init__(self, query: StreamingQuery, sweep: Callable[[], None], seconds: float) -> None:
+        super().__init__(query._jsq)
+        self._sweep = sweep
+        self._sweeping = threading.Lock()
+        self._failure: Exception | None = None
+        threading.Thread(target=self._keep_sweeping, args=(seconds,), daemon=True).start()
+
+    def processAllAvailable(self) -> None:
+        with self._sweeping:
+            self._sweep()
+        super().processAllAvailable()
+        self._raise_failure()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        ended = super().awaitTermination(timeout)
+        self._raise_failure()
+        return ended
+
+    def stop(self) -> None:
+        with self._sweeping:
+            super().stop()
+
+    def _keep_sweeping(self, seconds: float) -> None:
+        while True:
+            time.sleep(seconds)
+            with self._sweeping:
+                if not self.isActive:
+                    return
+                try:
+                    self._sweep()
+                except Exception as error:
+                    self._failure = error
+                    super().stop()
+
+    def _raise_failure(self) -> None:
+        if self._failure is not None:
+            raise self._failure

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from stowline.session import local_session, unique_name
+from stowline.session import local_session
 from stowline.sources.warehouse import Warehouse
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_snapshot():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshot sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -40,7 +42,7 @@ def snapshot(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "ware house"), prefix=unique_name("test") + "_")
+    return Warehouse(spark, str(tmp_path / "ware house"))
 
 
 @pytest.fixture

@@ -77,6 +77,14 @@ def duck(snapshot, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def final_plan(rows):
     """The physical plan as adaptive execution ran it."""
     rows.collect()

@@ -6,11 +6,12 @@ from datetime import date
 
 import pytest
 
+from stowline import snapshot as snapshots
 from stowline.plans import backfill, daily_runs, load, modelling
-from stowline.sources import landing
-from stowline.sources.warehouse import Table
+from stowline.sources import files, landing
+from stowline.sources.warehouse import Slicing, Table
 from stowline.spec import BUNDLED_SPECS, EVENTS, ORGANIZATIONS, SpecError
-from tests.support import at, bag, event, event_frame, files_below, frame, land, values
+from tests.support import at, bag, event, event_frame, files_below, final_plan, frame, land, values
 
 SPECS = BUNDLED_SPECS / "batch"
 
@@ -82,6 +83,49 @@ def test_backfill_resumes_and_its_ledger_adds_up(spark, warehouse, tmp_path, key
     assert master.read().count() == 4
 
 
+def test_an_interrupted_backfill_gives_the_ledger_of_a_clean_one(spark, warehouse, tmp_path, monkeypatch):
+    landed = landing.read_folder(spark, land(tmp_path / "raw", {"a.json": [event("a"), event("b")]}))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "append", None)
+        backfill.backfill(warehouse, EVENTS, landed, "2024-03-01", "2024-03-01")
+    assert stored(warehouse, EVENTS.master) == []
+    ledger = backfill.backfill(warehouse, EVENTS, landed, "2024-03-01", "2024-03-01")
+    assert bag(ledger) == bag([(date(2024, 3, 1), 2, 0, 2, 2)])
+
+
+def test_a_day_load_judges_whole_files_but_holds_only_its_own_records(spark, tmp_path):
+    other_day = "2024-03-09 08:00:00"
+    texts = {"a.json": [event("in"), event("out", other_day)], "b.json": [event(), event("x" * 301, other_day)]}
+    checked = files.check_json_folder(spark, land(tmp_path, texts), EVENTS.fields)
+    held = files.only_day(checked, EVENTS, date(2024, 3, 1)).orderBy("file_path").select("verdict", "records.id")
+    assert held.collect() == [("sound", ["in"]), ("bad_values", ["a1"])]
+
+
+def test_the_spec_sets_the_buckets_of_a_master(warehouse):
+    assert load.final_table(warehouse, replace(EVENTS, key="id", buckets=4096)).slicing == Slicing("id", 4096)
+
+
+def test_a_mounted_folder_loads_in_full(spark, tmp_path):
+    land(tmp_path / "in", {"a.json": "[]", "_b.json": "[]"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landed.link./raw", tmp_path.as_uri())
+    assert values(landing.read_batch_files(spark, "viewfs://landed/raw/in"), "file_path") == ["_b.json", "a.json"]
+
+
+def test_a_folder_that_tasks_cannot_list_is_refused(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.odd.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.other.link./raw", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="cannot reach"):
+        landing.read_folder(spark, "odd://other/raw")
+
+
+def test_small_and_large_text_tables_give_the_same_rows(spark, odd_snapshot, monkeypatch):
+    spread = snapshots.read_texts(spark, odd_snapshot, "event_files")
+    monkeypatch.setattr(snapshots, "_ROW_GROUP_BYTES", 1)
+    as_stored = snapshots.read_texts(spark, odd_snapshot, "event_files")
+    assert "Exchange" in final_plan(spread) and "Exchange" not in final_plan(as_stored)
+    assert bag(spread) == bag(as_stored)
+
+
 def test_daily_runs_take_each_file_once_and_survive_an_interruption(spark, warehouse, tmp_path, monkeypatch):
     def run(day, files):
         for name in files:

@@ -2,11 +2,12 @@ from datetime import date
 
 import pytest
 
-from stowline.models import facts
+from stowline.models import facts, queries
 from stowline.plans import load, modelling
 from stowline.plans.modelling import Model
+from stowline.plans.scripts import run_script
 from stowline.spec import EVENTS
-from tests.support import bag, event, event_frame, files_below, values
+from tests.support import bag, event, event_frame, files_below, final_plan, jobs_of, values
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 ACTIVITY = [
@@ -45,7 +46,26 @@ def test_facts_count_activities_and_keep_null_apart_from_none(events):
 
 def test_stored_facts_come_in_day_order_with_null_last(warehouse, events):
     modelling.rebuild_facts(warehouse, events)
-    assert [row.received_at for row in modelling.read_facts(warehouse).collect()] == [FIRST] * 6 + [SECOND, None]
+    days = [row.received_at for row in modelling.read_facts(warehouse, in_order=True).collect()]
+    assert days == [FIRST] * 6 + [SECOND, None]
+    assert "Exchange" not in final_plan(modelling.read_facts(warehouse))
+
+
+def test_the_sorted_facts_of_a_snapshot_are_in_day_order(spark, odd_snapshot):
+    days = [row.received_at for row in queries.facts_in_day_order(spark, odd_snapshot).collect()]
+    assert days == sorted(days, key=lambda day: day or date.max) and days[-1] is None
+
+
+def test_a_refresh_catches_up_with_any_change_to_master_or_facts(spark, warehouse, events):
+    master, stored = load.final_table(warehouse, EVENTS), warehouse.table(modelling.FACTS)
+    master.append(events)
+    modelling.refresh_facts(warehouse)
+    master.append(event_frame(spark, [event(received_at="2024-03-07 10:00")]))
+    run_script(warehouse, "DELETE FROM staging.raw_events WHERE username IN ('ed', 'flo')")
+    run_script(warehouse, "DELETE FROM modelled.fact_events WHERE user_type = 'owner'")
+    modelling.refresh_facts(warehouse)
+    assert bag(stored.read()) == bag(facts.fact_events(master.read()))
+    assert jobs_of(spark, lambda: modelling.refresh_facts(warehouse)) == 0
 
 
 def test_a_refresh_rewrites_only_the_days_of_the_delta(spark, warehouse, events):

@@ -6,6 +6,8 @@ import random
 import time
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stowline.plans.load import final_table
 from stowline.plans.repair import retry_dead_letters
-from stowline.sources import messages
+from stowline.sources import landing, messages
 from stowline.sources import queries as source_queries
+from stowline.sources.changes import Journal
 from stowline.sources.expected import JSON_DECODE
 from stowline.sources.warehouse import Table
 from stowline.spec import EVENTS, STREAMED_EVENTS
@@ -28,8 +31,9 @@ from stowline.streaming.consumer import Consumer
 from stowline.streaming.ingest import BATCH_CONSUMER, CONSUMER, PRODUCER, Ingest
 from stowline.streaming.queue import MessageQueue
 from stowline.streaming.upsert import upsert_files
+from stowline.streaming.watch import WatchedFolder
 from tests.odd_snapshot import MESSAGES
-from tests.support import at, bag, duck, event, event_frame, files_below, land, stored_rows, values
+from tests.support import at, bag, duck, event, event_frame, files_below, jobs_of, land, stored_rows, values
 
 PIECES = 3
 
@@ -38,14 +42,14 @@ PIECES = 3
 def despite_crashes(monkeypatch):
     """Drain a stream whose every commit is attempted three times.
 
-    The first attempt stops after its first table write, the second after all its work but before Spark logs it.
+    The first attempt stops after its first change to a table, the second after all its work but before Spark logs it.
     """
     attempts, writes_allowed = Counter(), []
-    foreach_batch, overwrite = DataStreamWriter.foreachBatch, Table._overwrite
+    foreach_batch, apply = DataStreamWriter.foreachBatch, Journal.apply
 
-    def crashing_overwrite(table, *arguments, **options):
-        overwrite(table, *arguments, **options)
-        if writes_allowed and not writes_allowed.pop():
+    def crashing_apply(journal, name, moves):
+        apply(journal, name, moves)
+        if moves and writes_allowed and not writes_allowed.pop():
             raise RuntimeError("planned crash")
 
     def crashing_foreach_batch(writer, handle):
@@ -68,7 +72,7 @@ def despite_crashes(monkeypatch):
                     raise
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_foreach_batch)
-    monkeypatch.setattr(Table, "_overwrite", crashing_overwrite)
+    monkeypatch.setattr(Journal, "apply", crashing_apply)
     yield drain
     assert set(attempts.values()) == {3}
 
@@ -92,7 +96,7 @@ def decoded(stream):
 
 
 def land_in_pieces(folder, snapshot):
-    """Land the event files in random order, with their own times. The last piece always holds an ordinary file."""
+    """Land the event files in random order, with their own times."""
     files = stored_rows(snapshot, "event_files")
     random.Random(6).shuffle(files)
     for start in range(PIECES):
@@ -138,6 +142,62 @@ def test_running_roles_pick_up_later_files_and_flush_a_partial_group(warehouse,
             query.stop()
 
 
+def test_a_drain_stores_files_with_hidden_names_even_if_there_are_no_others(warehouse, tmp_path):
+    files = {"_a.json": [event("a")], "_sub/b.json": event("b"), "c:d.json": [event("c")], ".empty.json": ""}
+    files |= {f"day {number}/deep/.{number}.json": event("deep") for number in range(12)}
+    route = Ingest(warehouse, STREAMED_EVENTS, land(tmp_path / "in", files), str(tmp_path / "work"))
+    for _ in range(2):
+        route.drain()
+    assert values(route.target.read(), "id") == ["a", "b", "c"] + ["deep"] * 12
+    assert values(route.receipts.read(), "file_path") == sorted(files)
+
+
+def test_a_running_watch_sweeps_for_hidden_files_and_stops_if_it_cannot(spark, warehouse, tmp_path, monkeypatch):
+    noticed, folder = warehouse.table("audit.noticed"), WatchedFolder(spark, str(tmp_path / "in"), sweep_seconds=0.2)
+    watching = folder.log_arrivals(noticed, Progress(str(tmp_path / "checkpoint"), 0.2))
+    try:
+        land(folder.path, {"_late.json": "[]"})
+        deadline = time.monotonic() + 90
+        while not noticed.partitions():
+            assert time.monotonic() < deadline
+            time.sleep(0.3)
+        monkeypatch.setattr(landing, "passed_over", None)
+        with pytest.raises(TypeError):
+            watching.awaitTermination(90)
+    finally:
+        watching.stop()
+    assert values(noticed.read(), "file_path") == ["_late.json"]
+
+
+@pytest.mark.parametrize("attempts", [[(CONSUMER, 5), (BATCH_CONSUMER, 5)], [(BATCH_CONSUMER, 5), (BATCH_CONSUMER, 100)]])
+def test_a_replay_under_another_role_or_group_size_repeats_no_row(warehouse, tmp_path, monkeypatch, attempts):
+    records = [event(f"a{number:02}", f"2024-03-0{1 + number % 3} 08:00:00") for number in range(12)]
+    route = Ingest(warehouse, STREAMED_EVENTS, land(tmp_path / "in", {"a.json": records}), str(tmp_path / "work"))
+    route.start(PRODUCER).awaitTermination()
+    (first_role, first_size), (role, size) = attempts
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("stowline.streaming.consumer.gathered", None)
+        route.start(first_role, group_size=first_size).awaitTermination()
+    assert route.target.read().count() == 12
+    route.start(role, group_size=size).awaitTermination()
+    assert values(route.target.read(), "id") == [record["id"] for record in records]
+
+
+def test_the_number_of_jobs_does_not_depend_on_the_number_of_groups(spark, odd_snapshot):
+    few, many = (jobs_of(spark, partial(queries.stream_consume_batched, spark, odd_snapshot, size)) for size in (999, 9))
+    assert few == many
+
+
+def test_a_master_that_a_stream_created_is_upserted_by_day(spark, warehouse, tmp_path):
+    records = [event("old", f"2024-03-0{day} 08:00:00") for day in (1, 2, 3)]
+    Ingest(warehouse, STREAMED_EVENTS, land(tmp_path / "in", {"a.json": records}), str(tmp_path / "work")).drain()
+    master = final_table(warehouse, EVENTS)
+    before = files_below(master.folder)
+    master.upsert(event_frame(spark, [event("new", "2024-03-02 08:00:00")]), EVENTS.key)
+    assert {path.split("/")[0] for path in before ^ files_below(master.folder)} == {"received_at__day=2024-03-02"}
+    assert values(master.read(), "id") == ["new", "old", "old"]
+
+
 def test_the_archive_may_not_be_watched(warehouse, tmp_path):
     with pytest.raises(ValueError, match="outside"):
         Ingest(warehouse, STREAMED_EVENTS, str(tmp_path), str(tmp_path / "work")).start(PRODUCER)
@@ -192,7 +252,8 @@ def test_groups_of_five(warehouse, feed):
     [
         (counts.maintain_hourly_counts, None, "STREAM_HOURLY_COUNTS"),
         (counts.maintain_daily_activity, None, "STREAM_DAILY_ACTIVITY"),
-        (accounts.maintain_sessions, "changes", "STREAM_USER_SESSIONS"),
+        (accounts.maintain_states, None, "STREAM_USER_STATE"),
+        (accounts.maintain_sessions, None, "STREAM_USER_SESSIONS"),
         (accounts.alert_short_lives, "marks", "STREAM_SHORT_LIVED_ACCOUNTS"),
     ],
 )
@@ -208,11 +269,42 @@ def test_repeats_are_recognised_after_a_restart(warehouse, odd_snapshot, feed):
     assert bag(table.read()) == bag(duck(odd_snapshot, expected.STREAM_DEDUPE))
 
 
-def test_states_survive_restarts_and_folding(warehouse, odd_snapshot, feed):
+def test_enriched_events_are_stored_once_across_restarts(spark, warehouse, odd_snapshot, feed):
+    table, options = warehouse.table("live.enriched"), {}
+    options["read_organizations"] = lambda: spark.read.parquet(f"{odd_snapshot}/raw_orgs.parquet")
+    columns = ["message_id", *EVENTS.names]
+    feed(lambda stream, progress: events.store_enriched(decoded(stream).select(*columns), table, progress, **options))
+    assert bag(table.read()) == bag(duck(odd_snapshot, expected.STREAM_ENRICH_ORGS))
+
+
+def test_the_stored_table_holds_only_the_current_state(warehouse, feed):
     table = warehouse.table("live.states")
-    feed(lambda stream, progress: accounts.maintain_states(decoded(stream), table, progress, fold_every=2))
-    assert bag(accounts.latest_states(table.read())) == bag(duck(odd_snapshot, expected.STREAM_USER_STATE))
-    assert len(table.partitions()) == 2
+    steps = [("user_added", 1), ("user_removed", 3), ("user_changed", 2)]
+    bodies = [json.dumps(event("a", f"2024-03-0{day} 08:00:00", event_type=kind)) for kind, day in steps]
+    pieces = [[{"message_id": number, "body": body}] for number, body in enumerate(bodies)]
+    feed(lambda stream, progress: accounts.maintain_states(decoded(stream), table, progress), pieces)
+    assert bag(table.read(), "id", "is_removed", "last_message_id") == bag([("a", True, 1)])
+
+
+def test_a_late_event_reads_only_the_sessions_near_it(warehouse, feed, monkeypatch):
+    table, asked, read = warehouse.table("live.sessions"), [], Table.read
+    monkeypatch.setattr(Table, "read", lambda self, slices=None: asked.append(slices) or read(self, slices))
+    long_session = [str(at("2024-03-01 12:00") + timedelta(minutes=30 * step)) for step in range(120)]
+    times = [[*long_session, *(f"2024-03-{day} 12:00:00" for day in range(10, 30))], ["2024-03-01 11:45:00"]]
+    pieces = [[{"message_id": 1, "body": json.dumps(event("a", time))} for time in piece] for piece in times]
+    feed(lambda stream, progress: accounts.maintain_sessions(decoded(stream), table, progress), pieces)
+    assert asked[-1] == {"2024-03-03"}
+    assert values(table.read(), "event_count") == [1] * 20 + [121]
+
+
+def test_a_busy_account_is_paired_without_trying_all_its_marks(spark):
+    kind = F.when(F.col("id") < 3000, "user_removed").otherwise("user_added").alias("event_type")
+    time = F.expr("TIMESTAMP_NTZ '2024-03-10 01:59:59' + id * INTERVAL 1 MILLISECOND").alias("received_at")
+    marks = spark.range(6000).select(F.lit("busy").alias("id"), kind, time)
+    pairs = accounts._short_lives(marks, marks)
+    assert pairs.isEmpty()
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Inner" in line]
+    assert len(joins) == 1 and "prefix" in joins[0] and "added_at" not in joins[0]
 
 
 def test_small_user_counts_are_exact_across_restarts(warehouse, odd_snapshot, feed):
@@ -224,10 +316,10 @@ def test_small_user_counts_are_exact_across_restarts(warehouse, odd_snapshot, fe
 
 
 def test_a_late_event_joins_two_sessions_across_midnight(warehouse, feed):
-    table, changes = warehouse.table("live.sessions"), warehouse.table("live.changes")
+    table = warehouse.table("live.sessions")
     times = [["2024-03-01 23:40:00", "2024-03-02 00:40:00"], [None], ["2024-03-02 00:10:00"]]
     pieces = [[{"message_id": 1, "body": json.dumps(event("a", time))} for time in piece] for piece in times]
-    feed(lambda stream, progress: accounts.maintain_sessions(decoded(stream), table, progress, changes=changes), pieces)
+    feed(lambda stream, progress: accounts.maintain_sessions(decoded(stream), table, progress), pieces)
     assert bag(table.read()) == bag([("a", at(times[0][0]), at(times[0][1]), 3)])
 
 

@@ -1,11 +1,12 @@
-from dataclasses import replace
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.plans.repair import compact
-from stowline.sources.warehouse import MissingTableError, Slicing, Table
-from tests.support import at, bag, files_below, frame, values
+from stowline.sources import storage
+from stowline.sources.warehouse import MissingTableError, Slicing, Warehouse
+from tests.support import at, bag, files_below, frame, jobs_of, land, values
 
 SCHEMA = "k int, v string, t timestamp_ntz"
 MON, TUE, WED = at("2024-03-04 10:00"), at("2024-03-05 10:00"), at("2024-03-06 10:00")
@@ -25,7 +26,7 @@ def filled(spark, warehouse):
 
 def from_disk(warehouse):
     """The table as a session that has never seen it finds it."""
-    return replace(warehouse, prefix=f"later_{warehouse.prefix}").table("shop.items")
+    return Warehouse(warehouse.spark, warehouse.root).table("shop.items")
 
 
 @SLICINGS
@@ -114,20 +115,95 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, filled, slicing):
         assert bag(table.read()) == bag(ROWS)
 
 
-@pytest.mark.parametrize("slicing", [None, Slicing("t")], ids=["whole", "days"])
-def test_an_interrupted_compaction_is_completed_by_the_next(spark, warehouse, filled, monkeypatch, slicing):
-    def stop(*_):
-        raise InterruptedError
+class Death(BaseException):
+    """Stands for the end of the process: nothing that the writer does after it reaches the disk."""
+
+
+def stop_at_move(patch, number, error):
+    moves, move = count(), storage.move
+
+    def unreliable(*arguments):
+        place = next(moves)
+        if place == number or (place > number and error is Death):
+            raise error
+        move(*arguments)
+
+    patch.setattr(storage, "move", unreliable)
+
+
+CHANGES = {
+    "delete": (lambda table, rows: table.delete(rows([(1, "", None)]).select("k")), ROWS[2:]),
+    "upsert": (lambda table, rows: table.upsert(rows([(1, "new", WED)]), "k"), [*ROWS[2:], (1, "new", WED)]),
+    "replace": (lambda table, rows: table.replace(rows(ROWS[2:3]), Slicing("k", 2)), ROWS[2:3]),
+}
+
 
+@pytest.mark.parametrize("name", CHANGES)
+def test_a_change_that_fails_at_any_step_leaves_the_old_rows(spark, warehouse, filled, monkeypatch, name):
+    change, outcome = CHANGES[name]
+    table = filled(Slicing("t"))
+    table.append(frame(spark, ROWS[:1], SCHEMA))
+    before = files_below(table.folder)
+    for step in count():
+        try:
+            with monkeypatch.context() as patch:
+                stop_at_move(patch, step, OSError)
+                change(table, lambda rows: frame(spark, rows, SCHEMA))
+            break
+        except OSError:
+            assert files_below(table.folder) == before
+            assert bag(from_disk(warehouse).read()) == bag(ROWS + ROWS[:1])
+    assert step >= 4 and bag(from_disk(warehouse).read()) == bag(outcome)
+
+
+@pytest.mark.parametrize("name", CHANGES)
+def test_a_change_whose_writer_dies_at_any_step_shows_whole_or_not_at_all(spark, warehouse, filled, monkeypatch, name):
+    change, outcome = CHANGES[name]
+    for step in count():
+        table = filled(Slicing("t"))
+        table.append(frame(spark, ROWS[:1], SCHEMA))
+        try:
+            with monkeypatch.context() as patch:
+                stop_at_move(patch, step, Death)
+                change(table, lambda rows: frame(spark, rows, SCHEMA))
+            break
+        except Death:
+            assert bag(from_disk(warehouse).read()) == bag(outcome if step else ROWS + ROWS[:1])
+    assert step >= 4
+
+
+def test_a_transaction_shows_only_to_itself_until_it_ends(spark, warehouse, filled):
+    table, rows = filled(Slicing("t")), frame(spark, [(5, "e", MON), (6, "f", TUE)], SCHEMA)
+    with warehouse.transaction() as together:
+        draft = together.table(table.name)
+        draft.upsert(rows, "k")
+        draft.delete(frame(spark, [(1,), (6,)], "k int"))
+        together.table("shop.log").append(draft.read())
+        assert values(draft.read(), "v") == ["c", "d", "e"]
+        assert bag(table.read()) == bag(ROWS) and not warehouse.table("shop.log").exists()
+    assert values(table.read(), "v") == values(warehouse.table("shop.log").read(), "v") == ["c", "d", "e"]
+    assert not files_below(f"{warehouse.root}/_staging")
+
+
+def test_a_small_delta_leaves_most_files_of_a_hashed_table_alone(spark, warehouse, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "50"})
+    table = warehouse.table("shop.items")
+    table.replace(spark.range(2000).withColumn("v", F.lit("old")), Slicing("id", 4))
+    before = files_below(table.folder)
+    table.upsert(spark.range(0, 2000, 400).withColumn("v", F.lit("new")), "id")
+    assert len(before) > 40 and len(before - files_below(table.folder)) <= 5
+    assert bag(table.read().groupBy("v").count()) == bag([("old", 1995), ("new", 5)])
+
+
+@pytest.mark.parametrize("slicing", [None, Slicing("t")], ids=["whole", "days"])
+def test_compaction_keeps_the_rows_and_runs_no_job_per_partition(spark, warehouse, filled, slicing):
     table = filled(slicing)
-    for _ in range(2):
-        table.append(frame(spark, ROWS[2:], SCHEMA))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_empty", stop)
-        compact(warehouse, "shop.items", Slicing("t"))
-    compact(warehouse, "shop.items", Slicing("t"))
-    assert bag(from_disk(warehouse).read()) == bag(ROWS + ROWS[2:] * 2)
-    assert len(table.partitions()) == len(ROWS)
+    rows = frame(spark, [(number, "x", WED) for number in range(30)], SCHEMA)
+    table.append_in_groups(rows, "streamed", F.col("k"))
+    assert len(table.partitions()) > 30
+    assert jobs_of(spark, lambda: compact(table, Slicing("t"))) <= 3
+    assert bag(from_disk(warehouse).read()) == bag(ROWS) + bag(rows)
+    assert len(table.partitions()) == len(ROWS) and not table.scattered_slices()
 
 
 def test_a_long_running_session_sees_the_partitions_of_another(spark, warehouse, filled):
@@ -146,12 +222,13 @@ def test_sql_names_tables_in_braces_and_leaves_other_braces_alone(warehouse, fil
     assert bag(warehouse.sql("SELECT *, '{x}' FROM {shop.items} WHERE v RLIKE '^a{1}$'")) == bag([(*ROWS[0], "{x}")])
 
 
-def test_a_catalog_table_of_another_origin_is_never_written(spark, warehouse, filled, tmp_path):
-    filled(None)
-    spark.sql(f"CREATE TABLE {warehouse.prefix}shop.theirs USING parquet AS SELECT 1 AS k")
-    for table in (warehouse.table("shop.theirs"), replace(warehouse, root=str(tmp_path)).table("shop.items")):
+def test_a_folder_of_another_origin_is_never_written(spark, warehouse):
+    land(warehouse.root, {"shop/theirs/notes.txt": "mine"})
+    table = warehouse.table("shop.theirs")
+    for write in (table.append, table.replace):
         with pytest.raises(ValueError, match="not the warehouse table"):
-            table.append(frame(spark, ROWS, SCHEMA))
+            write(frame(spark, ROWS, SCHEMA))
+    assert files_below(table.folder) == {"notes.txt"}
 
 
 def test_a_missing_table_is_an_error(warehouse):
