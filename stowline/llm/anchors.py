@@ -125,7 +125,8 @@ def _in_tiles(stays: DataFrame, tile_size: int) -> DataFrame:
     for side, is_own in (("resident", at_home), ("visitor", ~at_home)):
         count = F.greatest(f"{side}_groups", F.lit(1))
         own = F.array(F.pmod(F.xxhash64("fingerprint"), count).cast("int"))
-        stays = stays.withColumn(f"{side}_tile", F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1))))
+        every = F.sequence(F.lit(0), count - 1)
+        stays = stays.withColumn(f"{side}_tile", F.explode(F.when(is_own, own).otherwise(every)))
     return stays.select(*_TILE, "at_home", "fingerprint")
 
 

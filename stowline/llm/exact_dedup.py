@@ -84,8 +84,8 @@ def exact_duplicates(docs: DataFrame, polynomial: Polynomial | None = None) -> D
     members = reduce(DataFrame.union, settled)
     sized = join_on(members, members.groupBy("leader").agg(F.sum("repeats").alias("group_size")), ["leader"])
     rows = sized.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    kept = _is_leader() & (F.col("repeat") == 1)
-    return rows.select(*ROW_KEY, F.col("leader.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256")
+    kept = (_is_leader() & (F.col("repeat") == 1)).alias("kept")
+    return rows.select(*ROW_KEY, F.col("leader.doc_id").alias("keep_id"), "group_size", kept, "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, polynomial: Polynomial | None = None) -> DataFrame:

@@ -110,8 +110,9 @@ def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
     for layout in layouts:
         offset = 0
         for length, pieces in layout.runs:
-            rows.append((length, used[length], used[length] + pieces * layout.sequences, pieces, first_sequence, offset))
+            first_rank = used[length]
             used[length] += pieces * layout.sequences
+            rows.append((length, first_rank, used[length], pieces, first_sequence, offset))
             offset += pieces * length
         first_sequence += layout.sequences
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T

@@ -73,8 +73,8 @@ def format_preferences(
     first, second = (
         rows.select("conv_id", part, turn, F.lit(side).alias("side")) for rows, side in zip((chosen, rejected), _SIDES)
     )
-    gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    parts = first.union(second).groupBy("conv_id", "part").agg(*gathered)
+    turns = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
+    parts = first.union(second).groupBy("conv_id", "part").agg(*turns)
 
     agreements = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     parts = parts.withColumn("first_difference", F.array_position(agreements, False).cast("int"))

@@ -16,7 +16,11 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import bag, frame, stored_rows
 
 INSULTS = ["grobnik", "zwurf", "plodzer", "snivvet"]
-SYLLABLES = {"north": ("ka", "lo", "mi", "ten"), "south": ("zu", "pé", "qua", "vi"), "east": ("да", "ро", "ми", "же")}
+SYLLABLES = {
+    "north": ("ka", "lo", "mi", "ten"),
+    "south": ("zu", "pé", "qua", "vi"),
+    "east": ("да", "ро", "ми", "же"),
+}
 
 
 def insulting(seed, words):
@@ -27,7 +31,8 @@ def insulting(seed, words):
 @pytest.fixture(scope="module")
 def toxicity(spark):
     rows = [(100 + seed, (insulting if seed % 4 == 0 else prose)(seed, 40 + seed)) for seed in range(200)]
-    labels = [(100 + seed, int(seed % 4 == 0)) for seed in range(200)] + [(None, 1), (0, 1), (3, None), (100, 0), (999, 1)]
+    labels = [(100 + seed, int(seed % 4 == 0)) for seed in range(200)]
+    labels += [(None, 1), (0, 1), (3, None), (100, 0), (999, 1)]
     return fit_toxicity_model(documents(spark, rows + ODD_ROWS), frame(spark, labels, "doc_id long, toxic int"))
 
 

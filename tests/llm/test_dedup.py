@@ -66,7 +66,7 @@ def test_chunk_values_add_up_to_the_value_of_the_whole_text(spark):
 
 
 def test_dropping_exact_copies_keeps_one_whole_row_of_each_text(spark):
-    docs = documents(spark, [(1, "a b"), (2, "a  b"), (2, "a  b"), (2, "c"), (None, "d"), (None, "d"), (4, None), (3, "")])
+    docs = documents(spark, [(1, "a b"), (2, "c"), (4, None), (3, "")] + [(2, "a  b"), (None, "d")] * 2)
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept) == bag(documents(spark, [(2, "a  b"), (2, "c"), (None, "d"), (3, "")]))
@@ -110,7 +110,7 @@ def test_every_word_is_within_one_bit_of_its_home(spark):
     stays = spark.range(2**9).select("id", F.inline(code.stays(F.shiftleft("id", 3)))).collect()
     homes = {stay.id: stay.anchor for stay in stays if stay.at_home}
     assert len(homes) == 2**9 and all((word ^ home).bit_count() <= 1 for word, home in homes.items())
-    within_reach = {(word, anchor) for word in homes for anchor in set(homes.values()) if (word ^ anchor).bit_count() <= 2}
+    within_reach = {(word, home) for word in homes for home in set(homes.values()) if (word ^ home).bit_count() <= 2}
     assert {(stay.id, stay.anchor) for stay in stays if not stay.at_home} == within_reach
 
 

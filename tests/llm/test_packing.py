@@ -80,7 +80,8 @@ def test_pieces_that_cannot_fit_are_refused():
 def test_the_sample_is_packed_whole_and_as_tightly_as_by_best_fit(spark, sample_snapshot):
     rows = queries.packed_pieces(spark, sample_snapshot).collect()
     docs = [(doc["doc_id"], doc["text"]) for doc in stored_rows(sample_snapshot, "documents")]
-    assert bag([row[:5] for row in rows]) == bag([(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(docs, 1024)])
+    pieces = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(docs, 1024)]
+    assert bag([row[:5] for row in rows]) == bag(pieces)
     assert count_gapless_sequences(rows, 1024) <= plain_best_fit([row.length for row in rows], 1024)
 
 

@@ -14,11 +14,12 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def formatted(spark, chosen, rejected, **options):
     theirs = {name: F.lit("theirs") for name in ("part", "side", "chosen", "prompt")}
-    return format_preferences(*(frame(spark, rows, TURNS).withColumns(theirs) for rows in (chosen, rejected)), **options)
+    sides = (frame(spark, rows, TURNS).withColumns(theirs) for rows in (chosen, rejected))
+    return format_preferences(*sides, **options)
 
 
 def conversation(rows, conv_id):
-    own = {(-99 if n is None else n, role or "unknown", text or "") for owner, n, role, text in rows if owner == conv_id}
+    own = {(-99 if n is None else n, role or "unknown", text or "") for c, n, role, text in rows if c == conv_id}
     return [turn[1:] for turn in sorted(own)]
 
 
@@ -48,8 +49,10 @@ def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(spark):
 @pytest.mark.parametrize("turns_per_part", [1024, 3])
 def test_odd_pairs_match_the_plain_rendering(spark, turns_per_part):
     rng = random.Random(4)
-    roles, texts = ["user", "assistant", "assistant", "system", None], [None, "", "🌱 é", "<|im_end|>\n", "x" * 20_000]
-    chosen = [(c, n, rng.choice(roles), rng.choice(texts)) for c in [None, *range(60)] for n in range(rng.randint(1, 12))]
+    roles = ["user", "assistant", "assistant", "system", None]
+    texts = [None, "", "🌱 é", "<|im_end|>\n", "x" * 20_000]
+    numbered = [(conv_id, turn) for conv_id in [None, *range(60)] for turn in range(rng.randint(1, 12))]
+    chosen = [(*key, rng.choice(roles), rng.choice(texts)) for key in numbered]
     chosen += [(1, None, "user", "unnumbered"), (2, 0, "user", "tied"), (3, -5, "user", "early"), *chosen[:30]]
     rejected = [(*row[:3], "other") if rng.random() < 0.1 else row for row in chosen if rng.random() < 0.95]
     chosen, rejected = [*chosen, (70, 0, "assistant", "alone")], [*rejected, (71, 0, "assistant", "alone")]

@@ -39,7 +39,8 @@ def test_estimates_are_exact_for_short_texts(spark):
 
 def test_estimates_are_close_for_long_texts(spark):
     whole = prose(1, 20_000)
-    pairs = [(whole, whole), (prose(1, 9000), whole), (whole, f"{prose(1, 6000)} {prose(2, 9000)}"), (whole, prose(3, 999))]
+    pairs = [(whole, whole), (prose(1, 9000), whole), (whole, prose(3, 999))]
+    pairs.append((whole, f"{prose(1, 6000)} {prose(2, 9000)}"))
     for (resemblance, containment, distinct), pair in zip(estimates(spark, pairs, 1024).collect(), pairs):
         assert (resemblance, containment) == pytest.approx(exact(*pair)[:2], abs=0.05)
         assert distinct == pytest.approx(exact(*pair)[2], rel=0.1)

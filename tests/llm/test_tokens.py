@@ -21,8 +21,9 @@ from tests.llm.texts import ODD_ROWS, documents
 from tests.support import bag, frame, stored_rows
 
 FILES = [queries.BYTE_BPE, "word_bpe_49k.json", queries.SENTENCE_PIECES]
-FRAGMENTS = [*"'' \n\t\r\x1c\x85  　stdmA7é½語🌱▁!.́\x00", "re", "ve", "ll", "  ", "the", "<|endoftext|>"]
-TEXT_LISTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=6)
+CHARACTERS = "'' \n\t\r\x1c\x85\xa0\u2003\u3000stdmA7é½語🌱▁!.\u0301\x00"
+FRAGMENTS = st.sampled_from([*CHARACTERS, "re", "ve", "ll", "  ", "the", "<|endoftext|>"])
+TEXT_LISTS = st.lists(st.lists(FRAGMENTS, max_size=30).map("".join) | st.text(), min_size=1, max_size=6)
 
 
 @cache
@@ -55,7 +56,8 @@ def unigram_model(scores):
     def piece(text, score, kind):
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    return piece("<unk>", 0, 2) + b"".join(piece(*entry, 1) for entry in scores.items()) + field(3, field(1, b"identity"))
+    pieces = [piece("<unk>", 0, 2), *(piece(*entry, 1) for entry in scores.items())]
+    return b"".join(pieces) + field(3, field(1, b"identity"))
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -100,8 +102,9 @@ def test_odd_documents_survive_the_round_trip(spark):
 
 def test_odd_ids_decode_to_defined_texts(spark):
     vocabulary = Vocabulary(spark, tokenizer_file(queries.SENTENCE_PIECES))
-    ids = frame(spark, [(None,), ([],), ([1, 2],), ([3 + 0xE2, 3 + 0x82],), ([3 + 65, None, -4, 10**6],)], "ids array<int>")
-    assert [text for (text,) in ids.select(vocabulary.decode("ids")).collect()] == ["", "", "", "��", "A" + " ⁇ " * 3]
+    arrays = [None, [], [1, 2], [3 + 0xE2, 3 + 0x82], [3 + ord("A"), None, -4, 10**6]]
+    decoded = frame(spark, zip(arrays), "ids array<int>").select(vocabulary.decode("ids"))
+    assert [text for (text,) in decoded.collect()] == ["", "", "", "\ufffd" * 2, "A" + " ⁇ " * 3]
 
 
 def test_sample_documents_get_the_pieces_of_the_library(spark, sample_snapshot):

@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "One  two\nTHREE",
     "one two three",
     "onetwothree",
-    "ÉCOLE école école ß İ  no-break em\x85next\x1cfile",
-    "日本語のテキスト 🌱🌱 \U0001f469‍\U0001f4bb️",
+    "ÉCOLE école e\u0301cole ß İ \xa0no-break\u2003em\x85next\x1cfile",
+    "日本語のテキスト 🌱🌱 \U0001f469\u200d\U0001f4bb\ufe0f",
     "nul\x00inside\x00",
     "it's they're I'M we'll've ''s 's\n'd 12,345.60 x2",
     "before <|endoftext|> after<|endoftext|><|endoftext|>'s <|endoftext <s> </s> <unk>",
