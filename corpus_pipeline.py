@@ -7,6 +7,8 @@ becomes of nulls, repeats and empty tables.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm.exact_dedup import drop_exact_duplicates
@@ -14,6 +16,7 @@ from stowline.llm.language import fit_language_identifier
 from stowline.llm.queries import TOXIC_FROM, packing_manifest, toxicity_model
 from stowline.llm.simhash import drop_near_duplicates
 from stowline.scratch import written
+from stowline.session import build_session
 from stowline.snapshot import read_table
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
