@@ -55,8 +55,9 @@ def bind_tables(text: str, resolve: Callable[[str, bool], DataFrame | None]) ->
         if blanked.startswith(".", done):
             template.append(short_name)
         else:
-            template.append(f"{{table_{len(frames)}}}" + (f" AS {short_name}" if _NO_ALIAS.match(blanked, done) else ""))
-            frames[f"table_{len(frames)}"] = frame
+            key = f"table_{len(frames)}"
+            frames[key] = frame
+            template.append(f"{{{key}}} AS {short_name}" if _NO_ALIAS.match(blanked, done) else f"{{{key}}}")
     return "".join(template) + _escaped(text[done:]), frames
 
 

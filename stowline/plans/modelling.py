@@ -17,7 +17,7 @@ from stowline.operators.joins import join_on
 from stowline.plans.load import LoadReport, final_table, import_sources, merge_delta
 from stowline.scratch import cached
 from stowline.sources.warehouse import Slicing, Table, Warehouse
-from stowline.spec import DEFAULT_BUCKETS, EVENTS, TableSpec
+from stowline.spec import DEFAULT_BUCKETS, EVENTS
 
 FACTS = "modelled.fact_events"
 ACCOUNT_STATES = "modelled.account_states"
@@ -61,7 +61,7 @@ def rebuild_facts(warehouse: Warehouse, events: DataFrame | None = None) -> None
 
 
 def refresh_facts(warehouse: Warehouse) -> None:
-    """Give the result of :func:`rebuild_facts`, but recompute only the days that have changed. No measure crosses a day.
+    """Like :func:`rebuild_facts`, but recompute only the days that have changed. No measure crosses a day.
 
     The fact table notes the version of each day of the master and of itself, so it does not matter what changed them.
     """

@@ -22,14 +22,13 @@ from stowline.session import concurrently
 from stowline.snapshot import Sandbox, read_table, read_texts
 from stowline.sources import delimited, files
 from stowline.sources.changes import Change
-from stowline.sources.warehouse import Warehouse
+from stowline.sources.warehouse import BASE_LOAD, Warehouse
 from stowline.spec import BUNDLED_SPECS, EVENTS, ORGANIZATIONS, TableSpec, read_spec
 
 log = logging.getLogger(__name__)
 
 _SPECS = BUNDLED_SPECS / "batch"
 _ARCHIVE_SCRIPT = Path(__file__).parent / "sql" / "archive_events.sql"
-_DRILL = "this insert fails as a drill"
 
 
 def fact_events(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -191,12 +190,12 @@ def atomic_table_change(spark: SparkSession, snapshot: str, keep_from: str = "20
     expired = F.col(EVENTS.key) < midnight(F.lit(parse_day(keep_from).isoformat()))
     change = partial(repair.expire_and_upsert, key=EVENTS.key, expired=expired, load_id="drill")
 
-    # The deletes read only this row's key, so it is the insert that fails.
-    poison = spark.range(1).select(F.when(F.col("id") == 0, F.raise_error(_DRILL)).cast("string").alias("username"))
-    with _failing(_DRILL):
-        change(master, delta.unionByName(poison, allowMissingColumns=True))
+    # The insert refuses this id, by which time the deletes are done.
+    with _failing("is reserved"):
+        change(master, delta, load_id=BASE_LOAD)
     after_failure = written(master.read())
 
+    # This writer stops dead after half of its renames, and nothing that it holds in memory is used again.
     doomed = Change(sandbox.warehouse.journal)
     change(replace(sandbox.warehouse, change=doomed).table(master.name), delta)
     moves = doomed.moves()

@@ -21,6 +21,7 @@ from stowline.spec import parse_field, text_limits
 _TABLE = r"\{?(?P<name>\w+\.\w+)\b\}?"
 _ALIAS = r"(?: (?:AS )?(?!(?:WHERE|SET)\b)(?P<alias>\w+))?"
 _WHERE = r"(?: WHERE\b(?P<condition>.+))?"
+_COLUMNS = r"\s*\((?P<columns>\?+)\)"
 _CREATE = rf"CREATE (?P<replacing>OR REPLACE )?TABLE (?P<if_absent>IF NOT EXISTS )?{_TABLE}"
 _QUERY = re.compile(r"\(|(?:SELECT|WITH|VALUES|FROM|TABLE|EXPLAIN)\b", re.IGNORECASE)
 
@@ -150,15 +151,15 @@ def _fitted(shape: Shape, rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(values)
 
 
-# A space stands for any white space. Namespaces come into being with their first table.
+# These match the outline of a statement, with a space for any white space. A namespace needs no creating.
 _FORMS = (
     (r"CREATE (?:SCHEMA|DATABASE) (?:IF NOT EXISTS )?\w+", None),
     (rf"{_CREATE}(?: USING parquet)? AS\b(?P<query>.+)", _create),
     (rf"{_CREATE} (?P<columns>LIKE \S+)", _create),
-    (rf"{_CREATE}\s*\((?P<columns>\?+)\)(?: USING parquet)?", _create),
+    (rf"{_CREATE}{_COLUMNS}(?: USING parquet)?", _create),
     (rf"DROP TABLE (?P<if_present>IF EXISTS )?{_TABLE}", _drop),
     (rf"TRUNCATE (?:TABLE )?{_TABLE}", _delete),
-    (rf"INSERT (?:INTO|(?P<overwriting>OVERWRITE)) (?:TABLE )?{_TABLE}\s*(?:\((?P<columns>\?+)\))?(?P<query>.+)", _insert),
+    (rf"INSERT (?:INTO|(?P<overwriting>OVERWRITE)) (?:TABLE )?{_TABLE}(?:{_COLUMNS})?(?P<query>.+)", _insert),
     (rf"DELETE FROM {_TABLE}{_ALIAS}{_WHERE}", _delete),
     (rf"UPDATE {_TABLE}{_ALIAS} SET (?P<assignments>.+?){_WHERE}", _update),
 )

@@ -57,7 +57,8 @@ def only_day(checked: DataFrame, spec: TableSpec, day: date | None) -> DataFrame
     if day is None or not spec.filter_key:
         return checked
     key = spec.field(spec.filter_key)
-    return checked.withColumn("records", F.filter("records", lambda one: within_day(converted(one[key.name], key), day)))
+    of_day = F.filter("records", lambda record: within_day(converted(record[key.name], key), day))
+    return checked.withColumn("records", of_day)
 
 
 def raw_records(checked: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:

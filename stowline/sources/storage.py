@@ -8,6 +8,7 @@ from functools import cache
 
 import pyarrow as pa
 import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,8 +54,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     new = _java(spark, "org.apache.hadoop.fs.Path")(target)
     if system.exists(old) and not system.exists(new):
         system.mkdirs(new.getParent())
-        if not system.rename(old, new) and not system.exists(new):
-            raise OSError(f"cannot move {source} to {target}")
+        try:
+            if not system.rename(old, new):
+                raise OSError(f"cannot move {source} to {target}")
+        except (OSError, Py4JJavaError):
+            if not system.exists(new):
+                raise
 
 
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:

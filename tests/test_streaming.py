@@ -169,7 +169,9 @@ def test_a_running_watch_sweeps_for_hidden_files_and_stops_if_it_cannot(spark, w
     assert values(noticed.read(), "file_path") == ["_late.json"]
 
 
-@pytest.mark.parametrize("attempts", [[(CONSUMER, 5), (BATCH_CONSUMER, 5)], [(BATCH_CONSUMER, 5), (BATCH_CONSUMER, 100)]])
+@pytest.mark.parametrize(
+    "attempts", [[(CONSUMER, 5), (BATCH_CONSUMER, 5)], [(BATCH_CONSUMER, 5), (BATCH_CONSUMER, 100)]]
+)
 def test_a_replay_under_another_role_or_group_size_repeats_no_row(warehouse, tmp_path, monkeypatch, attempts):
     records = [event(f"a{number:02}", f"2024-03-0{1 + number % 3} 08:00:00") for number in range(12)]
     route = Ingest(warehouse, STREAMED_EVENTS, land(tmp_path / "in", {"a.json": records}), str(tmp_path / "work"))
@@ -184,8 +186,8 @@ def test_a_replay_under_another_role_or_group_size_repeats_no_row(warehouse, tmp
 
 
 def test_the_number_of_jobs_does_not_depend_on_the_number_of_groups(spark, odd_snapshot):
-    few, many = (jobs_of(spark, partial(queries.stream_consume_batched, spark, odd_snapshot, size)) for size in (999, 9))
-    assert few == many
+    consume = partial(queries.stream_consume_batched, spark, odd_snapshot)
+    assert jobs_of(spark, partial(consume, 999)) == jobs_of(spark, partial(consume, 9))
 
 
 def test_a_master_that_a_stream_created_is_upserted_by_day(spark, warehouse, tmp_path):

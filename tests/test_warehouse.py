@@ -1,10 +1,11 @@
+import time
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.plans.repair import compact
-from stowline.sources import storage
+from stowline.sources import changes, storage
 from stowline.sources.warehouse import MissingTableError, Slicing, Warehouse
 from tests.support import at, bag, files_below, frame, jobs_of, land, values
 
@@ -172,6 +173,18 @@ def test_a_change_whose_writer_dies_at_any_step_shows_whole_or_not_at_all(spark,
     assert step >= 4
 
 
+def test_another_application_gets_time_to_finish_before_its_change_is_finished_for_it(spark, filled, monkeypatch):
+    table = filled(Slicing("t"))
+    with monkeypatch.context() as patch, pytest.raises(Death):
+        patch.setattr(changes, "_WRITER", "another")
+        stop_at_move(patch, 2, Death)
+        table.delete(frame(spark, [(1,)], "k int"))
+    monkeypatch.setattr(changes, "_PATIENCE_SECONDS", 1)
+    start = time.monotonic()
+    assert table.exists() and time.monotonic() - start >= 1
+    assert bag(table.read()) == bag(ROWS[2:])
+
+
 def test_a_transaction_shows_only_to_itself_until_it_ends(spark, warehouse, filled):
     table, rows = filled(Slicing("t")), frame(spark, [(5, "e", MON), (6, "f", TUE)], SCHEMA)
     with warehouse.transaction() as together:
