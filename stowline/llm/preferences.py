@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
+from stowline.operators.sequences import ChunkedSequences
+from stowline.scratch import written
 
 _SIDES = ("chosen", "rejected")
 
@@ -56,9 +58,8 @@ def format_preferences(
     count towards the loss, from ``start`` up to but not including ``end``; all else is masked. ``prompt_turns``,
     ``chosen_turns`` and ``rejected_turns`` count the turns in the three texts.
 
-    A pair is one row, with ``part`` 0. So that no conversation is ever gathered whole, turns numbered from
-    ``turns_per_part`` on continue in further rows, whose texts follow each other in the order of ``part``. The two
-    sides of so long a pair must number their common turns alike.
+    A pair is one row, with ``part`` 0. So that no huge conversation is ever gathered whole, one with more than
+    ``turns_per_part`` turns continues in further rows, whose texts follow each other in the order of ``part``.
 
     Turns go by number, null first, then by role and text. A repeated row counts once. A null role is the template's
     missing role, a null text is empty, and a null ``conv_id`` is an id like any other. A conversation without a
@@ -66,25 +67,17 @@ def format_preferences(
     depend on what they hold. Other columns are ignored, and empty tables give an empty result.
     """
     template = template or ChatTemplate()
-    number = F.col("turn").cast("long")
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
-    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn")
-    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part")
-    first, second = (
-        rows.select("conv_id", part, turn, F.lit(side).alias("side")) for rows, side in zip((chosen, rejected), _SIDES)
-    )
-    turns = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    parts = first.union(second).groupBy("conv_id", "part").agg(*turns)
+    turn = F.struct(F.col("turn").cast("long").alias("number"), role.alias("role"), text.alias("text")).alias("turn")
+    sides = (rows.select("conv_id", F.lit(side).alias("side"), turn) for rows, side in zip((chosen, rejected), _SIDES))
+    turns = DataFrame.union(*sides)
 
-    agreements = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
-    parts = parts.withColumn("first_difference", F.array_position(agreements, False).cast("int"))
-    forks = parts.where(F.col("first_difference") > 0).groupBy("conv_id").agg(F.min("part").alias("fork"))
-    common = (
-        F.when(F.col("part") > F.col("fork"), 0)
-        .when(F.col("part") == F.col("fork"), F.col("first_difference") - 1)
-        .otherwise(F.size("chosen"))
-    )
-    parts = join_on(parts, forks, ["conv_id"], "left", nulls_match=True).withColumn("prompt_turns", common)
+    sizes = turns.groupBy("conv_id", "side").count()
+    long_ids = written(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    ordinary, long = (join_on(turns, long_ids, ["conv_id"], how, nulls_match=True) for how in ("anti", "semi"))
+    parts = _compared(ordinary.withColumn("part", F.lit(0).cast("long")))
+    if not long_ids.isEmpty():
+        parts = parts.unionByName(_compared_in_parts(long, turns_per_part))
 
     columns = ["prompt_turns", template.render(F.slice("chosen", 1, "prompt_turns")).alias("prompt")]
     for side in _SIDES:
@@ -95,3 +88,21 @@ def format_preferences(
             template.loss_spans(rest).alias(f"{side}_spans"),
         ]
     return parts.select("conv_id", "part", *columns)
+
+
+def _compared(turns: DataFrame) -> DataFrame:
+    """The turns of both sides of each ``part`` in order, and how many of them agree from its start."""
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
+    agreements = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
+    common = F.array_position(F.array_append(agreements, False), False) - 1
+    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("prompt_turns", common.cast("int"))
+
+
+def _compared_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut conversations by the places of their turns. The prompt ends in the first part whose sides differ."""
+    placed = ChunkedSequences.of(turns.distinct(), ["conv_id", "side"], ["turn"]).with_position("place").rows
+    parts = _compared(placed.withColumn("part", F.expr(f"(place - 1) div {turns_per_part}")))
+    differing = parts.where(F.col("prompt_turns") < F.greatest(*map(F.size, _SIDES)))
+    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
+    return join_on(parts, forks, ["conv_id"], "left", nulls_match=True).withColumn("prompt_turns", common).drop("fork")

@@ -55,9 +55,11 @@ def test_odd_pairs_match_the_plain_rendering(spark, turns_per_part):
     chosen = [(*key, rng.choice(roles), rng.choice(texts)) for key in numbered]
     chosen += [(1, None, "user", "unnumbered"), (2, 0, "user", "tied"), (3, -5, "user", "early"), *chosen[:30]]
     rejected = [(*row[:3], "other") if rng.random() < 0.1 else row for row in chosen if rng.random() < 0.95]
+    rejected = [(conv_id, turn and 2 * turn, *rest) for conv_id, turn, *rest in rejected]
     chosen, rejected = [*chosen, (70, 0, "assistant", "alone")], [*rejected, (71, 0, "assistant", "alone")]
 
     rows = formatted(spark, chosen, rejected, turns_per_part=turns_per_part).orderBy("part").collect()
+    assert max(row.prompt_turns + row.chosen_turns for row in rows) <= turns_per_part
     assert {row.conv_id for row in rows} == {row[0] for row in chosen + rejected}
     for conv_id in {row.conv_id for row in rows}:
         parts = [row for row in rows if row.conv_id == conv_id]
