@@ -72,7 +72,8 @@ def exact_duplicates(docs: DataFrame, polynomial: Polynomial | None = None) -> D
     """
     polynomial = polynomial or Polynomial()
     texts = keyed_texts(docs)
-    pending, settled = written(_fingerprinted(texts, polynomial)), []
+    summaries = _summaries(texts, polynomial)
+    pending, settled = written(_fingerprinted(summaries, polynomial)), []
     while True:
         proposed = written(_with_leaders(pending))
         strangers = written(_unlike_their_leader(texts, proposed.where("contested"), polynomial))
@@ -83,8 +84,8 @@ def exact_duplicates(docs: DataFrame, polynomial: Polynomial | None = None) -> D
 
     members = reduce(DataFrame.union, settled)
     sized = join_on(members, members.groupBy("leader").agg(F.sum("repeats").alias("group_size")), ["leader"])
-    rows = sized.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    kept = (_is_leader() & (F.col("repeat") == 1)).alias("kept")
+    rows = join_on(summaries.select(*ROW_KEY, "row"), sized, ROW_KEY, nulls_match=True)
+    kept = (_is_leader() & (F.col("row") == F.col("first_row"))).alias("kept")
     return rows.select(*ROW_KEY, F.col("leader.doc_id").alias("keep_id"), "group_size", kept, "text_sha256")
 
 
@@ -93,8 +94,8 @@ def drop_exact_duplicates(docs: DataFrame, polynomial: Polynomial | None = None)
     return retain(docs, exact_duplicates(docs, polynomial))
 
 
-def _fingerprinted(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
-    """One row per row key, with its ``fingerprint`` and the number of its ``repeats``."""
+def _summaries(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
+    """Each numbered ``row`` with its sizes, its digest, the ``values`` of its first chunk, and its other chunks."""
 
     def summarise(part: pa.Array) -> pa.Array:
         chunked = [polynomial.chunks(text) for text in as_bytes(part)]
@@ -107,25 +108,30 @@ def _fingerprinted(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
         }
         return pa.record_batch(fields).to_struct_array()
 
+    summary = map_texts("text", summarise, _SUMMARY).alias("summary")
+    summaries = texts.select(*ROW_KEY, summary).select(*ROW_KEY, "summary.*")
+    return written(summaries.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _fingerprinted(summaries: DataFrame, polynomial: Polynomial) -> DataFrame:
+    """One row per row key, with its ``fingerprint``, the number of its ``repeats``, and its ``first_row``."""
+
     def shifted(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for chunks, numbers in parts:
             yield pa.array(map(polynomial.values, as_bytes(chunks), numbers.to_pylist()), pa.list_(pa.int64()))
 
-    summaries = texts.select(*ROW_KEY, map_texts("text", summarise, _SUMMARY).alias("summary"))
-    summaries = written(summaries.select(*ROW_KEY, "summary.*"))
     described = [*ROW_KEY, "n_chars", "n_bytes", "text_sha256"]
     later = summaries.select(*described, F.posexplode("later_chunks").alias("place", "chunk")).distinct()
     later_values = F.arrow_udf(shifted, "array<long>")("chunk", F.col("place") + 1)
-    terms = summaries.select(*described, "values", F.lit(True).alias("is_first"))
-    terms = terms.union(later.select(*described, later_values, F.lit(False)))
+    terms = summaries.select(*described, "values", "row").union(later.select(*described, later_values, F.lit(None)))
 
-    is_first, residues = F.col("is_first"), []
+    is_first, residues = F.col("row").isNotNull(), []
     for place, prime in enumerate(polynomial.primes):
         term = F.col("values")[place]
         total = F.max(F.when(is_first, term)) + F.sum(F.when(is_first, 0).otherwise(term))
         residues.append((total % prime).alias(f"residue_{place}"))
-    fingerprint = F.struct("n_bytes", *residues)
-    return terms.groupBy(*described).agg(fingerprint.alias("fingerprint"), F.count_if(is_first).alias("repeats"))
+    fingerprint = F.struct("n_bytes", *residues).alias("fingerprint")
+    return terms.groupBy(*described).agg(fingerprint, F.count("row").alias("repeats"), F.min("row").alias("first_row"))
 
 
 def _rank() -> Column:

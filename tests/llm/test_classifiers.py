@@ -66,6 +66,11 @@ def test_without_words_of_both_kinds_nothing_is_toxic(spark, labels):
     assert results(spark, model.score("text"), ["one", None]) == [0, 0]
 
 
+def test_one_short_example_of_each_kind_is_enough_to_fit(spark):
+    model = fit_toxicity_model(documents(spark, ODD_ROWS), frame(spark, [(3, 0), (13, 1)], "doc_id long, toxic int"))
+    assert all(0 <= score <= 1 for score in results(spark, model.score("text"), ["one", "x", None]))
+
+
 def test_toxicity_of_the_sample_is_predicted_for_held_out_documents(spark, sample_snapshot):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_snapshot).collect()}
     assert len(rows) == len(stored_rows(sample_snapshot, "documents"))

@@ -61,7 +61,10 @@ def test_exact_groups_of_odd_rows_match_their_statement(spark, polynomial):
 
 def test_chunk_values_add_up_to_the_value_of_the_whole_text(spark):
     texts = keyed_texts(documents(spark, [(1, prose(1, 300))] * 2))
-    whole, chunked = (exact_dedup._fingerprinted(texts, Polynomial(size)).collect() for size in (2**16, 13))
+    whole, chunked = (
+        exact_dedup._fingerprinted(exact_dedup._summaries(texts, polynomial), polynomial).collect()
+        for polynomial in (Polynomial(), Polynomial(13))
+    )
     assert whole == chunked and whole[0].repeats == 2
 
 
