@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,16 @@ def with_record(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def first_missing_key(names: Sequence[str]) -> Column:
-    """The first of the names that an object ``body`` lacks. Only a ``record`` with a null is parsed for it."""
-    has_null = F.exists(F.array(*(F.col("record")[name] for name in names)), F.isnull)
-    return F.when(has_null, F.get(F.array_except(F.lit(list(names)), F.json_object_keys("body")), 0))
+    """The first of the names that an object ``body`` lacks.
+
+    Without escapes and inner objects, a quoted name before a colon can only be a key of the body itself. So only an
+    unusual body whose ``record`` has a null is parsed again.
+    """
+    body = F.col("body")
+    is_plain = ~body.contains("\\") & (F.locate("{", body, 2) == 0)
+    present = (F.col("record")[name].isNotNull() | (body.contains(f'"{name}":') & is_plain) for name in names)
+    absent = F.array_except(F.lit(list(names)), F.json_object_keys(body))
+    return F.when(~reduce(operator.and_, present), F.get(absent, 0))
 
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
