@@ -102,7 +102,7 @@ def fit_toxicity_model(
     if dictionaries is None:
         return ToxicityModel()
     toxic, evidence = zip(*sorted(sample.select("label", dictionaries.evidence("text")).collect()))
-    bias, *weights = _logistic_fit(np.array(evidence), np.array(toxic)).tolist()
+    bias, *weights = _monotone_fit(np.array(evidence), np.array(toxic)).tolist()
     return ToxicityModel(dictionaries, bias, tuple(weights))
 
 
@@ -207,6 +207,14 @@ def _evidence(words: batches.Words, savings_of: batches.Memo) -> pa.Array:
     return pa.array(np.sqrt(100 * rates).T.tolist(), pa.list_(pa.float64()))
 
 
+def _monotone_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """A logistic fit without the features that would weigh negatively, so that no further hit lowers a score."""
+    used = np.ones(features.shape[1])
+    while (weights := _logistic_fit(features * used, outcomes))[1:].min() < 0:
+        used[weights[1:].argmin()] = 0
+    return weights
+
+
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """The bias and the weights, by damped Newton steps."""
     design = np.column_stack([np.ones(len(features)), features])
