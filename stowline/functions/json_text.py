@@ -28,8 +28,10 @@ _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _NEXT_STRING = rf'\G((?>[^"]*)){_STRING}'
 _NEXT_NUMBER = rf'\G((?:(?>[^-"0123456789]+)|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
-# What any fraction, exponent or -0 in an array looks like, with what precedes it. A false match only costs time.
-_MAY_BE_REWRITTEN = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?+\d++[.eE])'
+# Short fractions like 12.5 or 19.99, which come back from a double just as they were written.
+_STABLE_FRACTION = r"[1-9]\d{0,3}+\.(?:\d?[1-9]|0)(?![\deE])"
+# Any other fraction, exponent or -0 within an array, but not the seconds of a time. A false match only costs time.
+_MAY_BE_REWRITTEN = rf"[:,\[](?<!\d:)\s*+(?=[-\d])(?:-0|-?+(?!{_STABLE_FRACTION})\d++[.eE])"
 # How a value starts if from_json may have rewritten a number in it: nested, from -0, a double, or an overflow.
 _REWRITTEN = r'\A(?:[\[{]|0\z|-?\d++\.\d|"-?Infinity)'
 

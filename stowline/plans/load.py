@@ -105,10 +105,12 @@ def load_files(
 def stage_files(warehouse: Warehouse, spec: TableSpec, checked: DataFrame, day: date | None = None) -> LoadReport:
     """Replace the spec's table by the records of the sound files. A delta keeps each row's ``file_path``."""
     with cached(files.only_day(checked, spec, day)) as checked:
-        report = report_rejections(warehouse, spec.table, checked)
+        report = _counted(spec.table, checked)
+        steps = [partial(_record_rejections, warehouse, report, checked)]
         if report.sound_files:
             rows = files.typed_records(checked, spec.fields, carry=["file_path"] if spec.master else [])
-            warehouse.table(spec.table).replace(rows, None if spec.master else slicing_of(spec))
+            steps.append(partial(warehouse.table(spec.table).replace, rows, None if spec.master else slicing_of(spec)))
+        concurrently(warehouse.spark, *steps)
     return report
 
 
@@ -153,14 +155,22 @@ def dataset_folder(spec: TableSpec, raw_folder: str) -> str:
 
 def report_rejections(warehouse: Warehouse, target: str, checked: DataFrame) -> LoadReport:
     """Record the unsound files in :data:`REJECTED_FILES`, and count both kinds."""
-    sound, rejected = checked.agg(F.count_if(files.is_sound()), F.count_if(~files.is_sound())).first()
-    if rejected:
+    report = _counted(target, checked)
+    _record_rejections(warehouse, report, checked)
+    return report
+
+
+def _counted(target: str, checked: DataFrame) -> LoadReport:
+    return LoadReport(target, *checked.agg(F.count_if(files.is_sound()), F.count_if(~files.is_sound())).first())
+
+
+def _record_rejections(warehouse: Warehouse, report: LoadReport, checked: DataFrame) -> None:
+    if report.rejected_files:
         entries = checked.where(~files.is_sound()).select(
-            F.lit(target).alias("target"), *files.VERDICT_COLUMNS, F.current_timestamp().alias("rejected_at")
+            F.lit(report.table).alias("target"), *files.VERDICT_COLUMNS, F.current_timestamp().alias("rejected_at")
         )
         warehouse.table(REJECTED_FILES).append(gathered(entries))
-        log.warning("%s: rejected %d of %d files; see %s", target, rejected, sound + rejected, REJECTED_FILES)
-    return LoadReport(target, sound, rejected)
+        log.warning("%s; see %s", report, REJECTED_FILES)
 
 
 def _check_csv(warehouse: Warehouse, spec: TableSpec, path: str) -> DataFrame:

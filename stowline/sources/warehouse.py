@@ -15,7 +15,7 @@ import hashlib
 import json
 import posixpath
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -39,6 +39,7 @@ BASE_LOAD = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SHAPE_FILE = "_table.json"
 _FILE = "_file"
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Slices = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -329,8 +330,13 @@ class Table:
         def matched(rows: DataFrame, how: str = "semi") -> DataFrame:
             return join_on(rows, keys.distinct(), keys.columns, how, nulls_match=True)
 
-        nearby = self._files(shape, _slices_near(shape.slicing, keys) if slices is None else slices)
-        files = self._files_holding(shape, set(nearby).difference(outdated), matched)
+        slices = _slices_near(shape.slicing, keys) if slices is None else slices
+        nearby, files = set(self._files(shape, slices)).difference(outdated), set()
+        if added is not None and slices is not None and not shape.slicing.buckets:
+            # A day that has just one file is rewritten without a search, and so keeps having just one.
+            sizes = Counter(Partition.of(file).slice for file in nearby)
+            files = {file for file in nearby if sizes[Partition.of(file).slice] == 1}
+        files.update(self._files_holding(shape, nearby - files, matched))
         if files:
             kept = matched(self._located(shape, files), "anti").drop(_FILE)
             added = kept if added is None else kept.unionByName(added)
@@ -357,7 +363,7 @@ class Table:
             # Rebalancing gives files of a good size, and splits a slice that is too large for one task.
             rows = rows.withColumn(shape.slicing.name, shape.slicing.value).hint("rebalance", shape.slicing.name)
         with default_settings(rows.sparkSession, settings):
-            rows.write.partitionBy(*columns).parquet(staged)
+            rows.write.options(**_NO_MARKER).partitionBy(*columns).parquet(staged)
         return staged
 
     def _describe(self, shape: Shape, staged: str | None = None) -> None:

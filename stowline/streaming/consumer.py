@@ -41,8 +41,11 @@ class Consumer:
 
         def store(decoded: DataFrame, commit: Commit) -> None:
             with cached(decoded):
-                self.target.append(messages.accepted(decoded), commit.load_id)
-                self.dead_letters.append(gathered(messages.dead_letters(decoded)), commit.load_id)
+                concurrently(
+                    decoded.sparkSession,
+                    lambda: self.target.append(messages.accepted(decoded), commit.load_id),
+                    lambda: self.dead_letters.append(gathered(messages.dead_letters(decoded)), commit.load_id),
+                )
 
         return for_each_commit(self._prepared(stream), store, progress)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.rows import gathered
 from stowline.scratch import cached
+from stowline.session import concurrently
 from stowline.sources import landing, messages, storage
 from stowline.sources.warehouse import Table
 from stowline.streaming.commits import Commit, Progress
@@ -42,8 +44,9 @@ def publish_files(
                 receipts.append(gathered(split.drop("bodies")), commit.load_id)
         handled = receipts.read_load(commit.load_id)
         is_malformed = F.col("file_kind") == messages.MALFORMED
-        landing.archive(handled.where(~is_malformed), folder.path, f"{archive}/{commit.load_id}")
-        if malformed := handled.where(is_malformed).count():
+        move = partial(landing.archive, handled.where(~is_malformed), folder.path, f"{archive}/{commit.load_id}")
+        malformed, _ = concurrently(folder.spark, handled.where(is_malformed).count, move)
+        if malformed:
             log.warning("%d malformed files stay in %s; see %s", malformed, folder.path, receipts.name)
 
     return folder.for_each_commit(publish, progress)

@@ -93,6 +93,14 @@ def test_elements_keep_their_type_and_value(evaluate):
         assert (None if actual is None else [parse(body) for body in actual]) == expected, text
 
 
+def test_every_short_fraction_comes_back_as_written(spark):
+    fractions = ["0", *(f"{hundredths:02}".rstrip("0") for hundredths in range(1, 100))]
+    element = F.replace(F.lit('{"a":[%s]}' % ",".join(f"N.{part}" for part in fractions)), F.lit("N"), F.col("id"))
+    rows = spark.range(1, 10_000).select(element.alias("element"))
+    read = json_text.elements(F.concat(F.lit("["), "element", F.lit("]")))[0]
+    assert rows.where(~read.eqNullSafe(F.col("element"))).isEmpty()
+
+
 def test_member_types_tell_quoted_digits_from_numbers(evaluate):
     for text, value, actual in evaluate(json_text.member_types):
         expected = sorted((key, KINDS[type(one)]) for key, one in value.items()) if isinstance(value, dict) else None
