@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stowline.llm import batches
 from stowline.llm.corpus import constant, sliced, whole_text
 from stowline.llm.layouts import Layout, plan_layouts
-from stowline.llm.tokens import Vocabulary
+from stowline.llm.tokens import Vocabulary, encoder
 from stowline.scratch import written
 from stowline.session import shuffle_partitions
 
@@ -35,7 +35,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     """
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder()
+        encode = encoder(vocabulary.open())
         for part in sliced(parts):
             ids, offsets = encode(part["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

@@ -52,14 +52,14 @@ def simhash_components(spark: SparkSession, corpus: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SentencePiece ids, the digest of the text that they decode to, and whether that is its own."""
     vocabulary = Vocabulary(spark, tokenizer_file(SENTENCE_PIECES))
-    encoded = read_table(spark, corpus, "documents").select("doc_id", "text", vocabulary.encode("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", vocabulary.decode("ids"))
-    return decoded.select(
+    docs = read_table(spark, corpus, "documents")
+    both = docs.select("doc_id", F.sha2(whole_text(), 256).alias("sha256"), vocabulary.round_trip("text").alias("trip"))
+    return both.select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+        "trip.ids",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        (F.sha2("trip.decoded", 256) == F.col("sha256")).alias("round_trip"),
     )
 
 

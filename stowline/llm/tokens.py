@@ -24,6 +24,8 @@ from stowline.llm.sentence_pieces import SentencePieces
 _READERS = {".json": json_tokenizer, ".model": SentencePieces}
 _IDS_PER_SLICE = 2**20
 
+Tokenizer = JsonTokenizer | SentencePieces
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -48,13 +50,8 @@ class Vocabulary:
         """
 
         def start() -> TextFunction:
-            encoder = self.encoder()
-
-            def id_lists(texts: pa.Array) -> pa.Array:
-                ids, offsets = encoder(texts)
-                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view("<i4"))
-
-            return id_lists
+            encode = encoder(self.open())
+            return lambda texts: _id_lists(*encode(texts))
 
         return map_texts_with_setup(text, start, "array<int>")
 
@@ -64,8 +61,7 @@ class Vocabulary:
         Control ids give no text, null and foreign ids that of the unknown piece, and each stray byte U+FFFD.
         Encoding and decoding restores a normalised text, except that the word mark U+2581 comes back as a space.
         """
-        if self._reader is not SentencePieces:
-            raise ValueError("only SentencePiece models can decode")
+        self._require_decoder()
 
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = self.open()
@@ -75,19 +71,43 @@ class Vocabulary:
 
         return F.arrow_udf(run, "string")(ids)
 
-    def open(self) -> JsonTokenizer | SentencePieces:
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct with each text's ``ids`` and what they are ``decoded`` to, from one worker instead of two."""
+        self._require_decoder()
+
+        def start() -> TextFunction:
+            model = self.open()
+            encode = encoder(model)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = _id_lists(*encode(texts))
+                return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+            return there_and_back
+
+        return map_texts_with_setup(text, start, "ids array<int>, decoded string")
+
+    def open(self) -> Tokenizer:
         """Build the tokenizer; a task does so once."""
         return self._reader(self._definition.value)
 
-    def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """For one task, a function from texts to their ids, end to end, and the offsets of the texts in those."""
-        tokenizer = self.open()
-        piece_ids = batches.Memo(tokenizer.piece_ids)
+    def _require_decoder(self) -> None:
+        if self._reader is not SentencePieces:
+            raise ValueError("only SentencePiece models can decode")
+
+
+def encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """For one task, a function from texts to their ids, end to end, and the offsets of the texts in those."""
+    piece_ids = batches.Memo(tokenizer.piece_ids)
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = tokenizer.pre_tokens(texts)
+        pieces = pa.array(piece_ids(words.distinct), pa.large_binary())
+        data, offsets = batches.concatenated(pieces, words.codes, words.offsets)
+        return data.view("<u4"), offsets // 4
+
+    return encode
 
-        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = tokenizer.pre_tokens(texts)
-            pieces = pa.array(piece_ids(words.distinct), pa.large_binary())
-            data, offsets = batches.concatenated(pieces, words.codes, words.offsets)
-            return data.view("<u4"), offsets // 4
 
-        return encode
+def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view("<i4"))
