@@ -10,8 +10,6 @@ few rows are distinct, an entry holds only the number of its row (Pauls and Klei
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import SparkFiles
 
 from stowline.llm import batches
 
@@ -46,6 +45,11 @@ class HashArrays:
     width: int
     whole_keys: bool = False
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether tasks can map the files in place. If not, ``addFile`` must first bring them the folder."""
+        return isinstance(self.system, pyarrow.fs.LocalFileSystem)
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard that each hash belongs to."""
         return _narrowed(hashes % np.uint64(self.shards))
@@ -102,22 +106,13 @@ class HashArrays:
         return (hashes >> (64 - bits)).view(np.int64), keys
 
     def _map(self, shard: int) -> _Shard:
-        if isinstance(self.system, pyarrow.fs.LocalFileSystem):
-            return _map_file(self._path(shard))
-        # Only a mounted file can be mapped. The copy is a cache, which lives as long as its mapping.
-        with self.system.open_input_stream(self._path(shard)) as stored, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(stored, copy)
-            copy.flush()
-            return _map_file(copy.name)
+        path = self._path(shard)
+        with pa.memory_map(path if self.is_mounted else SparkFiles.get("/".join(path.split("/")[-2:]))) as file:
+            return _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns))
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
 
 
-def _map_file(path: str) -> _Shard:
-    with pa.memory_map(path) as file:
-        return _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns))
-
-
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))

@@ -6,13 +6,14 @@ A text's tokens are its words between ASCII white space, with A to Z in lower ca
 from __future__ import annotations
 
 import math
+import posixpath
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stowline.llm import batches, ngram_counts
 from stowline.llm.corpus import map_texts_with_setup, whole_text
@@ -32,6 +33,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double, perplex
 class LanguageModel:
     """Where a model's tables are, and the few numbers that go with them. It can be pickled for later runs."""
 
+    folder: str
     vocabulary: HashArrays
     tables: list[HashArrays]
     tallies: list[Tally]
@@ -46,6 +48,7 @@ class LanguageModel:
         under add-one unigrams, for comparison. A null or empty text is the end token alone. Unseen words share the
         probability of one unknown word, so scores are finite; after training on nothing, they are 0.
         """
+        _distribute(self.folder, self.vocabulary, *self.tables)
         return map_texts_with_setup(text, lambda: partial(self._score, defaultdict(dict)), _SCORES)
 
     def _score(self, mapped: dict[int, dict], texts: pa.Array) -> pa.Array:
@@ -82,22 +85,24 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
     """Count every n-gram of every ``text`` and store the model in a new subfolder of ``folder``.
 
-    That is the shared folder by default. Tasks write and read it themselves, so PyArrow must know its file system.
+    That is the shared folder by default. Tasks write to it themselves, so PyArrow must know its file system.
     Null texts are empty, repeated rows count each time, and other columns are ignored.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark = docs.sparkSession
-    system, root = storage.for_tasks(spark, f"{folder or shared_folder(spark)}/{unique_name('ngrams')}")
+    spark, name = docs.sparkSession, unique_name("ngrams")
+    folder = storage.qualified(spark, f"{folder or shared_folder(spark)}/{name}")
+    system, root = storage.for_tasks(spark, folder)
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = HashArrays(system, f"{root}/words", shuffle_partitions(spark), WORD_WIDTH, whole_keys=True)
+    vocabulary = HashArrays(system, f"{root}/{name}_words", shuffle_partitions(spark), WORD_WIDTH, whole_keys=True)
     words, ends = ngram_counts.count_words(texts, vocabulary)
+    _distribute(folder, vocabulary)
 
     shards = max(spark.sparkContext.defaultParallelism, math.ceil((words.total + ends) / _TOKENS_PER_SHARD))
     widths = [CONTEXT_WIDTH] * (order - 1) + [1]
-    tables = [HashArrays(system, f"{root}/order_{n}", shards, width) for n, width in enumerate(widths, 1)]
+    tables = [HashArrays(system, f"{root}/{name}_order_{n}", shards, width) for n, width in enumerate(widths, 1)]
     tallies = ngram_counts.count_ngrams(texts, vocabulary, tables)
-    return LanguageModel(vocabulary, tables, tallies, ends, words.total + ends, words.distinct + (ends > 0))
+    return LanguageModel(folder, vocabulary, tables, tallies, ends, words.total + ends, words.distinct + (ends > 0))
 
 
 def discounts(tally: Tally) -> tuple[float, ...]:
@@ -108,3 +113,10 @@ def discounts(tally: Tally) -> tuple[float, ...]:
     ratio = tally.ones / (tally.ones + 2 * tally.twos)
     estimates = tuple(count - (count + 1) * ratio * having[count] / having[count - 1] for count in (1, 2, 3))
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
+
+
+def _distribute(folder: str, *tables: HashArrays) -> None:
+    """Have Spark copy the tables that are not mounted to every executor, also to those that join later."""
+    for table in tables:
+        if not table.is_mounted:
+            SparkSession.active().sparkContext.addFile(f"{folder}/{posixpath.basename(table.folder)}", recursive=True)

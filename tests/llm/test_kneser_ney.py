@@ -1,9 +1,9 @@
 """The language model against the textbook recursion over dictionaries."""
 
 import math
+import pickle
 import zlib
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pyarrow.fs
@@ -12,6 +12,7 @@ import pytest
 from stowline.llm import queries
 from stowline.llm.hash_arrays import HashArrays
 from stowline.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_language_model
+from stowline.sources import storage
 from tests.llm.texts import ODD_ROWS, documents, prose, spaced_words
 from tests.support import stored_rows
 
@@ -89,7 +90,7 @@ def test_the_sample_gets_the_plain_scores_and_beats_unigrams_when_held_out(spark
 
 
 @pytest.mark.parametrize("whole_keys", [False, True])
-def test_hash_arrays_find_what_was_stored_on_any_file_system(tmp_path, whole_keys):
+def test_hash_arrays_find_what_was_stored(tmp_path, whole_keys):
     hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 60_000, np.uint64))
     table = HashArrays(pyarrow.fs.LocalFileSystem(), str(tmp_path / "table"), 3, 2, whole_keys)
     is_stored = (hashes % 7 > 0) & (table.shard_of(hashes) < 2)
@@ -97,8 +98,14 @@ def test_hash_arrays_find_what_was_stored_on_any_file_system(tmp_path, whole_key
     for shard in (0, 1, 2, 1):
         own = is_stored & (table.shard_of(hashes) == shard)
         table.write_shard(shard, hashes[own], rows[own].T)
-    unmounted = replace(table, system=pyarrow.fs.SubTreeFileSystem(str(tmp_path), table.system), folder="table")
-    for stored in (table, unmounted):
-        mapped = {}
-        assert (stored.look_up(hashes, mapped) == rows).all()
-        assert not mapped[0].keys.flags.owndata
+    mapped = {}
+    assert (table.look_up(hashes, mapped) == rows).all()
+    assert not mapped[0].keys.flags.owndata
+
+
+def test_a_model_in_a_store_that_is_not_mounted_is_brought_to_the_executors(spark, tmp_path, monkeypatch):
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    monkeypatch.setattr(storage, "for_tasks", lambda _, path: (store, path.rpartition("/")[2]))
+    docs = documents(spark, [(1, "a b a")])
+    model = pickle.loads(pickle.dumps(fit_language_model(docs, 2, str(tmp_path))))
+    assert tuple(docs.select(model.score("text")).first()[0]) == pytest.approx(PlainModel(["a b a"], 2).scores("a b a"))

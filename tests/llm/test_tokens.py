@@ -119,7 +119,8 @@ def test_odd_documents_are_counted_row_by_row(spark, name, max_broadcast):
     vocabulary = Vocabulary(spark, tokenizer_file(name))
     counts = count_tokens(documents(spark, ODD_ROWS), vocabulary, max_broadcast=max_broadcast)
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
-    assert bag(counts) == bag([(doc_id, len(text.encode()), len(library_encoder(name)(text))) for doc_id, text in texts])
+    encoder = library_encoder(name)
+    assert bag(counts) == bag([(doc_id, len(text.encode()), len(encoder(text))) for doc_id, text in texts])
 
 
 def test_pieces_are_counted_once_per_distinct_pre_token(spark):
