@@ -157,7 +157,7 @@ _FORMS = (
     (rf"{_CREATE}(?: USING parquet)? AS\b(?P<query>.+)", _create),
     (rf"{_CREATE} (?P<columns>LIKE \S+)", _create),
     (rf"{_CREATE}{_COLUMNS}(?: USING parquet)?", _create),
-    (rf"DROP TABLE (?P<if_present>IF EXISTS )?{_TABLE}", _drop),
+    (rf"DROP TABLE (?P<if_present>IF EXISTS )?{_TABLE}(?: CASCADE)?", _drop),
     (rf"TRUNCATE (?:TABLE )?{_TABLE}", _delete),
     (rf"INSERT (?:INTO|(?P<overwriting>OVERWRITE)) (?:TABLE )?{_TABLE}(?:{_COLUMNS})?(?P<query>.+)", _insert),
     (rf"DELETE FROM {_TABLE}{_ALIAS}{_WHERE}", _delete),

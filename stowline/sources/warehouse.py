@@ -332,7 +332,7 @@ class Table:
 
         slices = _slices_near(shape.slicing, keys) if slices is None else slices
         nearby, files = set(self._files(shape, slices)).difference(outdated), set()
-        if added is not None and slices is not None and not shape.slicing.buckets:
+        if added is not None and slices is not None and shape.slicing and not shape.slicing.buckets:
             # A day that has just one file is rewritten without a search, and so keeps having just one.
             sizes = Counter(Partition.of(file).slice for file in nearby)
             files = {file for file in nearby if sizes[Partition.of(file).slice] == 1}
