@@ -3,7 +3,7 @@ import pytest
 from stowline import cli
 from stowline.plans.modelling import FACTS
 from stowline.session import unique_name
-from stowline.spec import EVENTS
+from stowline.spec import BUNDLED_SPECS, EVENTS
 from tests.support import event, files_below, land, values
 
 
@@ -55,6 +55,15 @@ def test_stream_commands(run, warehouse, raw, tmp_path):
     assert not files_below(raw)
 
 
+def test_migrate_and_script_commands(run, warehouse, tmp_path, capsys):
+    grown = BUNDLED_SPECS / "examples" / "events_with_billing.yaml"
+    assert run("migrate") == run("migrate", "--spec", grown) == 0
+    land(tmp_path, {"fill.sql": "INSERT INTO staging.raw_events (id, sso) VALUES ('a', true), ('b', false);"})
+    assert run("sql", "DELETE FROM staging.raw_events WHERE sso", "--file", tmp_path / "fill.sql") == 0
+    assert run("sql", "TRUNCATE staging.raw_events", "DROP TABLE staging.absent") == 1
+    assert master_ids(warehouse) == ["b"] and "statement 2 failed" in capsys.readouterr().err
+
+
 def test_validate_fails_if_a_file_would_be_rejected(spark, raw, capsys):
     assert cli.main(["validate", "--raw", raw], spark) == 0
     assert cli.main(["validate", "--raw", land(raw, {"events/cut.json": "["})], spark) == 1

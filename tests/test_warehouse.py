@@ -198,6 +198,17 @@ def test_a_transaction_shows_only_to_itself_until_it_ends(spark, warehouse, fill
     assert not files_below(f"{warehouse.root}/_staging")
 
 
+def test_rows_move_between_tables_of_a_warehouse_whose_path_looks_like_a_pattern(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ware [1] {a,b} 100% é"))
+    warehouse.table("shop.items").replace(frame(spark, ROWS, SCHEMA), Slicing("t"))
+    with warehouse.transaction() as together:
+        moving = together.table("shop.items").read().where("k = 1")
+        together.table("shop.moved").append(moving)
+        together.table("shop.items").delete(moving.select("k"))
+    assert bag(warehouse.table("shop.moved").read()) == bag(ROWS[:2])
+    assert bag(warehouse.table("shop.items").read()) == bag(ROWS[2:])
+
+
 def test_a_small_delta_leaves_most_files_of_a_hashed_table_alone(spark, warehouse, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "50"})
     table = warehouse.table("shop.items")
