@@ -94,9 +94,8 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[Tally, int]:
         vocabulary.write_shard(shard, hashes, [_FIRST_WORD + ranks * vocabulary.shards + shard, counts])
         return _with_tallies(rows, [_tally_row(shard, 1, counts)])
 
-    schema = from_arrow_schema(_ROWS)
-    parcels = _to_every_shard(texts.mapInArrow(count, schema), vocabulary.shards)
-    tallies = _tallies(parcels.groupBy("shard").applyInArrow(store, schema))
+    parcels = _to_every_shard(texts.mapInArrow(count, from_arrow_schema(_ROWS)), vocabulary.shards)
+    tallies = _tallies(_by_shard(parcels, vocabulary.shards, store))
     return tallies[1], tallies[0].total if 0 in tallies else 0
 
 
@@ -111,10 +110,9 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Hash
             ids = [column[sentences.ids != START] for column in sentences.ngrams(highest)]
             yield pa.RecordBatch.from_pylist(_summed_parcels(tables[-1], ids, [np.ones(len(ids[0]), bool)]), _ROWS)
 
-    schema = from_arrow_schema(_ROWS)
-    rows = _to_every_shard(texts.mapInArrow(count, schema), tables[-1].shards)
+    rows = _to_every_shard(texts.mapInArrow(count, from_arrow_schema(_ROWS)), tables[-1].shards)
     for order in range(highest, 0, -1):
-        rows = rows.groupBy("shard").applyInArrow(_storing(tables, order), schema)
+        rows = _by_shard(rows, tables[-1].shards, _storing(tables, order))
     return [tally for _, tally in sorted(_tallies(rows).items())]
 
 
@@ -196,6 +194,11 @@ def _to_every_shard(parcels: DataFrame, shards: int) -> DataFrame:
     return parcels.unionByName(empty, allowMissingColumns=True)
 
 
+def _by_shard(rows: DataFrame, shards: int, finish: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Give each shard a task of its own; hashing their numbers would let several meet in one."""
+    return rows.repartitionById(shards, "shard").groupBy("shard").applyInArrow(finish, rows.schema)
+
+
 def _tally_row(shard: int, order: int, counts: np.ndarray) -> dict:
     spectrum = np.bincount(np.minimum(counts, 5), minlength=6)
     return {"shard": shard, "order": order, "tally": [counts.sum(), spectrum[1:].sum(), *spectrum[1:5]]}
