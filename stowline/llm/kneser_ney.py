@@ -20,12 +20,14 @@ from stowline.llm.corpus import map_texts_with_setup, whole_text
 from stowline.llm.hash_arrays import HashArrays
 from stowline.llm.ngram_counts import CONTEXT_WIDTH, END, START, WORD_WIDTH, Tally
 from stowline.scratch import shared_folder
-from stowline.session import shuffle_partitions, unique_name
+from stowline.session import default_settings, shuffle_partitions, unique_name
 from stowline.sources import storage
 
 # The customary discounts of counts of 1, 2 and more, for corpora too small or too odd to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TOKENS_PER_SHARD = 1_000_000
+# Spark would otherwise keep a finished count's shuffle files until its next garbage collection.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -95,13 +97,15 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
     system, root = storage.for_tasks(spark, folder)
     texts = docs.select(whole_text().alias("text"))
     vocabulary = HashArrays(system, f"{root}/{name}_words", shuffle_partitions(spark), WORD_WIDTH, whole_keys=True)
-    words, ends = ngram_counts.count_words(texts, vocabulary)
+    with default_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        words, ends = ngram_counts.count_words(texts, vocabulary)
     _distribute(folder, vocabulary)
 
     shards = max(spark.sparkContext.defaultParallelism, math.ceil((words.total + ends) / _TOKENS_PER_SHARD))
     widths = [CONTEXT_WIDTH] * (order - 1) + [1]
     tables = [HashArrays(system, f"{root}/{name}_order_{n}", shards, width) for n, width in enumerate(widths, 1)]
-    tallies = ngram_counts.count_ngrams(texts, vocabulary, tables)
+    with default_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        tallies = ngram_counts.count_ngrams(texts, vocabulary, tables)
     return LanguageModel(folder, vocabulary, tables, tallies, ends, words.total + ends, words.distinct + (ends > 0))
 
 
