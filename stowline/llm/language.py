@@ -41,7 +41,8 @@ class LanguageIdentifier:
         """A struct with the likeliest ``language`` of each whole text, and a confidence from 0 to 1 as ``score``.
 
         A null text or one without letters is ``und`` with score 0, as is every text if nothing was learned. Ties
-        go to the language that sorts first; in a script never seen, all languages tie.
+        go to the language that sorts first. Words of which no character was ever seen lower the score by their
+        share, so in an unknown script all languages tie with score 0.
         """
         return map_texts(text, self._identify, "language string, score double")
 
@@ -56,13 +57,15 @@ class LanguageIdentifier:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if self.languages:
             words = batches.letter_words(texts)
-            owners = words.owners
-            sums = [np.bincount(owners, gains[words.codes], len(texts)) for gains in self._word_gains(words.distinct)]
+            owners, sizes = words.owners, np.maximum(np.diff(words.offsets), 1)
+            gains = self._word_gains(words.distinct)
+            sums = [np.bincount(owners, of_language[words.codes], len(texts)) for of_language in gains]
+            legible = np.bincount(owners, gains.any(axis=0)[words.codes], len(texts)) / sizes
             # The words of a text are far from independent, so their evidence counts by the root of their number.
-            evidence = np.array(sums) / np.sqrt(np.maximum(np.diff(words.offsets), 1))
+            evidence = np.array(sums) / np.sqrt(sizes)
             has_letter = pc.match_substring_regex(texts, _HAS_LETTER).to_numpy(zero_copy_only=False)
             best = has_letter * (evidence.argmax(axis=0) + 1)
-            scores = has_letter / (10 ** (evidence - evidence.max(axis=0))).sum(axis=0)
+            scores = has_letter * legible / (10 ** (evidence - evidence.max(axis=0))).sum(axis=0)
         names = pa.array([UNDETERMINED, *self.languages])
         return pa.record_batch({"language": names.take(best), "score": scores}).to_struct_array()
 
@@ -129,7 +132,9 @@ def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of words, or of their n-grams with a space on either side, and the word that each comes from."""
     if size == _WHOLE_WORD:
         return batches.word_hashes(words).view(np.int64), np.arange(len(words))
-    padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+    # A space by itself says nothing about a word, and would make every word look known.
+    border = " " if size > 1 else ""
+    padded = pc.binary_join_element_wise(border, words.cast(pa.string()), border, "")
     points = batches.code_points(batches.flat_bytes(padded)[0].tobytes().decode())
     lengths = pc.utf8_length(padded).to_numpy()
     counts = np.maximum(lengths - size + 1, 0)

@@ -101,6 +101,15 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_tie(spark, l
     assert len(results(spark, languages.identify("text"), [text for _, text in ODD_ROWS])) == len(ODD_ROWS)
 
 
+def test_a_long_text_in_an_unknown_script_is_rejected_despite_a_few_known_words(spark, languages):
+    foreign = prose(1, 3000, ("α", "βε", "γο", "λι"))
+    texts = [foreign, f"kalo miten {foreign}", f"{prose(2, 50, SYLLABLES['north'])} βεγο"]
+    only_north = fit_language_identifier(frame(spark, [("kalo miten", "north")], "text string, lang string"))
+    for model in (languages, only_north):
+        assert results(spark, model.accepts("text"), texts) == [False, False, True]
+    assert results(spark, languages.identify("text"), [foreign]) == [("east", 0)]
+
+
 def test_without_examples_no_language_is_named_and_texts_with_letters_are_accepted(spark):
     model = fit_language_identifier(frame(spark, [("words", None)], "text string, lang string"))
     assert results(spark, model.identify("text"), ["words"]) == [("und", 0)]
