@@ -3,7 +3,7 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A window's *saving* is how many bytes
 shorter it is under the first than under the second. A window is one word, because a longer one drowns a single
 insult in the noise of its neighbours. A logistic model calibrates what it means when so many of a passage's windows
-reach each threshold of saving.
+reach each threshold of saving. The dictionaries come from a bounded sample, the calibration from all labels.
 
 Labels are given to whole documents, most of whose words are harmless. So that the toxic dictionary is not spent on
 those, it is trained on the windows that tell toxic documents from ordinary ones.
@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm import batches
-from stowline.llm.corpus import TextFunction, bounded_sample, map_texts_with_setup, whole_text
+from stowline.llm.corpus import TextFunction, bounded_sample, keyed_texts, map_texts_with_setup
+from stowline.llm.sieve import sieve
+from stowline.operators.joins import join_on
 from stowline.scratch import written
 
 SAVING_THRESHOLDS = (1, 2, 3, 4, 6, 8, 12)
@@ -40,6 +42,8 @@ _STEM_LENGTHS = range(3, 11)
 _LEAST_ODDS_RATIO = 6
 # The share of a document's words from which a stem fully accounts for its label.
 _TELLING_DENSITY = 0.002
+# Evidence never rises with the threshold, so with levels from 0 to 15 a label has at most 170,544 cells.
+_TOP_LEVEL = 15
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
@@ -93,29 +97,41 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents for whose ``doc_id`` the labels give ``toxic`` as 0 or 1.
 
-    The model is fitted on a sample of distinct whole texts within both bounds; the first also bounds the labels
-    that are broadcast. Null ids, labels and texts teach nothing, and a document with both labels counts as toxic.
+    The dictionaries are trained on a sample of distinct whole texts within both bounds; the first also bounds the
+    labels that are broadcast. Scores are calibrated on all distinct labelled texts, so they reflect how common toxic
+    ones really are. Null ids, labels and texts teach nothing, and a document with both labels counts as toxic.
     Other columns are ignored.
     """
-    sample = bounded_sample(_labelled_texts(docs, labels, max_rows_per_label), max_sample_bytes)
-    dictionaries = _train_dictionaries(sample)
+    by_id = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label")).dropna()
+    usable = written(join_on(by_id, docs.select("doc_id").distinct(), ["doc_id"], "semi"))
+    texts = keyed_texts(docs).where(F.col("text") != "")
+    examples = texts.join(F.broadcast(_thinned(usable, max_rows_per_label)), "doc_id")
+    dictionaries = _train_dictionaries(bounded_sample(examples, max_sample_bytes))
     if dictionaries is None:
         return ToxicityModel()
-    toxic, evidence = zip(*sorted(sample.select("label", dictionaries.evidence("text")).collect()))
-    bias, *weights = _monotone_fit(np.array(evidence), np.array(toxic)).tolist()
+    bias, *weights = _monotone_fit(*_evidence_cells(texts, usable, dictionaries)).tolist()
     return ToxicityModel(dictionaries, bias, tuple(weights))
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame, max_rows_per_label: int) -> DataFrame:
+def _evidence_cells(texts: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> list[np.ndarray]:
+    """All distinct labelled texts in cells of like evidence: the cells' mean evidence, labels and sizes."""
+    found = dictionaries.evidence("text").cast("array<decimal(8,6)>").alias("evidence")
+    measured = sieve(texts, labels).maybe_listed.select("doc_id", "text_key", found)
+    examples = join_on(measured, labels, ["doc_id"]).drop("doc_id").distinct()
+    cell = F.transform("evidence", lambda value: F.ceil(F.sqrt(value / 10) * _TOP_LEVEL))
+    # Decimals add up exactly, so the means do not depend on partitioning.
+    means = F.array(*(F.avg(F.col("evidence")[place]).cast("double") for place in range(len(SAVING_THRESHOLDS))))
+    cells = examples.groupBy("label", cell.alias("cell")).agg(means.alias("means"), F.count("*").alias("size"))
+    return [np.array(column) for column in zip(*sorted(cells.select("means", "label", "size").collect()))]
+
+
+def _thinned(usable: DataFrame, max_rows_per_label: int) -> DataFrame:
     """Labels are thinned before they meet the documents, so that no text is shuffled."""
-    by_id = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    usable = by_id.join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic, ordinary = (
         usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label)
         for label in (True, False)
     )
-    texts = docs.select("doc_id", whole_text().alias("text")).where(F.col("text") != "")
-    return texts.join(F.broadcast(written(toxic.union(ordinary))), "doc_id")
+    return written(toxic.union(ordinary))
 
 
 def _train_dictionaries(sample: DataFrame) -> Dictionaries | None:
@@ -207,20 +223,20 @@ def _evidence(words: batches.Words, savings_of: batches.Memo) -> pa.Array:
     return pa.array(np.sqrt(100 * rates).T.tolist(), pa.list_(pa.float64()))
 
 
-def _monotone_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+def _monotone_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A logistic fit without the features that would weigh negatively, so that no further hit lowers a score."""
     used = np.ones(features.shape[1])
-    while (weights := _logistic_fit(features * used, outcomes))[1:].min() < 0:
+    while (weights := _logistic_fit(features * used, outcomes, counts))[1:].min() < 0:
         used[weights[1:].argmin()] = 0
     return weights
 
 
-def _logistic_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """The bias and the weights, by damped Newton steps."""
+def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bias and the weights, by damped Newton steps. Each row stands for ``counts`` examples."""
     design = np.column_stack([np.ones(len(features)), features])
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, design.T @ (predicted - outcomes) + _RIDGE * weights) / 2
+        curvature = design.T * (counts * predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (counts * (predicted - outcomes)) + _RIDGE * weights) / 2
     return weights

@@ -71,6 +71,14 @@ def test_one_short_example_of_each_kind_is_enough_to_fit(spark):
     assert all(0 <= score <= 1 for score in results(spark, model.score("text"), ["one", "x", None]))
 
 
+def test_scores_are_calibrated_on_all_labels_however_small_the_sample(spark):
+    # A tenth of the documents are insulting, and another twentieth are labelled toxic for no visible reason.
+    docs = documents(spark, [(seed, (prose if seed % 10 else insulting)(seed, 90)) for seed in range(1000)])
+    labels = [(seed, int(seed % 10 == 0 or seed % 20 == 1)) for seed in range(1000)]
+    model = fit_toxicity_model(docs, frame(spark, labels, "doc_id long, toxic int"), max_rows_per_label=40)
+    assert docs.agg(F.avg(model.score("text"))).first()[0] == pytest.approx(0.15, abs=0.005)
+
+
 def test_toxicity_of_the_sample_is_predicted_for_held_out_documents(spark, sample_snapshot):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_snapshot).collect()}
     assert len(rows) == len(stored_rows(sample_snapshot, "documents"))
