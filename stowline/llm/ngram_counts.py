@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -79,11 +80,12 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[Tally, int]:
     """Fill the vocabulary from a column ``text``. Returns the tally of the words, and the number of texts."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that runs again may get its rows in another order, but must send each shard the same sums.
+        shard = TaskContext.get().partitionId() % vocabulary.shards
         for part in sliced(parts, _SLICE_BYTES):
             words = batches.spaced_words(part["text"])
             hashes = batches.word_hashes(words.distinct)
             rows = _parcels(vocabulary.shard_of(hashes), [hashes, np.bincount(words.codes)])
-            shard = len(words.codes) % vocabulary.shards
             yield pa.RecordBatch.from_pylist([*rows, _tally_row(shard, 0, np.array([len(part)]))], _ROWS)
 
     def store(rows: pa.Table) -> pa.Table:
