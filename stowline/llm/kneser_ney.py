@@ -84,24 +84,30 @@ class LanguageModel:
         return probabilities
 
 
-def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, order: int = 3, folder: str | None = None, *, shards: int | None = None
+) -> LanguageModel:
     """Count every n-gram of every ``text`` and store the model in a new subfolder of ``folder``.
 
     That is the shared folder by default. Tasks write to it themselves, so PyArrow must know its file system.
     Null texts are empty, repeated rows count each time, and other columns are ignored.
+
+    Scores do not depend on the number of ``shards`` of each table. The default of one per million tokens suits small
+    executors. Every batch of texts visits every shard, so give a large corpus as few as a task's memory allows.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if order < 1 or (shards is not None and shards < 1):
+        raise ValueError("the order and the number of shards must be at least 1")
     spark, name = docs.sparkSession, unique_name("ngrams")
     folder = storage.qualified(spark, f"{folder or shared_folder(spark)}/{name}")
     system, root = storage.for_tasks(spark, folder)
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = HashArrays(system, f"{root}/{name}_words", shuffle_partitions(spark), WORD_WIDTH, whole_keys=True)
+    word_shards = shards or shuffle_partitions(spark)
+    vocabulary = HashArrays(system, f"{root}/{name}_words", word_shards, WORD_WIDTH, whole_keys=True)
     with default_settings(spark, _FREE_SHUFFLES_AT_ONCE):
         words, ends = ngram_counts.count_words(texts, vocabulary)
     _distribute(folder, vocabulary)
 
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil((words.total + ends) / _TOKENS_PER_SHARD))
+    shards = shards or max(spark.sparkContext.defaultParallelism, math.ceil((words.total + ends) / _TOKENS_PER_SHARD))
     widths = [CONTEXT_WIDTH] * (order - 1) + [1]
     tables = [HashArrays(system, f"{root}/{name}_order_{n}", shards, width) for n, width in enumerate(widths, 1)]
     with default_settings(spark, _FREE_SHUFFLES_AT_ONCE):

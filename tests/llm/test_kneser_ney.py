@@ -76,6 +76,16 @@ def test_odd_documents_get_the_plain_scores(spark, order, training):
         assert tuple(scores) == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("shards", [1, 13])
+def test_the_number_of_shards_changes_no_score(spark, shards):
+    texts = [prose(seed, 200) for seed in range(5)]
+    docs, plain = documents(spark, list(enumerate(texts))), PlainModel(texts, 3)
+    model = fit_language_model(docs, shards=shards)
+    assert {table.shards for table in (model.vocabulary, *model.tables)} == {shards}
+    for text, scores in docs.select("text", model.score("text")).collect():
+        assert tuple(scores) == pytest.approx(plain.scores(text), rel=1e-9)
+
+
 def test_the_sample_gets_the_plain_scores_and_beats_unigrams_when_held_out(spark, sample_snapshot):
     texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(sample_snapshot, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
