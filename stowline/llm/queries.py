@@ -9,7 +9,7 @@ from stowline.llm.corpus import fold, whole_text
 from stowline.llm.exact_dedup import exact_duplicates
 from stowline.llm.kneser_ney import fit_language_model
 from stowline.llm.language import fit_language_identifier
-from stowline.llm.packing import cut_into_pieces, pack
+from stowline.llm.packing import assemble_sequences, cut_into_pieces, pack
 from stowline.llm.simhash import near_duplicates
 from stowline.llm.token_counts import count_tokens
 from stowline.llm.tokens import Vocabulary, tokenizer_file
@@ -75,9 +75,17 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 1,024 tokens. A checksum stands for each piece's ids."""
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 1,024 tokens, and return each sequence with its ids."""
+    return assemble_sequences(pack(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_file(BYTE_BPE))
-    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
