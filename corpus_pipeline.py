@@ -1,19 +1,20 @@
 """From raw documents to packed training sequences: drop toxic and unidentifiable texts, then copies, then pack.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All but the last
-return rows of their input unchanged, whatever its columns are. The operators in :mod:`stowline.llm` say what
-becomes of nulls, repeats and empty tables.
+return rows of their input unchanged, whatever its columns are. Every stage reads whole texts, takes a null text
+to be empty, and gives no rows for no documents.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm.exact_dedup import drop_exact_duplicates
 from stowline.llm.language import fit_language_identifier
-from stowline.llm.queries import TOXIC_FROM, packing_manifest, toxicity_model
+from stowline.llm.queries import TOXIC_FROM, packing_manifest, token_sequences, toxicity_model
 from stowline.llm.simhash import drop_near_duplicates
 from stowline.scratch import written
 from stowline.session import build_session
@@ -21,27 +22,36 @@ from stowline.snapshot import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the corpus's labels scores as toxic. Without examples of both kinds, all stay."""
+    """Drop what a model of the corpus's labels scores at 0.5 or more. Without examples of both kinds, all stay.
+
+    Each row is scored by its text alone, so repeats stay or go together. An empty text scores like a harmless one.
+    """
     return docs.where(toxicity_model(docs, read_table(spark, sf_dir, "labels")).score("text") < TOXIC_FROM)
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not clearly in any language that ``lang`` names."""
+    """Drop texts without letters, and those that are not clearly in any language that ``lang`` names.
+
+    Each row is scored by its text alone, also if its ``lang`` is null. If all are null, having a letter is enough.
+    """
     return docs.where(fit_language_identifier(docs).accepts("text"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest."""
+    """Of texts that differ only in white space, keep one row: the longest, then that with the least id, null last."""
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by SimHashes within 4 bits, over 4-word shingles, keep the least id."""
+    """Of each group linked by SimHashes within 4 bits, over 4-word shingles, keep one row: least id, null last."""
     return drop_near_duplicates(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its place in a sequence of 1,024 tokens.
+
+    Each row is a document, even if it repeats or its id is null. An empty text is the end token alone.
+    """
     return packing_manifest(docs)
 
 
@@ -56,8 +66,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's ``documents``. Each result is written to the shared folder and read again."""
+    return _applied(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but return the sequences themselves, each with its token ids and its documents."""
+    return token_sequences(_applied(STAGES[:-1], spark, sf_dir))
+
+
+def _applied(stages: list[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = written(stage(spark, docs, sf_dir))
     return docs
 
@@ -65,6 +84,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences of token ids")
+    parser.add_argument("--manifest", action="store_true", help="write only where each piece of a document goes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    job = run if arguments.manifest else training_sequences
+    job(build_session(), arguments.corpus).write.parquet(arguments.output)
