@@ -7,6 +7,7 @@ import corpus_pipeline
 from stowline.llm import queries
 from stowline.scratch import written
 from tests.llm.test_classifiers import insulting
+from tests.llm.test_packing import plain_pieces
 from tests.llm.texts import documents, prose
 from tests.support import bag, frame, values
 
@@ -39,6 +40,16 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert values(first_pieces, "doc_id") == [None, *range(61)]
 
 
+def test_training_sequences_hold_the_tokens_of_the_documents_that_stay(spark, tmp_path):
+    write_corpus(spark, tmp_path, CLEAN + DROPPED["exact_dedup"])
+    pieces = []
+    for row in corpus_pipeline.training_sequences(spark, str(tmp_path)).collect():
+        assert len(row.ids) <= 4 * 1024
+        cuts = [*(4 * offset for offset in row.offsets), len(row.ids)]
+        pieces += [(doc_id, bytes(row.ids[start:end])) for doc_id, start, end in zip(row.doc_ids, cuts, cuts[1:])]
+    assert bag(pieces) == bag([(piece[0], piece[-1]) for piece in plain_pieces(CLEAN, 1024)])
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
