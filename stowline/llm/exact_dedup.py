@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.batches import as_bytes
 from stowline.llm.corpus import ROW_KEY, keyed_texts, map_texts, retain, row_order
+from stowline.llm.sieve import sieve
 from stowline.operators.joins import join_on
 from stowline.scratch import written
 
@@ -151,7 +152,8 @@ def _unlike_their_leader(texts: DataFrame, members: DataFrame, polynomial: Polyn
     """The row key of each chunk that differs from the same chunk of its leader.
 
     Equal fingerprints imply equal lengths, so every chunk has a partner. The pairs stream through a join, which
-    Spark spreads by chunk for a huge document and splits by member for a huge group.
+    Spark spreads by chunk for a huge document and splits by member for a huge group. Texts that are in no group are
+    sieved out before any shuffle.
     """
 
     def cut(part: pa.Array) -> pa.Array:
@@ -159,7 +161,8 @@ def _unlike_their_leader(texts: DataFrame, members: DataFrame, polynomial: Polyn
 
     roles = members.select(*ROW_KEY, "leader", _is_leader().alias("leads"))
     chunks = F.posexplode_outer(map_texts("text", cut, "array<binary>")).alias("place", "chunk")
-    chunks = written(join_on(texts, roles, ROW_KEY, nulls_match=True).select(*roles.columns, chunks))
+    candidates = sieve(texts, members).maybe_listed
+    chunks = written(join_on(candidates, roles, ROW_KEY, nulls_match=True).select(*roles.columns, chunks))
     originals = chunks.where("leads").select("leader", "place", F.col("chunk").alias("original")).distinct()
     pairs = join_on(chunks.where(~F.col("leads")), originals, ["leader", "place"])
     return pairs.where(F.col("chunk") != F.col("original")).select(*ROW_KEY)
