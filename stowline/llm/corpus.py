@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import SLICE_BYTES, text_slices
+from stowline.llm.sieve import sieve
 from stowline.scratch import written
 
 # These tell rows apart even where ids are null or repeat. Rows that agree in both are repeats of one another.
@@ -101,18 +102,19 @@ def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
 def retain(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns, given the row key and ``kept`` of each of their rows.
 
-    Of a row that is kept but repeated, one stays. Only the keys that lose a row are joined to the documents, so
-    their texts are not shuffled as long as Spark finds that list small enough to broadcast.
+    Of a row that is kept but repeated, one stays. Only the keys that lose a row are joined to the documents, and
+    the documents that a sieve shows to be none of those are not shuffled.
     """
     by_key = decisions.groupBy(*ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     losing = written(by_key.where(~F.col("kept") | (F.col("rows") > 1)))
     doc_id, text_key = docs["doc_id"], F.xxhash64(whole_text(docs["text"]))
     listed = doc_id.eqNullSafe(losing["doc_id"]) & (text_key == losing["text_key"])
-    untouched = docs.join(losing, listed, "left_anti")
+    suspects, clear = sieve(docs, losing)
+    untouched = clear.union(suspects.join(losing, listed, "left_anti"))
     repeated = losing.where("kept")
     if repeated.isEmpty():
         return untouched
-    repeats = docs.join(repeated, listed, "left_semi").select(F.struct(doc_id, text_key), F.struct("*"))
+    repeats = suspects.join(repeated, listed, "left_semi").select(F.struct(doc_id, text_key), F.struct("*"))
     chosen = repeats.toDF("key", "row").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return untouched.union(chosen.select("row.*"))
 
