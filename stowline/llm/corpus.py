@@ -19,10 +19,25 @@ from stowline.scratch import written
 ROW_KEY = ["doc_id", "text_key"]
 _SAMPLE_LEVELS_PER_DOUBLING = 32
 _SAMPLE_ROW_BYTES = 64
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have a session read texts and hand them to Python a few at a time. Results do not change.
+
+    Spark's batch sizes suit short rows. Thousands of documents take tens of megabytes, which the reader, the JVM's
+    Arrow buffers and the Python worker each hold. Sizes that the user has set stay as they are.
+    """
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
