@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All but the last
 return rows of their input unchanged, whatever its columns are. Every stage reads whole texts, takes a null text
-to be empty, and gives no rows for no documents.
+to be empty, and gives no rows for no documents. Any stage can be run alone, so each asks for small batches itself.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.llm.corpus import use_small_batches
 from stowline.llm.exact_dedup import drop_exact_duplicates
 from stowline.llm.language import fit_language_identifier
 from stowline.llm.queries import TOXIC_FROM, packing_manifest, token_sequences, toxicity_model
@@ -26,6 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Each row is scored by its text alone, so repeats stay or go together. An empty text scores like a harmless one.
     """
+    use_small_batches(spark)
     return docs.where(toxicity_model(docs, read_table(spark, sf_dir, "labels")).score("text") < TOXIC_FROM)
 
 
@@ -34,16 +36,19 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Each row is scored by its text alone, also if its ``lang`` is null. If all are null, having a letter is enough.
     """
+    use_small_batches(spark)
     return docs.where(fit_language_identifier(docs).accepts("text"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: the longest, then that with the least id, null last."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by SimHashes within 4 bits, over 4-word shingles, keep one row: least id, null last."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +57,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is a document, even if it repeats or its id is null. An empty text is the end token alone.
     """
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
