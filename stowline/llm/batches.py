@@ -15,6 +15,8 @@ import xxhash
 SLICE_BYTES = 4 * 2**20
 _MEMO_BYTES = 64 * 2**20
 _MEMO_ENTRY_BYTES = 130
+_PAIR_SLOT_BITS = 21
+_NO_PAIR = -1
 _SHINGLES_PER_PART = 2**16
 _SHINGLE_SEED = 42
 # The odd multipliers of the SplitMix64 generator.
@@ -52,6 +54,42 @@ class Memo:
         return list(map(self._known.__getitem__, words))
 
 
+class PairMemo:
+    """Remembers what a costly function of two natural numbers below 2**31 returned, and looks up whole arrays.
+
+    It has a fixed number of slots, and starts afresh when over half of them would be taken.
+    """
+
+    def __init__(self, compute: Callable[[int, int], int], slot_bits: int = _PAIR_SLOT_BITS) -> None:
+        self._compute = compute
+        self._shift = 64 - slot_bits
+        self._pairs = np.full(2**slot_bits, _NO_PAIR, np.int64)
+        self._results = np.zeros(2**slot_bits, np.int32)
+        self._taken = 0
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        pairs = firsts.astype(np.int64) << 32 | seconds
+        slots = (pairs.view(np.uint64) * _GOLDEN >> self._shift).view(np.int64)
+        displaced = searching = np.flatnonzero(self._pairs[slots] != pairs)
+        while len(searching := searching[self._pairs[slots[searching]] != _NO_PAIR]):
+            slots[searching] = (slots[searching] + 1) % len(self._pairs)
+            searching = searching[self._pairs[slots[searching]] != pairs[searching]]
+        results, missing = self._results[slots], displaced[self._pairs[slots[displaced]] == _NO_PAIR]
+        if len(missing):
+            new, codes = np.unique(pairs[missing], return_inverse=True)
+            computed = map(self._compute, (new >> 32).tolist(), (new & 0xFFFFFFFF).tolist())
+            results[missing] = np.fromiter(computed, np.int32, len(new))[codes]
+            self._store(slots[missing], pairs[missing], results[missing])
+        return results
+
+    def _store(self, slots: np.ndarray, pairs: np.ndarray, results: np.ndarray) -> None:
+        free, chosen = np.unique(slots, return_index=True)
+        self._pairs[free], self._results[free] = pairs[chosen], results[chosen]
+        self._taken += len(free)
+        if 2 * self._taken > len(self._pairs):
+            self._pairs[:], self._taken = _NO_PAIR, 0
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when all are laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

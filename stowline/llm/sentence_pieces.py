@@ -1,8 +1,9 @@
 """SentencePiece segmentation by a Viterbi search that words with a common prefix share.
 
 The distinct marked words of a batch are sorted, which is the order of a depth-first walk through their trie. The
-forward pass keeps one state per character of the current path, so a word costs only the characters that it does
-not share with the word before.
+forward pass takes one step per node of that trie, so a word costs only the characters that it does not share with
+the word before. All nodes of one depth take their step together, as arrays. The few longest words, which would leave
+those arrays almost empty, are walked node by node.
 
 A unigram model scores a path by the sum of its pieces' log probabilities. A BPE model has no such scores, but its
 result is the only path on which no two neighbouring pieces would be merged differently when left to themselves.
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 # How far below the rarest piece the library scores an unknown character.
 _UNKNOWN_PENALTY = 10
 _REMEMBERED_PAIRS = 2**18
+# A step on arrays has about the fixed cost of so many single steps.
+_FEWEST_WORDS_ABREAST = 64
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -59,8 +63,10 @@ class SentencePieces:
                 surfaces.append(library.decode([number]).encode())
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._added_prefix = b" " if library.normalize("a").startswith(_MARK) else b""
-        self._lattice = (_MergeLattice if model_type == _BPE else _UnigramLattice)(scores)
-        self._piece_prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self._prefixes = prefixes = _PiecePrefixes(scores)
+        self._lattice = (_MergeLattice if model_type == _BPE else _UnigramLattice)(scores, prefixes)
+        self._prefix_ids = np.full(len(prefixes.texts), -1, "<i4")
+        self._prefix_ids[[prefixes.numbers[piece] for piece in self._ids]] = _as_ids(self._ids.values())
         self._cuts = _cuts_between_bytes(list(scores))
 
     def pre_tokens(self, texts: pa.Array) -> Words:
@@ -78,9 +84,21 @@ class SentencePieces:
 
     def piece_ids(self, pre_tokens: list[bytes]) -> Iterator[bytes]:
         """The ids of each word's pieces, as little-endian 32-bit numbers."""
-        in_trie_order = sorted(pre_tokens)
-        found = dict(zip(in_trie_order, self._walk(map(bytes.decode, in_trie_order))))
-        return map(found.__getitem__, pre_tokens)
+        return iter(batches.as_bytes(self.segment(pa.array(pre_tokens, pa.large_binary()))))
+
+    def segment(self, pre_tokens: pa.Array) -> pa.Array:
+        """Like :meth:`piece_ids`, from one array to another."""
+        words = pre_tokens.cast(pa.large_string())
+        in_trie_order = pc.array_sort_indices(words).to_numpy()
+        sizes = pc.utf8_length(words).to_numpy()[in_trie_order]
+        depth = np.sort(sizes)[-_FEWEST_WORDS_ABREAST] if len(sizes) >= _FEWEST_WORDS_ABREAST else 0
+        abreast, singly = in_trie_order[sizes <= depth], in_trie_order[sizes > depth]
+        found = pa.array(list(self._walk(words.take(singly).to_pylist())), pa.large_binary())
+        if len(abreast):
+            found = pa.concat_arrays([found, self._walk_abreast(words.take(abreast), sizes[sizes <= depth])])
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([singly, abreast])] = np.arange(len(words))
+        return found.take(places)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -90,14 +108,58 @@ class SentencePieces:
         joined = batches.as_bytes(batches.binary_array(*batches.concatenated(self._surfaces, ids, offsets)))
         return pa.array([_as_text(text.removeprefix(self._added_prefix)) for text in joined], pa.string())
 
-    def _walk(self, words: Iterator[str]) -> Iterator[bytes]:
+    def _walk_abreast(self, words: pa.Array, sizes: np.ndarray) -> pa.Array:
+        """Segment sorted words of so many characters each, one depth of their trie at a time.
+
+        The words lie end to end, each after a place for its empty prefix. At each place, ``last`` is the last piece
+        of the best segmentation up to there, and ``forward`` its score.
+        """
+        offsets = batches.offsets_of(sizes)
+        points = np.insert(batches.code_points(batches.flat_bytes(words)[0].tobytes().decode()), offsets[:-1], 0)
+        starts = offsets + np.arange(len(offsets))
+        last, forward = np.zeros(len(points), np.int32), np.zeros(len(points))
+        places, nodes, states = starts[:-1], np.zeros(len(sizes), np.int64), np.zeros(1, np.int32)
+        for depth in range(sizes.max()):
+            longer = np.flatnonzero(sizes > depth)
+            places, nodes, sizes = places[longer] + 1, nodes[longer], sizes[longer]
+            firsts = batches.run_starts(nodes << 32 | points[places])
+            ends = places[firsts]
+            states = self._prefixes.after(states[nodes[firsts]], points[ends])
+            characters = self._prefixes.after(np.zeros_like(states), points[ends])
+            pieces, scores = self._lattice.best_steps(last, forward, ends, states, characters)
+            nodes = batches.owners(np.diff(firsts, append=len(places)))
+            last[places], forward[places] = pieces[nodes], scores[nodes]
+        return self._backtrack_abreast(last, points, starts)
+
+    def _backtrack_abreast(self, last: np.ndarray, points: np.ndarray, starts: np.ndarray) -> pa.Array:
+        is_end, places, floors = np.zeros(len(last), bool), starts[1:] - 1, starts[:-1]
+        while len(unfinished := np.flatnonzero(places > floors)):
+            places, floors = places[unfinished], floors[unfinished]
+            is_end[places] = True
+            places = places - self._prefixes.sizes[last[places]]
+        ends = np.flatnonzero(is_end)
+        ids, counts = self._prefix_ids[last[ends]], np.ones(len(ends), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        if self._byte_ids:
+            strays = points[ends[unknown]]
+            counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], strays, side="right")
+            stray_bytes = np.frombuffer(strays.tobytes().decode("utf-32-le").encode(), np.uint8)
+            stand_ins = _as_ids(self._byte_ids[byte] for byte in range(256))[stray_bytes]
+        else:
+            counts[unknown[1:]] = np.diff(ends[unknown]) > 1
+            stand_ins = self._library.unk_id()
+        ids = np.repeat(ids, counts)
+        ids[ids < 0] = stand_ins
+        return batches.binary_array(ids.view(np.uint8), 4 * batches.offsets_of(counts)[np.searchsorted(ends, starts)])
+
+    def _walk(self, words: Iterable[str]) -> Iterator[bytes]:
         """Segment sorted words.
 
         ``path[i]`` is the state after ``i`` characters: the last piece of their best segmentation, its forward
         score, and the earliest place where a piece that goes on from here can have started.
         """
         path, previous = [("", 0.0, 0)], ""
-        best_step, prefixes = self._lattice.best_step, self._piece_prefixes
+        best_step, prefixes = self._lattice.best_step, self._prefixes.numbers
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -127,10 +189,60 @@ class SentencePieces:
         return b"".join(ids[::-1])
 
 
-class _UnigramLattice:
+class _PiecePrefixes:
+    """Numbers for all prefixes of pieces. Zero is the empty one, and any character that starts no piece.
+
+    The *state* of a text is the longest of them that it ends with, which tells all pieces that end there.
+    """
+
     def __init__(self, scores: dict[str, float]) -> None:
+        self.texts = ["", *dict.fromkeys(piece[:end] for piece in scores for end in range(1, len(piece) + 1))]
+        self.numbers = {text: number for number, text in enumerate(self.texts)}
+        self.sizes = np.maximum(list(map(len, self.texts)), 1)
+        self.after = batches.PairMemo(self._state_after)
+        self._long_pieces = {piece: self.numbers[piece] for piece in scores if len(piece) > 1}
+
+    @cached_property
+    def longest(self) -> np.ndarray:
+        """For each prefix, the longest piece of several characters that it ends with, or zero."""
+        return np.array([self._ending(text, self._long_pieces) for text in self.texts])
+
+    @cached_property
+    def shorter(self) -> np.ndarray:
+        """Like :attr:`longest`, but never the prefix itself."""
+        return np.array([self._ending(text[1:], self._long_pieces) for text in self.texts])
+
+    def _state_after(self, state: int, point: int) -> int:
+        return self._ending(self.texts[state] + chr(point), self.numbers)
+
+    @staticmethod
+    def _ending(text: str, numbers: dict[str, int]) -> int:
+        while text and text not in numbers:
+            text = text[1:]
+        return numbers.get(text, 0)
+
+
+class _UnigramLattice:
+    def __init__(self, scores: dict[str, float], prefixes: _PiecePrefixes) -> None:
         self._scores = scores
         self._unknown = min(scores.values(), default=0) - _UNKNOWN_PENALTY
+        self._prefixes = prefixes
+        self._prefix_scores = np.array([scores.get(text, self._unknown) for text in prefixes.texts])
+
+    def best_steps(
+        self, last: np.ndarray, forward: np.ndarray, ends: np.ndarray, states: np.ndarray, characters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The piece and score of :meth:`best_step` at many ends, given the state and the last character of each."""
+        prefixes, best_pieces, best = self._prefixes, characters.copy(), np.full(len(ends), -math.inf)
+        nodes, pieces = np.arange(len(ends)), prefixes.longest[states]
+        while len(found := np.flatnonzero(pieces)):
+            nodes, pieces = nodes[found], pieces[found]
+            scores = forward[ends[nodes] - prefixes.sizes[pieces]] + self._prefix_scores[pieces]
+            better = np.flatnonzero(scores > best[nodes])
+            best_pieces[nodes[better]], best[nodes[better]] = pieces[better], scores[better]
+            pieces = prefixes.shorter[pieces]
+        alone = forward[ends - 1] + self._prefix_scores[characters]
+        return np.where(alone > best, characters, best_pieces), np.maximum(alone, best)
 
     def best_step(self, path: list[tuple], word: str, earliest: int, end: int) -> tuple:
         best_piece, best = "", -math.inf
@@ -143,10 +255,26 @@ class _UnigramLattice:
 
 
 class _MergeLattice:
-    def __init__(self, scores: dict[str, float]) -> None:
+    def __init__(self, scores: dict[str, float], prefixes: _PiecePrefixes) -> None:
         self._scores = scores
         self._histories: dict[str, list[tuple[str, str, float]]] = {}
         self._allowed: dict[tuple[str, str], bool] = {}
+        self._prefixes, texts = prefixes, prefixes.texts
+        self._are_allowed = batches.PairMemo(lambda left, right: self._may_follow(texts[left], texts[right]))
+
+    def best_steps(
+        self, last: np.ndarray, forward: np.ndarray, ends: np.ndarray, states: np.ndarray, characters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The piece and score of :meth:`best_step` at many ends, given the state and the last character of each."""
+        prefixes, best_pieces = self._prefixes, characters.copy()
+        nodes, pieces = np.arange(len(ends)), prefixes.longest[states]
+        while len(found := np.flatnonzero(pieces)):
+            nodes, pieces = nodes[found], pieces[found]
+            allowed = np.flatnonzero(self._are_allowed(last[ends[nodes] - prefixes.sizes[pieces]], pieces))
+            best_pieces[nodes[allowed]] = pieces[allowed]
+            pieces = prefixes.shorter[pieces]
+            pieces[allowed] = 0
+        return best_pieces, np.zeros(len(ends))
 
     def best_step(self, path: list[tuple], word: str, earliest: int, end: int) -> tuple:
         """Exactly one piece can end a prefix. If it is none of the longer ones, it is the last character."""
@@ -195,6 +323,10 @@ class _MergeLattice:
         return self._histories[piece]
 
 
+def _as_ids(ids: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(ids), "<i4")
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -88,8 +89,8 @@ class Vocabulary:
         return map_texts_with_setup(text, start, "ids array<int>, decoded string")
 
     def open(self) -> Tokenizer:
-        """Build the tokenizer; a task does so once."""
-        return self._reader(self._definition.value)
+        """Build the tokenizer; a task does so once. A worker keeps its last SentencePiece model for later tasks."""
+        return (_kept_model if self._reader is SentencePieces else self._reader)(self._definition.value)
 
     def _require_decoder(self) -> None:
         if self._reader is not SentencePieces:
@@ -98,7 +99,7 @@ class Vocabulary:
 
 def encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """For one task, a function from texts to their ids, end to end, and the offsets of the texts in those."""
-    piece_ids = batches.Memo(tokenizer.piece_ids)
+    piece_ids = tokenizer.segment if isinstance(tokenizer, SentencePieces) else batches.Memo(tokenizer.piece_ids)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = tokenizer.pre_tokens(texts)
@@ -109,5 +110,10 @@ def encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     return encode
 
 
+@lru_cache(maxsize=1)
+def _kept_model(definition: bytes) -> SentencePieces:
+    return SentencePieces(definition)
+
+
 def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view("<i4"))

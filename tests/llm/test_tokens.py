@@ -92,6 +92,32 @@ def test_a_common_prefix_is_searched_once(monkeypatch):
     assert sorted(ends) == sorted({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
+def test_many_words_are_searched_abreast_and_each_prefix_once(monkeypatch):
+    model, widths = own_tokenizer(queries.SENTENCE_PIECES), []
+    monkeypatch.setattr(model._lattice, "best_step", lambda *given: pytest.fail("a step was taken by itself"))
+    words = [f" {first}{second}ing" for first in "bcdfghlmnprst" for second in ("a", "e", "i", "o", "u", "y")]
+    expected = library_encoder(queries.SENTENCE_PIECES)([word[1:] for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in model.piece_ids(list(map(str.encode, words)))] == expected
+
+    steps = model._lattice.best_steps
+    monkeypatch.setattr(model._lattice, "best_steps", lambda *given: widths.append(len(given[2])) or steps(*given))
+    model.segment(pa.array(words))
+    assert widths == [len({word[:end] for word in words}) for end in range(1, 7)]
+
+
+def test_a_large_batch_of_odd_words_gets_the_ids_of_the_library():
+    rng, name = random.Random(3), queries.SENTENCE_PIECES
+    fragments = [*CHARACTERS, *"abeinorж=-", "the", "ing", "tion", "    ", "ст", "\u0800", "\U00010000"]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(40))) for _ in range(3000)] + ["ab" * 3000]
+    assert encode(own_tokenizer(name), texts) == library_encoder(name)(texts)
+
+
+def test_pairs_that_share_a_slot_keep_their_own_results():
+    memo, rng = batches.PairMemo(lambda first, second: 10 * first + second, slot_bits=7), np.random.default_rng(1)
+    for firsts, seconds in rng.integers(10, size=(200, 2, 10)):
+        assert memo(firsts, seconds).tolist() == (10 * firsts + seconds).tolist()
+
+
 def test_odd_documents_survive_the_round_trip(spark):
     vocabulary = Vocabulary(spark, tokenizer_file(queries.SENTENCE_PIECES))
     encoded = documents(spark, ODD_ROWS).withColumn("ids", vocabulary.encode("text"))
