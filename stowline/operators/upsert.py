@@ -6,11 +6,15 @@ matches nothing, so such rows only ever accumulate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_on
 
+ROWS_PER_PART = 400_000
+
 
 def winners(rows: DataFrame, key: str, rank: str) -> DataFrame:
     """The greatest ``rank`` (a file path, say) under which each non-null key occurs."""
@@ -24,6 +28,33 @@ def last_wins(rows: DataFrame, key: str, rank: str) -> DataFrame:
     return kept.unionByName(rows.where(F.col(key).isNull()))
 
 
+def last_wins_by_slice(
+    rows: DataFrame, key: str, rank: str, slice_name: str, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """:func:`last_wins`, by one shuffle that also brings the rows of each slice together for writing.
+
+    The column ``slice_name`` must follow from the key, and have few values. A large slice is cut into parts by the
+    hash of the key. A part that a hot key crowds is resolved by a join instead, which Spark can split across tasks.
+    """
+    keyed, label = rows.where(F.col(key).isNotNull()), F.col(slice_name).cast("string")
+    sizes = dict(keyed.groupBy(label).count().collect())
+    cuts = {name: math.ceil(size / rows_per_part) for name, size in sizes.items() if size > rows_per_part}
+    parts = F.create_map(*(F.lit(value) for cut in cuts.items() for value in cut))[label] if cuts else F.lit(1)
+    keyed = keyed.withColumn("_part", F.xxhash64(slice_name, F.pmod(F.hash(key), F.coalesce(parts, F.lit(1)))))
+    crowded = keyed.groupBy("_part").count().where(F.col("count") > 2 * rows_per_part).collect() if cuts else []
+
+    others = rows.where(F.col(key).isNull())
+    if crowded:
+        is_crowded = F.col("_part").isin([part for part, _ in crowded])
+        others = others.unionByName(last_wins(keyed.where(is_crowded).drop("_part"), key, rank))
+        keyed = keyed.where(~is_crowded)
+    # Parts reach tasks by their hash, so there are spare tasks to keep them from piling up in one.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * sum(sizes.values()) / rows_per_part))
+    ranked = keyed.repartition(tasks, "_part").withColumn("_best", F.max(rank).over(Window.partitionBy(key, "_part")))
+    kept = ranked.where(F.col(rank) == F.col("_best")).drop("_part", "_best")
+    return kept.unionByName(others.hint("rebalance", slice_name))
+
+
 def upsert_effects(rows: DataFrame, stored: DataFrame, key: str, step: str, rank: str) -> DataFrame:
     """What upserting ``rows`` into ``stored``, one ``step`` (a day) after another, would do at each step.
 

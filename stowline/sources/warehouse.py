@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from stowline.functions import sql_text
 from stowline.functions.times import day_of
 from stowline.operators.joins import join_on
-from stowline.operators.upsert import last_wins
+from stowline.operators.upsert import last_wins, last_wins_by_slice
 from stowline.session import default_settings, listing_settings, unique_name
 from stowline.sources import storage
 from stowline.sources.changes import VISIBLE, Change, Journal
@@ -39,6 +39,7 @@ BASE_LOAD = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SHAPE_FILE = "_table.json"
 _FILE = "_file"
+_PRECEDENCE = "_precedence"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Slices = Collection[str | None]
@@ -295,8 +296,10 @@ class Table:
         """
         shape = self.shape
         placement = F.when(F.col(key).isNull(), _own_load_id(load_id) if load_id else BASE_LOAD).otherwise(BASE_LOAD)
-        added = _conformed(shape, last_wins(rows, key, rank) if rank else rows, placement)
         earlier = self._files(shape, load_id=load_id) if load_id else ()
+        if shape.slicing and shape.slicing.column == key:
+            return self._upsert_by_slice(shape, rows, rank, placement, slices, earlier)
+        added = _conformed(shape, last_wins(rows, key, rank) if rank else rows, placement)
         return self._merge(shape, rows.select(key).dropna(), added, slices, earlier)
 
     def put(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -319,6 +322,28 @@ class Table:
         if files:
             self._exchange(shape, files, _conformed(shape, edited(self._located(shape, files)), F.col(LOAD_ID)))
 
+    def _upsert_by_slice(
+        self,
+        shape: Shape,
+        rows: DataFrame,
+        rank: str | None,
+        placement: Column,
+        slices: Slices | None,
+        outdated: Collection[str],
+    ) -> set[str | None]:
+        """Upsert by the column that slices the table, so that stored and new rows meet in the task that writes them."""
+        slicing, key = shape.slicing, shape.slicing.column
+        files = self._files_to_rewrite(shape, rows.select(key).dropna(), slices, outdated, adding=True)
+        new = F.struct(F.lit(True).alias("is_new"), (F.col(rank) if rank else F.lit(0)).alias("rank"))
+        rivals = _conformed(shape, rows, placement, new.alias(_PRECEDENCE))
+        if files:
+            old = F.struct(F.lit(False).alias("is_new"), F.lit(None).alias("rank"))
+            rivals = rivals.unionByName(self._located(shape, files).drop(_FILE).withColumn(_PRECEDENCE, old))
+        left = last_wins_by_slice(rivals.withColumn(slicing.name, slicing.value), key, _PRECEDENCE, slicing.name)
+        # Null is never the greatest rank of a key.
+        unranked = F.col(key).isNotNull() & F.col(_PRECEDENCE)["is_new"] & F.col(_PRECEDENCE)["rank"].isNull()
+        return self._exchange(shape, [*files, *outdated], left.where(~unranked).drop(_PRECEDENCE))
+
     def _merge(
         self,
         shape: Shape,
@@ -327,20 +352,22 @@ class Table:
         slices: Slices | None = None,
         outdated: Collection[str] = (),
     ) -> set[str | None]:
-        def matched(rows: DataFrame, how: str = "semi") -> DataFrame:
-            return join_on(rows, keys.distinct(), keys.columns, how, nulls_match=True)
+        files = self._files_to_rewrite(shape, keys, slices, outdated, adding=added is not None)
+        if files:
+            kept = _matched(self._located(shape, files), keys, "anti").drop(_FILE)
+            added = kept if added is None else kept.unionByName(added)
+        return self._exchange(shape, [*files, *outdated], added)
 
+    def _files_to_rewrite(
+        self, shape: Shape, keys: DataFrame, slices: Slices | None, outdated: Collection[str], *, adding: bool
+    ) -> set[str]:
         slices = _slices_near(shape.slicing, keys) if slices is None else slices
         nearby, files = set(self._files(shape, slices)).difference(outdated), set()
-        if added is not None and slices is not None and shape.slicing and not shape.slicing.buckets:
+        if adding and slices is not None and shape.slicing and not shape.slicing.buckets:
             # A day that has just one file is rewritten without a search, and so keeps having just one.
             sizes = Counter(Partition.of(file).slice for file in nearby)
             files = {file for file in nearby if sizes[Partition.of(file).slice] == 1}
-        files.update(self._files_holding(shape, nearby - files, matched))
-        if files:
-            kept = matched(self._located(shape, files), "anti").drop(_FILE)
-            added = kept if added is None else kept.unionByName(added)
-        return self._exchange(shape, [*files, *outdated], added)
+        return files.union(self._files_holding(shape, nearby - files, lambda rows: _matched(rows, keys, "semi")))
 
     def _exchange(self, shape: Shape, files: Collection[str], rows: DataFrame | None) -> set[str | None]:
         """Put conformed rows in the place of some files, and return the slices that changed."""
@@ -355,9 +382,10 @@ class Table:
         return {Partition.of(path).slice for path in changed}
 
     def _stage(self, shape: Shape, rows: DataFrame) -> str:
-        staged, columns, settings = self._change.new_folder(), [LOAD_ID], {}
-        if shape.slicing:
-            columns.insert(0, shape.slicing.name)
+        """Write rows to a new folder. Those that come with their slice column are already arranged by it."""
+        staged, settings = self._change.new_folder(), {}
+        columns = [shape.slicing.name, LOAD_ID] if shape.slicing else [LOAD_ID]
+        if shape.slicing and shape.slicing.name not in rows.columns:
             # Opening files dominates small writes, so slices should be written side by side however small.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
             # Rebalancing gives files of a good size, and splits a slice that is too large for one task.
@@ -442,7 +470,11 @@ def _slices_near(slicing: Slicing | None, keys: DataFrame) -> Slices | None:
     return slicing.slices_of(keys) if slicing and slicing.column in keys.columns else None
 
 
-def _conformed(shape: Shape, rows: DataFrame, load_id: Column | None = None) -> DataFrame:
+def _matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return join_on(rows, keys.distinct(), keys.columns, how, nulls_match=True)
+
+
+def _conformed(shape: Shape, rows: DataFrame, load_id: Column | None = None, *carry: Column) -> DataFrame:
     """The table's columns of some rows, by name and in its types, and the load that each row goes under."""
     values = (F.col(f"`{column.name}`").cast(column.dataType).alias(column.name) for column in shape.schema)
-    return rows.select(*values, (F.lit(BASE_LOAD) if load_id is None else load_id).alias(LOAD_ID))
+    return rows.select(*values, (F.lit(BASE_LOAD) if load_id is None else load_id).alias(LOAD_ID), *carry)

@@ -2,12 +2,14 @@ import time
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stowline.operators.upsert import last_wins, last_wins_by_slice
 from stowline.plans.repair import compact
 from stowline.sources import changes, storage
 from stowline.sources.warehouse import MissingTableError, Slicing, Warehouse
-from tests.support import at, bag, files_below, frame, jobs_of, land, values
+from tests.support import at, bag, files_below, final_plan, frame, jobs_of, land, values
 
 SCHEMA = "k int, v string, t timestamp_ntz"
 MON, TUE, WED = at("2024-03-04 10:00"), at("2024-03-05 10:00"), at("2024-03-06 10:00")
@@ -57,6 +59,41 @@ def test_upsert_rewrites_only_the_days_of_its_keys(spark, filled):
     assert values(table.read(), "v") == ["b", "c", "d", "kept", "x", "y"]
 
 
+def test_an_upsert_too_large_to_broadcast_shuffles_each_row_once(spark, filled, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, plans, write = filled(Slicing("t")), [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    table.upsert(frame(spark, [(5, "early", MON), (6, "late", MON), (7, "timeless", None)], SCHEMA), "t", rank="v")
+    assert values(table.read(), "v") == ["b", "c", "d", "late", "timeless"]
+    # One shuffle takes the rows with a key, and one those without.
+    assert [plan.count("Exchange ") for plan in plans] == [2] and "Join" not in plans[0]
+
+
+@SLICINGS
+def test_a_null_rank_replaces_the_rows_of_its_key_but_never_wins(spark, filled, slicing):
+    table = filled(slicing)
+    delta = [(1, None, MON), (2, None, MON), (2, "x", MON), (2, "x", MON), (None, None, MON)]
+    table.upsert(frame(spark, delta, SCHEMA), "k", rank="v")
+    assert bag(table.read()) == bag(ROWS[3:] + delta[2:])
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_neither_a_large_slice_nor_a_hot_key_is_upserted_by_one_task(spark, settings, hot_key):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 7001)
+    rows = spark.range(40_000, numPartitions=8).select("id", key.alias("key"), (F.col("id") % 5 > 0).alias("rank"))
+    rows = rows.withColumn("slice", F.col("key") > 6900)
+    left = last_wins_by_slice(rows, "key", "rank", "slice", rows_per_part=1000)
+    placed = left.withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(placed.drop_columns("task")) == bag(last_wins(rows, "key", "rank"))
+    assert max(bag(placed.select(["task"])).values()) <= 5000
+
+
 def test_rows_that_lose_by_rank_touch_no_partition(spark, filled):
     table = filled(Slicing("t"))
     table.upsert(frame(spark, [(1, "early", MON), (1, "late", WED)], SCHEMA), "k", rank="v")
