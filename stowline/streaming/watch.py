@@ -27,14 +27,14 @@ _NAMES_PER_LIST_FILE = 1000
 class WatchedFolder:
     """A folder in which JSON files arrive. Writers must rename finished files into place, under new names.
 
-    A commit takes at most ``files_per_batch`` ordinary files and as many swept ones. A sweep runs before the stream
-    starts, and then every ``sweep_seconds`` for as long as it keeps running.
+    A commit takes at most ``files_per_batch`` ordinary files and as many swept ones; with None, all that are waiting.
+    A sweep runs before the stream starts, and then every ``sweep_seconds`` for as long as it keeps running.
     """
 
     spark: SparkSession
     path: str
     recursive: bool = True
-    files_per_batch: int = 100_000
+    files_per_batch: int | None = 100_000
     sweep_seconds: float = 30
 
     def for_each_commit(self, handle: Callable[[DataFrame, Commit], None], progress: Progress) -> StreamingQuery:
@@ -46,7 +46,8 @@ class WatchedFolder:
         )
         self._sweep(swept)
         reader = self.spark.readStream.schema(landing.LISTING)
-        reader = reader.option("maxFilesPerTrigger", max(1, self.files_per_batch // _NAMES_PER_LIST_FILE))
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", max(1, self.files_per_batch // _NAMES_PER_LIST_FILE))
         names = reader.parquet(storage.literal_glob(swept), recursiveFileLookup=True)
         query = for_each_commit(ordinary.unionByName(landing.with_texts(names, self.path)), handle, progress)
         if progress.every_seconds is None:
@@ -69,7 +70,8 @@ class WatchedFolder:
             found = found.join(known, "file_path", "left_anti")
         # Unlike a plain write, a partitioned one makes no file if there are no rows, and so starts no commit.
         writer = found.withColumn("day", F.current_date()).write.partitionBy("day")
-        writer.option("maxRecordsPerFile", min(_NAMES_PER_LIST_FILE, self.files_per_batch)).parquet(swept, "append")
+        names_per_file = min(_NAMES_PER_LIST_FILE, self.files_per_batch or _NAMES_PER_LIST_FILE)
+        writer.option("maxRecordsPerFile", names_per_file).parquet(swept, "append")
 
 
 class _SweptQuery(StreamingQuery):

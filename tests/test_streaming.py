@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from stowline.plans.load import final_table
 from stowline.plans.repair import retry_dead_letters
@@ -215,6 +215,21 @@ def test_upserts_follow_landing_order_not_noticing_order(spark, warehouse, tmp_p
     assert bag(master.read()) == bag(duck(odd_snapshot, expected.STREAM_UPSERT_MASTER))
 
 
+def test_a_backlog_of_any_length_rewrites_the_master_once(warehouse, tmp_path, monkeypatch):
+    option = DataStreamReader.option
+
+    def with_any_limit_exceeded(reader, name, value):
+        return option(reader, name, 1 if name == "maxFilesPerTrigger" else value)
+
+    monkeypatch.setattr(DataStreamReader, "option", with_any_limit_exceeded)
+    names = ["_a", "b", "c"]
+    waiting = {f"{name}.json": [event(name, f"2024-03-01 08:00:0{second}")] for second, name in enumerate(names)}
+    query = upsert_files(warehouse, EVENTS, land(tmp_path / "landing", waiting), Progress(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert values(final_table(warehouse, EVENTS).read(), "id") == names
+    assert {progress["batchId"] for progress in query.recentProgress} == {0}
+
+
 def test_every_message_ends_in_exactly_one_table(warehouse, odd_snapshot, feed):
     consumer = Consumer(STREAMED_EVENTS, warehouse.table("live.events"), warehouse.table("live.dead"))
     feed(consumer.consume)
